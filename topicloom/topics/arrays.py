@@ -1,0 +1,52 @@
+"""Conversions between Arrow columns and numpy arrays, for the code that runs inside tasks."""
+
+import gc
+
+import numpy as np
+import pyarrow as pa
+
+
+def prepare_worker() -> None:
+    """Exempt the worker's imported modules from garbage collection, once per worker.
+
+    Spark runs a full collection after every Python task. Walking pandas and pyarrow takes longer
+    than one step of an iterative job, and would be repeated for each of its stages.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
+def starts_of(lengths: np.ndarray) -> np.ndarray:
+    """Give the position at which each of a series of consecutive runs begins."""
+    return np.cumsum(lengths) - lengths
+
+
+def split_to_binary(rows: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Cut an array into consecutive runs of rows, giving one binary value for each run."""
+    data = np.ascontiguousarray(rows)
+    row_bytes = data.itemsize * int(np.prod(data.shape[1:]))
+    offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]) * row_bytes).cast(pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], pa.py_buffer(data)])
+
+
+def join_binary(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """Read all binary values of a column, end to end, as one flat array."""
+    values = column.cast(pa.large_binary()).combine_chunks()
+    offsets = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(values.buffers()[2][offsets[0] : offsets[-1]], dtype)
+
+
+def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
+    """Turn each row of a matrix into a list."""
+    n_rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def lists_to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
+    """Stack lists of ``width`` numbers as the rows of a matrix."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def sum_rows_by(index: np.ndarray, matrix: np.ndarray, size: int) -> np.ndarray:
+    """Add each row of a matrix to the output row that ``index`` names."""
+    return np.stack([np.bincount(index, column, size) for column in matrix.T], axis=1)
