@@ -83,6 +83,17 @@ def discover_fields(writes: DataFrame, collection: str, seq: str, payload: str)
     )
 
 
+def stored_fields(documents: DataFrame, collection: str) -> DataFrame:
+    """List the columns that each collection uses, with their ``field_type`` and ``n_docs`` that have a value."""
+    entries = [
+        F.struct(F.lit(field.name), F.lit(field.dataType.simpleString()), F.count(documents[field.name]))
+        for field in documents.schema
+        if field.name != collection
+    ]
+    counted = documents.groupBy(collection).agg(F.array(*entries).alias("fields"))
+    return counted.select(collection, F.inline("fields").alias("field", "field_type", "n_docs")).where("n_docs > 0")
+
+
 def collection_exists(documents: DataFrame, collection: str, name: str) -> bool:
     """Tell whether any row belongs to the named collection."""
     return not documents.where(F.col(collection) == name).isEmpty()

@@ -29,6 +29,11 @@ RANGE_FILTERS = {
     "created_at": (datetime(2024, 3, 1), datetime(2024, 4, 1)),
 }
 
+URGENT_AND_WELL_RATED = {
+    "term": {"status": "published", "tags": "urgent"},
+    "range": {"view_count": (0, 5000), "ratings": (8, 10)},
+}
+
 RARELY_READ_IN_ENGLISH = {"term": {"lang": "en"}, "range": {"view_count": (0, 99)}}
 
 
@@ -51,6 +56,17 @@ def range_filter(spark: SparkSession, data_dir: str, *, bounds: Mapping[str, tup
     return _filter_each(_store(spark, data_dir), "range", bounds)
 
 
+def bool_filter(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    query: Query = URGENT_AND_WELL_RATED,
+    fields: Sequence[str] = ("author", "view_count"),
+) -> DataFrame:
+    """Find the documents that meet all clauses of a query, keeping the requested fields."""
+    return scans.project_fields(scans.search(_store(spark, data_dir), query), [*DOCUMENT_KEYS, *fields])
+
+
 def token_filter(spark: SparkSession, data_dir: str, *, word: str = "velmora") -> DataFrame:
     """Find the documents whose body holds a word, and count how often."""
     hits = _store(spark, data_dir).select(*DOCUMENT_KEYS, "author", count_word("body", word).alias("n_hits"))
@@ -127,8 +143,7 @@ def filtered_scan(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export the requested fields of all matches as ``scan``, in no order, and log how many there are."""
-    found = scans.project_fields(scans.search(_store(spark, data_dir), query), [*DOCUMENT_KEYS, *fields])
-    exported = Outputs(spark, output_dir).publish("scan", found)
+    exported = Outputs(spark, output_dir).publish("scan", bool_filter(spark, data_dir, query=query, fields=fields))
     log.info("The scan exported %d matching documents.", exported.count())
     return exported
 

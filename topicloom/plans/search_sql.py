@@ -15,6 +15,12 @@ UNION ALL SELECT 'created_at', index_name, doc_id FROM store_docs
 WHERE created_at BETWEEN TIMESTAMP '2024-03-01' AND TIMESTAMP '2024-04-01'
 """
 
+ALL_CLAUSE_MATCHES = """
+SELECT index_name, doc_id, author, view_count FROM store_docs
+WHERE status = 'published' AND list_contains(tags, 'urgent')
+  AND view_count BETWEEN 0 AND 5000 AND list_has_any(ratings, [8, 9, 10])
+"""
+
 TOKEN_MATCHES = """
 SELECT index_name, doc_id, author,
        len(list_filter(regexp_extract_all(lower(body), '[a-z0-9_]+'), lambda t: t = 'velmora')) AS n_hits

@@ -82,6 +82,11 @@ def field_types(spark: SparkSession, data_dir: str, *, index: str | None = None)
     return records.discover_fields(chosen, "index_name", "seq", "payload")
 
 
+def stored_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fields that each index already stores, with their types and how many documents fill them."""
+    return records.stored_fields(read_table(spark, data_dir, "store_docs"), "index_name")
+
+
 def index_exists(spark: SparkSession, data_dir: str, index: str) -> bool:
     """Tell whether the index has stored documents, or writes on their way to it."""
     tables = (read_table(spark, data_dir, name) for name in ("doc_upserts", "store_docs"))

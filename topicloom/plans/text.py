@@ -84,6 +84,12 @@ def count_vectors(spark: SparkSession, source: CorpusSource, *, n_common: int =
     return counted.select("path", vocab_size.alias("vocab_size"), "term_ids", "counts")
 
 
+def doc_term_counts(spark: SparkSession, source: CorpusSource, *, n_common: int = COMMON_TERMS) -> DataFrame:
+    """List the non-zero cells of the corpus's document-by-term matrix, the form in which SQL tools take it."""
+    cells = F.inline(F.arrays_zip("term_ids", "counts")).alias("term_id", "n")
+    return count_vectors(spark, source, n_common=n_common).select("path", cells)
+
+
 def dense_term_matrix(spark: SparkSession, source: SentenceSource, *, vocab_size: int = SENTENCE_VOCAB_SIZE) -> DataFrame:
     """List every cell of the sentences' document-by-term count matrix, zeros included."""
     rows, _ = sentence_terms(spark, source)

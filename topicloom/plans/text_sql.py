@@ -67,9 +67,13 @@ SELECT setting, row_number() OVER (PARTITION BY setting ORDER BY term_count DESC
 FROM eligible QUALIFY term_id < size
 """
 
+DOC_TERM_COUNTS = f"""
+SELECT path, term_id, count(*) AS n FROM ({CORPUS_OCCURRENCES}) JOIN ({CORPUS_VOCABULARY}) USING (term) GROUP BY ALL
+"""
+
 COUNT_VECTORS = f"""
 WITH vocabulary AS ({CORPUS_VOCABULARY}),
-cells AS (SELECT path, term_id, count(*) AS n FROM ({CORPUS_OCCURRENCES}) JOIN vocabulary USING (term) GROUP BY ALL),
+cells AS ({DOC_TERM_COUNTS}),
 vectors AS (
     SELECT path, list(term_id ORDER BY term_id) AS term_ids, list(n ORDER BY term_id) AS counts FROM cells GROUP BY path
 )

@@ -8,6 +8,7 @@ the last, the default settings and tokeniser apply.
 import json
 from dataclasses import asdict
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,6 +78,22 @@ def load_model(spark: SparkSession, path: str, with_documents: bool = False) ->
     return SavedModel(spark, path).load(with_documents)
 
 
+def import_mllib_model(path: str, vocabulary: DataFrame, tokenizer: Tokenizer = Tokenizer()) -> TopicModel:
+    """Read a ``DistributedLDAModel`` that either of MLlib's interfaces saved, without loading it into one JVM.
+
+    MLlib stores no words, so ``vocabulary`` must give each vector position, as ``term_id``, its ``term``.
+    Its table of counts numbers documents from 0 upwards and terms from -1 downwards.
+    """
+    spark = vocabulary.sparkSession
+    folder = f"{path}/oldModel" if filesystem.exists(spark, f"{path}/oldModel") else path
+    noted = spark.read.json(f"{folder}/metadata").first()
+    nodes = spark.read.parquet(f"{folder}/data/topicCounts").select("id", vector_to_array("topicWeights").alias("topic_weights"))
+    terms = nodes.where(F.col("id") < 0).select((-1 - F.col("id")).alias("term_id"), "topic_weights")
+    documents = nodes.where(F.col("id") >= 0).withColumnRenamed("id", "doc_no")
+    settings = LdaSettings(noted.k, noted.docConcentration[0], noted.topicConcentration)
+    return TopicModel(vocabulary.join(terms, "term_id"), settings, tokenizer, documents)
+
+
 def export_top_terms(top_terms: DataFrame, path: str) -> None:
     """Replace the export under ``path`` by one JSON line for each topic and top term.
 

@@ -1,10 +1,18 @@
-"""Conversions between Arrow columns and numpy arrays, for the code that runs inside tasks."""
+"""Helpers for numpy arrays and Arrow columns, for the code that runs inside tasks."""
 
 import gc
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
+# Cells are processed this many at a time, which bounds the memory for their shares of all topics.
+PIECE_SIZE = 32_768
+
+# More objects than any task makes, and fewer than importing pandas does.
+_IMPORTED_OBJECTS = 30_000
+
 
 def prepare_worker() -> None:
     """Exempt the worker's imported modules from garbage collection, once per worker.
@@ -12,7 +20,7 @@ def prepare_worker() -> None:
     Spark runs a full collection after every Python task. Walking pandas and pyarrow takes longer
     than one step of an iterative job, and would be repeated for each of its stages.
     """
-    if not gc.get_freeze_count():
+    if len(gc.get_objects()) > _IMPORTED_OBJECTS:
         gc.freeze()
 
 
@@ -21,7 +29,15 @@ def starts_of(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths) - lengths
 
 
-def split_to_binary(rows: np.ndarray, lengths: np.ndarray) -> pa.Array:
+def cut_runs(lengths: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Cut consecutive runs into pieces of about ``PIECE_SIZE`` elements, yielding each piece's runs and elements."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    borders = [*np.flatnonzero(np.diff(offsets[:-1] // PIECE_SIZE, prepend=-1)), len(lengths)]
+    for first, last in pairwise(borders):
+        yield slice(first, last), slice(offsets[first], offsets[last])
+
+
+def split_to_binary(rows: np.ndarray, lengths: Sequence[int]) -> pa.Array:
     """Cut an array into consecutive runs of rows, giving one binary value for each run."""
     data = np.ascontiguousarray(rows)
     row_bytes = data.itemsize * int(np.prod(data.shape[1:]))
@@ -49,4 +65,14 @@ def lists_to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
 
 def sum_rows_by(index: np.ndarray, matrix: np.ndarray, size: int) -> np.ndarray:
     """Add each row of a matrix to the output row that ``index`` names."""
-    return np.stack([np.bincount(index, column, size) for column in matrix.T], axis=1)
+    width = matrix.shape[1]
+    targets = np.add.outer(index.astype(np.intp) * width, np.arange(width))
+    return np.bincount(targets.ravel(), matrix.ravel(), size * width).reshape(size, width)
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Hash 64-bit integers with the output function of the SplitMix64 generator (Steele et al., OOPSLA 2014)."""
+    bits = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+    return bits ^ (bits >> 31)

@@ -7,8 +7,8 @@ of ``MESSAGE_SCHEMA``, whose binary columns are arrays of ids and matrices with
 * a shard answers each block with the corpus-wide sums of the same terms, in the same order;
 * a block's document counts make the same trip in a row of their own, which shards pass on unread.
 
-The topic totals need no separate step: they are the counts of one more term that every document of
-a group holds. Those terms take their ids from the very bottom of the 64-bit range.
+The topic totals need no separate step: they are the counts of one more term per group of documents.
+Those terms take their ids from the very bottom of the 64-bit range.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,10 +19,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from topicloom.topics.arrays import (
+    cut_runs,
     join_binary,
     lists_to_matrix,
     matrix_to_lists,
     prepare_worker,
+    scramble,
     split_to_binary,
     starts_of,
     sum_rows_by,
@@ -44,12 +46,12 @@ MESSAGE_SCHEMA = pa.schema(
 
 BLOCK_ARRAYS = {
     "doc_hashes": np.int64,
-    "doc_lengths": np.int32,
-    "cell_rows": np.int32,
+    "doc_total_rows": np.int32,
+    "doc_vocab_sizes": np.float64,
+    "term_ids": np.int64,
+    "term_lengths": np.int32,
+    "cell_docs": np.int32,
     "cell_counts": np.float64,
-    "row_terms": np.int64,
-    "row_totals": np.int32,
-    "row_vocab_sizes": np.float64,
 }
 
 _FIRST_TOTAL_ID = np.iinfo(np.int64).min
@@ -70,72 +72,79 @@ class Variant(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A sparse document-by-term matrix. Cells are listed by document and point into the block's term rows."""
+    """A sparse term-by-document matrix, whose cells are listed term by term.
+
+    ``doc_total_rows`` gives each document the place in ``term_ids`` of its group's topic totals.
+    """
 
     number: int
     doc_hashes: np.ndarray
-    doc_lengths: np.ndarray
-    cell_rows: np.ndarray
+    doc_total_rows: np.ndarray
+    doc_vocab_sizes: np.ndarray
+    term_ids: np.ndarray
+    term_lengths: np.ndarray
+    cell_docs: np.ndarray
     cell_counts: np.ndarray
-    row_terms: np.ndarray
-    row_totals: np.ndarray
-    row_vocab_sizes: np.ndarray
+
+
+class _Counts(NamedTuple):
+    documents: np.ndarray
+    terms: np.ndarray
+    log_likelihood: float
 
 
 def pack_block(documents: pa.Table, n_shards: int) -> pa.Table:
     """Pack non-empty documents into one row, with the terms ordered by shard so that messages are slices."""
     documents = documents.sort_by("doc_hash").combine_chunks()
-    doc_of = pc.list_parent_indices(documents["term_ids"]).to_numpy()
-    terms = pc.list_flatten(documents["term_ids"]).to_numpy()
-    weights = pc.list_flatten(documents["counts"]).to_numpy() if "counts" in documents.column_names else None
+    n_docs, terms = len(documents), pc.list_flatten(documents["term_ids"]).to_numpy()
+    counts = pc.list_flatten(documents["counts"]) if "counts" in documents.column_names else np.ones(len(terms))
+    total_ids, first_docs, doc_groups = np.unique(documents["group_no"], return_index=True, return_inverse=True)
 
-    ids, places = np.unique(np.concatenate([terms, _FIRST_TOTAL_ID + documents["group_no"].to_numpy()]), return_inverse=True)
+    # Each term of totals gets one cell with the count 0, so that no term is without cells.
+    ids, places = np.unique(np.concatenate([_FIRST_TOTAL_ID + total_ids, terms]), return_inverse=True)
+    doc_of = np.concatenate([first_docs, pc.list_parent_indices(documents["term_ids"])])
     by_shard = np.argsort(_shard_of(ids, n_shards), kind="stable")
-    term_rows, total_rows = np.split(np.argsort(by_shard)[places], [len(terms)])
-    holder = np.empty(len(ids), np.int64)
-    holder[term_rows], holder[total_rows] = doc_of, np.arange(len(documents))
-    cells, cell_of = np.unique(doc_of * len(ids) + term_rows, return_inverse=True)
+    row_of = np.argsort(by_shard)[places]
+    cells, cell_of = np.unique(row_of * n_docs + doc_of, return_inverse=True)
 
     arrays = {
         "doc_hashes": documents["doc_hash"].to_numpy(),
-        "doc_lengths": np.bincount(cells // len(ids)),
-        "cell_rows": cells % len(ids),
-        "cell_counts": np.bincount(cell_of, weights),
-        "row_terms": ids[by_shard],
-        "row_totals": total_rows[holder],
-        "row_vocab_sizes": documents["vocab_size"].to_numpy()[holder],
+        "doc_total_rows": row_of[doc_groups],
+        "doc_vocab_sizes": documents["vocab_size"].to_numpy(),
+        "term_ids": ids[by_shard],
+        "term_lengths": np.bincount(cells // n_docs),
+        "cell_docs": cells % n_docs,
+        "cell_counts": np.bincount(cell_of, np.concatenate([np.zeros(len(total_ids)), counts])),
     }
     packed = {name: [arrays[name].astype(dtype).tobytes()] for name, dtype in BLOCK_ARRAYS.items()}
-    keys = pa.ListArray.from_arrays([0, len(documents)], documents["key"].chunk(0))
+    keys = pa.ListArray.from_arrays([0, n_docs], documents["key"].chunk(0))
     return pa.table({"block": documents["block"][:1], "keys": keys, **packed})
 
 
-def start_at_random(blocks: Iterator[pa.RecordBatch], variants: Sequence[Variant], n_shards: int):
+def start_at_random(blocks: Iterator[pa.RecordBatch], variants: Sequence[Variant], n_shards: int) -> Iterator[pa.RecordBatch]:
     """Yield the first counts of each block, drawn from the seeds, document keys and term ids alone."""
     for block in _each_block(blocks):
         results = []
-        for variant in variants:
-            n_topics = variant.columns.stop - variant.columns.start
-            doc_factors = _exponential_draws(block.doc_hashes, variant.seed, n_topics)
-            term_factors = _exponential_draws(block.row_terms, variant.seed, n_topics) ** _TERM_TILT
+        for columns, _, _, seed in variants:
+            doc_factors = _exponential_draws(block.doc_hashes, seed, columns.stop - columns.start)
+            term_factors = _exponential_draws(block.term_ids, seed, columns.stop - columns.start) ** _TERM_TILT
             results.append(_share_out(block, doc_factors, term_factors))
-        doc_counts, term_counts, _ = zip(*results)
-        yield from _outgoing(block, np.hstack(doc_counts), np.hstack(term_counts), [], n_shards).to_batches()
+        yield from _outgoing(block, results, [], n_shards).to_batches()
 
 
-def request_weights(blocks: Iterator[pa.RecordBatch], width: int, n_shards: int):
-    """Yield zero counts for each block, to which the shards answer with the supplied table's weights alone."""
+def request_weights(blocks: Iterator[pa.RecordBatch], width: int, n_shards: int) -> Iterator[pa.RecordBatch]:
+    """Yield zero counts for each block, so that the sums which come back are the supplied table's weights."""
     for block in _each_block(blocks):
-        yield from _to_shards(block.number, block.row_terms, np.zeros((len(block.row_terms), width)), n_shards).to_batches()
+        zeros = np.zeros((len(block.term_ids), width))
+        yield from _to_shards(block.number, block.term_ids, zeros, n_shards).to_batches()
 
 
 def start_from_weights(packed: pa.Table, inbox: pa.Table, n_shards: int) -> pa.Table:
     """Give a block's first counts, sharing every occurrence out in proportion to its term's weights."""
     block = _unpack(packed, 0)
-    weights = _received_counts(block, inbox)
-    doc_factors = np.ones((len(block.doc_lengths), weights.shape[1]))
-    doc_counts, term_counts, _ = _share_out(block, doc_factors, weights / weights.max(axis=1, keepdims=True))
-    return _outgoing(block, doc_counts, term_counts, [], n_shards)
+    weights = _matrix(_sort_inbox(inbox)[1], len(block.term_ids))
+    doc_factors = np.ones((len(block.doc_hashes), weights.shape[1]))
+    return _outgoing(block, [_share_out(block, doc_factors, weights / weights.max(axis=1, keepdims=True))], [], n_shards)
 
 
 def update_block(packed: pa.Table, inbox: pa.Table, variants: Sequence[Variant], n_shards: int) -> pa.Table:
@@ -145,17 +154,16 @@ def update_block(packed: pa.Table, inbox: pa.Table, variants: Sequence[Variant],
     """
     prepare_worker()
     block = _unpack(packed, 0)
-    own = inbox.filter(pc.equal(inbox["sender"], DOCUMENTS))
-    doc_counts = join_binary(own["counts"], np.float64).reshape(len(block.doc_lengths), -1)
-    term_counts = _received_counts(block, inbox)
+    own, answers = _sort_inbox(inbox)
+    doc_counts, term_counts = _matrix(own, len(block.doc_hashes)), _matrix(answers, len(block.term_ids))
     results = []
     for columns, doc_smoothing, term_smoothing, _ in variants:
-        documents, terms = doc_counts[:, columns] + doc_smoothing, term_counts[:, columns]
-        totals = terms[block.row_totals] + term_smoothing * block.row_vocab_sizes[:, None]
-        results.append(_share_out(block, documents / documents.sum(axis=1, keepdims=True), (terms + term_smoothing) / totals))
-    doc_counts, term_counts, log_likelihoods = zip(*results)
-    history = [*own["log_likelihoods"][0].as_py(), list(log_likelihoods)]
-    return _outgoing(block, np.hstack(doc_counts), np.hstack(term_counts), history, n_shards)
+        mixtures = doc_counts[:, columns] + doc_smoothing
+        mixtures /= mixtures.sum(axis=1, keepdims=True)
+        totals = term_counts[block.doc_total_rows, columns] + term_smoothing * block.doc_vocab_sizes[:, None]
+        results.append(_share_out(block, mixtures / totals, term_counts[:, columns] + term_smoothing))
+    history = [*own["log_likelihoods"][0].as_py(), [result.log_likelihood for result in results]]
+    return _outgoing(block, results, history, n_shards)
 
 
 def answer_blocks(inbox: pa.Table) -> pa.Table:
@@ -166,7 +174,7 @@ def answer_blocks(inbox: pa.Table) -> pa.Table:
         return passing
     _, row_of, sums = _sum_by_term(requests)
     lengths = pc.binary_length(requests["term_ids"]).to_numpy() // np.dtype(np.int64).itemsize
-    answers = _messages(requests["sender"], requests["address"], counts=split_to_binary(sums[row_of], lengths))
+    answers = _messages(requests["sender"], requests["address"], counts=split_to_binary(sums.take(row_of, axis=0), lengths))
     n_from_table = np.count_nonzero(requests["sender"].to_numpy() == TABLE)
     return pa.concat_tables([passing, answers.slice(n_from_table)])
 
@@ -174,18 +182,16 @@ def answer_blocks(inbox: pa.Table) -> pa.Table:
 def list_term_counts(inbox: pa.Table) -> pa.Table:
     """Add up a shard's counts and give them as ``(term_id, topic_weights)``."""
     ids, _, sums = _sum_by_term(_sort_inbox(inbox)[1])
-    is_term = ids >= _FIRST_TERM_ID
-    return pa.table({"term_id": ids[is_term], "topic_weights": matrix_to_lists(sums[is_term])})
+    return pa.table({"term_id": ids, "topic_weights": matrix_to_lists(sums)}).filter(ids >= _FIRST_TERM_ID)
 
 
 def list_document_counts(packed: pa.Table, own: pa.Table) -> pa.Table:
     """Give a block's document counts as ``(key, topic_weights)``."""
     keys = pc.list_flatten(packed["keys"])
-    counts = join_binary(own["counts"], np.float64).reshape(len(keys), -1)
-    return pa.table({"key": keys, "topic_weights": matrix_to_lists(counts)})
+    return pa.table({"key": keys, "topic_weights": matrix_to_lists(_matrix(own, len(keys)))})
 
 
-def supply_counts(rows: Iterator[pa.RecordBatch], width: int, n_shards: int):
+def supply_counts(rows: Iterator[pa.RecordBatch], width: int, n_shards: int) -> Iterator[pa.RecordBatch]:
     """Yield rows of ``(term_id, topic_weights)`` as messages that add to the first group's terms and totals."""
     for batch in rows:
         weights = lists_to_matrix(batch["topic_weights"], width)
@@ -195,39 +201,33 @@ def supply_counts(rows: Iterator[pa.RecordBatch], width: int, n_shards: int):
         yield from _to_shards(TABLE, ids[by_shard], counts[by_shard], n_shards).to_batches()
 
 
-def _share_out(block: Block, doc_factors: np.ndarray, term_factors: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Share every occurrence among the topics in proportion to its document's factor times its term's.
-
-    Returns the shares summed by document and by term row, and the summed logarithms of the normalisers.
-    """
-    cell_rows = block.cell_rows.astype(np.intp)
-    shares = np.ascontiguousarray(term_factors.T).take(cell_rows, axis=1)
-    for topic_shares, factors in zip(shares, doc_factors.T):
-        topic_shares *= np.repeat(factors, block.doc_lengths)
-    normalisers = shares.sum(axis=0)
-    shares *= block.cell_counts / normalisers
-    doc_counts = np.add.reduceat(shares, starts_of(block.doc_lengths), axis=1).T
-    term_counts = sum_rows_by(cell_rows, shares.T, len(block.row_terms))
-    term_counts += sum_rows_by(block.row_totals, term_counts, len(block.row_terms))
-    return doc_counts, term_counts, float((block.cell_counts * np.log(normalisers)).sum())
-
-
-def _scramble(values: np.ndarray) -> np.ndarray:
-    """Hash 64-bit integers with the SplitMix64 generator's output function (Steele et al., 2014)."""
-    bits = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-    return bits ^ (bits >> 31)
+def _share_out(block: Block, doc_factors: np.ndarray, term_factors: np.ndarray) -> _Counts:
+    """Share every occurrence among the topics in proportion to its document's factor times its term's."""
+    factors_by_topic = np.ascontiguousarray(doc_factors.T)
+    doc_counts, term_counts, log_likelihood = np.zeros_like(factors_by_topic), np.empty(term_factors.shape), 0.0
+    for terms, cells in cut_runs(block.term_lengths):
+        docs, counts, lengths = block.cell_docs[cells].astype(np.intp), block.cell_counts[cells], block.term_lengths[terms]
+        shares = np.repeat(term_factors[terms].T, lengths, axis=1)
+        shares *= factors_by_topic.take(docs, axis=1)
+        probabilities = shares.sum(axis=0)
+        shares *= counts / probabilities
+        term_counts[terms] = np.add.reduceat(shares, starts_of(lengths), axis=1).T
+        for topic_counts, topic_shares in zip(doc_counts, shares):
+            np.add.at(topic_counts, docs, topic_shares)
+        log_likelihood += float((counts * np.log(probabilities)).sum())
+    total_rows, doc_groups = np.unique(block.doc_total_rows, return_inverse=True)
+    term_counts[total_rows] = np.transpose([np.bincount(doc_groups, topic_counts) for topic_counts in doc_counts])
+    return _Counts(doc_counts.T, term_counts, log_likelihood)
 
 
 def _shard_of(term_ids: np.ndarray, n_shards: int) -> np.ndarray:
-    return (_scramble(term_ids) % np.uint64(n_shards)).astype(np.int32)
+    return (scramble(term_ids) % np.uint64(n_shards)).astype(np.int32)
 
 
 def _exponential_draws(keys: np.ndarray, seed: int, n_topics: int) -> np.ndarray:
     """Draw one exponential number per key and topic; a row scaled to 1 is a uniformly random mixture."""
-    streams = _scramble(_scramble(np.array([seed])) + np.arange(n_topics, dtype=np.uint64))
-    bits = _scramble(_scramble(keys)[:, None] ^ streams)
+    streams = scramble(scramble(np.array([seed])) + np.arange(n_topics, dtype=np.uint64))
+    bits = scramble(scramble(keys)[:, None] ^ streams)
     return -np.log(((bits >> 12) + 0.5) / 2.0**52)
 
 
@@ -240,7 +240,7 @@ def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     return (_unpack(batch, row) for batch in batches for row in range(len(batch)))
 
 
-def _messages(addresses, senders, **content) -> pa.Table:
+def _messages(addresses: Sequence[int], senders: Sequence[int], **content: Sequence) -> pa.Table:
     given = {"address": addresses, "sender": senders, **content}
     columns = [given.get(field.name, pa.nulls(len(addresses), field.type)) for field in MESSAGE_SCHEMA]
     return pa.table(columns, schema=MESSAGE_SCHEMA)
@@ -251,15 +251,15 @@ def _to_shards(sender: int, term_ids: np.ndarray, counts: np.ndarray, n_shards:
     shard_of = _shard_of(term_ids, n_shards)
     starts = np.flatnonzero(np.diff(shard_of, prepend=-1))
     lengths = np.diff(starts, append=len(term_ids))
-    senders = np.full(len(starts), sender, np.int32)
-    return _messages(
-        shard_of[starts], senders, term_ids=split_to_binary(term_ids, lengths), counts=split_to_binary(counts, lengths)
-    )
+    content = {"term_ids": split_to_binary(term_ids, lengths), "counts": split_to_binary(counts, lengths)}
+    return _messages(shard_of[starts], np.full(len(starts), sender, np.int32), **content)
 
 
-def _outgoing(block: Block, doc_counts: np.ndarray, term_counts: np.ndarray, history: list, n_shards: int) -> pa.Table:
-    own = _messages([block.number], [DOCUMENTS], counts=[doc_counts.tobytes()], log_likelihoods=[history])
-    return pa.concat_tables([own, _to_shards(block.number, block.row_terms, term_counts, n_shards)])
+def _outgoing(block: Block, results: Sequence[_Counts], history: list, n_shards: int) -> pa.Table:
+    doc_counts = split_to_binary(np.hstack([result.documents for result in results]), [len(block.doc_hashes)])
+    term_counts = np.hstack([result.terms for result in results])
+    own = _messages([block.number], [DOCUMENTS], counts=doc_counts, log_likelihoods=[history])
+    return pa.concat_tables([own, _to_shards(block.number, block.term_ids, term_counts, n_shards)])
 
 
 def _sort_inbox(inbox: pa.Table) -> tuple[pa.Table, pa.Table]:
@@ -270,12 +270,12 @@ def _sort_inbox(inbox: pa.Table) -> tuple[pa.Table, pa.Table]:
     return inbox.take(order[is_own]).cast(MESSAGE_SCHEMA), inbox.take(order[~is_own])
 
 
-def _received_counts(block: Block, inbox: pa.Table) -> np.ndarray:
-    return join_binary(_sort_inbox(inbox)[1]["counts"], np.float64).reshape(len(block.row_terms), -1)
+def _matrix(messages: pa.Table, n_rows: int) -> np.ndarray:
+    return join_binary(messages["counts"], np.float64).reshape(n_rows, -1)
 
 
 def _sum_by_term(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Give the distinct term ids, each received row's place among them, and their summed counts."""
-    ids, row_of = np.unique(join_binary(requests["term_ids"], np.int64), return_inverse=True)
-    counts = join_binary(requests["counts"], np.float64).reshape(len(row_of), -1)
-    return ids, row_of, sum_rows_by(row_of, counts, len(ids))
+    # Asking for first indices selects a merge sort, which is quick here because each message is sorted.
+    ids, _, row_of = np.unique(join_binary(requests["term_ids"], np.int64), return_index=True, return_inverse=True)
+    return ids, row_of, sum_rows_by(row_of, _matrix(requests, len(row_of)), len(ids))

@@ -8,88 +8,91 @@ matrix is never collected or broadcast, so the vocabulary needs no cap.
 The counts are written out every few iterations. That cuts the lineage, and lets a stopped fit resume.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from topicloom.sources.filesystem import OwnFolder
 from topicloom.sources.versions import VersionedTable
-from topicloom.sources.workspace import fresh_folder
+from topicloom.sources.workspace import fresh_folder, materialize
 from topicloom.topics import em_tasks
+from topicloom.topics.blocks import LARGE_ROWS, write_blocks
 from topicloom.topics.corpus import Corpus
-from topicloom.topics.em_tasks import (
-    answer_blocks,
-    pack_block,
-    request_weights,
-    start_at_random,
-    start_from_weights,
-    supply_counts,
-    update_block,
-)
+from topicloom.topics.em_tasks import Variant, start_from_weights, update_block
 from topicloom.topics.settings import LdaSettings
 
-# Occurrences per block. A task needs about 10 bytes for each of them and each topic. A corpus that
-# would leave cores idle is cut finer, down to the size at which a task is no longer worth starting.
-BLOCK_TOKENS = 2_000_000
-MIN_BLOCK_TOKENS = 100_000
-
 SAVE_INTERVAL = 10
 
 _MESSAGES = from_arrow_schema(em_tasks.MESSAGE_SCHEMA)
 
-# Rows are few and large, so Parquet has to check its page and row group sizes after each one.
-_LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
-
 
 class EmptyVocabularyError(ValueError):
     """The documents hold no vocabulary term, so there is nothing to fit."""
 
 
-@dataclass(frozen=True)
 class _Layout:
-    """What stays the same throughout a fit."""
-
-    blocks: DataFrame
-    n_blocks: int
-    settings: Sequence[LdaSettings]
-    progress: VersionedTable
-    earlier_counts: DataFrame | None
-
-    @property
-    def variants(self) -> list[em_tasks.Variant]:
-        ends = accumulate(model.n_topics for model in self.settings)
-        return [
-            em_tasks.Variant(slice(end - model.n_topics, end), model.doc_prior - 1, model.term_prior - 1, model.seed)
-            for model, end in zip(self.settings, ends)
+    """What stays the same throughout a fit: the written blocks, the models, and how counts travel between blocks."""
+
+    def __init__(self, corpus: Corpus, settings: Sequence[LdaSettings], folder: str, n_blocks: int | None):
+        self.spark = corpus.documents.sparkSession
+        self.settings = settings
+        self.progress = VersionedTable(self.spark, f"{folder}/counts")
+        ends = list(accumulate(model.n_topics for model in settings))
+        self.width = ends[-1]
+        self.variants = [
+            Variant(slice(end - model.n_topics, end), model.doc_prior - 1, model.term_prior - 1, model.seed)
+            for model, end in zip(settings, ends)
         ]
-
-    @property
-    def width(self) -> int:
-        return sum(model.n_topics for model in self.settings)
+        self.blocks = write_blocks(corpus, f"{folder}/blocks", n_blocks)
+        self.n_blocks = self.blocks.count
+        slots = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
+        self._n_partitions = min(self.n_blocks, slots)
+        self._matrices = self.grouped(self.blocks.matrices(_without_replanning(self.spark)), "block")
 
     def grouped(self, rows: DataFrame, number: str) -> GroupedData:
         """Group by block or shard number, dealing the numbers out evenly where hashing would not."""
-        spark = rows.sparkSession
-        slots = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        return rows.repartitionById(min(self.n_blocks, slots), number).groupBy(number)
+        return rows.repartitionById(self._n_partitions, number).groupBy(number)
 
     def as_messages(self, term_weights: DataFrame) -> DataFrame:
-        width, n_shards = self.width, self.n_blocks
-        rows = term_weights.select("term_id", "topic_weights")
-        return rows.mapInArrow(lambda batches: supply_counts(batches, width, n_shards), _MESSAGES)
-
-    def exchange(self, messages: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
-        """Sum the messages by term, and run ``step`` on each block with the sums of its terms."""
-        answers = self.grouped(messages, "address").applyInArrow(answer_blocks, _MESSAGES)
-        blocks = self.grouped(self.blocks.drop("keys"), "block")
-        return blocks.cogroup(self.grouped(answers, "address")).applyInArrow(step, _MESSAGES)
+        """Address a table of ``(term_id, topic_weights)`` to the shards."""
+        supply = partial(em_tasks.supply_counts, width=self.width, n_shards=self.n_blocks)
+        return materialize(term_weights.select("term_id", "topic_weights").mapInArrow(supply, _MESSAGES))
+
+    def first_counts(self, start_weights: DataFrame | None) -> DataFrame:
+        """Give the messages of iteration 0."""
+        matrices, n_shards = self.blocks.matrices(self.spark), self.n_blocks
+        if start_weights is None:
+            return matrices.mapInArrow(partial(em_tasks.start_at_random, variants=self.variants, n_shards=n_shards), _MESSAGES)
+        requests = matrices.mapInArrow(partial(em_tasks.request_weights, width=self.width, n_shards=n_shards), _MESSAGES)
+        messages = requests.unionByName(self.as_messages(start_weights))
+        return self._exchange(messages, lambda block, inbox: start_from_weights(block, inbox, n_shards))
+
+    def iterate(self, messages: DataFrame) -> DataFrame:
+        """Give the messages of the next iteration."""
+        variants, n_shards = self.variants, self.n_blocks
+        return self._exchange(messages, lambda block, inbox: update_block(block, inbox, variants, n_shards))
+
+    def _exchange(self, messages: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+        """Run ``step`` on each block with the corpus-wide counts of its terms."""
+        answers = self.grouped(messages, "address").applyInArrow(em_tasks.answer_blocks, _MESSAGES)
+        return self._matrices.cogroup(self.grouped(answers, "address")).applyInArrow(step, _MESSAGES)
+
+
+def _without_replanning(spark: SparkSession) -> SparkSession:
+    """Copy the session with adaptive execution off. The iterations' partitions are fixed, so it would only cost time."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for name, value in {**spark.conf.getAll, "spark.sql.adaptive.enabled": "false"}.items():
+        if defaults.get(name) != value:
+            session.conf.set(name, value)
+    return session
 
 
 @dataclass(frozen=True)
@@ -99,6 +102,7 @@ class Training:
     iteration: int
     _layout: _Layout
     _messages: DataFrame
+    _earlier: DataFrame | None
     _saved: OwnFolder | None = None
 
     @classmethod
@@ -125,14 +129,12 @@ class Training:
             raise EmptyVocabularyError(
                 "The vocabulary is empty: no term is left after tokenising and dropping stop words or common terms."
             )
-        spark = corpus.documents.sparkSession
-        folder = folder or fresh_folder(spark, "fit")
-        blocks, n_blocks = _write_blocks(corpus, VersionedTable(spark, f"{folder}/blocks"), n_blocks)
-        layout = _Layout(blocks, n_blocks, settings, VersionedTable(spark, f"{folder}/counts"), earlier_counts)
+        layout = _Layout(corpus, settings, folder or fresh_folder(corpus.documents.sparkSession, "fit"), n_blocks)
+        earlier = None if earlier_counts is None else layout.as_messages(earlier_counts)
         saved = layout.progress.latest()
         if saved is not None:
-            return cls(saved.number, layout, spark.read.schema(_MESSAGES).parquet(saved.path))
-        return cls(0, layout, _first_counts(layout, start_weights))
+            return cls(saved.number, layout, layout.spark.read.schema(_MESSAGES).parquet(saved.path), earlier)
+        return cls(0, layout, layout.first_counts(start_weights), earlier)
 
     @property
     def settings(self) -> Sequence[LdaSettings]:
@@ -143,7 +145,8 @@ class Training:
         """Go on to the given iteration, saving on the way. Afterwards only the returned state may be used."""
         state = self
         while state.iteration < iteration:
-            state = state._ahead(min(SAVE_INTERVAL, iteration - state.iteration))._save(replacing=state)
+            superseded, state = state, state._ahead(min(SAVE_INTERVAL, iteration - state.iteration))._save()
+            superseded._discard()
         return state
 
     def run_until_settled(
@@ -179,7 +182,7 @@ class Training:
     def document_counts(self, model: int = 0) -> DataFrame:
         """Give the keys and ``topic_weights`` of every document that holds a vocabulary term."""
         layout = self._layout
-        keys = layout.blocks.select("block", "keys")
+        keys = layout.blocks.keys(layout.spark)
         own = self._messages.where(F.col("sender") == em_tasks.DOCUMENTS).select("address", "counts")
         schema = StructType().add("key", keys.schema["keys"].dataType.elementType).add("topic_weights", ArrayType(DoubleType()))
         pairs = layout.grouped(keys, "block").cogroup(layout.grouped(own, "address"))
@@ -190,25 +193,20 @@ class Training:
         return counts.withColumn("topic_weights", F.slice("topic_weights", columns.start + 1, columns.stop - columns.start))
 
     def _with_earlier_counts(self) -> DataFrame:
-        earlier = self._layout.earlier_counts
-        return self._messages if earlier is None else self._messages.unionByName(self._layout.as_messages(earlier))
+        return self._messages if self._earlier is None else self._messages.unionByName(self._earlier)
 
     def _ahead(self, iterations: int) -> "Training":
         """Plan further iterations without running them."""
-        state, variants, n_shards = self, self._layout.variants, self._layout.n_blocks
+        state = self
         for _ in range(iterations):
-            messages = self._layout.exchange(
-                state._with_earlier_counts(), lambda block, inbox: update_block(block, inbox, variants, n_shards)
-            )
-            state = Training(state.iteration + 1, self._layout, messages)
+            messages = self._layout.iterate(state._with_earlier_counts())
+            state = replace(state, iteration=state.iteration + 1, _messages=messages, _saved=None)
         return state
 
-    def _save(self, replacing: "Training | None" = None) -> "Training":
+    def _save(self) -> "Training":
         with self._layout.progress.new_version(self.iteration) as folder:
-            self._messages.write.options(**_LARGE_ROWS).parquet(folder.path)
-        if replacing is not None:
-            replacing._discard()
-        return replace(self, _messages=self._messages.sparkSession.read.schema(_MESSAGES).parquet(folder.path), _saved=folder)
+            self._messages.write.options(**LARGE_ROWS).parquet(folder.path)
+        return replace(self, _messages=self._layout.spark.read.schema(_MESSAGES).parquet(folder.path), _saved=folder)
 
     def _discard(self) -> None:
         if self._saved is not None:
@@ -222,42 +220,3 @@ class Training:
 
     def _history(self) -> list[list[float]]:
         return [values for _, values in sorted(self._log_likelihoods().collect())]
-
-
-def _block_count(spark: SparkSession, n_tokens: int) -> int:
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / MIN_BLOCK_TOKENS))
-    return max(math.ceil(n_tokens / BLOCK_TOKENS), busy_cores)
-
-
-def _write_blocks(corpus: Corpus, table: VersionedTable, n_blocks: int | None) -> tuple[DataFrame, int]:
-    """Pack the corpus into blocks, unless an earlier attempt did, and return them with their number."""
-    if table.latest() is not None:
-        blocks = table.read()
-        return blocks.drop("n_blocks"), blocks.select("n_blocks").first()[0]
-    n_blocks = n_blocks or _block_count(table.spark, corpus.n_tokens)
-    doc_hash = F.xxhash64(*corpus.keys)
-    documents = corpus.documents.where(F.size("term_ids") > 0).select(
-        F.pmod(doc_hash, n_blocks).cast("int").alias("block"),
-        doc_hash.alias("doc_hash"),
-        F.struct(*corpus.keys).alias("key"),
-        *(name for name in corpus.documents.columns if name not in corpus.keys),
-    )
-    schema = StructType().add("block", IntegerType()).add("keys", ArrayType(documents.schema["key"].dataType))
-    for name in em_tasks.BLOCK_ARRAYS:
-        schema.add(name, BinaryType())
-    grouped = documents.repartitionById(n_blocks, "block").groupBy("block")
-    blocks = grouped.applyInArrow(lambda members: pack_block(members, n_blocks), schema)
-    with table.new_version() as folder:
-        blocks.withColumn("n_blocks", F.lit(n_blocks)).write.options(**_LARGE_ROWS).parquet(folder.path)
-    return table.spark.read.schema(schema).parquet(folder.path), n_blocks
-
-
-def _first_counts(layout: _Layout, start_weights: DataFrame | None) -> DataFrame:
-    blocks, variants, width, n_shards = layout.blocks.drop("keys"), layout.variants, layout.width, layout.n_blocks
-    if start_weights is None:
-        return blocks.mapInArrow(lambda batches: start_at_random(batches, variants, n_shards), _MESSAGES)
-    requests = blocks.mapInArrow(lambda batches: request_weights(batches, width, n_shards), _MESSAGES)
-    return layout.exchange(
-        requests.unionByName(layout.as_messages(start_weights)),
-        lambda block, inbox: start_from_weights(block, inbox, n_shards),
-    )
