@@ -3,7 +3,6 @@
 Everything here is made up for the tests, including the deliberately corrupted texts.
 """
 
-import json
 import random
 from datetime import datetime, timedelta
 from itertools import product
@@ -76,7 +75,7 @@ PAYLOADS = [
     '{"meta":{"editor":"kim","region":"south"}}',
     '{"meta":{"region":5}}',
     '{"meta":"{}"}',
-    '{"boost":2,"":true,"a.b":{"c":[1.50,"x"]}}',
+    '{"boost":2,"":true,"meta/region~1":{"c":[1.50,"x"]}}',
     '{"boost":[null,[],[2.0]],"pinned":null}',
     '{"boost":"high","huge":123456789012345678901234567890123456789012345,"none":[]}',
 ]

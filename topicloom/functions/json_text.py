@@ -24,7 +24,8 @@ def object_members(text: Column | str) -> Column:
     The text is parsed as the first of two list items. The second has an untagged name, which the
     text cannot forge, so finding it proves that nothing followed the object.
     """
-    tagged = F.regexp_replace(text, rf'"({_CONTENT})"|({_NUMBER})(?!\s*+:)', '"$2|$1"')
+    # A string that never ends swallows the rest, and a number in place of a name stays as invalid as it was.
+    tagged = F.regexp_replace(text, rf'(?s)"({_CONTENT})"?|({_NUMBER})(?!\s*+:)', '"$2|$1"')
     wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":""}]}'))
     parsed = F.from_json(wrapped, "items array<map<string, string>>, corrupt string", _STRICT)
 
@@ -127,6 +128,17 @@ def _elements(tagged: Column) -> Column:
     return F.from_json(tagged, "array<string>")
 
 
+def pointer_step(name: Column) -> Column:
+    """Write the step of a JSON pointer (RFC 6901) that leads to the member of this name."""
+    return F.concat(F.lit("/"), F.replace(F.replace(name, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1")))
+
+
+def pointer_name(pointer: Column) -> Column:
+    """Give the name of the member at which a JSON pointer ends."""
+    last_step = F.substring_index(pointer, "/", -1)
+    return F.replace(F.replace(last_step, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+
+
 def to_json_text(value: Column | str) -> Column:
     """Write a struct, map or array as JSON, with its null members."""
     return F.to_json(value, {"ignoreNullFields": "false"})

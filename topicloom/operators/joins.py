@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,20 +29,21 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = broadcast_limit(table.sparkSession)
     if limit < 0:
         return False
-    row_bytes = sum((_bytes_of(table[field.name], field.dataType) for field in table.schema), F.lit(_WORD_BYTES))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0] or 0) <= limit
 
 
-def _bytes_of(value: Column, kind: DataType) -> Column | int:
+def _bytes_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, (StringType, BinaryType)):
         content = F.octet_length(value)
     elif isinstance(kind, ArrayType):
         content = F.aggregate(value, F.lit(0), lambda size, element: size + _bytes_of(element, kind.elementType))
-    elif isinstance(kind, (StructType, MapType)):
+    elif isinstance(kind, StructType):
+        content = reduce(add, (_bytes_of(value[field.name], field.dataType) for field in kind))
+    elif isinstance(kind, MapType):
         content = F.octet_length(F.to_json(value))
     else:
-        return _WORD_BYTES
-    return F.coalesce(content, F.lit(0)) + _WORD_BYTES
+        return F.lit(_WORD_BYTES)
+    return F.zeroifnull(content) + _WORD_BYTES
 
 
 def lookup(

@@ -3,21 +3,21 @@
 A write creates its document if need be and then sets only the fields that it names. An explicit null
 overwrites, a list is replaced whole, and a struct merges member by member. The typed fields are
 columns of the store, and a write that gives one of them another type is refused as a whole. Any other
-field is kept as JSON text in the map ``added_fields``.
+field is replaced whole, and kept as JSON text in the map ``added_fields`` under its JSON pointer.
 
 The store remembers the sequence number behind every field, so writes may be merged in any order and
 any number of times with the same result.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructField, StructType
 
 from topicloom.functions import json_text
 from topicloom.functions.patches import latest, patch, patched
@@ -29,8 +29,8 @@ MISTYPED = "mistyped"
 
 _BOOKKEEPING = {"added_fields": "map<string, struct<seq: bigint, value: string>>", "field_seqs": "map<string, bigint>"}
 
-# Appended to a struct's prefix, this names the patch of the writes that set the whole struct to null.
-_CLEARED = "*"
+# Appended to a struct's path, this names the patch of the writes that set the whole struct to null.
+_CLEARED = "/"
 
 
 @dataclass(frozen=True)
@@ -74,40 +74,42 @@ def write_outcomes(store: DataFrame, writes: DataFrame, form: WriteFormat) -> Da
 
 
 class _Object(NamedTuple):
-    """The payload or one of its typed structs: the prefix of its fields' paths, and what a write says about it."""
+    """The payload or one of its typed structs: its JSON pointer, its type, and what a write says about it."""
 
-    prefix: str
+    path: str
     kind: StructType
     members: Column
     is_cleared: Column
 
+    def with_inner_objects(self) -> Iterator["_Object"]:
+        yield self
+        for field in self.kind:
+            if isinstance(field.dataType, StructType):
+                value = json_text.member(self.members, field.name)
+                is_cleared = self.is_cleared | (json_text.has_member(self.members, field.name) & value.isNull())
+                members = json_text.nested_members(value)
+                yield from _Object(f"{self.path}/{field.name}", field.dataType, members, is_cleared).with_inner_objects()
 
-def _objects(outer: _Object) -> Iterator[_Object]:
-    yield outer
-    for field in outer.kind:
-        if isinstance(field.dataType, StructType):
-            value = json_text.member(outer.members, field.name)
-            is_cleared = outer.is_cleared | (json_text.has_member(outer.members, field.name) & value.isNull())
-            yield from _objects(_Object(f"{outer.prefix}{field.name}.", field.dataType, json_text.nested_members(value), is_cleared))
-
-
-def _typed_patches(part: _Object, seq: str) -> Iterator[tuple[str, Column]]:
-    """Yield a patch for each field's path. That of a struct only says whether the struct is there."""
-    if part.prefix:
-        yield part.prefix + _CLEARED, patch(part.is_cleared, seq, F.lit(True))
-    for field in part.kind:
-        value = json_text.member(part.members, field.name)
-        content = value.isNotNull() if isinstance(field.dataType, StructType) else json_text.typed(value, field.dataType)
-        yield part.prefix + field.name, patch(part.is_cleared | json_text.has_member(part.members, field.name), seq, content)
-
+    def typed_patches(self, seq: str) -> Iterator[tuple[str, Column]]:
+        """Yield a patch for each field's path. That of a struct only says whether the struct is there."""
+        if self.path:
+            yield self.path + _CLEARED, patch(self.is_cleared, seq, F.lit(True))
+        for field in self.kind:
+            value = json_text.member(self.members, field.name)
+            is_struct = isinstance(field.dataType, StructType)
+            content = value.isNotNull() if is_struct else json_text.typed(value, field.dataType)
+            is_set = self.is_cleared | json_text.has_member(self.members, field.name)
+            yield f"{self.path}/{field.name}", patch(is_set, seq, content)
 
-def _untyped_entries(part: _Object) -> Column:
-    untyped = F.map_filter(part.members, lambda name, _: ~json_text.string_of(name).isin(part.kind.names))
+    def untyped_entries(self) -> Column:
+        """List the ``path`` and tagged ``value`` of the members that have no column."""
+        untyped = F.map_filter(self.members, lambda name, _: ~json_text.string_of(name).isin(self.kind.names))
 
-    def with_path(entry: Column) -> Column:
-        return F.struct(F.concat(F.lit(part.prefix), json_text.string_of(entry["key"])).alias("path"), entry["value"].alias("value"))
+        def with_path(entry: Column) -> Column:
+            path = F.concat(F.lit(self.path), json_text.pointer_step(json_text.string_of(entry["key"])))
+            return F.struct(path.alias("path"), entry["value"].alias("value"))
 
-    return F.coalesce(F.transform(F.map_entries(untyped), with_path), F.array())
+        return F.coalesce(F.transform(F.map_entries(untyped), with_path), F.array())
 
 
 def net_writes(writes: DataFrame, form: WriteFormat) -> DataFrame:
@@ -116,14 +118,15 @@ def net_writes(writes: DataFrame, form: WriteFormat) -> DataFrame:
     ``typed`` is a struct and ``added`` a map of patches by path; ``n_writes`` counts the accepted writes.
     """
     accepted = _accepted(writes)
-    parts = list(_objects(_Object("", form.typed_fields, F.col("members"), F.lit(False))))
-    patches = dict(entry for part in parts for entry in _typed_patches(part, form.seq))
-    typed = accepted.select(*form.keys, F.struct(*(change.alias(path) for path, change in patches.items())).alias("typed"))
+    objects = list(_Object("", form.typed_fields, F.col("members"), F.lit(False)).with_inner_objects())
+    patches = dict(entry for each in objects for entry in each.typed_patches(form.seq))
+    by_path = F.struct(*(change.alias(path) for path, change in patches.items()))
+    typed = accepted.select(*form.keys, by_path.alias("typed"))
 
-    entries = accepted.select(*form.keys, form.seq, F.inline(F.concat(*map(_untyped_entries, parts))))
-    newest = entries.groupBy(*form.keys, "path").agg(F.max(form.seq).alias("seq"), F.max_by("value", form.seq).alias("value"))
-    as_text = patch(F.lit(True), "seq", json_text.untagged(F.col("value")))
-    added = newest.select(*form.keys, F.struct("path", as_text).alias("added"))
+    entries = F.inline(F.concat(*(each.untyped_entries() for each in objects)))
+    newest = latest(patch(F.lit(True), form.seq, json_text.untagged(F.col("value"))))
+    by_field = accepted.select(*form.keys, form.seq, entries).groupBy(*form.keys, "path")
+    added = by_field.agg(F.struct("path", newest).alias("added")).drop("path")
 
     return (
         typed.unionByName(added, allowMissingColumns=True)
@@ -136,53 +139,74 @@ def net_writes(writes: DataFrame, form: WriteFormat) -> DataFrame:
     )
 
 
+def _typed_patches(net: DataFrame) -> dict[str, Column]:
+    return {path: F.col("typed")[path] for path in net.schema["typed"].dataType.names}
+
+
+def _without_cleared(added: Column, seqs: Mapping[str, Column]) -> Column:
+    """Drop the added members of each struct that were written before it was last set to null."""
+
+    def is_kept(path: Column, change: Column) -> Column:
+        lost = (path.startswith(name) & (change["seq"] < seq) for name, seq in seqs.items() if name.endswith(_CLEARED))
+        return ~reduce(or_, lost, F.lit(False)).eqNullSafe(True)
+
+    return F.map_filter(added, is_kept)
+
+
 def with_bookkeeping(store: DataFrame) -> DataFrame:
     """Add the columns ``added_fields`` and ``field_seqs`` to a store that has never been merged into."""
-    return store.withColumns({name: F.lit(None).cast(kind) for name, kind in _BOOKKEEPING.items() if name not in store.columns})
+    missing = {name: kind for name, kind in _BOOKKEEPING.items() if name not in store.columns}
+    return store.withColumns({name: F.lit(None).cast(kind) for name, kind in missing.items()})
 
 
 def merge_writes(store: DataFrame, writes: DataFrame, form: WriteFormat) -> DataFrame:
     """Give the whole store after the checked writes, with its other columns untouched."""
     net = materialize(net_writes(writes, form).drop("n_writes"))
-    paths = net.schema["typed"].dataType.names
-    seqs = {path: F.greatest(F.col("field_seqs")[path], F.col("typed")[path]["seq"]) for path in paths}
+    patches = _typed_patches(net)
+    seqs = {path: F.greatest(F.col("field_seqs")[path], change["seq"]) for path, change in patches.items()}
 
-    def merged(old: Column, kind: DataType, path: str) -> Column:
-        change = F.when(F.col("typed")[path]["seq"] == seqs[path], F.col("typed")[path])
-        if not isinstance(kind, StructType):
+    def merged(old: Column, field: StructField, parent: str) -> Column:
+        path = f"{parent}/{field.name}"
+        change = F.when(patches[path]["seq"] == seqs[path], patches[path])
+        if not isinstance(field.dataType, StructType):
             return patched(old, change)
-        members = [merged(old[field.name], field.dataType, f"{path}.{field.name}").alias(field.name) for field in kind]
+        members = [merged(old[member.name], member, path).alias(member.name) for member in field.dataType]
         return F.when(patched(old.isNotNull(), change), F.struct(*members))
 
-    def is_current(path: Column, change: Column) -> Column:
-        cleared = (path.startswith(name[:-1]) & (change["seq"] < seqs[name]) for name in paths if name.endswith(_CLEARED))
-        return reduce(and_, (~condition.eqNullSafe(True) for condition in cleared), F.lit(True))
-
+    columns = {field.name: merged(F.col(field.name), field, "") for field in form.typed_fields}
     both = F.map_zip_with("added_fields", "added", lambda _, old, new: F.greatest(old, new))
-    columns = {field.name: merged(F.col(field.name), field.dataType, field.name) for field in form.typed_fields}
-    columns["added_fields"] = F.map_filter(F.coalesce(both, "added_fields", "added"), is_current)
-    new_seqs = F.map_from_arrays(F.lit(paths), F.array(*seqs.values()))
+    columns["added_fields"] = _without_cleared(F.coalesce(both, "added_fields", "added"), seqs)
+    new_seqs = F.map_from_arrays(F.lit(list(seqs)), F.array(*seqs.values()))
     columns["field_seqs"] = F.when(F.col("typed").isNotNull(), new_seqs).otherwise(F.col("field_seqs"))
     return join_changes(with_bookkeeping(store), net, form.keys).withColumns(columns).drop("typed", "added")
 
 
 def partial_documents(writes: DataFrame, form: WriteFormat) -> DataFrame:
-    """Fold each document's checked writes into one JSON ``document`` that has the effect of them all."""
+    """Fold each document's checked writes into one JSON ``document`` that has the effect of them all.
+
+    A struct that was cleared and then written again is sent with nulls for its other typed members.
+    """
+    net = net_writes(writes, form)
+    patches = _typed_patches(net)
+    added = _without_cleared(F.col("added"), {path: change["seq"] for path, change in patches.items()})
+
+    def written(kind: StructType, path: str) -> Column:
+        def added_member(entry: Column) -> Column:
+            name = json_text.pointer_name(entry["key"])
+            is_own = entry["key"] == F.concat(F.lit(path), json_text.pointer_step(name))
+            return F.when(is_own, json_text.json_member(name, entry["value"]["value"]))
 
-    def members(kind: StructType, prefix: str) -> Iterator[Column]:
+        members = []
         for field in kind:
-            change = F.col("typed")[prefix + field.name]
+            change = patches[f"{path}/{field.name}"]
             if isinstance(field.dataType, StructType):
-                inner = json_text.json_object(*members(field.dataType, f"{prefix}{field.name}."))
-                text = F.when(change["value"], inner).otherwise("null")
+                text = F.when(change["value"], written(field.dataType, f"{path}/{field.name}")).otherwise("null")
             else:
                 text = json_text.json_value(change["value"])
-            yield F.when(change.isNotNull(), json_text.json_member(F.lit(field.name), text))
+            members.append(F.when(change.isNotNull(), json_text.json_member(F.lit(field.name), text)))
+        return json_text.json_object(*members, F.transform(F.sort_array(F.map_entries(added)), added_member))
 
-    entries = F.sort_array(F.map_entries("added"))
-    added = F.transform(entries, lambda entry: json_text.json_member(entry["key"], entry["value"]["value"]))
-    document = json_text.json_object(*members(form.typed_fields, ""), added)
-    return net_writes(writes, form).select(*form.keys, "n_writes", document.alias("document"))
+    return net.select(*form.keys, "n_writes", written(form.typed_fields, "").alias("document"))
 
 
 def refresh_counts(

@@ -1,7 +1,7 @@
 """Written tables that take many small changes without being rewritten for each.
 
 A change is written as a layer of its own, and readers merge the layers since the last full version.
-After ``max_layers`` changes the merged table is written in full again, which keeps reading cheap.
+After ``MAX_LAYERS`` changes the merged table is written in full again, which keeps reading cheap.
 """
 
 from collections.abc import Callable, Sequence
@@ -40,11 +40,10 @@ class LayeredTable:
     Layers are numbered by the writer. Writing a number again, as a restarted stream does, changes nothing.
     """
 
-    def __init__(self, path: str, initial: DataFrame, merge: Merge | None = None, max_layers: int = MAX_LAYERS):
+    def __init__(self, path: str, initial: DataFrame, merge: Merge | None = None):
         self._versions = VersionedTable(initial.sparkSession, path)
         self._initial = initial
         self._merge = merge
-        self._max_layers = max_layers
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """Read the table as of the layers numbered below ``before``; with ``keys``, only the rows that have them."""
@@ -58,7 +57,7 @@ class LayeredTable:
         """Write the changed rows as a layer, or the whole table if it is new or has enough layers."""
         full_path, layer_paths = self._paths(number)
         rows, kind = rows.select(*self._initial.columns), DELTA
-        if full_path is None or (self._merge is not None and len(layer_paths) >= self._max_layers):
+        if full_path is None or (self._merge is not None and len(layer_paths) >= MAX_LAYERS):
             later = self._later(layer_paths).unionByName(rows.withColumn(LAYER, F.lit(2**62)))
             rows, kind = self._merged(self._full(full_path), later), FULL
         with self._versions.new_version(number, kind) as folder:

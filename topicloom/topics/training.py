@@ -8,6 +8,7 @@ matrix is never collected or broadcast, so the vocabulary needs no cap.
 The counts are written out every few iterations. That cuts the lineage, and lets a stopped fit resume.
 """
 
+import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -122,14 +123,18 @@ class Training:
         iteration, which continues a model of other documents. Both are tables of
         ``(term_id, topic_weights)``, for a corpus with a single group.
 
-        Progress is kept in ``folder``. If that holds progress already, the fit resumes from it, so it
-        must belong to the same corpus and settings.
+        With a ``folder``, progress is kept there, and a later fit of the very same input resumes from it.
         """
         if corpus.n_tokens == 0:
             raise EmptyVocabularyError(
                 "The vocabulary is empty: no term is left after tokenising and dropping stop words or common terms."
             )
-        layout = _Layout(corpus, settings, folder or fresh_folder(corpus.documents.sparkSession, "fit"), n_blocks)
+        if folder is None:
+            folder = fresh_folder(corpus.documents.sparkSession, "fit")
+        else:
+            corpus = replace(corpus, documents=materialize(corpus.documents))
+            folder = f"{folder}/{_fingerprint(settings, corpus.documents, start_weights, earlier_counts)}"
+        layout = _Layout(corpus, settings, folder, n_blocks)
         earlier = None if earlier_counts is None else layout.as_messages(earlier_counts)
         saved = layout.progress.latest()
         if saved is not None:
@@ -220,3 +225,9 @@ class Training:
 
     def _history(self) -> list[list[float]]:
         return [values for _, values in sorted(self._log_likelihoods().collect())]
+
+
+def _fingerprint(settings: Sequence[LdaSettings], *tables: DataFrame | None) -> str:
+    """Name a fit by its settings and the content of its tables, in whatever order their rows lie."""
+    checksums = [None if table is None else table.agg(F.bit_xor(F.xxhash64("*"))).first()[0] for table in tables]
+    return hashlib.sha256(repr((settings, checksums)).encode()).hexdigest()[:16]
