@@ -10,9 +10,9 @@ from tests import brute_force
 from tests.helpers import assert_same_rows, published, table_rows
 from topicloom.plans import saved_model
 from topicloom.topics.inference import Scorer
-from topicloom.topics.inference_tasks import digamma
 from topicloom.topics.model import TopicModel
 from topicloom.topics.settings import LdaSettings
+from topicloom.topics.variational import digamma
 
 
 def plain_model(data_dir):
@@ -56,7 +56,7 @@ def test_held_out_occurrences_are_scored_but_not_seen(spark, each_join_strategy)
     plain = brute_force.Model(weights, prior=1.5)
     documents = [["sail", "unknown", "soil", "sail", "soil", "soil"], ["sail"], [], ["sail", "soil", "soil"] * 15_000, ["soil"] * 2]
     frame = spark.createDataFrame(enumerate(documents), "id int, terms array<string>").coalesce(1)
-    for row in Scorer(model).score(frame, ["id"], hold_out=True).collect():
+    for row in Scorer(model).score(frame, hold_out=True).collect():
         known = [term for term in documents[row.id] if term in weights]
         mixture = plain.mixture(known[::2])
         assert (row.n_tokens, row.n_scored) == (len(known), len(known) // 2)

@@ -87,5 +87,5 @@ def test_a_text_is_tokenised_once(spark, tiny_dir, job):
 
 def test_scoring_with_a_small_model_shuffles_nothing(spark, tiny_dir, tmp_path):
     read_table(spark, tiny_dir, "corpus_files").repartition(8).write.parquet(str(tmp_path / "corpus_files.parquet"))
-    scored = Scorer(load_model(spark, tiny_dir)).score(corpus_terms(spark, str(tmp_path)), ["path"])
+    scored = Scorer(load_model(spark, tiny_dir)).score(corpus_terms(spark, str(tmp_path)))
     assert "Exchange" not in physical_plan(scored)

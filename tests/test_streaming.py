@@ -90,7 +90,7 @@ def test_table_changes(spark, consume, odd_dir, tmp_path):
 
 
 def test_inference(spark, consume, odd_dir):
-    in_one_batch = with_main_topic(Scorer(load_model(spark, odd_dir)).score(corpus_terms(spark, odd_dir), ["path"]))
+    in_one_batch = with_main_topic(Scorer(load_model(spark, odd_dir)).score(corpus_terms(spark, odd_dir)))
     assert_same_rows(consume(streams.stream_infer_topics, odd_dir, "corpus_files", model_dir=odd_dir), tuples(in_one_batch))
 
 

@@ -13,6 +13,7 @@ from tests.helpers import assert_same_rows, tuples
 from tests.odd_tables import TEXTS
 from topicloom.functions import text
 from topicloom.operators import labels, vectors, vocabulary
+from topicloom.operators.encoding import encode
 from topicloom.operators.tokenizer import WORDS, Tokenizer, english_stop_words, remove_stop_words
 from topicloom.plans.text import decode_labels
 
@@ -65,8 +66,8 @@ def test_a_long_stop_list_is_joined_with_the_same_result(spark, max_inline):
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_a_tie_across_the_border_goes_by_code_point(spark, partitions):
     documents = spark.createDataFrame([([term],) for term in ["top", "top", "𠀀", "Ｚ", "b", "B"]], "terms array<string>")
-    indexed = vocabulary.index_terms(vocabulary.count_terms(documents.repartition(partitions)), n_common=2)
-    assert_same_rows(vocabulary.drop_common_terms(indexed), [(0, "b", 1), (1, "Ｚ", 1), (2, "𠀀", 1)])
+    kept = vocabulary.drop_common_terms(vocabulary.count_terms(documents.repartition(partitions)), n_common=2)
+    assert_same_rows(kept, [(0, "b", 1), (1, "Ｚ", 1), (2, "𠀀", 1)])
 
 
 @pytest.mark.parametrize(("minimum", "n_docs", "count"), [(0, 50, 0), (0.07, 100, 7), (0.01, 101, 2), (1, 50, 1), (5, 2, 5)])
@@ -85,9 +86,9 @@ def test_extending_a_vocabulary_again_adds_nothing(spark):
 def test_sparse_vectors_equal_those_of_mllib(spark):
     terms = ["sail", "soil", "seal"]
     documents = spark.createDataFrame([(1, ["seal", "sail", "other", "seal"]), (2, [])], "id int, terms array<string>")
-    bags = vectors.bags_of_terms(documents, ["id"], spark.createDataFrame(enumerate(terms), "term_id bigint, term string"))
+    known = spark.createDataFrame(enumerate(terms), "term_id bigint, term string")
     theirs = CountVectorizerModel.from_vocabulary(terms, "terms", "features").transform(documents)
-    ours = vectors.with_ml_vectors(vectors.count_vectors(bags), len(terms))
+    ours = vectors.with_ml_vectors(vectors.count_vectors(encode(documents), known), len(terms))
     assert_same_rows(ours.select("id", "features"), tuples(theirs.select("id", "features")))
 
 

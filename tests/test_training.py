@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, tuples
-from topicloom.operators.vectors import count_vectors, with_ml_vectors
+from topicloom.operators.encoding import encode
+from topicloom.operators.vectors import with_ml_vectors
 from topicloom.sources.models import import_mllib_model
 from topicloom.sources.versions import VersionedTable
 from topicloom.topics import corpus as corpora
@@ -34,7 +35,7 @@ def table_of(spark, documents):
 
 @pytest.fixture(scope="module")
 def corpus(spark):
-    return corpora.without_common_terms(table_of(spark, DOCUMENTS), ["id"], n_common=0)
+    return corpora.without_common_terms(encode(table_of(spark, DOCUMENTS)), n_common=0)
 
 
 def assert_same_counts(found, wanted):
@@ -66,11 +67,11 @@ def test_a_seed_gives_the_same_model_on_any_layout_and_beside_other_models(corpu
 
 def test_planted_topics_are_recovered(spark):
     documents = table_of(spark, [(MOTOR if number % 2 else FRUIT) * 20 for number in range(20)])
-    model = fit_model(corpora.without_common_terms(documents, ["id"], n_common=0), TWO_TOPICS, iterations=10)
+    model = fit_model(corpora.without_common_terms(encode(documents), n_common=0), TWO_TOPICS, iterations=10)
     topics = tuples(model.top_terms(5).groupBy("topic").agg(F.collect_set("term"), F.sum("weight")))
     assert sorted(sorted(terms) for _, terms, _ in topics) == [sorted(FRUIT), sorted(MOTOR)]
     assert all(weight > 0.99 for _, _, weight in topics)
-    tagged = with_main_topic(Scorer(model).score(documents, ["id"])).select(F.col("id") % 2, "topic")
+    tagged = with_main_topic(Scorer(model).score(documents)).select(F.col("id") % 2, "topic")
     assert set(tuples(tagged)) in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
 
 
@@ -78,7 +79,7 @@ def test_groups_do_not_affect_each_other(spark):
     def fitted(neighbours):
         rows = [("a", key, terms) for key, terms in enumerate(DOCUMENTS)] + [("b", key, terms) for key, terms in enumerate(neighbours)]
         documents = spark.createDataFrame([*rows, ("c", 0, ["lone"])], "name string, id bigint, terms array<string>")
-        grouped, groups = corpora.per_group(documents, "name", "id", min_vocab_size=2, n_common=0)
+        grouped, groups = corpora.per_group(encode(documents, by=["name"]), min_vocab_size=2, n_common=0)
         assert tuples(groups.where("skipped").select("name", "n_docs", "vocab_size")) == [("c", 1, 1)]
         return fit_model(grouped, TWO_TOPICS, 2).terms.where("name = 'a'").select("term", "topic_weights")
 
@@ -96,7 +97,7 @@ def test_a_stopped_fit_resumes_and_keeps_only_what_it_needs(spark, corpus, tmp_p
 
 def test_progress_of_another_fit_is_not_resumed(spark, corpus, tmp_path):
     Training.start(corpus, TWO_TOPICS, folder=str(tmp_path)).run_to(1)
-    other_corpus = corpora.without_common_terms(table_of(spark, DOCUMENTS[::-1]), ["id"], n_common=0)
+    other_corpus = corpora.without_common_terms(encode(table_of(spark, DOCUMENTS[::-1])), n_common=0)
     assert Training.start(other_corpus, TWO_TOPICS, folder=str(tmp_path)).iteration == 0
     assert Training.start(corpus, LdaSettings(n_topics=3), folder=str(tmp_path)).iteration == 0
 
@@ -111,7 +112,7 @@ def test_stops_at_the_first_settled_iteration(corpus, tolerance, limit):
 
 def test_an_empty_vocabulary_is_a_clear_error(spark):
     with pytest.raises(EmptyVocabularyError, match="vocabulary is empty"):
-        Training.start(corpora.without_common_terms(table_of(spark, DOCUMENTS), ["id"]), TWO_TOPICS)
+        Training.start(corpora.without_common_terms(encode(table_of(spark, DOCUMENTS))), TWO_TOPICS)
 
 
 @pytest.mark.parametrize("arguments", [{"n_topics": 0}, {"doc_prior": 1.0}, {"term_prior": 0.5}])
@@ -121,7 +122,7 @@ def test_impossible_settings_are_refused(arguments):
 
 
 def test_agrees_with_mllib_on_priors_updates_topics_and_mixtures(spark, corpus, tmp_path):
-    vectors = with_ml_vectors(count_vectors(corpus.documents), corpus.vocabulary.count()).coalesce(1).sortWithinPartitions("id")
+    vectors = with_ml_vectors(corpus.documents, corpus.vocabulary.count()).coalesce(1).sortWithinPartitions("id")
 
     def fitted(iterations):
         theirs = LDA(k=2, maxIter=iterations, optimizer="em", seed=1).fit(vectors)
@@ -139,7 +140,7 @@ def test_agrees_with_mllib_on_priors_updates_topics_and_mixtures(spark, corpus,
 
     described = theirs.describeTopics(3).select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
     assert_same_rows(later.top_terms(3).select("topic", "term_id", "weight"), tuples(described))
-    mixtures = dict(tuples(Scorer(later).score(table_of(spark, DOCUMENTS), ["id"]).select("id", "mixture")))
+    mixtures = dict(tuples(Scorer(later).score(table_of(spark, DOCUMENTS)).select("id", "mixture")))
     for row in theirs.toLocal().transform(vectors).collect():
         np.testing.assert_allclose(mixtures[row.id], row.topicDistribution.toArray(), atol=1e-3)
 

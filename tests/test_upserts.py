@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from tests import brute_force
 from tests.helpers import assert_same_rows, published, table_rows, tuples
 from topicloom.operators import upserts
+from topicloom.operators.writes import WriteFormat, check_writes
 from topicloom.plans import store
 from topicloom.plans.inputs import DOCUMENT_WRITES
 from topicloom.sources.tables import read_table
@@ -49,7 +50,7 @@ def test_the_written_store_has_all_fields_and_refusals_have_reasons(spark, data_
 
 def test_writes_may_be_merged_late_and_twice(spark, odd_dir):
     merged = read_table(spark, odd_dir, "store_docs")
-    writes = upserts.check_writes(read_table(spark, odd_dir, "doc_upserts"), DOCUMENT_WRITES)
+    writes = check_writes(read_table(spark, odd_dir, "doc_upserts"), DOCUMENT_WRITES)
     for part in (F.col("seq") > 2500, F.col("seq") < 1000, F.col("seq").between(500, 3000)):
         merged = upserts.merge_writes(merged, writes.where(part), DOCUMENT_WRITES).checkpoint()
     assert documents_of(merged) == expected_documents(odd_dir)
@@ -57,7 +58,7 @@ def test_writes_may_be_merged_late_and_twice(spark, odd_dir):
 
 def test_any_schema_of_typed_fields_merges_to_any_depth(spark):
     fields = "live boolean, place struct<name: string, at: struct<x: int, path: array<array<double>>>>"
-    form = upserts.WriteFormat(["id"], "n", "body", StructType.fromDDL(fields))
+    form = WriteFormat(["id"], "n", "body", StructType.fromDDL(fields))
     stored = spark.createDataFrame([(key, False, ("old", (1, [[0.5]]))) for key in (1, 2, 3)], f"id int, {fields}")
     log = [
         (1, 1, '{"live":true,"place":{"at":{"x":2},"floor":3}}'),
@@ -67,7 +68,8 @@ def test_any_schema_of_typed_fields_merges_to_any_depth(spark):
         (2, 5, '{"place":{"at":{"path":[[1,2],null]}}}'),
         (3, 6, '{"live":"true"}'),
     ]
-    merged = upserts.merge_writes(stored, upserts.check_writes(spark.createDataFrame(log, "id int, n bigint, body string"), form), form)
+    checked = check_writes(spark.createDataFrame(log, "id int, n bigint, body string"), form)
+    merged = upserts.merge_writes(stored, checked, form)
     assert tuples(merged.drop("field_seqs").orderBy("id")) == [
         (1, True, ("old", (2, [[0.5]])), {"/place/floor": (1, "3")}),
         (2, False, (None, (None, [[1.0, 2.0], None])), {"/note": (3, '{"a":[1.0]}')}),

@@ -1,61 +1,61 @@
-"""Helpers for numpy arrays and Arrow columns, for the code that runs inside tasks."""
+"""Helpers for numpy arrays and Arrow columns, for the code that runs inside tasks.
+
+Ragged data is kept flat, as consecutive *runs* of elements with an array of their ``lengths``.
+"""
 
-import gc
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-# Cells are processed this many at a time, which bounds the memory for their shares of all topics.
+# Elements are processed about this many at a time, which bounds the memory for their intermediate results.
 PIECE_SIZE = 32_768
 
-# More objects than any task makes, and fewer than importing pandas does.
-_IMPORTED_OBJECTS = 30_000
-
-
-def prepare_worker() -> None:
-    """Exempt the worker's imported modules from garbage collection, once per worker.
 
-    Spark runs a full collection after every Python task. Walking pandas and pyarrow takes longer
-    than one step of an iterative job, and would be repeated for each of its stages.
-    """
-    if len(gc.get_objects()) > _IMPORTED_OBJECTS:
-        gc.freeze()
+def offsets_of(lengths: Sequence[int]) -> np.ndarray:
+    """Give the position at which each run begins, followed by the end of the last."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def starts_of(lengths: np.ndarray) -> np.ndarray:
-    """Give the position at which each of a series of consecutive runs begins."""
-    return np.cumsum(lengths) - lengths
+def starts_of(lengths: Sequence[int]) -> np.ndarray:
+    """Give the position at which each run begins."""
+    return offsets_of(lengths)[:-1]
 
 
 def cut_runs(lengths: np.ndarray) -> Iterator[tuple[slice, slice]]:
-    """Cut consecutive runs into pieces of about ``PIECE_SIZE`` elements, yielding each piece's runs and elements."""
-    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    """Group whole runs into pieces of about ``PIECE_SIZE`` elements, yielding each piece's runs and elements."""
+    offsets = offsets_of(lengths)
     borders = [*np.flatnonzero(np.diff(offsets[:-1] // PIECE_SIZE, prepend=-1)), len(lengths)]
     for first, last in pairwise(borders):
         yield slice(first, last), slice(offsets[first], offsets[last])
 
 
+def split_to_lists(values: np.ndarray | pa.Array, lengths: Sequence[int]) -> pa.ListArray:
+    """Give one list for each run of values."""
+    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
+
+
 def split_to_binary(rows: np.ndarray, lengths: Sequence[int]) -> pa.Array:
-    """Cut an array into consecutive runs of rows, giving one binary value for each run."""
+    """Give one binary value for each run of rows. Spark copies it as a whole, but a list number by number."""
     data = np.ascontiguousarray(rows)
     row_bytes = data.itemsize * int(np.prod(data.shape[1:]))
-    offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]) * row_bytes).cast(pa.int32())
+    offsets = pa.array(offsets_of(lengths) * row_bytes, pa.int32())
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], pa.py_buffer(data)])
 
 
 def join_binary(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     """Read all binary values of a column, end to end, as one flat array."""
     values = column.cast(pa.large_binary()).combine_chunks()
-    offsets = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
-    return np.frombuffer(values.buffers()[2][offsets[0] : offsets[-1]], dtype)
+    _, offsets, content = values.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[values.offset, values.offset + len(values)]]
+    return np.frombuffer(content[start:end], dtype)
 
 
 def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
     """Turn each row of a matrix into a list."""
     n_rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+    return split_to_lists(matrix.ravel(), np.full(n_rows, width))
 
 
 def lists_to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
@@ -64,10 +64,8 @@ def lists_to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
 
 
 def sum_rows_by(index: np.ndarray, matrix: np.ndarray, size: int) -> np.ndarray:
-    """Add each row of a matrix to the output row that ``index`` names."""
-    width = matrix.shape[1]
-    targets = np.add.outer(index.astype(np.intp) * width, np.arange(width))
-    return np.bincount(targets.ravel(), matrix.ravel(), size * width).reshape(size, width)
+    """Add each row of a matrix to the one of ``size`` output rows that ``index`` names."""
+    return np.column_stack([np.bincount(index, column, size) for column in matrix.T])
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

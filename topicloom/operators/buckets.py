@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.predicates import Query, field_values
 from topicloom.operators.joins import lookup
 from topicloom.operators.ranking import top_per_group
-from topicloom.operators.scans import search
+from topicloom.operators.scans import search, unpivot_lists
 from topicloom.sources.workspace import materialize
 
 # How many buckets the outermost level keeps, how many each inner bucket list, and how many hits a search shows.
@@ -28,10 +28,11 @@ def _distinct_values(documents: DataFrame, field: str) -> Column:
     return F.array_distinct(field_values(documents.schema, field))
 
 
-def top_values(documents: DataFrame, fields: Sequence[str], by: Sequence[str] = (), size: int = OUTER_SIZE) -> DataFrame:
+def top_values(
+    documents: DataFrame, fields: Sequence[str], by: Sequence[str] = (), size: int = OUTER_SIZE
+) -> DataFrame:
     """Rank the values of several fields of one type in a single scan: ``field``, ``value``, ``doc_count``, ``rank``."""
-    lists = [F.struct(F.lit(field).alias("field"), _distinct_values(documents, field).alias("value")) for field in fields]
-    values = documents.select(*by, F.inline(F.array(*lists))).withColumn("value", F.explode("value"))
+    values = unpivot_lists(documents, by, {field: _distinct_values(documents, field) for field in fields})
     counts = values.dropna(subset="value").groupBy(*by, "field", "value").agg(F.count("*").alias("doc_count"))
     return top_per_group(counts, [*by, "field"], [F.desc("doc_count"), "value"], size)
 
@@ -52,16 +53,19 @@ def bucket_levels(
     if not fields:
         raise ValueError("Name at least one field to count documents by.")
     lists = [_distinct_values(documents, field).alias(f"value_{depth}") for depth, field in enumerate(fields)]
-    rows = materialize(documents.groupBy(*by, *lists).agg(F.count("*").alias("_documents")))
-    levels, path, parent = [], list(by), list(by)
+    combinations = materialize(documents.groupBy(*by, *lists).agg(F.count("*").alias("_documents")))
+
+    levels, parent_keys, parent_columns = [], list(by), list(by)
     for depth in range(len(fields)):
         value, count, rank = f"value_{depth}", f"count_{depth}", f"rank_{depth}"
-        if levels:
-            rows = lookup(rows, levels[-1].select(*path, *parent[-2:]), path)
-        rows = rows.withColumn(value, F.explode(value)).where(F.col(value).isNotNull())
-        counts = rows.groupBy(*parent, value).agg(F.sum("_documents").alias(count))
-        levels.append(materialize(top_per_group(counts, path, [F.desc(count), value], inner_size if depth else outer_size, rank)))
-        path, parent = [*path, value], [*parent, value, count, rank]
+        combinations = combinations.withColumn(value, F.explode(value)).where(F.col(value).isNotNull())
+        counts = combinations.groupBy(*parent_columns, value).agg(F.sum("_documents").alias(count))
+        kept = top_per_group(counts, parent_keys, [F.desc(count), value], inner_size if depth else outer_size, rank)
+        if depth + 1 < len(fields):
+            kept = materialize(kept)
+            parent_keys, parent_columns = [*parent_keys, value], kept.columns
+            combinations = lookup(combinations, kept.select(*parent_keys, count, rank), parent_keys)
+        levels.append(kept)
     return levels
 
 
@@ -70,6 +74,23 @@ def leaf_buckets(levels: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda outer, inner: outer.join(inner, outer.columns, "left"), levels)
 
 
+def bucket_tree(levels: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """Give one row for each bucket at any depth, with its own ``value`` and ``doc_count``.
+
+    ``rank_path`` joins its ranks from the outermost level down, as in ``3.1``.
+    """
+    buckets = [
+        level.select(
+            *by,
+            F.concat_ws(".", *(f"rank_{outer}" for outer in range(depth + 1))).alias("rank_path"),
+            F.col(f"value_{depth}").alias("value"),
+            F.col(f"count_{depth}").alias("doc_count"),
+        )
+        for depth, level in enumerate(levels)
+    ]
+    return reduce(DataFrame.unionByName, buckets)
+
+
 class SearchResponse(NamedTuple):
     """The answer to a search request: one row with the ``doc_count``, the ranked first hits, and ``bucket_levels``."""
 
@@ -84,6 +105,35 @@ def answer_search(
     """Count the matches of a query, list those of lowest id with their bucket fields, and bucket them all."""
     shown = dict.fromkeys([doc_id, *(field.split(".")[0] for field in bucket_fields)])
     found = search(documents, query).select(*shown)
-    levels = bucket_levels(found, bucket_fields)
-    hits = found.orderBy(doc_id).limit(n_hits).withColumn("rank", F.row_number().over(Window.orderBy(doc_id)))
-    return SearchResponse(found.agg(F.count("*").alias("doc_count")), hits, levels)
+    return SearchResponse(
+        total=found.agg(F.count("*").alias("doc_count")),
+        hits=top_per_group(found, [], [doc_id], n_hits),
+        levels=bucket_levels(found, bucket_fields),
+    )
+
+
+def response_table(response: SearchResponse, bucket_fields: Sequence[str], doc_id: str) -> DataFrame:
+    """Lay a response out as one table, with a rank column for each level and the bucket fields as text.
+
+    ``section`` is ``total`` for the number of matches, ``hit`` for the hits, ``outer`` for the buckets of the
+    first field, and ``inner``, ``inner2`` and so on for those nested in them. Ranks that a row doesn't use are 0.
+    """
+    depths = range(len(bucket_fields))
+    sections = [{0: "outer", 1: "inner"}.get(depth, f"inner{depth}") for depth in depths]
+    as_text = {f"value_{depth}": F.col(field).cast("string") for depth, field in enumerate(bucket_fields)}
+    parts = {
+        "total": response.total,
+        "hit": response.hits.withColumns(as_text).select(doc_id, F.col("rank").alias("rank_0"), *as_text),
+    }
+    for depth, level in enumerate(response.levels):
+        values = {name: F.col(name).cast("string") for name in as_text if name in level.columns}
+        parts[sections[depth]] = level.withColumns(values).withColumnRenamed(f"count_{depth}", "doc_count")
+
+    labelled = (part.withColumn("section", F.lit(section)) for section, part in parts.items())
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), labelled).select(
+        "section",
+        *(F.zeroifnull(f"rank_{depth}").alias(f"{sections[depth]}_rank") for depth in depths),
+        doc_id,
+        *(F.col(f"value_{depth}").alias(bucket_fields[depth]) for depth in depths),
+        "doc_count",
+    )

@@ -11,17 +11,21 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from topicloom.sources.workspace import materialize
 
-# A key outside the most frequent HOT_KEYS holds at most 1/HOT_KEYS of the rows.
+# A key outside the most frequent HOT_KEYS holds at most 1/HOT_KEYS of the rows, and is joined without salt.
 HOT_KEYS = 10_000
 
+# A frequent key is cut into pieces so small that this many of them make up an average shuffle partition.
+_PIECES_PER_PARTITION = 4
+
 _WORD_BYTES = 8
+_SIZE_UNITS = ["", "k", "m", "g", "t", "p"]
 
 
 def broadcast_limit(spark: SparkSession) -> int:
     """Return how many bytes the session allows a broadcast to hold; negative if it allows none."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return int(amount) * 1024 ** _SIZE_UNITS.index(unit)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -46,55 +50,48 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return F.zeroifnull(content) + _WORD_BYTES
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", frequency: str | None = None
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``table`` as an inner, left, semi or anti join that frequent keys cannot stall.
 
-    A table whose measured size allows it is broadcast. Otherwise both sides are shuffled, with the
-    rows of each frequent key salted over as many partitions as its share of the rows calls for. The
-    keys are counted for this, unless ``table`` lists them all with their counts in the column
-    ``frequency``. ``table`` is read more than once, so it should be stored or cheap to compute.
+    A table whose measured size allows it is broadcast. Otherwise the keys of ``rows`` are counted and
+    both sides shuffled, with each frequent key salted over as many partitions as its share calls for.
+    ``table`` is read more than once, so it should be stored or cheap to compute.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    if frequency is None:
-        counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
-    else:
-        counts = table.select(*on, F.col(frequency).alias("_rows"))
-    hot = F.broadcast(_salts_per_key(counts.dropna(subset=on), on))
+
+    hot = F.broadcast(_salts_per_key(rows, on))
+    n_salts = F.coalesce("_salts", F.lit(1))
     # Null keys match nothing, so their rows can go anywhere without copies on the table's side.
     has_null = reduce(or_, (F.col(name).isNull() for name in on))
-    salts = F.coalesce("_salts", F.lit(1))
-    salt = F.when(has_null, F.spark_partition_id()).otherwise(F.spark_partition_id() % salts)
-    salted = rows.join(hot, on, "left").withColumn("_salt", salt).drop("_salts")
-    copies = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    salt = F.when(has_null, F.spark_partition_id()).otherwise(F.spark_partition_id() % n_salts)
+    salted = rows.join(hot, on, "left").withColumn("_salt", salt)
+    copies = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.drop("_salts").join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
-def _salts_per_key(counts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Cut each of the ``HOT_KEYS`` most frequent keys into pieces of about a quarter of a shuffle partition."""
+def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """List those of the ``HOT_KEYS`` most frequent keys that need cutting, with their number of ``_salts``."""
+    counts = rows.dropna(subset=on).groupBy(*on).agg(F.count("*").alias("_rows"))
     hot = materialize(counts.orderBy(F.desc("_rows"), *on).limit(HOT_KEYS))
-    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_salt = max((hot.agg(F.sum("_rows")).first()[0] or 0) / (4 * partitions), 1)
+    n_pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_salt = max((hot.agg(F.sum("_rows")).first()[0] or 0) / n_pieces, 1)
     return hot.select(*on, F.ceil(F.col("_rows") / rows_per_salt).alias("_salts")).where(F.col("_salts") > 1)
 
 
-def translate_lists(
-    rows: DataFrame, keys: Sequence[str], column: str, dictionary: DataFrame, frequency: str | None = None
-) -> DataFrame:
+def translate_lists(rows: DataFrame, keys: Sequence[str], column: str, dictionary: DataFrame) -> DataFrame:
     """Replace each element of a list by its entry in a dictionary, keeping the order and repeats.
 
     The dictionary's first column holds the unique elements and its second their replacements.
     ``keys`` must identify a row. The result has the keys, the translated ``column`` and
     ``n_unknown``, which counts the elements that had no entry and were left out.
     """
-    source, target = dictionary.columns[:2]
+    source, target = dictionary.columns
     elements = rows.select(*keys, F.posexplode_outer(column).alias("_position", source))
     found = F.when(F.col(target).isNotNull(), F.struct("_position", target))
     return (
-        lookup(elements, dictionary, [source], "left", frequency)
+        lookup(elements, dictionary, [source], "left")
         .groupBy(*keys)
         .agg(
             F.sort_array(F.collect_list(found))[target].alias(column),
@@ -108,11 +105,21 @@ def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
+def distinct_keys(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Store the distinct keys of a batch for filtering a large table, marked for broadcast if their size allows."""
+    stored = materialize(rows.select(*keys).distinct())
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def join_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give the full outer join of a table and its stored changes, both with unique keys.
 
-    A real full join always shuffles the table. In this form Spark may broadcast changes that it
-    finds small, and then only the table's keys are shuffled, to find the new rows.
+    A real full join always shuffles the table. If the changes' measured size allows it, they are
+    broadcast instead, and the new keys are found among the few that a second scan of the keys confirms.
     """
-    new = changes.join(table.select(*keys), list(keys), "left_anti")
-    return table.join(changes, list(keys), "left").unionByName(new, allowMissingColumns=True)
+    keys = list(keys)
+    if not fits_broadcast(changes):
+        return table.join(changes, keys, "full")
+    changed_keys = table.select(*keys).join(F.broadcast(changes.select(*keys)), keys, "left_semi")
+    new = changes.join(changed_keys, keys, "left_anti")
+    return table.join(F.broadcast(changes), keys, "left").unionByName(new, allowMissingColumns=True)

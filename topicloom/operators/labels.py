@@ -43,17 +43,17 @@ def index_labels(rows: DataFrame, column: str, output: str) -> Indexed:
     counts = count_terms(rows.select(field_values(rows.schema, column).alias("terms")))
     ranked = rank_terms(counts, "label_index", start=0)
     labels = ranked.select(F.col("term").alias("label"), "label_index", F.col("term_count").alias("label_count"))
-    return Indexed(_translate(rows, column, output, labels), labels)
+    return Indexed(_translate(rows, column, output, labels.select("label", "label_index")), labels)
 
 
 def decode_labels(indexed: Indexed, column: str, output: str) -> DataFrame:
     """Add the labels of an index or of a list of indices."""
-    return _translate(indexed.rows, column, output, indexed.labels.select("label_index", "label", "label_count"))
+    return _translate(indexed.rows, column, output, indexed.labels.select("label_index", "label"))
 
 
 def _translate(rows: DataFrame, column: str, output: str, dictionary: DataFrame) -> DataFrame:
     if not isinstance(rows.schema[column].dataType, ArrayType):
-        return lookup(rows, dictionary.toDF(column, output, "_count"), [column], "left", "_count").select(*rows.columns, output)
+        return lookup(rows, dictionary.toDF(column, output), [column], "left").select(*rows.columns, output)
     keyed = with_row_ids(rows, "_row")
-    translated = translate_lists(keyed, ["_row"], column, dictionary, "label_count")
+    translated = translate_lists(keyed, ["_row"], column, dictionary)
     return keyed.join(translated.select("_row", F.col(column).alias(output)), "_row").drop("_row")

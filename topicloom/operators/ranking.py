@@ -23,19 +23,28 @@ class Numbered(NamedTuple):
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> Numbered:
-    """Number the rows from ``start`` without gaps. ``order`` must tell all rows apart.
+    """Number the rows from ``start`` without gaps. ``order`` must tell all rows apart."""
+    return close_gaps(materialize(sort_in_ranges(frame, order, name)), name, start)
 
-    The rows are sorted in parallel ranges and stored, which pins the sampled range borders even if
-    executors are lost. Only one count per range is collected, to offset the ranges against each other.
+
+def sort_in_ranges(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Sort the rows in parallel ranges and add a rising number, which jumps at the start of each range.
+
+    The range borders are sampled, so store the result before relying on its numbers.
     """
     ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = materialize(ranges.withColumn(name, F.monotonically_increasing_id()))
+    return ranges.withColumn(name, F.monotonically_increasing_id())
+
+
+def close_gaps(stored: DataFrame, name: str, start: int = 0) -> Numbered:
+    """Make the stored numbers of ``sort_in_ranges`` consecutive. Only one count per range is collected."""
     range_no = F.shiftright(name, _ROW_BITS).cast("int")
+    place_in_range = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
     sizes = dict(stored.groupBy(range_no).count().collect())
     offsets = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start))
+    # One literal for all offsets, where ``lit`` would make a call to the JVM for each.
     offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), range_no)
-    place = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
-    return Numbered(stored.withColumn(name, offset + place), sum(sizes.values()))
+    return Numbered(stored.withColumn(name, offset + place_in_range), sum(sizes.values()))
 
 
 def restart_numbers(numbered: DataFrame, by: Sequence[str], number: str, name: str) -> DataFrame:
@@ -54,10 +63,11 @@ def with_previous(frame: DataFrame, by: Sequence[str], order: str, column: str,
 def top_per_group(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], size: int, name: str = "rank"
 ) -> DataFrame:
-    """Keep the first ``size`` rows of each group and rank them from 1.
+    """Keep the first ``size`` rows of each group, or of the whole table without ``by``, and rank them from 1.
 
-    Spark cuts each task's rows down to ``size`` per group before the shuffle, so a large group is
-    never gathered. It does so up to ``spark.sql.optimizer.windowGroupLimitThreshold`` rows (1000).
+    Spark cuts each task's rows down to ``size`` per group before the shuffle, so a large group is never
+    gathered. With ``by``, it does so up to ``spark.sql.optimizer.windowGroupLimitThreshold`` rows (1000).
     """
+    candidates = frame if by else frame.orderBy(*order).limit(size)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return frame.withColumn(name, rank).where(F.col(name) <= size)
+    return candidates.withColumn(name, rank).where(F.col(name) <= size)

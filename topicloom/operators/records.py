@@ -47,16 +47,20 @@ def with_json_numbers(
     """
     parsed = rows.withColumn("_members", json_text.object_members(column))
 
-    def literal_at(path: Sequence[str]) -> Column:
+    def value_at(path: Sequence[str]) -> Column:
         members = F.col("_members")
         for name in path[:-1]:
             members = json_text.nested_members(json_text.member(members, name))
         return json_text.member(members, path[-1])
 
-    found = parsed.withColumns({name: literal_at(path) for name, path in {**longs, **doubles}.items()})
+    found = parsed.withColumns({name: value_at(path) for name, path in {**longs, **doubles}.items()})
     literals = found.withColumns({name: json_text.number_literal(F.col(name)) for name in [*longs, *doubles]})
-    numbers = {name: json_text.whole_part(F.col(name)) for name in longs} | {name: F.col(name).cast("double") for name in doubles}
-    return literals.withColumns({"is_object": F.col("_members").isNotNull(), **numbers}).drop("_members")
+    results = {
+        "is_object": F.col("_members").isNotNull(),
+        **{name: json_text.whole_part(F.col(name)) for name in longs},
+        **{name: F.col(name).cast("double") for name in doubles},
+    }
+    return literals.withColumns(results).drop("_members")
 
 
 def discover_fields(writes: DataFrame, collection: str, seq: str, payload: str) -> DataFrame:
@@ -66,9 +70,12 @@ def discover_fields(writes: DataFrame, collection: str, seq: str, payload: str)
     ``n_writes`` counts the writes with a typed value and ``n_conflicts`` those of another type.
     """
     distinct = writes.select(collection, seq, payload).distinct()
-    members = distinct.select(collection, seq, F.explode_outer(json_text.object_members(payload)).alias("name", "value"))
+    members = distinct.select(collection, seq, F.explode_outer(json_text.object_members(payload)))
     fields = members.select(
-        collection, seq, json_text.string_of(F.col("name")).alias("field"), json_text.value_type(F.col("value")).alias("type")
+        collection,
+        seq,
+        json_text.string_of(F.col("key")).alias("field"),
+        json_text.value_type(F.col("value")).alias("type"),
     )
     by_type = fields.groupBy(collection, "field", "type").agg(F.min(seq).alias("seq"), F.count("type").alias("n"))
     return (

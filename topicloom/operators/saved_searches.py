@@ -2,48 +2,137 @@
 
 A search has a ``search_id``, the collection that it searches, and ``clauses`` of the form
 ``struct<kind, field, value, lo, hi>``. To avoid testing every search on every document, each search
-is filed under one of its clauses, its *anchor*. Documents are joined to the searches whose anchor they
-may meet, and only those pairs are tested in full. The anchor of a term clause is its value; that of a
-range clause is each power of two that the range touches.
+is filed under an *anchor*: the value of one of its term clauses, or else each power of two that one of
+its ranges touches. A document offers the anchors of all its values, and is tested in full only against
+the searches that are filed under one of them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.predicates import field_values
-from topicloom.operators.buckets import bucket_levels
+from topicloom.operators.buckets import bucket_levels, bucket_tree
 from topicloom.operators.joins import lookup
 from topicloom.sources.workspace import materialize
 
-# The anchor field of a search without clauses, which every document of its collection meets.
-_ANY = ""
-
 
 @dataclass(frozen=True)
 class SearchableFields:
-    """The string fields open to term clauses and the integer fields open to range clauses.
+    """The string fields open to term clauses, the integer fields open to range clauses, and which are lists.
 
-    A search is anchored on its clause whose field comes first here, so list fields with many values first.
+    A search is anchored on its field that comes first here, so name the fields with many values first.
     """
 
     collection: str
     terms: Sequence[str]
     ranges: Sequence[str]
+    lists: Collection[str] = ()
+
+    @property
+    def plain_ranges(self) -> list[str]:
+        """The range fields that hold one number. A list could offer one search several anchors, so it offers none."""
+        return [name for name in self.ranges if name not in self.lists]
+
+    def values(self, name: str) -> Column:
+        """Give a document's values of a field as a list, which is never null."""
+        return F.coalesce(name, F.array()) if name in self.lists else F.array(name)
 
 
 def is_valid(fields: SearchableFields) -> Column:
     """Tell whether every clause of a search is a term or range clause on a field open to it. Never null."""
 
-    def allowed(clause: Column) -> Column:
+    def is_allowed(clause: Column) -> Column:
         is_term = (clause["kind"] == "term") & clause["field"].isin(*fields.terms)
         is_range = (clause["kind"] == "range") & clause["field"].isin(*fields.ranges)
         return F.coalesce(is_term | is_range, F.lit(False))
 
-    return F.coalesce(F.forall("clauses", allowed), F.lit(True))
+    return F.forall(_clauses(), is_allowed)
+
+
+class SearchMatcher:
+    """The valid searches of a table, filed by anchor once and then matched against any number of tables."""
+
+    def __init__(self, searches: DataFrame, fields: SearchableFields):
+        self._fields = fields
+        self._tests = [_field_test(fields, name) for name in (*fields.terms, *fields.ranges)]
+        self._operands = {name: value for test in self._tests for name, value in test.operands.items()}
+        can_match = is_valid(fields) & F.forall(_clauses(), _has_operands) & ~_contradicts_itself(fields)
+        prepared = searches.where(can_match).withColumns(self._operands)
+        self._filed = materialize(prepared.withColumn("_anchor", F.explode(_search_anchors(fields))).drop("clauses"))
+
+    def match(self, documents: DataFrame) -> DataFrame:
+        """Give one row for each search and document that it matches, with the columns of both but ``clauses``."""
+        anchored = documents.withColumn("_anchor", _document_anchors(self._fields))
+        offers = anchored.withColumn("_anchor", F.explode_outer("_anchor"))
+        candidates = lookup(offers, self._filed, [self._fields.collection, "_anchor"])
+        likely = candidates.where(_all_of(test.condition for test in self._tests if not test.has_lambda))
+        # Spark would move a filter into the join, where a lambda turns code generation off for all candidates.
+        once_if_met = F.when(_all_of(test.condition for test in self._tests if test.has_lambda), F.lit([True]))
+        return likely.withColumn("_met", F.explode(once_if_met)).drop("_anchor", "_met", *self._operands)
+
+
+class _FieldTest(NamedTuple):
+    """A search's clauses on one field: the columns that they are reduced to, and the condition on a document."""
+
+    operands: dict[str, Column]
+    condition: Column
+    has_lambda: bool = False
+
+
+def _field_test(fields: SearchableFields, name: str) -> _FieldTest:
+    clauses, value = _clauses_on(name), F.col(name)
+    operand = f"_wanted_{name}"
+    wanted = F.col(operand)
+    if name in fields.plain_ranges:
+        low, high = f"_lowest_{name}", f"_highest_{name}"
+        overlap = {low: F.array_max(clauses["lo"]), high: F.array_min(clauses["hi"])}
+        return _FieldTest(overlap, F.col(low).isNull() | value.between(F.col(low), F.col(high)))
+    if name in fields.ranges:
+        meets_all = F.forall(wanted, lambda each: F.exists(value, lambda item: item.between(each["lo"], each["hi"])))
+        return _FieldTest({operand: F.when(F.size(clauses) > 0, clauses)}, wanted.isNull() | meets_all, has_lambda=True)
+    if name in fields.lists:
+        holds_all = F.array_size(F.array_except(wanted, value)) == 0
+        return _FieldTest({operand: F.when(F.size(clauses) > 0, clauses["value"])}, wanted.isNull() | holds_all)
+    return _FieldTest({operand: F.get(clauses["value"], 0)}, wanted.isNull() | (value == wanted))
+
+
+def _all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(and_, conditions, F.lit(True))
+
+
+def _clauses() -> Column:
+    return F.coalesce("clauses", F.array())
+
+
+def _clauses_on(name: str) -> Column:
+    return F.filter(_clauses(), lambda clause: clause["field"] == name)
+
+
+def _has_operands(clause: Column) -> Column:
+    has_bounds = clause["lo"].isNotNull() & clause["hi"].isNotNull()
+    return F.when(clause["kind"] == "term", clause["value"].isNotNull()).otherwise(has_bounds)
+
+
+def _contradicts_itself(fields: SearchableFields) -> Column:
+    """Tell whether a search wants two different values of a field that holds only one."""
+    plain_terms = [name for name in fields.terms if name not in fields.lists]
+    clauses = F.filter(_clauses(), lambda clause: clause["field"].isin(plain_terms))
+    wishes = F.array_distinct(F.transform(clauses, lambda clause: F.struct(clause["field"], clause["value"])))
+    return F.size(wishes) > F.size(F.array_distinct(clauses["field"]))
+
+
+def _anchor(name: str, value: Column) -> Column:
+    return F.xxhash64(F.lit(name), value)
+
+
+def _open_anchor() -> Column:
+    """Give the anchor that every document offers, for the searches that have no other."""
+    return F.lit(0).cast("long")
 
 
 def _magnitude(number: Column) -> Column:
@@ -51,80 +140,54 @@ def _magnitude(number: Column) -> Column:
     return (F.signum(number) * F.ceil(F.log2(F.abs(number.cast("double")) + 1))).cast("int")
 
 
-def _by_field(field: Column, choices: dict[str, Column]) -> Column:
-    return F.coalesce(*(F.when(field == name, choice) for name, choice in choices.items()))
+def _search_anchors(fields: SearchableFields) -> Column:
+    choices = []
+    for name in fields.terms:
+        value = F.get(_clauses_on(name), 0)["value"]
+        choices.append(F.when(value.isNotNull(), F.array(_anchor(name, value))))
+    for name in fields.plain_ranges:
+        bounds = F.get(_clauses_on(name), 0)
+        classes = F.sequence(_magnitude(bounds["lo"]), _magnitude(bounds["hi"]))
+        choices.append(F.transform(classes, partial(_anchor, name)))
+    return F.coalesce(*choices, F.array(_open_anchor()))
 
 
-class SearchMatcher:
-    """The valid searches of a table, filed by anchor once and then matched against any number of tables."""
+def _document_anchors(fields: SearchableFields) -> Column:
+    of_terms = (F.transform(fields.values(name), partial(_anchor, name)) for name in fields.terms)
+    of_ranges = (_anchor(name, _magnitude(F.col(name))) for name in fields.plain_ranges)
+    return F.array_distinct(F.concat(F.array(_open_anchor(), *of_ranges), *of_terms))
 
-    def __init__(self, searches: DataFrame, fields: SearchableFields):
-        self._fields = fields
-        preference = F.lit([*fields.terms, *fields.ranges])
-        ranked = F.transform("clauses", lambda clause: F.struct(F.array_position(preference, clause["field"]), clause.alias("clause")))
-        anchor = F.col("_anchor")
-        classes = F.sequence(_magnitude(anchor["lo"]), _magnitude(anchor["hi"])).cast("array<string>")
-        keys = (
-            F.when(anchor.isNull(), F.array(F.lit(_ANY)))
-            .when(anchor["kind"] == "term", F.array(anchor["value"]))
-            .when(anchor["lo"] <= anchor["hi"], classes)
-        )
-        anchored = searches.where(is_valid(fields)).withColumn("_anchor", F.array_min(ranked)["clause"])
-        filed = anchored.select("*", F.coalesce(anchor["field"], F.lit(_ANY)).alias("_field"), F.explode(keys).alias("_key"))
-        self._filed = materialize(filed)
 
-    def match(self, documents: DataFrame) -> DataFrame:
-        """Give one row for each search and document that it matches, with the columns of both."""
-        terms = {name: field_values(documents.schema, name) for name in self._fields.terms}
-        numbers = {name: field_values(documents.schema, name).cast("array<bigint>") for name in self._fields.ranges}
-        offers = {_ANY: F.array(F.lit(_ANY)), **terms}
-        offers.update({name: F.transform(values, _magnitude).cast("array<string>") for name, values in numbers.items()})
-        lists = [F.struct(F.lit(name).alias("_field"), F.array_distinct(keys).alias("_key")) for name, keys in offers.items()]
-        offered = documents.select("*", F.inline(F.array(*lists))).withColumn("_key", F.explode("_key"))
-        candidates = lookup(offered, self._filed, [self._fields.collection, "_field", "_key"])
-
-        def lowest_within(clause: Column) -> Column:
-            values = _by_field(clause["field"], numbers)
-            return F.array_min(F.filter(values, lambda number: number.between(clause["lo"], clause["hi"])))
-
-        def is_met(clause: Column) -> Column:
-            has_value = F.array_contains(_by_field(clause["field"], terms), clause["value"])
-            return F.when(clause["kind"] == "term", has_value.eqNullSafe(True)).otherwise(lowest_within(clause).isNotNull())
-
-        # A list can reach a range anchor through several classes; only that of its lowest fitting element counts.
-        anchor = F.col("_anchor")
-        is_first = (anchor["kind"] == "term") | (_magnitude(lowest_within(anchor)).cast("string") == F.col("_key"))
-        found = candidates.where(anchor.isNull() | (is_first & F.forall("clauses", is_met)))
-        return found.drop("_anchor", "_field", "_key")
+def _with_request_id(searches: DataFrame, request: Sequence[str]) -> DataFrame:
+    """Add ``_request``, which equal searches share, so that any number of copies cost as much as one."""
+    return searches.withColumn("_request", F.unhex(F.sha2(F.to_json(F.struct(*request)), 256)))
 
 
 def count_matches(searches: DataFrame, documents: DataFrame, fields: SearchableFields) -> DataFrame:
     """Give every search ``is_valid`` and ``n_matches``, which is null for an invalid one."""
-    matcher = SearchMatcher(searches.select("search_id", fields.collection, "clauses"), fields)
-    counts = matcher.match(documents).groupBy("search_id").count()
-    checked = searches.select("search_id", is_valid(fields).alias("is_valid")).join(counts, "search_id", "left")
-    return checked.select("search_id", "is_valid", F.when(F.col("is_valid"), F.coalesce("count", F.lit(0))).alias("n_matches"))
+    request = [fields.collection, "clauses"]
+    identified = _with_request_id(searches, request)
+    matcher = SearchMatcher(identified.select("_request", *request).distinct(), fields)
+    counts = materialize(matcher.match(documents).groupBy("_request").count())
+    answered = lookup(identified.withColumn("is_valid", is_valid(fields)), counts, ["_request"], "left")
+    return answered.select("search_id", "is_valid", F.when(F.col("is_valid"), F.zeroifnull("count")).alias("n_matches"))
 
 
 def bucket_matches(searches: DataFrame, documents: DataFrame, fields: SearchableFields) -> DataFrame:
-    """Bucket each search's matches by its own ``bucket_fields``, if these are all term fields.
+    """Give the ``bucket_tree`` of each search's matches by its own ``bucket_fields``, if these are all term fields.
 
-    Gives one row per kept bucket at any depth. ``rank_path`` joins its ranks from the outermost down,
-    as in ``3.1``. All searches share one pass per level.
+    All searches share one scan of the documents and one pass per level.
     """
+    request = [fields.collection, "clauses", "bucket_fields"]
     are_term_fields = F.forall("bucket_fields", lambda name: name.isin(*fields.terms))
-    asking = searches.where(is_valid(fields) & (F.size("bucket_fields") > 0) & are_term_fields)
-    depth = asking.agg(F.max(F.size("bucket_fields"))).first()[0] or 1
-    terms = {name: field_values(documents.schema, name) for name in fields.terms}
-    lists = {f"level_{level}": _by_field(F.get("bucket_fields", level), terms) for level in range(depth)}
-    found = SearchMatcher(asking, fields).match(documents).withColumns(lists)
-    buckets = [
-        kept.select(
-            "search_id",
-            F.concat_ws(".", *(f"rank_{outer}" for outer in range(level + 1))).alias("rank_path"),
-            F.col(f"value_{level}").alias("value"),
-            F.col(f"count_{level}").alias("doc_count"),
-        )
-        for level, kept in enumerate(bucket_levels(found, list(lists), ["search_id"]))
-    ]
-    return reduce(DataFrame.unionByName, buckets)
+    asking = _with_request_id(searches.where((F.size("bucket_fields") > 0) & are_term_fields), request)
+    n_levels = asking.agg(F.max(F.size("bucket_fields"))).first()[0] or 1
+
+    def values_at(depth: int) -> Column:
+        chosen = F.get("bucket_fields", depth)
+        return F.coalesce(*(F.when(chosen == name, fields.values(name)) for name in fields.terms))
+
+    levels = {f"level_{depth}": values_at(depth) for depth in range(n_levels)}
+    found = SearchMatcher(asking.select("_request", *request).distinct(), fields).match(documents)
+    buckets = bucket_tree(bucket_levels(found.withColumns(levels), list(levels), ["_request"]), ["_request"])
+    return lookup(asking.select("search_id", "_request"), materialize(buckets), ["_request"]).drop("_request")

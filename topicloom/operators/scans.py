@@ -1,7 +1,9 @@
 """Reading the documents that match a query: unordered, in key order, by page, or through a function."""
 
 import math
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import Any
 
 import pyarrow as pa
@@ -12,36 +14,46 @@ from pyspark.sql.types import DataType, StringType, StructType
 
 from topicloom.functions.predicates import Query, matches
 from topicloom.operators.joins import lookup
-from topicloom.operators.ranking import number_rows
+from topicloom.operators.ranking import number_rows, sort_in_ranges
 from topicloom.sources.workspace import materialize
 
 KEY_WINDOW = 10_000
 PAGE_SIZE = 1_000
 
+# Takes the requested fields of one document by name.
+RowFunction = Callable[[dict[str, Any]], Any]
+
 
 def search(documents: DataFrame, query: Query) -> DataFrame:
     """Keep the documents that match. Clauses on plain fields are pushed down to the scan."""
     return documents.where(matches(documents.schema, query))
 
 
+def search_each(documents: DataFrame, queries: Mapping[str, Query], name: str) -> DataFrame:
+    """Run several queries in one scan, giving a document once for each that it matches, with its ``name``."""
+    conditions = {label: matches(documents.schema, query) for label, query in queries.items()}
+    labels = F.array(*(F.when(condition, label) for label, condition in conditions.items()))
+    found = documents.where(reduce(or_, conditions.values(), F.lit(False)))
+    return found.withColumn(name, F.explode(labels)).where(F.col(name).isNotNull())
+
+
 def project_fields(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Keep the named fields, each once, ignoring those that the documents lack."""
     present = set(documents.columns)
     return documents.select(*(field for field in dict.fromkeys(fields) if field in present))
 
 
+def unpivot_lists(documents: DataFrame, by: Sequence[str], lists: Mapping[str, Column]) -> DataFrame:
+    """Give a row of ``field`` and ``value`` for each element of the named lists, and a null for each empty one."""
+    named = (F.struct(F.lit(field).alias("field"), values.alias("value")) for field, values in lists.items())
+    return documents.select(*by, F.inline(F.array(*named))).withColumn("value", F.explode_outer("value"))
+
+
 def first_document(documents: DataFrame, key: str) -> DataFrame:
     """Keep the document with the lowest key. Finding it reads only the keys, and fetching it is pushed down."""
     return documents.where(F.col(key) == F.lit(documents.agg(F.min(key)).first()[0]))
 
 
-def search_each(documents: DataFrame, queries: Mapping[str, Query], name: str) -> DataFrame:
-    """Run several queries in one scan, giving a document once for each that it matches, with its ``name``."""
-    conditions = {label: matches(documents.schema, query) for label, query in queries.items()}
-    labels = F.array(*(F.when(condition, label) for label, condition in conditions.items()))
-    return documents.withColumn(name, F.explode(labels)).where(F.col(name).isNotNull())
-
-
 def scan_in_key_order(
     documents: DataFrame,
     query: Query,
@@ -54,15 +66,15 @@ def scan_in_key_order(
     """Sort each collection's matches by an integer key and then by id, leaving out null keys.
 
     ``window_no`` counts windows of ``window`` keys from the collection's lowest key, matching or not.
-    ``scan_no`` numbers all matches from 0. The partitions of the result follow each other in that
+    ``scan_no`` is the number of ``sort_in_ranges``. The partitions of the result follow each other in
     order, and a large collection or a frequent key spreads over as many of them as it needs.
     """
-    lowest = materialize(documents.groupBy(collection).agg(F.min(key).alias("window_no")))
+    lowest = materialize(documents.groupBy(collection).agg(F.min(key).alias("_lowest")))
     hits = project_fields(search(documents, query).where(F.col(key).isNotNull()), [collection, doc_id, key, *fields])
     # Two 64-bit keys can lie further apart than a 64-bit integer reaches.
-    distance = F.col(key).cast("decimal(20, 0)") - F.col("window_no")
-    windowed = lookup(hits, lowest, [collection]).withColumn("window_no", F.call_function("div", distance, F.lit(window)))
-    return number_rows(windowed, [collection, key, doc_id], "scan_no").rows
+    distance = F.col(key).cast("decimal(20, 0)") - F.col("_lowest")
+    windowed = lookup(hits, lowest, [collection]).withColumn("window_no", _whole_quotient(distance, window))
+    return sort_in_ranges(windowed.drop("_lowest"), [collection, key, doc_id], "scan_no")
 
 
 class Pages:
@@ -71,16 +83,20 @@ class Pages:
     def __init__(self, rows: DataFrame, order: Sequence[Column | str], size: int = PAGE_SIZE):
         numbered, self.total = number_rows(rows, order, "position")
         self.n_pages = math.ceil(self.total / size)
-        self._rows = numbered.withColumn("page_no", F.call_function("div", F.col("position"), F.lit(size)))
+        self._rows = numbered.withColumn("page_no", _whole_quotient(F.col("position"), size))
 
     def select(self, page_nos: Collection[int]) -> DataFrame:
         """Give the rows on these pages with their ``position`` and ``page_no``, both counted from 0."""
         return self._rows.where(F.col("page_no").isin(list(page_nos)))
 
 
+def _whole_quotient(dividend: Column, divisor: int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def apply_to_rows(
     documents: DataFrame,
-    function: Callable[[dict[str, Any]], Any],
+    function: RowFunction,
     result_type: DataType,
     query: Query,
     fields: Sequence[str],
@@ -92,23 +108,39 @@ def apply_to_rows(
     or returns no ``result_type``. Rows come in no order, and a lost task calls the function again, so
     its side effects must bear repeating.
     """
-    arrow_type = to_arrow_type(result_type)
     outcome_type = StructType().add("result", result_type).add("error", StringType())
+    arrow_type = to_arrow_type(outcome_type)
     requested = project_fields(documents, fields).columns
 
     @F.arrow_udf(outcome_type)
     def call_each(rows: pa.Array) -> pa.Array:
-        results, errors = [], []
-        for row in rows.to_pylist():
-            try:
-                result, error = pa.scalar(function(row if requested else {}), arrow_type), None
-            except Exception as failure:
-                result, error = None, f"{type(failure).__name__}: {failure}"
-            results.append(result)
-            errors.append(error)
-        return pa.StructArray.from_arrays([pa.array(results, arrow_type), pa.array(errors, pa.string())], ["result", "error"])
+        return _to_arrow((_attempt(function, row if requested else {}) for row in rows.to_pylist()), arrow_type)
 
     # Arrow cannot carry a struct without fields, and Spark must not repeat a call to suit its plan.
     outcome = call_each.asNondeterministic()(F.struct(*(requested or keys)))
     called = search(documents, query).select(*keys, outcome.alias("_outcome"))
-    return called.select(*keys, "_outcome.result", F.col("_outcome.error").isNotNull().alias("failed"), "_outcome.error")
+    failed = F.col("_outcome.error").isNotNull().alias("failed")
+    return called.select(*keys, "_outcome.result", failed, "_outcome.error")
+
+
+def _attempt(function: RowFunction, row: dict[str, Any]) -> dict[str, Any]:
+    try:
+        return {"result": function(row)}
+    except Exception as failure:
+        return _failed(failure)
+
+
+def _failed(failure: Exception) -> dict[str, Any]:
+    return {"error": f"{type(failure).__name__}: {failure}"}
+
+
+def _to_arrow(outcomes: Iterable[dict[str, Any]], kind: pa.DataType) -> pa.Array:
+    """Convert outcomes in bulk, halving the batch until any result of the wrong type stands alone."""
+    batch = list(outcomes)
+    try:
+        return pa.array(batch, kind)
+    except (pa.ArrowException, OverflowError, TypeError, ValueError) as failure:
+        if len(batch) == 1:
+            return pa.array([_failed(failure)], kind)
+    middle = len(batch) // 2
+    return pa.concat_arrays([_to_arrow(batch[:middle], kind), _to_arrow(batch[middle:], kind)])

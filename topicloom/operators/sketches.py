@@ -27,10 +27,9 @@ _QUANTILE_SKETCH_SIZE = 4096
 def distinct_terms(documents: DataFrame, group: str) -> DataFrame:
     """Count ``n_tokens`` and estimate ``n_terms`` for each non-null group, and for all documents under a null group."""
     terms = documents.select(group, F.explode_outer("terms").alias("term"))
-    sketches = materialize(
-        terms.groupBy(group).agg(F.count("term").alias("n_tokens"), F.hll_sketch_agg("term", _HLL_BITS).alias("sketch"))
-    )
-    overall = sketches.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("n_tokens"), F.hll_union_agg("sketch").alias("sketch"))
+    sketch = F.hll_sketch_agg("term", _HLL_BITS).alias("sketch")
+    sketches = materialize(terms.groupBy(group).agg(F.count("term").alias("n_tokens"), sketch))
+    overall = sketches.agg(F.zeroifnull(F.sum("n_tokens")).alias("n_tokens"), F.hll_union_agg("sketch").alias("sketch"))
     both = sketches.where(F.col(group).isNotNull()).unionByName(overall, allowMissingColumns=True)
     return both.select(group, "n_tokens", F.hll_sketch_estimate("sketch").alias("n_terms"))
 
@@ -51,10 +50,11 @@ def frequent_values(rows: DataFrame, column: str, size: int, error_share: float,
     listed_rows = F.aggregate("top", F.lit(0).cast("long"), lambda total, entry: total + entry["count"])
     is_filled = (F.size("top") == size) | (listed_rows == F.col("n_rows"))
     max_error = F.when(F.col("n_rows") > tracked, F.floor(F.col("n_rows") * (_ERROR_PER_SLOT / slots))).otherwise(0)
-    counts = sketches.where(is_filled).select(*by, "n_rows", max_error.alias("max_error"), F.inline("top").alias(column, "est_count"))
+    entries = F.inline("top").alias(column, "est_count")
+    counts = sketches.where(is_filled).select(*by, "n_rows", max_error.alias("max_error"), entries)
+
     flat = sketches.where(~is_filled).select(*by, "n_rows")
-    first_flat = flat.first()
-    if first_flat is not None:
+    if (first_flat := flat.first()) is not None:
         members = lookup(values, flat, by) if by else values.withColumn("n_rows", F.lit(first_flat.n_rows).cast("long"))
         exact = members.groupBy(*by, "n_rows", column).agg(F.count("*").alias("est_count"))
         counts = counts.unionByName(exact.withColumn("max_error", F.lit(0)))
@@ -68,7 +68,8 @@ def even_borders(rows: DataFrame, key: str, n_windows: int, by: Sequence[str] =
     bits, which ``percentile_approx`` would lose by passing it through a double.
     """
     keys = rows.where(F.col(key).isNotNull())
-    sketches = keys.groupBy(*by).agg(F.count("*").alias("n_keys"), F.kll_sketch_agg_bigint(key, _QUANTILE_SKETCH_SIZE).alias("sketch"))
+    sketch = F.kll_sketch_agg_bigint(key, _QUANTILE_SKETCH_SIZE).alias("sketch")
+    sketches = keys.groupBy(*by).agg(F.count("*").alias("n_keys"), sketch)
     borders = F.kll_sketch_get_quantile_bigint("sketch", F.lit([number / n_windows for number in range(1, n_windows)]))
     listed = sketches.select(*by, F.posexplode(borders).alias("border_no", "border"), "n_keys")
     return listed.withColumn("border_no", F.col("border_no") + 1)

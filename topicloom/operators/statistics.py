@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, IntegralType
 
 from topicloom.functions.numbers import finite_or_null, truncated
 from topicloom.functions.predicates import field_type
+from topicloom.operators.scans import unpivot_lists
 
 SIGMAS = 2
 
@@ -25,8 +26,7 @@ def _values(
             return F.transform(field, lambda element: convert(element, kind.elementType))
         return F.array(convert(F.col(field), kind))
 
-    lists = F.array(*(F.struct(F.lit(field).alias("field"), converted(field).alias("value")) for field in fields))
-    return documents.select(*by, F.inline(lists)).withColumn("value", F.explode_outer("value"))
+    return unpivot_lists(documents, by, {field: converted(field) for field in fields})
 
 
 def _as_long(value: Column, kind: DataType) -> Column:
@@ -65,7 +65,9 @@ def summary_of(value: Column) -> list[Column]:
     ]
 
 
-def extended_stats(documents: DataFrame, fields: Sequence[str], by: Sequence[str] = (), sigmas: float = SIGMAS) -> DataFrame:
+def extended_stats(
+    documents: DataFrame, fields: Sequence[str], by: Sequence[str] = (), sigmas: float = SIGMAS
+) -> DataFrame:
     """Give ``summary_of`` each field, its standard deviation, and bounds ``sigmas`` deviations from the mean."""
     summary = _values(documents, fields, by, _as_double).groupBy(*by, "field").agg(*summary_of(F.col("value")))
     deviation = F.sqrt("variance")

@@ -40,6 +40,10 @@ class Tokenizer:
         return tokenized if self.stop_words is None else remove_stop_words(tokenized, "terms", self.stop_words)
 
 
+# The tokeniser of all jobs on files and stored documents, and of any saved model that names no other.
+LETTER_TERMS = Tokenizer(LETTERS)
+
+
 def english_stop_words(spark: SparkSession) -> DataFrame:
     """Return Spark's English stop list as a table with the column ``word``."""
     return spark.createDataFrame([(word,) for word in StopWordsRemover.loadDefaultStopWords("english")], "word string")

@@ -1,156 +1,24 @@
-"""Partial JSON writes merged into a document store.
+"""Checked writes merged into a document store; ``writes`` says what a write means.
 
-A write creates its document if need be and then sets only the fields that it names. An explicit null
-overwrites, a list is replaced whole, and a struct merges member by member. The typed fields are
-columns of the store, and a write that gives one of them another type is refused as a whole. Any other
-field is replaced whole, and kept as JSON text in the map ``added_fields`` under its JSON pointer.
-
-The store remembers the sequence number behind every field, so writes may be merged in any order and
-any number of times with the same result.
+The merged store has two more columns. ``added_fields`` holds the latest patch of each field that has no
+column, so new fields never change the schema. ``field_seqs`` holds the sequence number behind each typed
+field. With both, writes may be merged in any order and any number of times with the same result.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from operator import and_, or_
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from topicloom.functions import json_text
-from topicloom.functions.patches import latest, patch, patched
+from topicloom.functions.patches import patched
 from topicloom.operators.joins import join_changes
+from topicloom.operators.writes import WriteFormat, accepted_writes, net_writes, typed_patches, without_cleared
 from topicloom.sources.workspace import materialize
 
-MALFORMED = "malformed"
-MISTYPED = "mistyped"
-
-_BOOKKEEPING = {"added_fields": "map<string, struct<seq: bigint, value: string>>", "field_seqs": "map<string, bigint>"}
-
-# Appended to a struct's path, this names the patch of the writes that set the whole struct to null.
-_CLEARED = "/"
-
-
-@dataclass(frozen=True)
-class WriteFormat:
-    """The columns of a log of writes, and the fields whose types the store fixes."""
-
-    keys: Sequence[str]
-    seq: str
-    payload: str
-    typed_fields: StructType
-
-
-def check_writes(log: DataFrame, form: WriteFormat) -> DataFrame:
-    """Parse each distinct write once and store it, for the other functions here.
-
-    ``n_sent`` counts the write's copies. ``reason`` is null if the write is accepted, ``MALFORMED`` if
-    its payload is no JSON object, and ``MISTYPED`` if a typed field has the wrong type.
-    """
-    distinct = log.groupBy(form.seq, *form.keys, form.payload).agg(F.count("*").alias("n_sent"))
-    members = F.col("members")
-    checks = (json_text.conforms(json_text.member(members, field.name), field.dataType) for field in form.typed_fields)
-    reason = F.when(members.isNull(), MALFORMED).when(~reduce(and_, checks, F.lit(True)), MISTYPED)
-    return materialize(distinct.withColumn("members", json_text.object_members(form.payload)).withColumn("reason", reason))
-
-
-def refused_writes(writes: DataFrame) -> DataFrame:
-    """List the checked writes that were refused, with their payloads and reasons."""
-    return writes.where(F.col("reason").isNotNull()).drop("members", "n_sent")
-
-
-def _accepted(writes: DataFrame) -> DataFrame:
-    return writes.where(F.col("reason").isNull())
-
-
-def write_outcomes(store: DataFrame, writes: DataFrame, form: WriteFormat) -> DataFrame:
-    """Give each checked write its ``outcome``: ``created``, ``updated`` or the reason for refusing it."""
-    firsts = _accepted(writes).groupBy(*form.keys).agg(F.min(form.seq).alias(form.seq))
-    creating = firsts.join(store, list(form.keys), "left_anti").select(form.seq, F.lit("created").alias("outcome"))
-    outcome = F.coalesce("reason", "outcome", F.lit("updated")).alias("outcome")
-    return writes.join(creating, form.seq, "left").select(form.seq, *form.keys, outcome, "n_sent")
-
-
-class _Object(NamedTuple):
-    """The payload or one of its typed structs: its JSON pointer, its type, and what a write says about it."""
-
-    path: str
-    kind: StructType
-    members: Column
-    is_cleared: Column
-
-    def with_inner_objects(self) -> Iterator["_Object"]:
-        yield self
-        for field in self.kind:
-            if isinstance(field.dataType, StructType):
-                value = json_text.member(self.members, field.name)
-                is_cleared = self.is_cleared | (json_text.has_member(self.members, field.name) & value.isNull())
-                members = json_text.nested_members(value)
-                yield from _Object(f"{self.path}/{field.name}", field.dataType, members, is_cleared).with_inner_objects()
-
-    def typed_patches(self, seq: str) -> Iterator[tuple[str, Column]]:
-        """Yield a patch for each field's path. That of a struct only says whether the struct is there."""
-        if self.path:
-            yield self.path + _CLEARED, patch(self.is_cleared, seq, F.lit(True))
-        for field in self.kind:
-            value = json_text.member(self.members, field.name)
-            is_struct = isinstance(field.dataType, StructType)
-            content = value.isNotNull() if is_struct else json_text.typed(value, field.dataType)
-            is_set = self.is_cleared | json_text.has_member(self.members, field.name)
-            yield f"{self.path}/{field.name}", patch(is_set, seq, content)
-
-    def untyped_entries(self) -> Column:
-        """List the ``path`` and tagged ``value`` of the members that have no column."""
-        untyped = F.map_filter(self.members, lambda name, _: ~json_text.string_of(name).isin(self.kind.names))
-
-        def with_path(entry: Column) -> Column:
-            path = F.concat(F.lit(self.path), json_text.pointer_step(json_text.string_of(entry["key"])))
-            return F.struct(path.alias("path"), entry["value"].alias("value"))
-
-        return F.coalesce(F.transform(F.map_entries(untyped), with_path), F.array())
-
-
-def net_writes(writes: DataFrame, form: WriteFormat) -> DataFrame:
-    """Reduce checked writes to one row per document, with the latest patch of each field.
-
-    ``typed`` is a struct and ``added`` a map of patches by path; ``n_writes`` counts the accepted writes.
-    """
-    accepted = _accepted(writes)
-    objects = list(_Object("", form.typed_fields, F.col("members"), F.lit(False)).with_inner_objects())
-    patches = dict(entry for each in objects for entry in each.typed_patches(form.seq))
-    by_path = F.struct(*(change.alias(path) for path, change in patches.items()))
-    typed = accepted.select(*form.keys, by_path.alias("typed"))
-
-    entries = F.inline(F.concat(*(each.untyped_entries() for each in objects)))
-    newest = latest(patch(F.lit(True), form.seq, json_text.untagged(F.col("value"))))
-    by_field = accepted.select(*form.keys, form.seq, entries).groupBy(*form.keys, "path")
-    added = by_field.agg(F.struct("path", newest).alias("added")).drop("path")
-
-    return (
-        typed.unionByName(added, allowMissingColumns=True)
-        .groupBy(*form.keys)
-        .agg(
-            F.struct(*(latest(F.col("typed")[path]).alias(path) for path in patches)).alias("typed"),
-            F.map_from_entries(F.collect_list("added")).alias("added"),
-            F.count("typed").alias("n_writes"),
-        )
-    )
-
-
-def _typed_patches(net: DataFrame) -> dict[str, Column]:
-    return {path: F.col("typed")[path] for path in net.schema["typed"].dataType.names}
-
-
-def _without_cleared(added: Column, seqs: Mapping[str, Column]) -> Column:
-    """Drop the added members of each struct that were written before it was last set to null."""
-
-    def is_kept(path: Column, change: Column) -> Column:
-        lost = (path.startswith(name) & (change["seq"] < seq) for name, seq in seqs.items() if name.endswith(_CLEARED))
-        return ~reduce(or_, lost, F.lit(False)).eqNullSafe(True)
-
-    return F.map_filter(added, is_kept)
+_BOOKKEEPING = {
+    "added_fields": "map<string, struct<seq: bigint, value: string>>",
+    "field_seqs": "map<string, bigint>",
+}
 
 
 def with_bookkeeping(store: DataFrame) -> DataFrame:
@@ -159,58 +27,34 @@ def with_bookkeeping(store: DataFrame) -> DataFrame:
     return store.withColumns({name: F.lit(None).cast(kind) for name, kind in missing.items()})
 
 
-def merge_writes(store: DataFrame, writes: DataFrame, form: WriteFormat) -> DataFrame:
-    """Give the whole store after the checked writes, with its other columns untouched."""
-    net = materialize(net_writes(writes, form).drop("n_writes"))
-    patches = _typed_patches(net)
+def merge_writes(store: DataFrame, checked: DataFrame, form: WriteFormat) -> DataFrame:
+    """Give the whole store after the checked writes, with missing documents created and other columns untouched."""
+    net = materialize(net_writes(checked, form).drop("last_seq"))
+    patches = typed_patches(net)
     seqs = {path: F.greatest(F.col("field_seqs")[path], change["seq"]) for path, change in patches.items()}
 
     def merged(old: Column, field: StructField, parent: str) -> Column:
         path = f"{parent}/{field.name}"
-        change = F.when(patches[path]["seq"] == seqs[path], patches[path])
+        unless_outdated = F.when(patches[path]["seq"] == seqs[path], patches[path])
         if not isinstance(field.dataType, StructType):
-            return patched(old, change)
+            return patched(old, unless_outdated)
         members = [merged(old[member.name], member, path).alias(member.name) for member in field.dataType]
-        return F.when(patched(old.isNotNull(), change), F.struct(*members))
+        return F.when(patched(old.isNotNull(), unless_outdated), F.struct(*members))
 
-    columns = {field.name: merged(F.col(field.name), field, "") for field in form.typed_fields}
-    both = F.map_zip_with("added_fields", "added", lambda _, old, new: F.greatest(old, new))
-    columns["added_fields"] = _without_cleared(F.coalesce(both, "added_fields", "added"), seqs)
+    # Patches compare by their first member, the sequence number.
+    newer_of_each = F.map_zip_with("added_fields", "added", lambda _, old, new: F.greatest(old, new))
     new_seqs = F.map_from_arrays(F.lit(list(seqs)), F.array(*seqs.values()))
-    columns["field_seqs"] = F.when(F.col("typed").isNotNull(), new_seqs).otherwise(F.col("field_seqs"))
-    return join_changes(with_bookkeeping(store), net, form.keys).withColumns(columns).drop("typed", "added")
-
-
-def partial_documents(writes: DataFrame, form: WriteFormat) -> DataFrame:
-    """Fold each document's checked writes into one JSON ``document`` that has the effect of them all.
-
-    A struct that was cleared and then written again is sent with nulls for its other typed members.
-    """
-    net = net_writes(writes, form)
-    patches = _typed_patches(net)
-    added = _without_cleared(F.col("added"), {path: change["seq"] for path, change in patches.items()})
-
-    def written(kind: StructType, path: str) -> Column:
-        def added_member(entry: Column) -> Column:
-            name = json_text.pointer_name(entry["key"])
-            is_own = entry["key"] == F.concat(F.lit(path), json_text.pointer_step(name))
-            return F.when(is_own, json_text.json_member(name, entry["value"]["value"]))
-
-        members = []
-        for field in kind:
-            change = patches[f"{path}/{field.name}"]
-            if isinstance(field.dataType, StructType):
-                text = F.when(change["value"], written(field.dataType, f"{path}/{field.name}")).otherwise("null")
-            else:
-                text = json_text.json_value(change["value"])
-            members.append(F.when(change.isNotNull(), json_text.json_member(F.lit(field.name), text)))
-        return json_text.json_object(*members, F.transform(F.sort_array(F.map_entries(added)), added_member))
-
-    return net.select(*form.keys, "n_writes", written(form.typed_fields, "").alias("document"))
+    columns = {
+        **{field.name: merged(F.col(field.name), field, "") for field in form.typed_fields},
+        "added_fields": without_cleared(F.coalesce(newer_of_each, "added_fields", "added"), seqs),
+        "field_seqs": F.when(F.col("typed").isNotNull(), new_seqs).otherwise(F.col("field_seqs")),
+    }
+    documents = with_bookkeeping(store)
+    return join_changes(documents, net, form.keys).withColumns(columns).select(*documents.columns)
 
 
 def refresh_counts(
-    counts: DataFrame, store: DataFrame, writes: DataFrame, form: WriteFormat, collection: str, field: str
+    counts: DataFrame, store: DataFrame, checked: DataFrame, form: WriteFormat, collection: str, field: str
 ) -> DataFrame:
     """Bring the store's ``doc_count`` per collection and typed field up to date, without merging the store.
 
@@ -219,13 +63,19 @@ def refresh_counts(
     """
     members = F.col("members")
     value = json_text.typed(json_text.member(members, field), form.typed_fields[field].dataType)
-    naming = _accepted(writes).where(json_text.has_member(members, field))
-    newest = naming.groupBy(*form.keys).agg(F.max_by(value, form.seq).alias("_new"))
-    moved = newest.join(store.select(*form.keys, F.col(field).alias("_old")), list(form.keys), "left")
-    steps = [F.struct(F.col(side).alias(field), F.lit(step).alias("change")) for side, step in (("_old", -1), ("_new", 1))]
-    entries = counts.unionByName(moved.select(collection, F.inline(F.array(*steps))), allowMissingColumns=True)
+    naming = accepted_writes(checked).where(json_text.has_member(members, field))
+    newest = naming.groupBy(*form.keys).agg(F.max_by(value, form.seq).alias("_new"), F.max(form.seq).alias("_seq"))
+
+    stored = with_bookkeeping(store).select(*form.keys, F.col(field).alias("_old"), "field_seqs")
+    is_outdated = (F.col("_seq") < F.col("field_seqs")[f"/{field}"]).eqNullSafe(True)
+    moved = newest.join(stored, list(form.keys), "left").where(~is_outdated)
+    steps = F.array(
+        F.struct(F.col("_old").alias(field), F.lit(-1).alias("change")),
+        F.struct(F.col("_new").alias(field), F.lit(1).alias("change")),
+    )
     return (
-        entries.dropna(subset=field)
+        counts.unionByName(moved.select(collection, F.inline(steps)), allowMissingColumns=True)
+        .dropna(subset=field)
         .fillna({"doc_count": 0, "change": 0})
         .groupBy(collection, field)
         .agg(F.sum("doc_count").alias("count_before"), (F.sum("doc_count") + F.sum("change")).alias("count_after"))

@@ -1,57 +1,44 @@
-"""Documents as term ids: bags, sequences, sparse count vectors and the dense matrix.
+"""Documents as term ids: sequences, sparse count vectors and the dense matrix.
 
-A vocabulary is a stored table with the unique columns ``term`` and ``term_id``. Terms that it lacks or
-lists without an id are dropped, but a document that has no other terms stays, with empty lists.
+A vocabulary is a stored table with the unique columns ``term`` and ``term_id``. Terms that it lacks
+are dropped, but a document that has no other terms stays, with empty lists.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
+from topicloom.operators.arrays import split_to_lists
+from topicloom.operators.encoding import EncodedDocuments, Occurrences
 from topicloom.operators.joins import lookup, translate_lists
 
+_VECTOR = StructType().add("term_ids", ArrayType(LongType())).add("counts", ArrayType(LongType()))
 
-def _occurrences(
-    rows: DataFrame, keys: Sequence[str], vocabulary: DataFrame, by: Sequence[str] = (), frequency: str | None = None
-) -> DataFrame:
-    """List every occurrence with its ``term_id``, null if unknown, and one null for a row without terms."""
-    dictionary = vocabulary.select(*by, "term", "term_id", *([frequency] if frequency else []))
-    terms = rows.select(*keys, F.explode_outer("terms").alias("term"))
-    return lookup(terms, dictionary, [*by, "term"], "left", frequency)
 
-
-def encode_terms(documents: DataFrame, keys: Sequence[str], vocabulary: DataFrame) -> DataFrame:
+def term_sequences(documents: DataFrame, keys: Sequence[str], vocabulary: DataFrame) -> DataFrame:
     """Give each document its ``term_ids`` in text order, and ``n_unknown`` for the terms left out."""
-    encoded = translate_lists(documents, keys, "terms", vocabulary.select("term", "term_id"))
-    return encoded.withColumnRenamed("terms", "term_ids")
-
+    translated = translate_lists(documents, keys, "terms", vocabulary.select("term", "term_id"))
+    return translated.withColumnRenamed("terms", "term_ids")
 
-def bags_of_terms(
-    documents: DataFrame,
-    keys: Sequence[str],
-    vocabulary: DataFrame,
-    by: Sequence[str] = (),
-    frequency: str | None = None,
-) -> DataFrame:
-    """Give each one-row document its ``term_ids`` in ascending order, once for each occurrence.
 
-    ``by`` names those of the ``keys`` for which the vocabulary holds separate groups of terms.
-    ``frequency`` names the vocabulary's counts if it lists every term of the documents; see ``lookup``.
-    """
-    ids = F.sort_array(F.collect_list("term_id"))
-    return _occurrences(documents, keys, vocabulary, by, frequency).groupBy(*keys).agg(ids.alias("term_ids"))
+def count_vectors(documents: EncodedDocuments, vocabulary: DataFrame) -> DataFrame:
+    """Give each document its distinct ``term_ids`` in ascending order, and their ``counts``."""
+    return documents.summarise(vocabulary, "term_id", _count_cells, _VECTOR)
 
 
-def count_vectors(bags: DataFrame) -> DataFrame:
-    """Turn ``bags_of_terms`` into distinct ``term_ids`` and their ``counts``, the lengths of the bag's runs."""
-    bag, ends = F.col("term_ids"), F.col("counts")
-    run_ends = F.transform(bag, lambda term, place: F.when(~term.eqNullSafe(F.get(bag, place + 1)), place + 1))
-    run_lengths = F.transform(ends, lambda end, run: (end - F.coalesce(F.get(ends, run - 1), F.lit(0))).cast("long"))
-    runs = bags.withColumn("counts", F.array_compact(run_ends))
-    return runs.withColumns({"term_ids": F.array_distinct(bag), "counts": run_lengths})
+def _count_cells(found: Occurrences, term_ids: pa.Array) -> pa.StructArray:
+    ascending_ids, column_of = np.unique(term_ids, return_inverse=True)
+    width = max(len(ascending_ids), 1)
+    cells, counts = np.unique(found.doc_of * width + column_of[found.term_of], return_counts=True)
+    docs, columns = np.divmod(cells, width)
+    lengths = np.bincount(docs, minlength=found.n_docs)
+    lists = [split_to_lists(ascending_ids[columns], lengths), split_to_lists(counts, lengths)]
+    return pa.StructArray.from_arrays(lists, _VECTOR.names)
 
 
 def merged_count_vectors(rows: DataFrame, keys: Sequence[str], vocabulary: DataFrame) -> DataFrame:
@@ -59,9 +46,11 @@ def merged_count_vectors(rows: DataFrame, keys: Sequence[str], vocabulary: DataF
 
     Occurrences are added up before they are gathered, so no vector is longer than the vocabulary.
     """
-    cells = _occurrences(rows, keys, vocabulary).groupBy(*keys, "term_id").agg(F.count("*").alias("n"))
-    known = F.sort_array(F.collect_list(F.when(F.col("term_id").isNotNull(), F.struct("term_id", "n"))))
-    vectors = cells.groupBy(*keys).agg(known.alias("_cells"))
+    occurrences = rows.select(*keys, F.explode_outer("terms").alias("term"))
+    numbered = lookup(occurrences, vocabulary.select("term", "term_id"), ["term"], "left")
+    cells = numbered.groupBy(*keys, "term_id").agg(F.count("*").alias("n"))
+    known = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "n"))
+    vectors = cells.groupBy(*keys).agg(F.sort_array(F.collect_list(known)).alias("_cells"))
     return vectors.select(*keys, F.col("_cells.term_id").alias("term_ids"), F.col("_cells.n").alias("counts"))
 
 
@@ -85,5 +74,5 @@ def with_ml_vectors(vectors: DataFrame, vocab_size: int, name: str = "features")
         F.col("term_ids").alias("indices"),
         F.col("counts").alias("values"),
     )
-    parsed = F.from_json(F.to_json(F.struct(stored_form.alias(name))), StructType([StructField(name, VectorUDT())]))
+    parsed = F.from_json(F.to_json(F.struct(stored_form.alias(name))), StructType().add(name, VectorUDT()))
     return vectors.withColumn(name, parsed[name])

@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators.joins import lookup
@@ -70,15 +70,15 @@ def index_terms(counts: DataFrame, n_common: int = COMMON_TERMS, by: Sequence[st
     return ranked.select(F.when(is_kept, F.col("term_id")).alias("term_id"), *counts.columns)
 
 
-def drop_common_terms(indexed: DataFrame) -> DataFrame:
-    """Keep the terms to which ``index_terms`` gave an id: the vocabulary."""
-    return indexed.where(F.col("term_id").isNotNull())
+def drop_common_terms(counts: DataFrame, n_common: int = COMMON_TERMS, by: Sequence[str] = ()) -> DataFrame:
+    """Keep the terms to which ``index_terms`` gives an id: the vocabulary."""
+    return index_terms(counts, n_common, by).where(F.col("term_id").isNotNull())
 
 
 def most_frequent_terms(counts: DataFrame, size: int) -> DataFrame:
     """Keep the ``size`` most frequent terms and give them a ``term_id`` from 0."""
-    kept = counts.orderBy(*by_frequency()).limit(size)
-    return kept.withColumn("term_id", F.row_number().over(Window.orderBy(*by_frequency())).cast("long") - 1)
+    ranked = top_per_group(counts, [], by_frequency(), size, "term_id")
+    return ranked.withColumn("term_id", F.col("term_id").cast("long") - 1)
 
 
 def min_doc_count(minimum: float, n_docs: int) -> int:
@@ -114,13 +114,16 @@ def vocabulary_coverage(documents: DataFrame, keys: Sequence[str], group: str, v
     """Measure for each group, null included, how many of its occurrences and documents a vocabulary knows.
 
     One pass feeds two groupings: known occurrences add up by document and unknown ones by term.
+    Documents are counted by their first occurrence, or by the null row that an empty one leaves.
     """
     occurrences = documents.select(group, *keys, F.posexplode_outer("terms").alias("position", "term"))
     marked = lookup(occurrences, vocabulary.select("term", "term_id"), ["term"], "left")
     known = F.col("term_id").isNotNull()
-    tallies = marked.groupBy(
-        group, F.when(known, F.struct(*keys)).alias("document"), F.when(~known, F.col("term")).alias("new_term")
-    ).agg(F.count("term").alias("n"), F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("n_starts"))
+    document, new_term = F.when(known, F.struct(*keys)), F.when(~known, F.col("term"))
+    tallies = marked.groupBy(group, document.alias("document"), new_term.alias("new_term")).agg(
+        F.count("term").alias("n"),
+        F.count_if(F.zeroifnull("position") == 0).alias("n_starts"),
+    )
     summary = tallies.groupBy(group).agg(
         F.sum("n_starts").alias("n_docs"),
         (F.sum("n_starts") - F.count("document")).alias("n_unscorable"),

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from topicloom.operators import sketches
 from topicloom.operators.buckets import OUTER_SIZE
 from topicloom.operators.vocabulary import COMMON_TERMS
-from topicloom.plans.inputs import CorpusSource, corpus_terms
-from topicloom.sources.tables import read_table
+from topicloom.plans.inputs import CorpusSource, corpus_terms, read_store
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +28,12 @@ def approx_terms_buckets(
     spark: SparkSession, data_dir: str, *, field: str = "author", size: int = OUTER_SIZE, error_share: float = 1 / 5_000
 ) -> DataFrame:
     """Estimate each index's most frequent values of a field, with a bound on every count's error."""
-    frequent = sketches.frequent_values(read_table(spark, data_dir, "store_docs"), field, size, error_share, ["index_name"])
+    frequent = sketches.frequent_values(read_store(spark, data_dir), field, size, error_share, ["index_name"])
     return frequent.select("index_name", "rank", field, "est_count", "max_error", F.col("n_rows").alias("n_docs"))
 
 
-def approx_scan_windows(spark: SparkSession, data_dir: str, *, key: str = "serial_no", n_windows: int = 16) -> DataFrame:
+def approx_scan_windows(
+    spark: SparkSession, data_dir: str, *, key: str = "serial_no", n_windows: int = 16
+) -> DataFrame:
     """Choose key borders that cut each index's scan into windows of about equal size, despite gaps and repeats."""
-    return sketches.even_borders(read_table(spark, data_dir, "store_docs"), key, n_windows, ["index_name"])
+    return sketches.even_borders(read_store(spark, data_dir), key, n_windows, ["index_name"])

@@ -7,12 +7,10 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 
 from topicloom.operators.changes import ChangeFormat
 from topicloom.operators.saved_searches import SearchableFields
-from topicloom.operators.tokenizer import WORDS, Tokenizer, english_stop_words
-from topicloom.operators.upserts import WriteFormat
+from topicloom.operators.tokenizer import LETTER_TERMS, WORDS, Tokenizer, english_stop_words
+from topicloom.operators.writes import WriteFormat
 from topicloom.sources.tables import read_table, spread, table_exists
 from topicloom.sources.text_files import read_text_files
-from topicloom.sources.versions import VersionedTable
-from topicloom.sources.workspace import fresh_folder
 
 DOCUMENT_KEYS = ("index_name", "doc_id")
 
@@ -33,6 +31,7 @@ SEARCHABLE = SearchableFields(
     collection="index_name",
     terms=("author", "tags", "category", "status", "lang"),
     ranges=("serial_no", "view_count", "ratings"),
+    lists=("tags", "ratings"),
 )
 
 PUBLISHED = {"term": {"status": "published"}}
@@ -47,6 +46,11 @@ CorpusSource = DataFrame | str
 SentenceSource = DataFrame | Sequence[tuple[int, str | None]] | str
 
 
+def read_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the documents of all indexes."""
+    return read_table(spark, data_dir, "store_docs")
+
+
 def read_corpus(spark: SparkSession, source: CorpusSource) -> DataFrame:
     """Give the corpus as a table with one row, and one document, per file."""
     if isinstance(source, DataFrame):
@@ -56,33 +60,24 @@ def read_corpus(spark: SparkSession, source: CorpusSource) -> DataFrame:
     return read_text_files(spark, source)
 
 
-def corpus_terms(spark: SparkSession, source: CorpusSource, *columns: str, tokenizer: Tokenizer = Tokenizer()) -> DataFrame:
+def table_terms(table: DataFrame, columns: Sequence[str], text: str, tokenizer: Tokenizer = LETTER_TERMS) -> DataFrame:
+    """Give the ``columns``, which together identify a row, and the ``terms`` of its text."""
+    return tokenizer.apply(spread(table.select(*columns, text), *columns), text)
+
+
+def corpus_terms(
+    spark: SparkSession, source: CorpusSource, *columns: str, tokenizer: Tokenizer = LETTER_TERMS
+) -> DataFrame:
     """Give each file's ``path``, the further ``columns`` and its ``terms``."""
-    return tokenizer.apply(spread(read_corpus(spark, source).select("path", *columns, "text"), "path"), "text")
+    return table_terms(read_corpus(spark, source), ["path", *columns], "text", tokenizer)
 
 
 def sentence_terms(spark: SparkSession, source: SentenceSource) -> tuple[DataFrame, Tokenizer]:
-    """Give each sentence's ``id`` and ``terms``, with the tokeniser. Outside a data folder, Spark's stop list applies."""
+    """Give each sentence's ``id`` and ``terms``, and the tokeniser. Spark's stop list is the default."""
     if isinstance(source, str):
         rows, stop_words = read_table(spark, source, "sentence_rows"), read_table(spark, source, "stop_words")
     else:
         rows = source if isinstance(source, DataFrame) else spark.createDataFrame(source, "id bigint, sentence string")
         stop_words = english_stop_words(spark)
     tokenizer = Tokenizer(WORDS, stop_words=stop_words)
-    return tokenizer.apply(rows.select("id", "sentence"), "sentence"), tokenizer
-
-
-class Outputs:
-    """The folder in which one job keeps its written tables. A rerun adds a version to each."""
-
-    def __init__(self, spark: SparkSession, output_dir: str | None):
-        self._spark = spark
-        self.folder = (output_dir or fresh_folder(spark, "output")).rstrip("/")
-
-    def path(self, name: str) -> str:
-        """Return the place of one of the job's tables."""
-        return f"{self.folder}/{name}"
-
-    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table all at once and return its rows as read back."""
-        return VersionedTable(self._spark, self.path(name)).publish(rows, partition_by)
+    return tokenizer.apply(spread(rows.select("id", "sentence")), "sentence"), tokenizer

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.plans.inputs import DOCUMENT_KEYS, Outputs, corpus_terms
+from topicloom.plans.inputs import DOCUMENT_KEYS, corpus_terms, read_store
+from topicloom.plans.outputs import Outputs
 from topicloom.sources.models import SavedModel, export_top_terms, load_model, read_exported_terms
 from topicloom.sources.tables import read_table, spread
 from topicloom.topics import archive, quality
@@ -21,7 +22,9 @@ def describe_topics(spark: SparkSession, model_dir: str, *, size: int = TERMS_PE
     return top_terms.select("topic", "rank", "term_id", "term", "expected_count", "weight")
 
 
-def export_topics(spark: SparkSession, model_dir: str, *, size: int = TERMS_PER_TOPIC, output_dir: str | None = None) -> DataFrame:
+def export_topics(
+    spark: SparkSession, model_dir: str, *, size: int = TERMS_PER_TOPIC, output_dir: str | None = None
+) -> DataFrame:
     """Write each topic's heaviest words as the JSON records of ``export``, and return them as read back."""
     path = Outputs(spark, output_dir).path("export")
     export_top_terms(_heaviest_terms(load_model(spark, model_dir), size), path)
@@ -51,15 +54,20 @@ def top_documents_per_topic(spark: SparkSession, model_dir: str, *, key: str = "
     return typical.select("topic", "rank", key, "weight", "doc_total")
 
 
-def topic_buckets_by_source(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, size: int = 100) -> DataFrame:
+def topic_buckets_by_source(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, size: int = 100
+) -> DataFrame:
     """Break the archive's largest sources down by dominant topic, with the sources' names."""
     saved = SavedModel(spark, model_dir or data_dir)
     buckets = archive.dominant_topic_buckets(saved.table("model_docs"), "source_id", saved.settings.n_topics, size)
     named = buckets.join(read_table(spark, data_dir, "data_sources"), "source_id", "left")
-    return named.select("source_id", "topic", "source_name", F.col("group_count").alias("source_count"), "doc_count", "mean_weight")
+    source_count = F.col("group_count").alias("source_count")
+    return named.select("source_id", "topic", "source_name", source_count, "doc_count", "mean_weight")
 
 
-def topic_coherence(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, size: int = TERMS_PER_TOPIC) -> DataFrame:
+def topic_coherence(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, size: int = TERMS_PER_TOPIC
+) -> DataFrame:
     """Judge each topic by how often its heaviest words occur together in the corpus."""
     model = load_model(spark, model_dir or data_dir)
     files = corpus_terms(spark, data_dir, tokenizer=model.tokenizer)
@@ -68,7 +76,7 @@ def topic_coherence(spark: SparkSession, data_dir: str, *, model_dir: str | None
 
 def _scored_files(spark: SparkSession, data_dir: str, model_dir: str | None, *columns: str) -> DataFrame:
     model = load_model(spark, model_dir or data_dir)
-    return Scorer(model).score(corpus_terms(spark, data_dir, *columns, tokenizer=model.tokenizer), ["path"])
+    return Scorer(model).score(corpus_terms(spark, data_dir, *columns, tokenizer=model.tokenizer))
 
 
 def infer_topics(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
@@ -80,7 +88,8 @@ def infer_topics(spark: SparkSession, data_dir: str, *, model_dir: str | None =
 def topic_trend_by_month(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Follow each topic's mean weight over the months in which files were last changed."""
     dated = _scored_files(spark, data_dir, model_dir, "modified_at").where(F.col("modified_at").isNotNull())
-    return mean_mixtures(dated.withColumn("month_start", F.trunc(F.col("modified_at").cast("date"), "month")), ["month_start"])
+    month_start = F.trunc(F.col("modified_at").cast("date"), "month")
+    return mean_mixtures(dated.withColumn("month_start", month_start), ["month_start"])
 
 
 def saved_model_perplexity(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
@@ -94,7 +103,7 @@ def tag_documents_with_topics(
 ) -> DataFrame:
     """Write the ``store`` with each document's dominant topic, replacing any earlier tags."""
     model = load_model(spark, model_dir or data_dir)
-    store = spread(read_table(spark, data_dir, "store_docs").drop("n_tokens", "topic", "topic_weight"), *DOCUMENT_KEYS)
-    scored = Scorer(model).score(model.tokenizer.apply(store.withColumn("_text", F.col("body")), "_text"), DOCUMENT_KEYS)
+    store = spread(read_store(spark, data_dir).drop("n_tokens", "topic", "topic_weight"), *DOCUMENT_KEYS)
+    scored = Scorer(model).score(model.tokenizer.apply(store.withColumn("_text", F.col("body")), "_text"))
     tagged = Outputs(spark, output_dir).publish("store", with_main_topic(scored))
     return tagged.select(*DOCUMENT_KEYS, "status", "n_tokens", "topic", "topic_weight")

@@ -2,20 +2,20 @@
 
 import logging
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType
+from pyspark.sql.types import DataType
 
 from topicloom.functions.predicates import Query
 from topicloom.functions.text import count_word
 from topicloom.operators import buckets, saved_searches, scans, statistics
-from topicloom.operators.ranking import restart_numbers
-from topicloom.plans.inputs import DOCUMENT_KEYS, PUBLISHED, SEARCHABLE, WELL_READ, Outputs
+from topicloom.operators.ranking import close_gaps, restart_numbers
+from topicloom.plans.inputs import DOCUMENT_KEYS, PUBLISHED, SEARCHABLE, WELL_READ, read_store
+from topicloom.plans.outputs import Outputs
 from topicloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -37,10 +37,6 @@ URGENT_AND_WELL_RATED = {
 RARELY_READ_IN_ENGLISH = {"term": {"lang": "en"}, "range": {"view_count": (0, 99)}}
 
 
-def _store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "store_docs")
-
-
 def _filter_each(documents: DataFrame, kind: str, clauses: Mapping[str, Any]) -> DataFrame:
     queries = {field: {kind: {field: operand}} for field, operand in clauses.items()}
     return scans.search_each(documents, queries, "field").select("field", *DOCUMENT_KEYS)
@@ -48,12 +44,12 @@ def _filter_each(documents: DataFrame, kind: str, clauses: Mapping[str, Any]) ->
 
 def term_filter(spark: SparkSession, data_dir: str, *, values: Mapping[str, Any] = TERM_FILTERS) -> DataFrame:
     """Find, for each field on its own, the documents in which it equals the given value."""
-    return _filter_each(_store(spark, data_dir), "term", values)
+    return _filter_each(read_store(spark, data_dir), "term", values)
 
 
 def range_filter(spark: SparkSession, data_dir: str, *, bounds: Mapping[str, tuple] = RANGE_FILTERS) -> DataFrame:
     """Find, for each field on its own, the documents in which it lies between the given bounds."""
-    return _filter_each(_store(spark, data_dir), "range", bounds)
+    return _filter_each(read_store(spark, data_dir), "range", bounds)
 
 
 def bool_filter(
@@ -64,12 +60,12 @@ def bool_filter(
     fields: Sequence[str] = ("author", "view_count"),
 ) -> DataFrame:
     """Find the documents that meet all clauses of a query, keeping the requested fields."""
-    return scans.project_fields(scans.search(_store(spark, data_dir), query), [*DOCUMENT_KEYS, *fields])
+    return scans.project_fields(scans.search(read_store(spark, data_dir), query), [*DOCUMENT_KEYS, *fields])
 
 
 def token_filter(spark: SparkSession, data_dir: str, *, word: str = "velmora") -> DataFrame:
     """Find the documents whose body holds a word, and count how often."""
-    hits = _store(spark, data_dir).select(*DOCUMENT_KEYS, "author", count_word("body", word).alias("n_hits"))
+    hits = read_store(spark, data_dir).select(*DOCUMENT_KEYS, "author", count_word("body", word).alias("n_hits"))
     return hits.where(F.col("n_hits") > 0)
 
 
@@ -81,35 +77,10 @@ def search_with_buckets(
     query: Query = WELL_READ,
     bucket_fields: Sequence[str] = ("author", "category"),
 ) -> DataFrame:
-    """Answer one search request as a single table.
-
-    Its ``section`` is ``total`` for the number of matches, ``hit`` for the first ten by id, ``outer``
-    for the buckets of the first field, and ``inner``, ``inner2`` and so on for those nested in them.
-    Ranks that a row doesn't use are 0.
-    """
-    collection = _store(spark, data_dir).where(F.col("index_name") == index)
+    """Answer one search request as a single table: the number of matches, the first ten by id, and nested buckets."""
+    collection = read_store(spark, data_dir).where(F.col("index_name") == index)
     response = buckets.answer_search(collection, query, bucket_fields, "doc_id")
-    sections = ["outer", "inner", *(f"inner{depth}" for depth in range(2, len(bucket_fields)))][: len(bucket_fields)]
-    ranks = [f"{section}_rank" for section in sections]
-    values = [f"value_{depth}" for depth in range(len(bucket_fields))]
-
-    shown = (F.col(field).cast("string").alias(value) for field, value in zip(bucket_fields, values))
-    parts = [
-        response.total.withColumn("section", F.lit("total")),
-        response.hits.select(F.lit("hit").alias("section"), F.col("rank").alias(ranks[0]), "doc_id", *shown),
-    ]
-    for depth, level in enumerate(response.levels):
-        parts.append(
-            level.select(
-                F.lit(sections[depth]).alias("section"),
-                F.col(f"count_{depth}").alias("doc_count"),
-                *(F.col(f"rank_{outer}").alias(ranks[outer]) for outer in range(depth + 1)),
-                *(F.col(value).cast("string") for value in values[: depth + 1]),
-            )
-        )
-    rows = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts).fillna(0, ranks)
-    named = (F.col(value).alias(field) for field, value in zip(bucket_fields, values))
-    return rows.select("section", *ranks, "doc_id", *named, "doc_count")
+    return buckets.response_table(response, bucket_fields, "doc_id")
 
 
 def key_range_scan(
@@ -126,12 +97,13 @@ def key_range_scan(
 
     Returns the rows as read back, with each match's key window and its ``position`` within its index.
     """
-    ordered = scans.scan_in_key_order(_store(spark, data_dir), query, fields, "index_name", key, "doc_id", window)
+    ordered = scans.scan_in_key_order(read_store(spark, data_dir), query, fields, "index_name", key, "doc_id", window)
     # Folders are named by a copy of the column, because an empty folder name would be read back as null.
     by_folder = ordered.withColumn("index", F.col("index_name")).sortWithinPartitions("index", "scan_no")
     exported = Outputs(spark, output_dir).publish("scan", by_folder, partition_by=["index"])
-    positioned = restart_numbers(exported, ["index_name"], "scan_no", "position")
-    return scans.project_fields(positioned.drop("index", "scan_no"), [*DOCUMENT_KEYS, key, "window_no", "position", *fields])
+    numbered = close_gaps(exported.drop("index"), "scan_no").rows
+    positioned = restart_numbers(numbered, ["index_name"], "scan_no", "position").drop("scan_no")
+    return scans.project_fields(positioned, [*DOCUMENT_KEYS, key, "window_no", "position", *fields])
 
 
 def filtered_scan(
@@ -157,7 +129,7 @@ def page_results(
     page_size: int = scans.PAGE_SIZE,
 ) -> DataFrame:
     """Return pages of the matches, newest first; by default the first, the middle and the last page."""
-    found = scans.search(_store(spark, data_dir), query).select(*DOCUMENT_KEYS, "created_at")
+    found = scans.search(read_store(spark, data_dir), query).select(*DOCUMENT_KEYS, "created_at")
     pages = scans.Pages(found, [F.desc_nulls_last("created_at"), *DOCUMENT_KEYS], page_size)
     rows = pages.select({0, pages.n_pages // 2, pages.n_pages - 1} if page_nos is None else page_nos)
     return rows.select("position", "page_no", *found.columns, F.lit(pages.total).cast("long").alias("total"))
@@ -174,48 +146,59 @@ def apply_to_rows(
     spark: SparkSession,
     data_dir: str,
     *,
-    function: Callable[[dict[str, Any]], Any] = views_per_score,
-    result_type: DataType = DoubleType(),
+    function: scans.RowFunction = views_per_score,
+    result_type: str = "double",
     query: Query = PUBLISHED,
     fields: Sequence[str] = ("view_count", "score"),
 ) -> DataFrame:
     """Run a Python function on the requested fields of every match, recording failures and going on."""
-    return scans.apply_to_rows(_store(spark, data_dir), function, result_type, query, fields, DOCUMENT_KEYS)
+    store = read_store(spark, data_dir)
+    return scans.apply_to_rows(store, function, DataType.fromDDL(result_type), query, fields, DOCUMENT_KEYS)
 
 
-def terms_buckets(spark: SparkSession, data_dir: str, *, fields: Sequence[str] = ("author", "category", "tags")) -> DataFrame:
+def terms_buckets(
+    spark: SparkSession, data_dir: str, *, fields: Sequence[str] = ("author", "category", "tags")
+) -> DataFrame:
     """List for each index and field the 100 values that occur in the most documents."""
-    ranked = buckets.top_values(_store(spark, data_dir), fields, by=["index_name"])
+    ranked = buckets.top_values(read_store(spark, data_dir), fields, by=["index_name"])
     return ranked.select("index_name", "field", "rank", "value", "doc_count")
 
 
 def nested_terms_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all documents by top source, then top category, then top tag, with one row per innermost bucket."""
-    leaves = buckets.leaf_buckets(buckets.bucket_levels(_store(spark, data_dir), ["source_id", "category", "tags"]))
+    leaves = buckets.leaf_buckets(buckets.bucket_levels(read_store(spark, data_dir), ["source_id", "category", "tags"]))
     levels = leaves.select(*(f"{part}_{depth}" for depth in range(3) for part in ("value", "count")))
     return levels.toDF("source_id", "source_count", "category", "category_count", "tag", "tag_count")
 
 
 def count_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stored searches in one scan of the store, telling which are valid and counting their matches."""
-    return saved_searches.count_matches(read_table(spark, data_dir, "saved_searches"), _store(spark, data_dir), SEARCHABLE)
+    searches = read_table(spark, data_dir, "saved_searches")
+    return saved_searches.count_matches(searches, read_store(spark, data_dir), SEARCHABLE)
 
 
 def saved_search_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the nested top-value counts that the stored searches ask for."""
-    return saved_searches.bucket_matches(read_table(spark, data_dir, "saved_searches"), _store(spark, data_dir), SEARCHABLE)
+    searches = read_table(spark, data_dir, "saved_searches")
+    return saved_searches.bucket_matches(searches, read_store(spark, data_dir), SEARCHABLE)
 
 
-def min_max_long(spark: SparkSession, data_dir: str, *, fields: Sequence[str] = ("serial_no", "view_count", "score")) -> DataFrame:
+def min_max_long(
+    spark: SparkSession, data_dir: str, *, fields: Sequence[str] = ("serial_no", "view_count", "score")
+) -> DataFrame:
     """Give each index's lowest and highest value of numeric fields as exact whole numbers."""
-    return statistics.min_max_long(_store(spark, data_dir), fields, ["index_name"])
+    return statistics.min_max_long(read_store(spark, data_dir), fields, ["index_name"])
 
 
-def min_max_double(spark: SparkSession, data_dir: str, *, fields: Sequence[str] = ("score", "view_count", "ratings")) -> DataFrame:
+def min_max_double(
+    spark: SparkSession, data_dir: str, *, fields: Sequence[str] = ("score", "view_count", "ratings")
+) -> DataFrame:
     """Give each index's lowest and highest value of numeric fields as doubles."""
-    return statistics.min_max_double(_store(spark, data_dir), fields, ["index_name"])
+    return statistics.min_max_double(read_store(spark, data_dir), fields, ["index_name"])
 
 
-def extended_stats(spark: SparkSession, data_dir: str, *, fields: Sequence[str] = ("score", "view_count", "ratings")) -> DataFrame:
+def extended_stats(
+    spark: SparkSession, data_dir: str, *, fields: Sequence[str] = ("score", "view_count", "ratings")
+) -> DataFrame:
     """Summarise numeric fields for each index: count, extremes, mean, sums, variance and two-sigma bounds."""
-    return statistics.extended_stats(_store(spark, data_dir), fields, ["index_name"])
+    return statistics.extended_stats(read_store(spark, data_dir), fields, ["index_name"])

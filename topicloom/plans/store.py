@@ -5,43 +5,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.operators import records, upserts
+from topicloom.operators import records, upserts, writes
 from topicloom.operators.joins import lookup
-from topicloom.plans.inputs import DOCUMENT_KEYS, DOCUMENT_WRITES, Outputs
+from topicloom.plans.inputs import DOCUMENT_KEYS, DOCUMENT_WRITES, read_store
+from topicloom.plans.outputs import Outputs
 from topicloom.sources.search_server import HttpTransport, Transport, send_documents
 from topicloom.sources.tables import read_table, spread
 
 JSON_FIELDS = ("serial_no", "author", "score", "tags", "ratings", "meta", "body")
 
+ARCHIVED = "archived"
+
 
 def _checked_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upserts.check_writes(read_table(spark, data_dir, "doc_upserts"), DOCUMENT_WRITES)
+    return writes.check_writes(spread(read_table(spark, data_dir, "doc_upserts")), DOCUMENT_WRITES)
 
 
 def typed_fields(store: DataFrame) -> DataFrame:
     """Show the fields that writes can change, with the members of ``meta`` as columns."""
-    return store.select(*DOCUMENT_KEYS, "status", "category", "view_count", "score", "tags", "meta.region", "meta.editor")
+    plain = ("status", "category", "view_count", "score", "tags")
+    return store.select(*DOCUMENT_KEYS, *plain, "meta.region", "meta.editor")
 
 
 def upsert_documents(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge the log of partial writes into the store. Writes the whole ``store`` and the ``refused`` writes."""
-    outputs, writes = Outputs(spark, output_dir), _checked_writes(spark, data_dir)
-    outputs.publish("refused", upserts.refused_writes(writes))
-    merged = upserts.merge_writes(read_table(spark, data_dir, "store_docs"), writes, DOCUMENT_WRITES)
+    outputs, checked = Outputs(spark, output_dir), _checked_writes(spark, data_dir)
+    outputs.publish("refused", writes.refused_writes(checked))
+    merged = upserts.merge_writes(read_store(spark, data_dir), checked, DOCUMENT_WRITES)
     return typed_fields(outputs.publish("store", merged))
 
 
 def upsert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for every write whether it creates a document, updates one or is refused, and how often it was sent."""
-    return upserts.write_outcomes(read_table(spark, data_dir, "store_docs"), _checked_writes(spark, data_dir), DOCUMENT_WRITES)
+    return writes.write_outcomes(read_store(spark, data_dir), _checked_writes(spark, data_dir), DOCUMENT_WRITES)
+
 
+def refresh_buckets_after_upserts(
+    spark: SparkSession, data_dir: str, *, counts: DataFrame | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Count each index's documents by category before and after the writes, and write the ``counts``.
 
-def refresh_buckets_after_upserts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Count each index's documents by category before and after the writes, and write the ``counts``."""
-    store = read_table(spark, data_dir, "store_docs")
-    before = store.groupBy("index_name", "category").agg(F.count("*").alias("doc_count"))
-    counts = upserts.refresh_counts(before, store, _checked_writes(spark, data_dir), DOCUMENT_WRITES, "index_name", "category")
-    return Outputs(spark, output_dir).publish("counts", counts)
+    Given the store's ``doc_count`` by ``index_name`` and ``category`` as ``counts``, the job doesn't count it again.
+    """
+    store, checked = read_store(spark, data_dir), _checked_writes(spark, data_dir)
+    if counts is None:
+        counts = store.groupBy("index_name", "category").agg(F.count("*").alias("doc_count"))
+    refreshed = upserts.refresh_counts(counts, store, checked, DOCUMENT_WRITES, "index_name", "category")
+    return Outputs(spark, output_dir).publish("counts", refreshed)
 
 
 def publish_to_search_server(
@@ -52,39 +62,45 @@ def publish_to_search_server(
     Each document's writes are folded into one upsert, so each takes effect once and in order, even if
     requests are repeated. Writes the ``refused`` writes, which are not sent, and the server's ``receipts``.
     """
-    outputs, writes = Outputs(spark, output_dir), _checked_writes(spark, data_dir)
-    outputs.publish("refused", upserts.refused_writes(writes))
+    outputs, checked = Outputs(spark, output_dir), _checked_writes(spark, data_dir)
+    outputs.publish("refused", writes.refused_writes(checked))
     transport = HttpTransport(endpoint) if isinstance(endpoint, str) else endpoint
-    documents = upserts.partial_documents(writes, DOCUMENT_WRITES)
+    documents = writes.partial_documents(checked, DOCUMENT_WRITES)
     return outputs.publish("receipts", send_documents(documents, *DOCUMENT_KEYS, transport))
 
 
 def enrich_store_from_table(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write the ``store`` with each document's ``source_name``, archiving the documents of retired sources."""
-    store = read_table(spark, data_dir, "store_docs")
-    sources = read_table(spark, data_dir, "data_sources").select("source_id", F.struct("source_name", "retired").alias("_source"))
-    earlier_name = F.col("source_name") if "source_name" in store.columns else F.lit(None)
+    store = read_store(spark, data_dir)
+    if "source_name" not in store.columns:
+        store = store.withColumn("source_name", F.lit(None).cast("string"))
+    sources = read_table(spark, data_dir, "data_sources").withColumn("_source", F.struct("source_name", "retired"))
+    joined = lookup(store, sources.select("source_id", "_source"), ["source_id"], "left")
+
+    source, is_archived = F.col("_source"), F.col("status").eqNullSafe(ARCHIVED)
     changes = {
-        "source_name": F.when(F.col("_source").isNotNull(), F.col("_source.source_name")).otherwise(earlier_name),
-        "status": F.when(F.col("_source.retired"), "archived").otherwise(F.col("status")),
+        "source_name": F.when(source.isNotNull(), source["source_name"]).otherwise(F.col("source_name")),
+        "status": F.when(source["retired"], ARCHIVED).otherwise(F.col("status")),
     }
-    enriched = lookup(store, sources, ["source_id"], "left").withColumns(changes)
-    written = Outputs(spark, output_dir).publish("store", enriched.select(*dict.fromkeys([*store.columns, "source_name"])))
-    compared = written.join(store.select(*DOCUMENT_KEYS, F.col("status").alias("_before")), list(DOCUMENT_KEYS))
-    status_changed = ~F.col("status").eqNullSafe(F.col("_before"))
-    return compared.select(*DOCUMENT_KEYS, "source_id", "source_name", "status", status_changed.alias("status_changed"))
+    written = Outputs(spark, output_dir).publish("store", joined.withColumns(changes).select(*store.columns))
+
+    # Only archived documents can have changed, so only they are joined to learn whether they did.
+    changed = joined.where(source["retired"] & ~is_archived).select(*DOCUMENT_KEYS, F.lit(True).alias("status_changed"))
+    archived = written.where(is_archived).join(changed, list(DOCUMENT_KEYS), "left")
+    report = written.where(~is_archived).unionByName(archived, allowMissingColumns=True).fillna(False, "status_changed")
+    return report.select(*DOCUMENT_KEYS, "source_id", "source_name", "status", "status_changed")
 
 
 def field_types(spark: SparkSession, data_dir: str, *, index: str | None = None) -> DataFrame:
     """Discover the fields that were written to every index, or to one, with their types. A missing index has none."""
-    writes = read_table(spark, data_dir, "doc_upserts")
-    chosen = writes if index is None else writes.where(F.col("index_name") == index)
+    log = read_table(spark, data_dir, "doc_upserts")
+    chosen = log if index is None else log.where(F.col("index_name") == index)
     return records.discover_fields(chosen, "index_name", "seq", "payload")
 
 
 def stored_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields that each index already stores, with their types and how many documents fill them."""
-    return records.stored_fields(read_table(spark, data_dir, "store_docs"), "index_name")
+    return records.stored_fields(read_store(spark, data_dir), "index_name")
 
 
 def index_exists(spark: SparkSession, data_dir: str, index: str) -> bool:
@@ -95,11 +111,13 @@ def index_exists(spark: SparkSession, data_dir: str, index: str) -> bool:
 
 def rows_to_json(spark: SparkSession, data_dir: str, *, fields: Sequence[str] = JSON_FIELDS) -> DataFrame:
     """Turn the fields of each stored document into JSON text that parses back to the same values."""
-    return records.with_json_document(read_table(spark, data_dir, "store_docs"), fields, "doc_json").select(*DOCUMENT_KEYS, "doc_json")
+    documents = records.with_json_document(read_store(spark, data_dir), fields, "doc_json")
+    return documents.select(*DOCUMENT_KEYS, "doc_json")
 
 
 def extract_json_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the size and the ratio under ``stats`` out of each document's open-ended JSON fields."""
-    extras = spread(read_table(spark, data_dir, "store_docs").select(*DOCUMENT_KEYS, "extra"), *DOCUMENT_KEYS)
-    numbers = records.with_json_numbers(extras, "extra", longs={"n_bytes": ("stats", "bytes")}, doubles={"ratio": ("stats", "ratio")})
+    extras = spread(read_store(spark, data_dir).select(*DOCUMENT_KEYS, "extra"), *DOCUMENT_KEYS)
+    longs, doubles = {"n_bytes": ("stats", "bytes")}, {"ratio": ("stats", "ratio")}
+    numbers = records.with_json_numbers(extras, "extra", longs, doubles)
     return numbers.select(*DOCUMENT_KEYS, "is_object", "n_bytes", "ratio")

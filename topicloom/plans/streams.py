@@ -12,9 +12,10 @@ from topicloom.operators.buckets import INNER_SIZE
 from topicloom.operators.ranking import top_per_group
 from topicloom.operators.saved_searches import SearchMatcher
 from topicloom.operators.statistics import summary_of
-from topicloom.operators.tokenizer import Tokenizer
+from topicloom.operators.tokenizer import LETTER_TERMS
 from topicloom.operators.vocabulary import count_terms_and_documents, index_terms
-from topicloom.plans.inputs import DOCUMENT_KEYS, DOCUMENT_WRITES, SEARCHABLE, TASK_CHANGES, Outputs
+from topicloom.plans.inputs import DOCUMENT_KEYS, DOCUMENT_WRITES, SEARCHABLE, TASK_CHANGES, read_store
+from topicloom.plans.outputs import Outputs
 from topicloom.plans.store import typed_fields
 from topicloom.plans.tasks import TASK_COLUMNS
 from topicloom.sources.models import load_model
@@ -48,41 +49,65 @@ def stream_vocabulary(
     spark: SparkSession, inbox: str, *, files_per_batch: int = FILES_PER_BATCH, output_dir: str | None = None
 ) -> DataFrame:
     """Keep term and document counts current as files arrive, and number the terms that aren't common."""
-    files = Tokenizer().apply(read_inbox(spark, inbox, CORPUS_FILES, files_per_batch).select("text"), "text")
+    files = LETTER_TERMS.apply(read_inbox(spark, inbox, CORPUS_FILES, files_per_batch).select("text"), "text")
     counts = RunningTotals(files, Outputs(spark, output_dir).folder, ["term"], count_terms_and_documents).catch_up()
     return index_terms(counts).select("term", "term_count", "doc_count", "term_id")
 
 
 def stream_infer_topics(
-    spark: SparkSession, inbox: str, *, model_dir: str, files_per_batch: int = FILES_PER_BATCH, output_dir: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    *,
+    model_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Give each arriving file its dominant topic under a saved model."""
     model = load_model(spark, model_dir)
     scorer = Scorer(model)
-    files = model.tokenizer.apply(read_inbox(spark, inbox, CORPUS_FILES, files_per_batch).select("path", "text"), "text")
-    job = AppendedRows(files, Outputs(spark, output_dir).folder, lambda batch: with_main_topic(scorer.score(batch, ["path"])))
-    return job.catch_up()
+    files = read_inbox(spark, inbox, CORPUS_FILES, files_per_batch).select("path", "text")
+
+    def main_topics(batch: DataFrame) -> DataFrame:
+        return with_main_topic(scorer.score(model.tokenizer.apply(batch, "text")))
+
+    return AppendedRows(files, Outputs(spark, output_dir).folder, main_topics).catch_up()
 
 
 def stream_topic_model(
-    spark: SparkSession, inbox: str, *, data_dir: str, files_per_batch: int = FILES_PER_BATCH, output_dir: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    *,
+    data_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Learn ten new topics over the saved vocabulary from arriving files, and report their most probable words."""
     files = read_inbox(spark, inbox, CORPUS_FILES, files_per_batch)
-    job = TopicLearner(files, Outputs(spark, output_dir).folder, "path", "text", read_table(spark, data_dir, "model_vocab"))
+    vocabulary = read_table(spark, data_dir, "model_vocab")
+    job = TopicLearner(files, Outputs(spark, output_dir).folder, "path", "text", vocabulary)
     return job.catch_up().select("topic", "rank", "term_id", "term", "weight", "n_docs")
 
 
 def stream_upsert_documents(
-    spark: SparkSession, inbox: str, *, data_dir: str, files_per_batch: int = FILES_PER_BATCH, output_dir: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    *,
+    data_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the data folder's document store current from arriving partial writes."""
-    writes, store = read_inbox(spark, inbox, DOC_UPSERTS, files_per_batch), read_table(spark, data_dir, "store_docs")
+    writes, store = read_inbox(spark, inbox, DOC_UPSERTS, files_per_batch), read_store(spark, data_dir)
     return typed_fields(DocumentUpserts(writes, Outputs(spark, output_dir).folder, store, DOCUMENT_WRITES).catch_up())
 
 
 def stream_table_changes(
-    spark: SparkSession, inbox: str, *, data_dir: str, files_per_batch: int = FILES_PER_BATCH, output_dir: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    *,
+    data_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the data folder's task table current from arriving inserts, updates and deletes."""
     log, tasks = read_inbox(spark, inbox, TASK_CHANGE_LOG, files_per_batch), read_table(spark, data_dir, "job_tasks")
@@ -90,7 +115,12 @@ def stream_table_changes(
 
 
 def stream_search_matches(
-    spark: SparkSession, inbox: str, *, data_dir: str, files_per_batch: int = FILES_PER_BATCH, output_dir: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    *,
+    data_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Match arriving documents against the data folder's stored searches, delivering each match once."""
     matcher = SearchMatcher(read_table(spark, data_dir, "saved_searches").drop("bucket_fields"), SEARCHABLE)
@@ -109,8 +139,9 @@ def stream_daily_buckets(
     """Keep each index's top categories per day current; a late document counts on the day it was created."""
     documents = read_inbox(spark, inbox, STORE_DOCS, files_per_batch)
     dated = documents.select("index_name", F.col("created_at").cast("date").alias("created_day"), "category").dropna()
-    counts = RunningAggregates(dated, Outputs(spark, output_dir).folder, dated.columns, [F.count("*").alias("doc_count")])
-    ranked = top_per_group(counts.catch_up(), ["index_name", "created_day"], [F.desc("doc_count"), "category"], INNER_SIZE)
+    doc_count = F.count("*").alias("doc_count")
+    counts = RunningAggregates(dated, Outputs(spark, output_dir).folder, dated.columns, [doc_count]).catch_up()
+    ranked = top_per_group(counts, ["index_name", "created_day"], [F.desc("doc_count"), "category"], INNER_SIZE)
     return ranked.select("index_name", "created_day", "rank", "category", "doc_count")
 
 

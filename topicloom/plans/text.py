@@ -8,11 +8,22 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.text import keep_letters, keep_long, whitespace_tokens, word_tokens
 from topicloom.operators import labels, vectors, vocabulary
+from topicloom.operators.encoding import encode
 from topicloom.operators.joins import lookup
 from topicloom.operators.ranking import number_rows
-from topicloom.operators.tokenizer import Tokenizer, remove_stop_words
+from topicloom.operators.tokenizer import remove_stop_words
 from topicloom.operators.vocabulary import COMMON_TERMS
-from topicloom.plans.inputs import DOCUMENT_KEYS, CorpusSource, Outputs, SentenceSource, corpus_terms, read_corpus, sentence_terms
+from topicloom.plans.inputs import (
+    DOCUMENT_KEYS,
+    CorpusSource,
+    SentenceSource,
+    corpus_terms,
+    read_corpus,
+    read_store,
+    sentence_terms,
+    table_terms,
+)
+from topicloom.plans.outputs import Outputs
 from topicloom.sources.tables import read_table, spread
 from topicloom.sources.workspace import materialize
 
@@ -44,19 +55,20 @@ def corpus_tokens(spark: SparkSession, source: CorpusSource) -> DataFrame:
 
 def sentence_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every sentence at non-word characters, and list its words with and without the stop words."""
-    words = read_table(spark, data_dir, "sentence_rows").select("id", word_tokens("sentence").alias("words"))
-    return remove_stop_words(words.withColumn("filtered", F.col("words")), "filtered", read_table(spark, data_dir, "stop_words"))
+    sentences, stop_words = read_table(spark, data_dir, "sentence_rows"), read_table(spark, data_dir, "stop_words")
+    words = spread(sentences).select("id", word_tokens("sentence").alias("words"))
+    return remove_stop_words(words.withColumn("filtered", F.col("words")), "filtered", stop_words)
 
 
 def rank_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all terms of the ``documents`` table by frequency, with the number of documents that hold each."""
-    documents = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
-    return vocabulary.rank_terms(vocabulary.count_terms_and_documents(Tokenizer().apply(documents, "text")))
+    documents = table_terms(read_table(spark, data_dir, "documents"), ["doc_id"], "text")
+    return vocabulary.rank_terms(vocabulary.count_terms_and_documents(documents))
 
 
 def corpus_vocabulary(spark: SparkSession, source: CorpusSource, *, n_common: int = COMMON_TERMS) -> DataFrame:
     """Treat the corpus's most frequent terms as its stop words, and number all others."""
-    return vocabulary.drop_common_terms(vocabulary.index_terms(vocabulary.count_terms(corpus_terms(spark, source)), n_common))
+    return vocabulary.drop_common_terms(vocabulary.count_terms(corpus_terms(spark, source)), n_common)
 
 
 def top_n_vocabulary(
@@ -70,18 +82,18 @@ def top_n_vocabulary(
 
     def chosen(name: str, size: int, minimum: float) -> DataFrame:
         eligible = counts.where(F.col("doc_count") >= vocabulary.min_doc_count(minimum, n_docs))
-        return vocabulary.most_frequent_terms(eligible, size).select(F.lit(name).alias("setting"), "term_id", *counts.columns)
+        kept = vocabulary.most_frequent_terms(eligible, size)
+        return kept.select(F.lit(name).alias("setting"), "term_id", *counts.columns)
 
     return reduce(DataFrame.union, (chosen(name, *setting) for name, setting in settings.items()))
 
 
 def count_vectors(spark: SparkSession, source: CorpusSource, *, n_common: int = COMMON_TERMS) -> DataFrame:
     """Turn every file into a sparse vector of term counts over the corpus vocabulary."""
-    files = corpus_terms(spark, source)
-    indexed = vocabulary.index_terms(vocabulary.count_terms(files), n_common)
-    vocab_size = F.lit(vocabulary.drop_common_terms(indexed).count()).cast("long")
-    counted = vectors.count_vectors(vectors.bags_of_terms(files, ["path"], indexed, frequency="term_count"))
-    return counted.select("path", vocab_size.alias("vocab_size"), "term_ids", "counts")
+    files = encode(corpus_terms(spark, source))
+    terms = vocabulary.drop_common_terms(files.term_counts(), n_common)
+    vocab_size = F.lit(terms.count()).cast("long").alias("vocab_size")
+    return vectors.count_vectors(files, terms).select("path", vocab_size, "term_ids", "counts")
 
 
 def doc_term_counts(spark: SparkSession, source: CorpusSource, *, n_common: int = COMMON_TERMS) -> DataFrame:
@@ -90,17 +102,19 @@ def doc_term_counts(spark: SparkSession, source: CorpusSource, *, n_common: int
     return count_vectors(spark, source, n_common=n_common).select("path", cells)
 
 
-def dense_term_matrix(spark: SparkSession, source: SentenceSource, *, vocab_size: int = SENTENCE_VOCAB_SIZE) -> DataFrame:
+def dense_term_matrix(
+    spark: SparkSession, source: SentenceSource, *, vocab_size: int = SENTENCE_VOCAB_SIZE
+) -> DataFrame:
     """List every cell of the sentences' document-by-term count matrix, zeros included."""
     rows, _ = sentence_terms(spark, source)
-    terms = materialize(vocabulary.most_frequent_terms(vocabulary.count_terms(rows), vocab_size).select("term_id", "term"))
+    terms = materialize(vocabulary.most_frequent_terms(vocabulary.count_terms(rows), vocab_size))
     cells = vectors.dense_cells(vectors.merged_count_vectors(rows, ["id"], terms), ["id"], vocab_size)
     return lookup(cells, terms, ["term_id"]).select("id", "term_id", "term", "n")
 
 
 def encode_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each file as the sequence of its terms' ids in the saved vocabulary, counting the unknown ones."""
-    return vectors.encode_terms(corpus_terms(spark, data_dir), ["path"], read_table(spark, data_dir, "model_vocab"))
+    return vectors.term_sequences(corpus_terms(spark, data_dir), ["path"], read_table(spark, data_dir, "model_vocab"))
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,15 +132,17 @@ def extend_vocabulary(spark: SparkSession, data_dir: str, *, output_dir: str | N
 
 def top_terms_per_source(spark: SparkSession, data_dir: str, *, size: int = 10) -> DataFrame:
     """Show what each source writes about: its most frequent words once the store's commonest are dropped."""
-    bodies = spread(read_table(spark, data_dir, "store_docs").select("doc_id", "source_id", "body"), "doc_id")
-    ranked = vocabulary.top_terms_per_group(Tokenizer().apply(bodies, "body"), "source_id", size)
+    documents = table_terms(read_store(spark, data_dir), [*DOCUMENT_KEYS, "source_id"], "body")
+    ranked = vocabulary.top_terms_per_group(documents, "source_id", size)
     return ranked.select("source_id", "rank", "term", "term_count", "doc_count")
 
 
-def index_labels(spark: SparkSession, data_dir: str, *, column: str = "author", output_dir: str | None = None) -> DataFrame:
+def index_labels(
+    spark: SparkSession, data_dir: str, *, column: str = "author", output_dir: str | None = None
+) -> DataFrame:
     """Index a string field of the store, most frequent value first, and write rows and labels as ``indexed``."""
     path = Outputs(spark, output_dir).path("indexed")
-    documents = read_table(spark, data_dir, "store_docs").select(*DOCUMENT_KEYS, column)
+    documents = read_store(spark, data_dir).select(*DOCUMENT_KEYS, column)
     labels.index_labels(documents, column, "label_index").save(path)
     return labels.Indexed.load(spark, path).rows
 

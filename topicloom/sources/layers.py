@@ -5,11 +5,16 @@ After ``MAX_LAYERS`` changes the merged table is written in full again, which ke
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.operators.joins import distinct_keys
+from topicloom.sources.filesystem import OwnFolder
 from topicloom.sources.versions import DELTA, FULL, VersionedTable, version_of
+from topicloom.sources.workspace import materialize
 
 MAX_LAYERS = 16
 
@@ -17,6 +22,8 @@ MAX_LAYERS = 16
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 LAYER = "_layer"
 
+_NEWEST_LAYER = 2**63 - 1
+
 
 def folding(fold: Callable[[DataFrame], DataFrame]) -> Merge:
     """Merge by reducing all rows together, for reductions such as sums that ignore order."""
@@ -28,7 +35,7 @@ def replacing(keys: Sequence[str]) -> Merge:
 
     def merge(full: DataFrame, later: DataFrame) -> DataFrame:
         newest = later.groupBy(*keys).agg(F.max_by(F.struct(*full.columns), LAYER).alias("_row")).select("_row.*")
-        changed = later.select(F.struct(*keys).alias("_key"))
+        changed = distinct_keys(later, [F.struct(*keys).alias("_key")])
         return newest.unionByName(full.join(changed, F.struct(*keys) == F.col("_key"), "left_anti"))
 
     return merge
@@ -44,43 +51,59 @@ class LayeredTable:
         self._versions = VersionedTable(initial.sparkSession, path)
         self._initial = initial
         self._merge = merge
+        self._written: list[OwnFolder] = []
+        self._superseded: list[OwnFolder] = []
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """Read the table as of the layers numbered below ``before``; with ``keys``, only the rows that have them."""
-        full_path, layer_paths = self._paths(before)
-        full, later = self._full(full_path), self._later(layer_paths)
+        parts = self._parts(before)
         if keys is not None:
-            full, later = (rows.join(keys, keys.columns, "left_semi").select(*rows.columns) for rows in (full, later))
-        return self._merged(full, later) if layer_paths else full
+            parts = [rows.join(keys, keys.columns, "left_semi").select(*rows.columns) for rows in parts]
+        return self._merged(*parts)
 
     def add(self, rows: DataFrame, number: int | None = None) -> None:
         """Write the changed rows as a layer, or the whole table if it is new or has enough layers."""
-        full_path, layer_paths = self._paths(number)
-        rows, kind = rows.select(*self._initial.columns), DELTA
-        if full_path is None or (self._merge is not None and len(layer_paths) >= MAX_LAYERS):
-            later = self._later(layer_paths).unionByName(rows.withColumn(LAYER, F.lit(2**62)))
-            rows, kind = self._merged(self._full(full_path), later), FULL
+        rows = rows.select(*self._initial.columns)
+        if self._needs_full_version(number):
+            newest = rows.withColumn(LAYER, F.lit(_NEWEST_LAYER))
+            # A merge may read the new rows several times.
+            whole = self._merged(*self._parts(number), newest if self._merge is None else materialize(newest))
+            folder = self._write(whole, number, FULL)
+            self._retire_written()
+        else:
+            folder = self._write(rows, number, DELTA)
+        self._written.append(folder)
+
+    def _needs_full_version(self, number: int | None) -> bool:
+        recent = [version.kind for version in islice(self._versions.versions(number), MAX_LAYERS)]
+        return not recent or (self._merge is not None and FULL not in recent)
+
+    def _write(self, rows: DataFrame, number: int | None, kind: str) -> OwnFolder:
         with self._versions.new_version(number, kind) as folder:
             rows.write.parquet(folder.path)
-
-    def _paths(self, before: int | None) -> tuple[str | None, list[str]]:
-        layers = []
+        return folder
+
+    def _retire_written(self) -> None:
+        """Remove what this object wrote before the previous full version, which gives readers time to finish."""
+        for folder in self._superseded:
+            folder.discard()
+        self._superseded, self._written = self._written, []
+
+    def _parts(self, before: int | None) -> list[DataFrame]:
+        """Read the last full version and, if there are any, all layers since."""
+        reader = self._versions.spark.read.schema(self._initial.schema)
+        full, layer_paths = self._initial, []
         for version in self._versions.versions(before):
             if version.kind == FULL:
-                return version.path, layers
-            layers.append(version.path)
-        return None, layers
-
-    def _scan(self, *paths: str) -> DataFrame:
-        return self._versions.spark.read.schema(self._initial.schema).parquet(*paths)
-
-    def _full(self, path: str | None) -> DataFrame:
-        return self._initial if path is None else self._scan(path)
-
-    def _later(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return self._initial.limit(0).withColumn(LAYER, F.lit(0))
-        return self._scan(*paths).withColumn(LAYER, version_of(F.col("_metadata.file_path")))
-
-    def _merged(self, full: DataFrame, later: DataFrame) -> DataFrame:
+                full = reader.parquet(version.path)
+                break
+            layer_paths.append(version.path)
+        if not layer_paths:
+            return [full]
+        return [full, reader.parquet(*layer_paths).withColumn(LAYER, version_of(F.col("_metadata.file_path")))]
+
+    def _merged(self, full: DataFrame, *layers: DataFrame) -> DataFrame:
+        if not layers:
+            return full
+        later = reduce(DataFrame.unionByName, layers)
         return full.unionByName(later.drop(LAYER)) if self._merge is None else self._merge(full, later)

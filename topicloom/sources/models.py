@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.json_text import json_value
 from topicloom.functions.mixtures import are_counts, are_positive_counts
-from topicloom.operators.tokenizer import Tokenizer
+from topicloom.operators.tokenizer import LETTER_TERMS, Tokenizer
 from topicloom.sources import filesystem
 from topicloom.sources.tables import read_table, table_exists, table_path
 from topicloom.sources.versions import VersionedTable
@@ -35,7 +35,8 @@ def save_model(model: TopicModel, path: str, version: int | None = None) -> None
     }
     settings = {
         "lda": asdict(model.settings),
-        "tokenizer": {"rule": tokenizer.rule, "min_length": tokenizer.min_length, "has_stop_words": tokenizer.stop_words is not None},
+        "tokenizer": {"rule": tokenizer.rule, "min_length": tokenizer.min_length},
+        "has_stop_words": tokenizer.stop_words is not None,
         "n_documents": model.n_documents,
     }
     with VersionedTable(spark, path).new_version(version) as folder:
@@ -52,7 +53,8 @@ class SavedModel:
         self._spark = spark
         self._folder = path if table_exists(spark, path, "model_terms") else VersionedTable(spark, path).current_path()
         settings_path = f"{self._folder}/{_SETTINGS_FILE}"
-        self._noted = json.loads(filesystem.read_text(spark, settings_path)) if filesystem.exists(spark, settings_path) else {}
+        has_settings = filesystem.exists(spark, settings_path)
+        self._noted = json.loads(filesystem.read_text(spark, settings_path)) if has_settings else {}
         self.settings = LdaSettings(**self._noted.get("lda", {}))
 
     def table(self, name: str) -> DataFrame:
@@ -60,14 +62,13 @@ class SavedModel:
         return read_table(self._spark, self._folder, name)
 
     def load(self, with_documents: bool = False) -> TopicModel:
-        """Assemble the model. Of one from elsewhere, only terms with a positive finite weight in every topic are used."""
-        tokenizer = dict(self._noted.get("tokenizer", {}))
-        stop_words = self.table("stop_words") if tokenizer.pop("has_stop_words", False) else None
+        """Assemble the model. One fitted elsewhere keeps only the terms with positive finite weights throughout."""
+        stop_words = self.table("stop_words") if self._noted.get("has_stop_words") else None
         is_sound = (are_counts if self._noted else are_positive_counts)(F.col("topic_weights"), self.settings.n_topics)
         return TopicModel(
             terms=self.table("model_vocab").join(self.table("model_terms").where(is_sound), "term_id"),
             settings=self.settings,
-            tokenizer=Tokenizer(**tokenizer, stop_words=stop_words),
+            tokenizer=Tokenizer(**self._noted.get("tokenizer", {}), stop_words=stop_words),
             documents=self.table("model_docs") if with_documents else None,
             n_documents=self._noted.get("n_documents"),
         )
@@ -78,7 +79,7 @@ def load_model(spark: SparkSession, path: str, with_documents: bool = False) ->
     return SavedModel(spark, path).load(with_documents)
 
 
-def import_mllib_model(path: str, vocabulary: DataFrame, tokenizer: Tokenizer = Tokenizer()) -> TopicModel:
+def import_mllib_model(path: str, vocabulary: DataFrame, tokenizer: Tokenizer = LETTER_TERMS) -> TopicModel:
     """Read a ``DistributedLDAModel`` that either of MLlib's interfaces saved, without loading it into one JVM.
 
     MLlib stores no words, so ``vocabulary`` must give each vector position, as ``term_id``, its ``term``.
@@ -87,7 +88,8 @@ def import_mllib_model(path: str, vocabulary: DataFrame, tokenizer: Tokenizer =
     spark = vocabulary.sparkSession
     folder = f"{path}/oldModel" if filesystem.exists(spark, f"{path}/oldModel") else path
     noted = spark.read.json(f"{folder}/metadata").first()
-    nodes = spark.read.parquet(f"{folder}/data/topicCounts").select("id", vector_to_array("topicWeights").alias("topic_weights"))
+    counts = spark.read.parquet(f"{folder}/data/topicCounts")
+    nodes = counts.select("id", vector_to_array("topicWeights").alias("topic_weights"))
     terms = nodes.where(F.col("id") < 0).select((-1 - F.col("id")).alias("term_id"), "topic_weights")
     documents = nodes.where(F.col("id") >= 0).withColumnRenamed("id", "doc_no")
     settings = LdaSettings(noted.k, noted.docConcentration[0], noted.topicConcentration)

@@ -1,6 +1,7 @@
 """Parquet tables that lie side by side in a data folder as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicloom.sources import filesystem
 
@@ -23,7 +24,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that is about to do much work per row, such as tokenising.
 
-    A scan that already has a split for each core, as any large one does, is not shuffled.
+    A scan that already has rows for each core, as any large one does, is not shuffled. Otherwise rows
+    are dealt out by the ``keys``, which should be unique, or in turn if none are given.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
+    splits = scan.rdd.getNumPartitions()
+    if splits == cores:
+        # Spark cuts a modest input into one split per core by bytes, but a row group is never shared out.
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan if splits >= cores else scan.repartition(cores, *keys)

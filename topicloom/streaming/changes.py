@@ -6,7 +6,8 @@ A batch writes only the rows that it changes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators import changes, upserts
+from topicloom.operators import changes, upserts, writes
+from topicloom.operators.joins import distinct_keys
 from topicloom.sources.layers import LayeredTable, folding, replacing
 from topicloom.sources.workspace import materialize
 from topicloom.streaming.job import StreamJob, no_rows_like
@@ -15,7 +16,7 @@ from topicloom.streaming.job import StreamJob, no_rows_like
 class DocumentUpserts(StreamJob):
     """Keeps a document store current from partial JSON writes, starting from ``store``."""
 
-    def __init__(self, stream: DataFrame, folder: str, store: DataFrame, form: upserts.WriteFormat):
+    def __init__(self, stream: DataFrame, folder: str, store: DataFrame, form: writes.WriteFormat):
         super().__init__(stream, folder)
         self._form = form
         self._store = LayeredTable(f"{self.folder}/store", upserts.with_bookkeeping(store), replacing(form.keys))
@@ -23,10 +24,11 @@ class DocumentUpserts(StreamJob):
         self._refused = LayeredTable(f"{self.folder}/refused", no_writes)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        writes = upserts.check_writes(batch, self._form)
-        self._refused.add(upserts.refused_writes(writes), batch_no)
-        touched = materialize(self._store.read(before=batch_no, keys=writes.select(*self._form.keys).distinct()))
-        self._store.add(upserts.merge_writes(touched, writes, self._form), batch_no)
+        checked = writes.check_writes(batch, self._form)
+        self._refused.add(writes.refused_writes(checked), batch_no)
+        keys = distinct_keys(writes.accepted_writes(checked), self._form.keys)
+        touched = materialize(self._store.read(before=batch_no, keys=keys))
+        self._store.add(upserts.merge_writes(touched, checked, self._form), batch_no)
 
     def result(self) -> DataFrame:
         return self._store.read()
@@ -48,19 +50,20 @@ class TableChanges(StreamJob):
         super().__init__(stream, folder)
         self._start, self._form = table, form
         no_changes = changes.bind_changes(no_rows_like(stream), table.schema, form)
-        prune = folding(lambda rows: changes.still_relevant(rows.dropDuplicates([form.seq]), form))
+        prune = folding(lambda rows: changes.still_relevant(rows, form))
         self._history = LayeredTable(f"{self.folder}/history", no_changes, prune)
         self._set_aside = LayeredTable(f"{self.folder}/set_aside", no_changes.withColumn("reason", F.lit("")))
-        self._table = LayeredTable(f"{self.folder}/table", table.withColumn("is_live", F.lit(True)), replacing([form.key]))
+        all_live = table.withColumn("is_live", F.lit(True))
+        self._table = LayeredTable(f"{self.folder}/table", all_live, replacing([form.key]))
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         form = self._form
         checked = changes.check_changes(materialize(changes.bind_changes(batch, self._start.schema, form)), form)
         self._set_aside.add(checked.set_aside, batch_no)
         self._history.add(checked.accepted, batch_no)
-        keys = checked.accepted.select(form.key).distinct()
+        keys = distinct_keys(checked.accepted, [form.key])
         start = materialize(self._start.join(keys, form.key, "left_semi"))
-        judged = changes.judge_changes(start, materialize(self._history.read(batch_no + 1, keys)), form)
+        judged = changes.judge_inserts(start, materialize(self._history.read(batch_no + 1, keys)), form)
         self._table.add(changes.changed_rows(start, judged.accepted, form), batch_no)
 
     def result(self) -> DataFrame:

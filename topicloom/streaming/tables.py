@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.sources.layers import LayeredTable, folding, replacing
-from topicloom.sources.workspace import materialize
 from topicloom.streaming.job import StreamJob, no_rows_like
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -58,8 +57,7 @@ class RunningAggregates(StreamJob):
         self._table = LayeredTable(f"{self.folder}/aggregates", no_rows_like(self.stream), replacing(keys))
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        # The merge may read the changed groups twice, but the state must be updated only once.
-        self._table.add(materialize(batch), batch_no)
+        self._table.add(batch, batch_no)
 
     def result(self) -> DataFrame:
         return self._table.read()

@@ -5,13 +5,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators.tokenizer import Tokenizer
+from topicloom.operators.encoding import encode
+from topicloom.operators.tokenizer import LETTER_TERMS, Tokenizer
 from topicloom.sources.models import load_model, save_model
 from topicloom.sources.versions import VersionedTable
 from topicloom.streaming.job import StreamJob
-from topicloom.topics.corpus import of_fixed_vocabulary
+from topicloom.topics.corpus import of_known_terms
 from topicloom.topics.model import TopicModel
-from topicloom.topics.settings import LdaSettings
+from topicloom.topics.settings import DEFAULT_SETTINGS, LdaSettings
 from topicloom.topics.training import Training
 
 ITERATIONS_PER_BATCH = 10
@@ -31,15 +32,15 @@ class TopicLearner(StreamJob):
         key: str,
         text: str,
         vocabulary: DataFrame,
-        settings: LdaSettings = LdaSettings(),
-        tokenizer: Tokenizer = Tokenizer(),
+        settings: LdaSettings = DEFAULT_SETTINGS,
+        tokenizer: Tokenizer = LETTER_TERMS,
         iterations: int = ITERATIONS_PER_BATCH,
     ):
-        super().__init__(tokenizer.apply(stream.select(key, text), text), folder)
-        self._key, self._iterations = key, iterations
+        super().__init__(stream.select(key, text), folder)
+        self._text, self._iterations = text, iterations
         self._vocabulary, self._vocab_size = vocabulary.select("term_id", "term"), vocabulary.count()
-        no_counts = F.array_repeat(F.lit(0.0), settings.n_topics)
-        self._blank = TopicModel(self._vocabulary.withColumn("topic_weights", no_counts), settings, tokenizer, None, 0)
+        no_counts = self._vocabulary.withColumn("topic_weights", F.array_repeat(F.lit(0.0), settings.n_topics))
+        self._blank = TopicModel(no_counts, settings, tokenizer, n_documents=0)
         self._models = VersionedTable(stream.sparkSession, f"{self.folder}/model")
 
     def model(self, before: int | None = None) -> TopicModel:
@@ -48,12 +49,13 @@ class TopicLearner(StreamJob):
         return self._blank if version is None else load_model(self._models.spark, version.path)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        corpus = of_fixed_vocabulary(batch, [self._key], self._vocabulary, self._vocab_size)
         model = self.model(before=batch_no)
+        documents = encode(model.tokenizer.apply(batch, self._text))
+        corpus = of_known_terms(documents, self._vocabulary, self._vocab_size)
         if corpus.n_tokens:
             training = Training.start(corpus, model.settings, earlier_counts=model.terms).run_to(self._iterations)
             counts = self._vocabulary.join(training.term_counts(), "term_id")
-            model = replace(model, terms=counts, n_documents=model.n_documents + corpus.documents.count())
+            model = replace(model, terms=counts, n_documents=model.n_documents + training.count_documents())
         save_model(model, self._models.path, batch_no)
 
     def result(self) -> DataFrame:

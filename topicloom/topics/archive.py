@@ -32,7 +32,7 @@ def topic_sizes(rows: DataFrame, n_topics: int) -> DataFrame:
     summary = led.agg(
         F.count(weights).alias("n_rows"),
         F.count_if(weights.isNull()).alias("n_bad"),
-        F.array(*(F.coalesce(F.sum(weights[topic]), F.lit(0.0)) for topic in range(n_topics))).alias("totals"),
+        F.array(*(F.zeroifnull(F.sum(weights[topic])) for topic in range(n_topics))).alias("totals"),
         F.array(*(F.count_if(F.col("leader") == topic) for topic in range(n_topics))).alias("leads"),
     )
     return summary.select("*", F.posexplode("totals").alias("topic", "total")).select(
@@ -51,7 +51,8 @@ def typical_documents(documents: DataFrame, key: str, n_topics: int, size: int =
     usable = documents.where(form_a_mixture(weights, n_topics)).withColumn("doc_total", total_weight(weights, n_topics))
     cells = usable.select(key, "doc_total", F.posexplode(weights).alias("topic", "weight"))
     shares = cells.withColumn("weight", F.col("weight") / F.col("doc_total"))
-    rounded = shares.withColumn("_rounded", F.round("weight", RANK_DECIMALS))
+    # ``round`` would convert every weight to a decimal number first, which takes longer than all the rest.
+    rounded = shares.withColumn("_rounded", F.floor(F.col("weight") * 10**RANK_DECIMALS + 0.5))
     return top_per_group(rounded, ["topic"], [F.desc("_rounded"), key], size).drop("_rounded")
 
 

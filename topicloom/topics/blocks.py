@@ -1,17 +1,26 @@
-"""A corpus packed for fitting: documents hashed into blocks of bounded size, with one written row per block."""
+"""A corpus packed for fitting: documents hashed into blocks of bounded size, with one written row per block.
+
+Terms are hashed into as many shards as there are blocks. The topic totals of a group of documents
+are treated as the counts of one more term, so they need no step of their own. Those *total terms*
+take their ids from the very bottom of the 64-bit range.
+"""
 
 import json
 import math
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
+from topicloom.operators.arrays import scramble, split_to_lists
 from topicloom.sources import filesystem
 from topicloom.sources.versions import VersionedTable
 from topicloom.topics.corpus import Corpus
-from topicloom.topics.em_tasks import BLOCK_ARRAYS, pack_block
 
 # Occurrences per block. A corpus that would leave cores idle is cut finer, down to the size at which
 # a task is no longer worth starting.
@@ -21,15 +30,90 @@ MIN_BLOCK_TOKENS = 80_000
 # Rows are few and large, so Parquet has to check its page and row group sizes after each one.
 LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
 
+FIRST_TOTAL_ID = np.iinfo(np.int64).min
+FIRST_TERM_ID = FIRST_TOTAL_ID + 2**48
+
 _DESCRIPTION_FILE = "_blocks.json"
 
+_ARRAY_TYPES = {
+    "doc_hashes": np.int64,
+    "doc_total_rows": np.int32,
+    "doc_vocab_sizes": np.float64,
+    "term_ids": np.int64,
+    "term_lengths": np.int32,
+    "cell_docs": np.int32,
+    "cell_counts": np.float64,
+}
+
+
+class Block(NamedTuple):
+    """A sparse term-by-document matrix, whose terms are ordered by shard and whose cells are listed term by term.
+
+    ``doc_total_rows`` gives each document the place of its group's total term in ``term_ids``.
+    """
+
+    number: int
+    doc_hashes: np.ndarray
+    doc_total_rows: np.ndarray
+    doc_vocab_sizes: np.ndarray
+    term_ids: np.ndarray
+    term_lengths: np.ndarray
+    cell_docs: np.ndarray
+    cell_counts: np.ndarray
+
+    @classmethod
+    def unpack(cls, packed: pa.Table | pa.RecordBatch, row: int = 0) -> "Block":
+        """View one packed row as arrays, without copying them."""
+        arrays = {name: np.frombuffer(packed[name][row].as_buffer(), dtype) for name, dtype in _ARRAY_TYPES.items()}
+        return cls(packed["block"][row].as_py(), **arrays)
+
+
+def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """Unpack all rows of a partition."""
+    return (Block.unpack(batch, row) for batch in batches for row in range(len(batch)))
+
+
+def shard_of(term_ids: np.ndarray, n_shards: int) -> np.ndarray:
+    """Give each term the shard that adds up its counts."""
+    return (scramble(term_ids) % np.uint64(n_shards)).astype(np.int32)
+
+
+def _pack(documents: pa.Table, n_shards: int) -> pa.Table:
+    """Turn a block's non-empty count vectors into one row, which doesn't depend on the order they came in."""
+    documents = documents.sort_by("doc_hash")
+    groups, first_docs, doc_groups = np.unique(documents["group_no"], return_index=True, return_inverse=True)
+
+    # Each total term gets one cell with the count 0, so that no term is without cells.
+    cell_terms = np.concatenate([FIRST_TOTAL_ID + groups, pc.list_flatten(documents["term_ids"])])
+    cell_docs = np.concatenate([first_docs, pc.list_parent_indices(documents["term_ids"])])
+    cell_counts = np.concatenate([np.zeros(len(groups)), pc.list_flatten(documents["counts"])])
+
+    term_ids, places = np.unique(cell_terms, return_inverse=True)
+    by_shard = np.argsort(shard_of(term_ids, n_shards), kind="stable")
+    cell_rows = np.argsort(by_shard)[places]
+    by_row = np.argsort(cell_rows * len(documents) + cell_docs)
+
+    arrays = {
+        "doc_hashes": documents["doc_hash"].to_numpy(),
+        "doc_total_rows": cell_rows[doc_groups],
+        "doc_vocab_sizes": documents["vocab_size"].to_numpy(),
+        "term_ids": term_ids[by_shard],
+        "term_lengths": np.bincount(cell_rows),
+        "cell_docs": cell_docs[by_row],
+        "cell_counts": cell_counts[by_row],
+    }
+    packed = {name: [arrays[name].astype(dtype).tobytes()] for name, dtype in _ARRAY_TYPES.items()}
+    keys = split_to_lists(documents["key"].combine_chunks(), [len(documents)])
+    return pa.table({"block": documents["block"][:1], "keys": keys, **packed})
+
 
 class Blocks(NamedTuple):
-    """Written blocks, numbered below ``count``."""
+    """Written blocks, numbered below ``count``, and the number of tasks that share them."""
 
     path: str
     schema: StructType
     count: int
+    n_tasks: int
 
     def matrices(self, spark: SparkSession) -> DataFrame:
         """Read each block's sparse matrix."""
@@ -39,33 +123,50 @@ class Blocks(NamedTuple):
         """Read the keys of each block's documents, in the order of its matrix."""
         return spark.read.schema(self.schema).parquet(self.path).select("block", "keys")
 
+    def deal(self, rows: DataFrame, number: str) -> DataFrame:
+        """Deal rows out to the tasks by block or shard number; hashing so few keys would do it unevenly."""
+        return rows.repartitionById(self.n_tasks, number)
+
+    def group(self, rows: DataFrame, number: str) -> GroupedData:
+        """Group rows by block or shard number, on the tasks that ``deal`` gives them to."""
+        return self.deal(rows, number).groupBy(number)
+
 
 def write_blocks(corpus: Corpus, path: str, n_blocks: int | None = None) -> Blocks:
     """Pack the corpus's non-empty documents under ``path``, unless an earlier attempt did."""
     spark = corpus.documents.sparkSession
-    table = VersionedTable(spark, path)
     documents = corpus.documents.where(F.size("term_ids") > 0).select(
         F.xxhash64(*corpus.keys).alias("doc_hash"),
         F.struct(*corpus.keys).alias("key"),
-        *(name for name in corpus.documents.columns if name not in corpus.keys),
+        "group_no",
+        "vocab_size",
+        "term_ids",
+        "counts",
     )
     schema = StructType().add("block", IntegerType()).add("keys", ArrayType(documents.schema["key"].dataType))
-    for name in BLOCK_ARRAYS:
+    for name in _ARRAY_TYPES:
         schema.add(name, BinaryType())
 
+    table = VersionedTable(spark, path)
     if (earlier := table.latest()) is not None:
-        description = json.loads(filesystem.read_text(spark, f"{earlier.path}/{_DESCRIPTION_FILE}"))
-        return Blocks(earlier.path, schema, description["n_blocks"])
+        count = json.loads(filesystem.read_text(spark, f"{earlier.path}/{_DESCRIPTION_FILE}"))["n_blocks"]
+        return Blocks(earlier.path, schema, count, _task_count(spark, count))
 
-    n_blocks = n_blocks or _block_count(spark, corpus.n_tokens)
-    numbered = documents.withColumn("block", F.pmod("doc_hash", n_blocks).cast("int"))
-    members = numbered.repartitionById(n_blocks, "block").groupBy("block")
+    count = n_blocks or _block_count(spark, corpus.n_tokens)
     with table.new_version() as folder:
-        members.applyInArrow(lambda rows: pack_block(rows, n_blocks), schema).write.options(**LARGE_ROWS).parquet(folder.path)
-        filesystem.write_text(spark, f"{folder.path}/{_DESCRIPTION_FILE}", json.dumps({"n_blocks": n_blocks}))
-    return Blocks(folder.path, schema, n_blocks)
+        blocks = Blocks(folder.path, schema, count, _task_count(spark, count))
+        members = blocks.group(documents.withColumn("block", F.pmod("doc_hash", count).cast("int")), "block")
+        packed = members.applyInArrow(lambda rows: _pack(rows, count), schema)
+        packed.write.options(**LARGE_ROWS).parquet(folder.path)
+        filesystem.write_text(spark, f"{folder.path}/{_DESCRIPTION_FILE}", json.dumps({"n_blocks": count}))
+    return blocks
 
 
 def _block_count(spark: SparkSession, n_tokens: int) -> int:
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / MIN_BLOCK_TOKENS))
     return max(math.ceil(n_tokens / BLOCK_TOKENS), busy_cores, 2)
+
+
+def _task_count(spark: SparkSession, n_blocks: int) -> int:
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(n_blocks, max(configured, spark.sparkContext.defaultParallelism))

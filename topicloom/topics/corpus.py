@@ -1,4 +1,4 @@
-"""Tokenised documents made ready for fitting: a vocabulary, and each document's term ids."""
+"""Tokenised documents made ready for fitting: a vocabulary, and a count vector for each document."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators import vocabulary as vocab
+from topicloom.operators.encoding import EncodedDocuments
 from topicloom.operators.joins import lookup
-from topicloom.operators.vectors import bags_of_terms, merged_count_vectors
+from topicloom.operators.vectors import count_vectors, merged_count_vectors
 from topicloom.sources.workspace import materialize
 
 
@@ -16,9 +17,9 @@ from topicloom.sources.workspace import materialize
 class Corpus:
     """The input of a fit.
 
-    ``documents`` has the ``keys``, ``term_ids`` and, unless each id stands for one occurrence, their
-    ``counts``. Documents with the same ``group_no`` share one model over ``vocab_size`` terms, whose
-    ids no other group uses. ``n_tokens`` counts the vocabulary occurrences of all documents.
+    ``documents`` has the ``keys``, the distinct ``term_ids`` and their ``counts``. Documents with the
+    same ``group_no`` share one model over ``vocab_size`` terms, whose ids no other group uses.
+    ``n_tokens`` counts the vocabulary occurrences of all documents.
     """
 
     documents: DataFrame
@@ -27,57 +28,54 @@ class Corpus:
     n_tokens: int
 
 
-def _one_group(documents: DataFrame, vocab_size: int) -> DataFrame:
-    return documents.withColumns({"group_no": F.lit(0).cast("long"), "vocab_size": F.lit(vocab_size).cast("long")})
-
-
-def _counted_corpus(documents: DataFrame, keys: Sequence[str], vocabulary: DataFrame) -> Corpus:
-    vocab_size, n_tokens = vocabulary.agg(F.count("*"), F.sum("term_count")).first()
-    return Corpus(_one_group(documents, vocab_size), keys, vocabulary, n_tokens or 0)
-
-
-def without_common_terms(documents: DataFrame, keys: Sequence[str], n_common: int = vocab.COMMON_TERMS) -> Corpus:
-    """Model all terms but the ``n_common`` most frequent ones. Every row is a document."""
-    indexed = vocab.index_terms(vocab.count_terms(documents), n_common)
-    bags = bags_of_terms(documents, keys, indexed, frequency="term_count")
-    return _counted_corpus(bags, keys, vocab.drop_common_terms(indexed))
+def without_common_terms(documents: EncodedDocuments, n_common: int = vocab.COMMON_TERMS) -> Corpus:
+    """Model all terms but the ``n_common`` most frequent ones."""
+    vocabulary = vocab.drop_common_terms(documents.term_counts(), n_common)
+    return _single_group(count_vectors(documents, vocabulary), documents.columns, vocabulary)
 
 
 def of_frequent_terms(rows: DataFrame, keys: Sequence[str], vocab_size: int) -> Corpus:
     """Model the ``vocab_size`` most frequent terms. Rows with equal keys form one document."""
     vocabulary = materialize(vocab.most_frequent_terms(vocab.count_terms(rows), vocab_size))
-    return _counted_corpus(merged_count_vectors(rows, keys, vocabulary), keys, vocabulary)
+    return _single_group(merged_count_vectors(rows, keys, vocabulary), keys, vocabulary)
 
 
-def of_known_terms(documents: DataFrame, keys: Sequence[str], known: DataFrame) -> Corpus:
-    """Model those terms of a saved vocabulary that occur in the documents, under their saved ids."""
-    vocabulary = materialize(known.join(vocab.count_terms(documents), "term"))
-    return _counted_corpus(bags_of_terms(documents, keys, vocabulary), keys, vocabulary)
+def of_known_terms(documents: EncodedDocuments, known: DataFrame, vocab_size: int | None = None) -> Corpus:
+    """Model those terms of a saved vocabulary that occur in the documents, under their saved ids.
+
+    Pass ``vocab_size`` if the model also spans known terms that these documents lack.
+    """
+    vocabulary = materialize(known.select("term_id", "term").join(documents.term_counts(), "term"))
+    return _single_group(count_vectors(documents, vocabulary), documents.columns, vocabulary, vocab_size)
 
 
-def of_fixed_vocabulary(documents: DataFrame, keys: Sequence[str], vocabulary: DataFrame, vocab_size: int) -> Corpus:
-    """Model a whole saved vocabulary, keeping only the documents that hold one of its terms."""
-    bags = materialize(bags_of_terms(documents, keys, vocabulary).where(F.size("term_ids") > 0))
-    n_tokens = bags.agg(F.sum(F.size("term_ids"))).first()[0]
-    return Corpus(_one_group(bags, vocab_size), keys, vocabulary, n_tokens or 0)
+def _single_group(
+    vectors: DataFrame, keys: Sequence[str], vocabulary: DataFrame, vocab_size: int | None = None
+) -> Corpus:
+    n_terms, n_tokens = vocabulary.agg(F.count("*"), F.sum("term_count")).first()
+    group = {"group_no": F.lit(0).cast("long"), "vocab_size": F.lit(vocab_size or n_terms).cast("long")}
+    return Corpus(vectors.withColumns(group), keys, vocabulary, n_tokens or 0)
 
 
 def per_group(
-    documents: DataFrame, group: str, key: str, min_vocab_size: int, n_common: int = vocab.COMMON_TERMS
+    documents: EncodedDocuments, min_vocab_size: int, n_common: int = vocab.COMMON_TERMS
 ) -> tuple[Corpus, DataFrame]:
-    """Give each non-null group its own vocabulary, leaving out those with fewer than ``min_vocab_size`` terms.
+    """Give each of the documents' groups its own vocabulary, leaving out those with too few terms.
 
     Also returns one row for every group, with ``n_docs``, ``vocab_size`` and whether it is ``skipped``.
     """
-    indexed = vocab.index_terms(vocab.count_terms(documents, [group]), n_common, [group])
-    vocabulary = vocab.drop_common_terms(indexed)
-    sizes = vocabulary.groupBy(group).agg(
-        F.min("term_id").alias("group_no"), F.count("*").alias("vocab_size"), F.sum("term_count").alias("n_tokens")
+    by = list(documents.by)
+    vocabulary = vocab.drop_common_terms(documents.term_counts(), n_common, by)
+    sizes = vocabulary.groupBy(*by).agg(
+        F.min("term_id").alias("group_no"),
+        F.count("*").alias("vocab_size"),
+        F.sum("term_count").alias("n_tokens"),
     )
-    counted = documents.groupBy(group).agg(F.count("*").alias("n_docs")).join(sizes, group, "left")
-    groups = materialize(counted.fillna({"vocab_size": 0}).withColumn("skipped", F.col("vocab_size") < min_vocab_size))
+    counted = documents.without_terms().groupBy(*by).agg(F.count("*").alias("n_docs"))
+    measured = counted.join(sizes, by, "left").fillna({"vocab_size": 0})
+    groups = materialize(measured.withColumn("skipped", F.col("vocab_size") < min_vocab_size))
+
     fitted = groups.where(~F.col("skipped"))
-    bags = bags_of_terms(documents, [group, key], indexed, [group], "term_count")
-    members = lookup(bags, fitted.select(group, "group_no", "vocab_size"), [group])
+    members = lookup(count_vectors(documents, vocabulary), fitted.select(*by, "group_no", "vocab_size"), by)
     n_tokens = fitted.agg(F.sum("n_tokens")).first()[0]
-    return Corpus(members, [group, key], vocabulary, n_tokens or 0), groups.drop("group_no", "n_tokens")
+    return Corpus(members, documents.columns, vocabulary, n_tokens or 0), groups.drop("group_no", "n_tokens")

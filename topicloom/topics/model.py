@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from topicloom.operators.joins import lookup
 from topicloom.operators.ranking import top_per_group
-from topicloom.operators.tokenizer import Tokenizer
+from topicloom.operators.tokenizer import LETTER_TERMS, Tokenizer
 from topicloom.sources.workspace import materialize
 from topicloom.topics.corpus import Corpus
-from topicloom.topics.settings import LdaSettings
+from topicloom.topics.settings import DEFAULT_SETTINGS, LdaSettings
 from topicloom.topics.training import Training
 
 TERMS_PER_TOPIC = 10
@@ -27,13 +27,15 @@ class TopicModel:
     """
 
     terms: DataFrame
-    settings: LdaSettings = LdaSettings()
-    tokenizer: Tokenizer = Tokenizer()
+    settings: LdaSettings = DEFAULT_SETTINGS
+    tokenizer: Tokenizer = LETTER_TERMS
     documents: DataFrame | None = None
     n_documents: int | None = None
 
     @classmethod
-    def of(cls, training: Training, corpus: Corpus, model: int = 0, tokenizer: Tokenizer = Tokenizer()) -> "TopicModel":
+    def of(
+        cls, training: Training, corpus: Corpus, model: int = 0, tokenizer: Tokenizer = LETTER_TERMS
+    ) -> "TopicModel":
         """Take one of the models of a training, with its terms spelled out and stored."""
         terms = materialize(corpus.vocabulary.join(training.term_counts(model), "term_id"))
         return cls(terms, training.settings[model], tokenizer, training.document_counts(model))
@@ -49,6 +51,10 @@ class TopicModel:
         cells = F.posexplode("topic_weights").alias("topic", "expected_count")
         return self.terms.select("*", cells).drop("topic_weights")
 
+    def topic_totals(self) -> list[float]:
+        """Sum each topic's expected counts over the whole vocabulary."""
+        return self.terms.agg(self._sums()).first()[0]
+
     def top_terms(
         self, size: int = TERMS_PER_TOPIC, order: Sequence[Column | str] | None = None, by: Sequence[str] = ()
     ) -> DataFrame:
@@ -57,14 +63,26 @@ class TopicModel:
         ``weight`` is the term's ``expected_count`` over ``topic_total``, the topic's sum across the
         whole vocabulary. ``by`` names the columns that tell the models of separate groups apart.
         """
-        cells, topic = self.matrix(), [*by, "topic"]
-        totals = cells.groupBy(*topic).agg(F.sum("expected_count").alias("topic_total"))
-        # Without groups there is just one total per topic.
-        totalled = lookup(cells, materialize(totals), topic) if by else cells.join(F.broadcast(totals), topic)
-        weighted = totalled.withColumn("weight", F.try_divide("expected_count", "topic_total"))
-        return top_per_group(weighted, topic, order or [F.desc("weight"), "term_id"], size)
+        if by:
+            terms = lookup(self.terms, materialize(self.terms.groupBy(*by).agg(self._sums().alias("_totals"))), by)
+        else:
+            terms = self.terms.withColumn("_totals", F.lit(self.topic_totals()))
+        cells = replace(self, terms=terms).matrix().withColumn("topic_total", F.get("_totals", "topic"))
+        weighted = cells.withColumn("weight", F.try_divide("expected_count", "topic_total")).drop("_totals")
+        return top_per_group(weighted, [*by, "topic"], order or [F.desc("weight"), "term_id"], size)
+
+    def _sums(self) -> Column:
+        sums = (F.sum(F.col("topic_weights")[topic]) for topic in range(self.settings.n_topics))
+        return F.array(*map(F.zeroifnull, sums))
+
+
+def ranked_words() -> Column:
+    """Aggregate rows of ``top_terms`` to the list of their terms, the heaviest first."""
+    return F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
 
 
-def fit_model(corpus: Corpus, settings: LdaSettings, iterations: int, tokenizer: Tokenizer = Tokenizer()) -> TopicModel:
+def fit_model(
+    corpus: Corpus, settings: LdaSettings, iterations: int, tokenizer: Tokenizer = LETTER_TERMS
+) -> TopicModel:
     """Fit one model from a random start."""
     return TopicModel.of(Training.start(corpus, settings).run_to(iterations), corpus, tokenizer=tokenizer)

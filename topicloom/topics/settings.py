@@ -23,3 +23,6 @@ class LdaSettings:
             object.__setattr__(self, "doc_prior", 50 / self.n_topics + 1)
         if self.doc_prior <= 1 or self.term_prior <= 1:
             raise ValueError("Both priors must be greater than 1.")
+
+
+DEFAULT_SETTINGS = LdaSettings()

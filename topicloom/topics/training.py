@@ -9,30 +9,28 @@ The counts are written out every few iterations. That cuts the lineage, and lets
 """
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from topicloom.sources.filesystem import OwnFolder
 from topicloom.sources.versions import VersionedTable
 from topicloom.sources.workspace import fresh_folder, materialize
-from topicloom.topics import em_tasks
+from topicloom.topics import messages
 from topicloom.topics.blocks import LARGE_ROWS, write_blocks
 from topicloom.topics.corpus import Corpus
-from topicloom.topics.em_tasks import Variant, start_from_weights, update_block
+from topicloom.topics.em import Variant, request_weights, start_at_random, start_from_weights, update_block
 from topicloom.topics.settings import LdaSettings
 
 SAVE_INTERVAL = 10
 
-_MESSAGES = from_arrow_schema(em_tasks.MESSAGE_SCHEMA)
-
 
 class EmptyVocabularyError(ValueError):
     """The documents hold no vocabulary term, so there is nothing to fit."""
@@ -49,45 +47,54 @@ class _Layout:
         self.width = ends[-1]
         self.variants = [
             Variant(slice(end - model.n_topics, end), model.doc_prior - 1, model.term_prior - 1, model.seed)
-            for model, end in zip(settings, ends)
+            for model, end in zip(settings, ends, strict=True)
         ]
         self.blocks = write_blocks(corpus, f"{folder}/blocks", n_blocks)
-        self.n_blocks = self.blocks.count
-        slots = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
-        self._n_partitions = min(self.n_blocks, slots)
-        self._matrices = self.grouped(self.blocks.matrices(_without_replanning(self.spark)), "block")
-
-    def grouped(self, rows: DataFrame, number: str) -> GroupedData:
-        """Group by block or shard number, dealing the numbers out evenly where hashing would not."""
-        return rows.repartitionById(self._n_partitions, number).groupBy(number)
-
-    def as_messages(self, term_weights: DataFrame) -> DataFrame:
+        matrices = self.blocks.matrices(_without_replanning(self.spark))
+        self._matrices = self.blocks.deal(matrices, "block").sortWithinPartitions("block")
+
+    @contextmanager
+    def cached_blocks(self) -> Iterator[None]:
+        """Keep each block on the executor that works on it. One that is lost is read from its file again."""
+        self._matrices.persist()
+        try:
+            yield
+        finally:
+            self._matrices.unpersist()
+
+    def read_counts(self, path: str) -> DataFrame:
+        """Read saved counts."""
+        return self.spark.read.schema(messages.SCHEMA).parquet(path)
+
+    def to_shards(self, term_weights: DataFrame) -> DataFrame:
         """Address a table of ``(term_id, topic_weights)`` to the shards."""
-        supply = partial(em_tasks.supply_counts, width=self.width, n_shards=self.n_blocks)
-        return materialize(term_weights.select("term_id", "topic_weights").mapInArrow(supply, _MESSAGES))
+        address = partial(messages.from_table, width=self.width, n_shards=self.blocks.count)
+        return term_weights.select("term_id", "topic_weights").mapInArrow(address, messages.SCHEMA)
 
     def first_counts(self, start_weights: DataFrame | None) -> DataFrame:
-        """Give the messages of iteration 0."""
-        matrices, n_shards = self.blocks.matrices(self.spark), self.n_blocks
+        """Give the counts of iteration 0."""
+        matrices, n_shards = self.blocks.matrices(self.spark), self.blocks.count
         if start_weights is None:
-            return matrices.mapInArrow(partial(em_tasks.start_at_random, variants=self.variants, n_shards=n_shards), _MESSAGES)
-        requests = matrices.mapInArrow(partial(em_tasks.request_weights, width=self.width, n_shards=n_shards), _MESSAGES)
-        messages = requests.unionByName(self.as_messages(start_weights))
-        return self._exchange(messages, lambda block, inbox: start_from_weights(block, inbox, n_shards))
-
-    def iterate(self, messages: DataFrame) -> DataFrame:
-        """Give the messages of the next iteration."""
-        variants, n_shards = self.variants, self.n_blocks
-        return self._exchange(messages, lambda block, inbox: update_block(block, inbox, variants, n_shards))
-
-    def _exchange(self, messages: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+            draw = partial(start_at_random, variants=self.variants, n_shards=n_shards)
+            return matrices.mapInArrow(draw, messages.SCHEMA)
+        requests = matrices.mapInArrow(partial(request_weights, width=self.width, n_shards=n_shards), messages.SCHEMA)
+        sent = requests.unionByName(materialize(self.to_shards(start_weights)))
+        return self._exchange(sent, lambda block, inbox: start_from_weights(block, inbox, n_shards))
+
+    def next_counts(self, counts: DataFrame) -> DataFrame:
+        """Give the counts of the following iteration."""
+        variants, n_shards = self.variants, self.blocks.count
+        return self._exchange(counts, lambda block, inbox: update_block(block, inbox, variants, n_shards))
+
+    def _exchange(self, sent: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
         """Run ``step`` on each block with the corpus-wide counts of its terms."""
-        answers = self.grouped(messages, "address").applyInArrow(em_tasks.answer_blocks, _MESSAGES)
-        return self._matrices.cogroup(self.grouped(answers, "address")).applyInArrow(step, _MESSAGES)
+        answers = self.blocks.group(sent, "address").applyInArrow(messages.answer_blocks, messages.SCHEMA)
+        inboxes = self.blocks.group(answers, "address")
+        return self._matrices.groupBy("block").cogroup(inboxes).applyInArrow(step, messages.SCHEMA)
 
 
 def _without_replanning(spark: SparkSession) -> SparkSession:
-    """Copy the session with adaptive execution off. The iterations' partitions are fixed, so it would only cost time."""
+    """Copy the session with adaptive execution off. An iteration's partitions are fixed, so it would only cost time."""
     session = spark.newSession()
     defaults = session.conf.getAll
     for name, value in {**spark.conf.getAll, "spark.sql.adaptive.enabled": "false"}.items():
@@ -102,8 +109,8 @@ class Training:
 
     iteration: int
     _layout: _Layout
-    _messages: DataFrame
-    _earlier: DataFrame | None
+    _counts: DataFrame
+    _earlier_counts: DataFrame | None
     _saved: OwnFolder | None = None
 
     @classmethod
@@ -135,10 +142,9 @@ class Training:
             corpus = replace(corpus, documents=materialize(corpus.documents))
             folder = f"{folder}/{_fingerprint(settings, corpus.documents, start_weights, earlier_counts)}"
         layout = _Layout(corpus, settings, folder, n_blocks)
-        earlier = None if earlier_counts is None else layout.as_messages(earlier_counts)
-        saved = layout.progress.latest()
-        if saved is not None:
-            return cls(saved.number, layout, layout.spark.read.schema(_MESSAGES).parquet(saved.path), earlier)
+        earlier = None if earlier_counts is None else materialize(layout.to_shards(earlier_counts))
+        if (saved := layout.progress.latest()) is not None:
+            return cls(saved.number, layout, layout.read_counts(saved.path), earlier)
         return cls(0, layout, layout.first_counts(start_weights), earlier)
 
     @property
@@ -148,83 +154,91 @@ class Training:
 
     def run_to(self, iteration: int) -> "Training":
         """Go on to the given iteration, saving on the way. Afterwards only the returned state may be used."""
-        state = self
-        while state.iteration < iteration:
-            superseded, state = state, state._ahead(min(SAVE_INTERVAL, iteration - state.iteration))._save()
-            superseded._discard()
-        return state
+        with self._layout.cached_blocks():
+            return self._run_to(iteration)
 
     def run_until_settled(
         self, min_iterations: int, max_iterations: int, tolerance: float
     ) -> tuple["Training", list[float]]:
-        """Stop at the first iteration from ``min_iterations`` on that changes the first model's log-likelihood
-        by less than the share ``tolerance``. Also returns the log-likelihoods from the start to that iteration.
+        """Go on until an iteration changes the first model's log-likelihood by less than the share ``tolerance``.
+
+        The test begins at ``min_iterations``. Also returns the log-likelihoods from the start to the end.
+        An iteration's value is only known once the next has run, so the fit looks ahead in growing strides.
         """
-        state, stride = self.run_to(min_iterations), 1
-        while True:
-            ahead = state._ahead(min(stride, max_iterations + 1 - state.iteration))._save()
-            curve = [values[0] for values in ahead._history()]
-            for iteration in range(max(state.iteration, 1), ahead.iteration):
-                change = abs(curve[iteration] - curve[iteration - 1])
-                if change < tolerance * abs(curve[iteration - 1]) or iteration == max_iterations:
-                    ahead._discard()
-                    return state.run_to(iteration), curve[: iteration + 1]
-            state._discard()
-            state, stride = ahead, min(2 * stride, SAVE_INTERVAL)
+        with self._layout.cached_blocks():
+            state, stride = self._run_to(min_iterations), 1
+            while True:
+                ahead = state._plan(max(min(stride, max_iterations + 1 - state.iteration), 1))._save()
+                curve = [row.log_likelihood for row in sorted(ahead._past_log_likelihoods().collect())]
+                for iteration in range(max(state.iteration, 1), ahead.iteration):
+                    change = abs(curve[iteration] - curve[iteration - 1])
+                    if change < tolerance * abs(curve[iteration - 1]) or iteration >= max_iterations:
+                        ahead._discard()
+                        return state._run_to(iteration), curve[: iteration + 1]
+                state._discard()
+                state, stride = ahead, min(2 * stride, SAVE_INTERVAL)
 
     def log_likelihoods(self, model: int = 0) -> DataFrame:
         """Give ``(iteration, log_likelihood)`` of the training documents, from the start up to now."""
-        return self._ahead(1)._log_likelihoods().select("iteration", F.col("values")[model].alias("log_likelihood"))
+        return self._plan(1)._past_log_likelihoods(model)
 
     def term_counts(self, model: int = 0) -> DataFrame:
         """Give ``(term_id, topic_weights)``: how often the corpus's terms are expected in each topic."""
-        sent = self._with_earlier_counts().where(F.col("sender") != em_tasks.DOCUMENTS)
-        counts = self._layout.grouped(sent, "address").applyInArrow(
-            em_tasks.list_term_counts, "term_id bigint, topic_weights array<double>"
-        )
+        sent = self._all_counts().where(F.col("sender") != messages.DOCUMENTS)
+        schema = StructType().add("term_id", LongType()).add("topic_weights", ArrayType(DoubleType()))
+        counts = self._layout.blocks.group(sent, "address").applyInArrow(messages.list_term_counts, schema)
         return self._only(model, counts)
 
     def document_counts(self, model: int = 0) -> DataFrame:
         """Give the keys and ``topic_weights`` of every document that holds a vocabulary term."""
-        layout = self._layout
-        keys = layout.blocks.keys(layout.spark)
-        own = self._messages.where(F.col("sender") == em_tasks.DOCUMENTS).select("address", "counts")
-        schema = StructType().add("key", keys.schema["keys"].dataType.elementType).add("topic_weights", ArrayType(DoubleType()))
-        pairs = layout.grouped(keys, "block").cogroup(layout.grouped(own, "address"))
-        return self._only(model, pairs.applyInArrow(em_tasks.list_document_counts, schema).select("key.*", "topic_weights"))
+        blocks = self._layout.blocks
+        keys = blocks.keys(self._layout.spark)
+        own = self._counts.where(F.col("sender") == messages.DOCUMENTS).select("address", "counts")
+        key_type = keys.schema["keys"].dataType.elementType
+        schema = StructType().add("key", key_type).add("topic_weights", ArrayType(DoubleType()))
+        pairs = blocks.group(keys, "block").cogroup(blocks.group(own, "address"))
+        counts = pairs.applyInArrow(messages.list_document_counts, schema)
+        return self._only(model, counts.select("key.*", "topic_weights"))
+
+    def count_documents(self) -> int:
+        """Count the documents that hold a vocabulary term."""
+        return self._layout.blocks.keys(self._layout.spark).agg(F.sum(F.size("keys"))).first()[0]
 
     def _only(self, model: int, counts: DataFrame) -> DataFrame:
-        columns = self._layout.variants[model].columns
-        return counts.withColumn("topic_weights", F.slice("topic_weights", columns.start + 1, columns.stop - columns.start))
+        variant = self._layout.variants[model]
+        return counts.withColumn("topic_weights", F.slice("topic_weights", variant.columns.start + 1, variant.n_topics))
 
-    def _with_earlier_counts(self) -> DataFrame:
-        return self._messages if self._earlier is None else self._messages.unionByName(self._earlier)
+    def _all_counts(self) -> DataFrame:
+        return self._counts if self._earlier_counts is None else self._counts.unionByName(self._earlier_counts)
+
+    def _run_to(self, iteration: int) -> "Training":
+        state = self
+        while state.iteration < iteration:
+            superseded, state = state, state._plan(min(SAVE_INTERVAL, iteration - state.iteration))._save()
+            superseded._discard()
+        return state
 
-    def _ahead(self, iterations: int) -> "Training":
-        """Plan further iterations without running them."""
+    def _plan(self, iterations: int) -> "Training":
+        """Add further iterations to the plan without running them."""
         state = self
         for _ in range(iterations):
-            messages = self._layout.iterate(state._with_earlier_counts())
-            state = replace(state, iteration=state.iteration + 1, _messages=messages, _saved=None)
+            counts = self._layout.next_counts(state._all_counts())
+            state = replace(state, iteration=state.iteration + 1, _counts=counts, _saved=None)
         return state
 
     def _save(self) -> "Training":
         with self._layout.progress.new_version(self.iteration) as folder:
-            self._messages.write.options(**LARGE_ROWS).parquet(folder.path)
-        return replace(self, _messages=self._layout.spark.read.schema(_MESSAGES).parquet(folder.path), _saved=folder)
+            self._counts.write.options(**LARGE_ROWS).parquet(folder.path)
+        return replace(self, _counts=self._layout.read_counts(folder.path), _saved=folder)
 
     def _discard(self) -> None:
         if self._saved is not None:
             self._saved.discard()
 
-    def _log_likelihoods(self) -> DataFrame:
-        """Sum the blocks' log-likelihoods of all earlier iterations, with one of the ``values`` per model."""
-        parts = self._messages.select(F.posexplode("log_likelihoods").alias("iteration", "values"))
-        sums = [F.sum(F.col("values")[model]) for model in range(len(self._layout.variants))]
-        return parts.groupBy("iteration").agg(F.array(*sums).alias("values"))
-
-    def _history(self) -> list[list[float]]:
-        return [values for _, values in sorted(self._log_likelihoods().collect())]
+    def _past_log_likelihoods(self, model: int = 0) -> DataFrame:
+        """Sum the blocks' log-likelihoods of all iterations before this one."""
+        parts = self._counts.select(F.posexplode("log_likelihoods").alias("iteration", "by_model"))
+        return parts.groupBy("iteration").agg(F.sum(F.col("by_model")[model]).alias("log_likelihood"))
 
 
 def _fingerprint(settings: Sequence[LdaSettings], *tables: DataFrame | None) -> str:
