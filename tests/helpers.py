@@ -1,7 +1,8 @@
 """Reading tables without Spark, and comparing rows."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -25,7 +26,9 @@ def published(spark, folder: Path, name: str) -> DataFrame:
 
 
 def physical_plan(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().explainString(frame.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
 
 
 @contextmanager
@@ -58,11 +61,25 @@ def assert_same_rows(actual: DataFrame | list, expected: list, tolerance: float
     assert len(rows) == len(expected), f"{len(rows)} rows instead of {len(expected)}"
 
 
+def connect_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """Open DuckDB with a view for each table of the data folder."""
+    connection = duckdb.connect()
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
+    return connection
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """Compare a result's column names and rows with those of a DuckDB query over the data folder."""
-    with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
+    with connect_tables(data_dir) as connection:
         result = connection.sql(sql)
         assert frame.columns == result.columns, f"{frame.columns} instead of {result.columns}"
         assert_same_rows(frame, result.fetchall())
+
+
+def lose_executor_data(spark) -> None:
+    """Forget all shuffle output and cached blocks, as happens when the executors that hold them are lost."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().removeRdd(rdd_id)

@@ -18,7 +18,13 @@ MAX_LONG, MIN_LONG = 2**63 - 1, -(2**63)
 WORDS = ["".join(letters) for letters in product("bdgklmr", "aeiou", "nstv", "aeiou")]
 INDEXES = ["articles", "articles", "articles", "notes", "Notes", "", "a/b=c %20"]
 SOURCES = [17, 17, 17, 17, 1, 2, 3, -4, 999, None]
-TIMES = [None, datetime(2024, 3, 1), datetime(2024, 4, 1), datetime(2024, 4, 1, 0, 0, 0, 1), datetime(2024, 2, 29, 23, 59)]
+TIMES = [
+    None,
+    datetime(2024, 3, 1),
+    datetime(2024, 4, 1),
+    datetime(2024, 4, 1, 0, 0, 0, 1),
+    datetime(2024, 2, 29, 23, 59),
+]
 
 TEXTS = [
     None,
@@ -162,16 +168,27 @@ def _text_tables(draw: random.Random) -> dict[str, pa.Table]:
         "documents": _table(40, draw, doc_id=(LONG, lambda row: row), text=(TEXT, _prose(draw, 40))),
         "sentence_rows": _with_copies(sentences, draw),
         "stop_words": pa.table({"word": ["THE", "the", "don't", "Bana"]}),
-        "model_vocab": _table(200, draw, term_id=(LONG, lambda row: 3 * row - 30), term=(TEXT, lambda row: WORDS[2 * row])),
-        "model_terms": _table(190, draw, term_id=(LONG, lambda row: 3 * row - 33), topic_weights=(pa.list_(DOUBLE), weights)),
+        "model_vocab": _table(
+            200, draw, term_id=(LONG, lambda row: 3 * row - 30), term=(TEXT, lambda row: WORDS[2 * row])
+        ),
+        "model_terms": _table(
+            190, draw, term_id=(LONG, lambda row: 3 * row - 33), topic_weights=(pa.list_(DOUBLE), weights)
+        ),
         "model_docs": _table(
-            60, draw, doc_no=(LONG, lambda row: 30 - row), source_id=(LONG, SOURCES), topic_weights=(pa.list_(DOUBLE), weights)
+            60,
+            draw,
+            doc_no=(LONG, lambda row: 30 - row),
+            source_id=(LONG, SOURCES),
+            topic_weights=(pa.list_(DOUBLE), weights),
         ),
     }
 
 
 def _store_tables(draw: random.Random) -> dict[str, pa.Table]:
     tags = [None, [], [None], ["urgent", "urgent", None], ["Urgent", ""], WORDS[:14], ["urgent", *WORDS[5:9]]]
+    odd_authors = [None, "", "ann", "Ann", "ann ", "Ｚ", "𠀀"]
+    odd_scores = [None, NAN, INFINITY, -2.7, 0.0, 2.0**63]
+    four_levels = ["lang", "tags", "category", "status"]
     clauses = [
         *(("term", field, value, None, None) for field, value in [("tags", "urgent"), ("lang", "en"), ("author", "")]),
         *(("term", field, value, None, None) for field, value in [("status", "published"), ("category", "science")]),
@@ -203,13 +220,13 @@ def _store_tables(draw: random.Random) -> dict[str, pa.Table]:
             index_name=(TEXT, lambda row: INDEXES[row % 7]),
             source_id=(LONG, lambda row: row if row % 4 == 0 else draw.choice(SOURCES)),
             serial_no=(LONG, [None, MIN_LONG, MAX_LONG, -1, 0, 7, 7, 7, 7, 10_000, 2**53, 2**53 + 1, 2**54]),
-            author=(TEXT, lambda row: WORDS[row] if row % 3 else draw.choice([None, "", "ann", "Ann", "ann ", "Ｚ", "𠀀"])),
+            author=(TEXT, lambda row: WORDS[row] if row % 3 else draw.choice(odd_authors)),
             category=(TEXT, [None, "", "science", "science", "science ", *WORDS[:12]]),
             status=(TEXT, [None, "published", "published", "published", "Published", "review", "archived"]),
             lang=(TEXT, [None, "en", "en", "EN"]),
             tags=(pa.list_(TEXT), tags),
             view_count=(LONG, [None, -1, 0, 99, 100, 1000, 5000, 5001, MAX_LONG]),
-            score=(DOUBLE, lambda row: [None, 0.1][row % 7 - 5] if row % 7 > 4 else draw.choice([None, NAN, INFINITY, -2.7, 0.0, 2.0**63])),
+            score=(DOUBLE, lambda row: [None, 0.1][row % 7 - 5] if row % 7 > 4 else draw.choice(odd_scores)),
             ratings=(pa.list_(INT), [None, [], [None], [3, 6], [4, 5, 5], [1, None, 10]]),
             meta=(pa.struct({"region": TEXT, "editor": TEXT}), [None, (None, None), ("north", "lee"), ("North", None)]),
             created_at=(TIME, TIMES),
@@ -225,7 +242,7 @@ def _store_tables(draw: random.Random) -> dict[str, pa.Table]:
             clauses=(pa.list_(clause_type), some_clauses),
             bucket_fields=(
                 pa.list_(TEXT),
-                [None, [], ["lang", None], ["ratings"], ["author"], ["tags", "tags"], ["lang", "tags", "category", "status"]],
+                [None, [], ["lang", None], ["ratings"], ["author"], ["tags", "tags"], four_levels],
             ),
         ),
     }
@@ -241,12 +258,16 @@ def _task_tables(draw: random.Random) -> dict[str, pa.Table]:
     }
     resume_data = (pa.binary(), [None, b"", b"\x00\xff'", bytes(range(256)) * 16])
     names = [*values, "params", "resume_data", "task_id", "created_at", "Kind", None]
+
+    def some_key(_: int) -> int | None:
+        return draw.choice([None, 2**60 + 4, 2**60 + 4, *(2**60 + draw.randint(0, 90) for _ in range(4))])
+
     log = _table(
         500,
         draw,
         change_seq=(LONG, lambda row: 7 * row - 20),
         op=(TEXT, [None, "UPDATE", "replace", *["insert"] * 6, *["update"] * 8, *["delete"] * 3]),
-        task_id=(LONG, lambda _: draw.choice([None, 2**60 + 4, 2**60 + 4, *(2**60 + draw.randint(0, 90) for _ in range(4))])),
+        task_id=(LONG, some_key),
         set_cols=(pa.list_(TEXT), lambda row: draw.choices(names, k=draw.randint(0, 8)) if row % 11 else None),
         **values,
         params=(pa.struct({"topics": INT, "labels": pa.list_(TEXT)}), [None, (None, None), (4, ['"é', None]), (0, [])]),
@@ -255,7 +276,11 @@ def _task_tables(draw: random.Random) -> dict[str, pa.Table]:
     )
     return {
         "data_sources": pa.table(
-            {"source_id": [17, 1, 2, 3, 77], "source_name": ["O'Neil wire", None, "", "desk ", "unused"], "retired": [False, True, None, True, True]}
+            {
+                "source_id": [17, 1, 2, 3, 77],
+                "source_name": ["O'Neil wire", None, "", "desk ", "unused"],
+                "retired": [False, True, None, True, True],
+            }
         ),
         "job_tasks": _table(
             60,

@@ -9,11 +9,13 @@ from topicloom.topics.settings import LdaSettings
 
 def test_runs_a_job_with_settings_and_saves_its_result(spark, odd_dir, tmp_path):
     cli.main(["bool_filter", odd_dir, "--set", 'query={"term": {"lang": "EN"}}', "--save", str(tmp_path / "result")])
-    assert published(spark, tmp_path, "result").count() == sum(row["lang"] == "EN" for row in table_rows(odd_dir, "store_docs"))
+    n_matches = sum(row["lang"] == "EN" for row in table_rows(odd_dir, "store_docs"))
+    assert published(spark, tmp_path, "result").count() == n_matches
 
 
 def test_values_are_json_or_plain_text():
-    arguments = cli.job_arguments(cli.find_jobs()["corpus_topics"], ['settings={"n_topics": 25}', "output_dir=/data/a=b"])
+    assignments = ['settings={"n_topics": 25}', "output_dir=/data/a=b"]
+    arguments = cli.job_arguments(cli.find_jobs()["corpus_topics"], assignments)
     assert arguments == {"settings": LdaSettings(25, doc_prior=3), "output_dir": "/data/a=b"}
 
 

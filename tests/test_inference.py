@@ -36,7 +36,11 @@ def test_mixtures_trends_and_perplexity(spark, data_dir, each_join_strategy):
             by_source[file["source_id"]] += np.array([len(tokens), model.log_likelihood(mixture, tokens)])
         if tokens and file["modified_at"]:
             by_month[file["modified_at"].date().replace(day=1)].append(mixture)
-    trend = [(month, topic, len(rows), mean) for month, rows in by_month.items() for topic, mean in enumerate(np.mean(rows, axis=0))]
+    trend = [
+        (month, topic, len(mixtures), mean)
+        for month, mixtures in by_month.items()
+        for topic, mean in enumerate(np.mean(mixtures, axis=0))
+    ]
     perplexities = [(source, int(n), math.exp(-total / n)) for source, (n, total) in by_source.items()]
 
     assert_same_rows(saved_model.infer_topics(spark, data_dir), weights, tolerance=1e-6)
@@ -52,15 +56,18 @@ def test_a_model_without_terms_knows_no_document(spark, odd_dir, empty_dir, each
 
 def test_held_out_occurrences_are_scored_but_not_seen(spark, each_join_strategy):
     weights = {"sail": [9.0, 1.0], "soil": [0.5, 7.0]}
-    model = TopicModel(spark.createDataFrame(weights.items(), "term string, topic_weights array<double>"), LdaSettings(2, 1.5))
+    terms = spark.createDataFrame(weights.items(), "term string, topic_weights array<double>")
+    model = TopicModel(terms, LdaSettings(2, 1.5))
     plain = brute_force.Model(weights, prior=1.5)
-    documents = [["sail", "unknown", "soil", "sail", "soil", "soil"], ["sail"], [], ["sail", "soil", "soil"] * 15_000, ["soil"] * 2]
+    very_long = ["sail", "soil", "soil"] * 15_000
+    documents = [["sail", "unknown", "soil", "sail", "soil", "soil"], ["sail"], [], very_long, ["soil"] * 2]
     frame = spark.createDataFrame(enumerate(documents), "id int, terms array<string>").coalesce(1)
     for row in Scorer(model).score(frame, hold_out=True).collect():
         known = [term for term in documents[row.id] if term in weights]
         mixture = plain.mixture(known[::2])
         assert (row.n_tokens, row.n_scored) == (len(known), len(known) // 2)
-        assert [*row.mixture, row.log_likelihood] == pytest.approx([*mixture, plain.log_likelihood(mixture, known[1::2])])
+        assert row.mixture == pytest.approx(mixture)
+        assert row.log_likelihood == pytest.approx(plain.log_likelihood(mixture, known[1::2]))
 
 
 def test_tagging_keeps_the_store_and_replaces_earlier_tags(spark, odd_dir, tmp_path):

@@ -42,7 +42,8 @@ def test_only_whole_valid_objects_parse(spark):
 def test_values_keep_their_type_and_content(spark, values, ascii_only):
     texts = [(json.dumps({"v": value}, ensure_ascii=ascii_only),) for value in values]
     value = json_text.member(json_text.object_members("text"), "v")
-    parsed = spark.createDataFrame(texts, "text string").select("text", json_text.value_type(value), json_text.untagged(value))
+    frame = spark.createDataFrame(texts, "text string")
+    parsed = frame.select("text", json_text.value_type(value), json_text.untagged(value))
     for text, kind, written in tuples(parsed):
         original = brute_force.json_object(text)["v"]
         assert (kind, json.loads(written, parse_float=Decimal)) == (brute_force.json_type(original), original)
@@ -52,7 +53,7 @@ def test_whole_part_is_exact(spark):
     literals = [
         f"{sign}{digits}{exponent}"
         for sign in ("", "-")
-        for digits in ("0", "0.0", "0.00123", "7", "12.99", "9223372036854775807", "922337203685477580.89", "1" + "0" * 50)
+        for digits in ("0", "0.0", "0.00123", "7", "12.99", str(2**63 - 1), "922337203685477580.89", str(10**50))
         for exponent in ("", "e0", "E+1", "e-1", "e3", "e18", "e-45", "e400")
     ]
     frame = spark.createDataFrame([(literal,) for literal in literals], "literal string")
@@ -72,7 +73,8 @@ def test_extract_json_numbers(spark, data_dir):
         document = brute_force.json_object(row["extra"])
         size, ratio = number(document, "bytes"), number(document, "ratio")
         n_bytes = int(size) if size is not None and -(2**63) - 1 < size < 2**63 else None
-        expected.append((row["index_name"], row["doc_id"], document is not None, n_bytes, None if ratio is None else float(ratio)))
+        as_double = None if ratio is None else float(ratio)
+        expected.append((row["index_name"], row["doc_id"], document is not None, n_bytes, as_double))
     assert_same_rows(store.extract_json_numbers(spark, data_dir), expected, tolerance=0)
 
 
@@ -88,7 +90,8 @@ def test_rows_to_json_parses_back(spark, data_dir):
 
 def test_nested_numbers_that_json_cannot_hold_become_null(spark):
     row = ([1.0, math.nan], {"k": math.inf}, (-math.inf, "x"), None)
-    frame = spark.createDataFrame([row], "a array<double>, m map<string, float>, s struct<d: double, t: string>, n struct<d: double>")
+    columns = "a array<double>, m map<string, float>, s struct<d: double, t: string>, n struct<d: double>"
+    frame = spark.createDataFrame([row], columns)
     document = json.loads(records.with_json_document(frame, frame.columns, "json").first().json)
     assert document == {"a": [1.0, None], "m": {"k": None}, "s": {"d": None, "t": "x"}, "n": None}
 
@@ -99,7 +102,9 @@ def test_field_types(spark, data_dir):
         for name, value in (brute_force.json_object(row["payload"]) or {}).items():
             if kind := brute_force.json_type(value):
                 seen[row["index_name"], name].append((kind, seq))
-    expected = [(*key, *writes[0], len(writes), sum(kind != writes[0][0] for kind, _ in writes)) for key, writes in seen.items()]
+    expected = [
+        (*key, *writes[0], len(writes), sum(kind != writes[0][0] for kind, _ in writes)) for key, writes in seen.items()
+    ]
     assert_same_rows(store.field_types(spark, data_dir), expected)
 
 

@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, physical_plan, session_setting, tuples
+from tests.helpers import assert_same_rows, lose_executor_data, physical_plan, session_setting, tuples
 from topicloom.operators import joins, ranking
+from topicloom.operators.saved_searches import SearchMatcher
 from topicloom.plans import saved_model, search, store, text
-from topicloom.plans.inputs import corpus_terms
+from topicloom.plans.inputs import SEARCHABLE, corpus_terms
 from topicloom.sources.models import load_model
-from topicloom.sources.tables import read_table
+from topicloom.sources.tables import read_table, spread
 from topicloom.topics.inference import Scorer
 
 N_ROWS = 6_000
@@ -66,21 +67,26 @@ def test_clauses_and_fields_reach_the_scan(spark, tiny_dir):
     assert "body" not in plan and "Exchange" not in plan
 
 
-@pytest.mark.parametrize("job", [search.terms_buckets, saved_model.top_documents_per_topic, saved_model.describe_topics])
+@pytest.mark.parametrize(
+    "job", [search.terms_buckets, saved_model.top_documents_per_topic, saved_model.describe_topics]
+)
 def test_top_lists_are_cut_before_their_shuffle(spark, tiny_dir, job):
     limits = [line for line in physical_plan(job(spark, tiny_dir)).splitlines() if "row_number()" in line]
     assert any(line.endswith("Partial") for line in limits)
 
 
 @pytest.mark.parametrize(
-    "job", [search.term_filter, search.count_matches, search.extended_stats, store.extract_json_numbers, store.field_types]
+    "job",
+    [search.term_filter, search.count_matches, search.extended_stats, store.extract_json_numbers, store.field_types],
 )
 def test_no_python_and_no_needless_columns(spark, tiny_dir, job):
     plan = physical_plan(job(spark, tiny_dir))
     assert not any(word in plan for word in ("Python", "CartesianProduct", "NestedLoop", "body"))
 
 
-@pytest.mark.parametrize("job", [text.corpus_tokens, text.encode_terms, text.vocabulary_coverage, saved_model.infer_topics])
+@pytest.mark.parametrize(
+    "job", [text.corpus_tokens, text.encode_terms, text.vocabulary_coverage, saved_model.infer_topics]
+)
 def test_a_text_is_tokenised_once(spark, tiny_dir, job):
     assert physical_plan(job(spark, tiny_dir)).count("regexp_extract_all") == 1
 
@@ -89,3 +95,32 @@ def test_scoring_with_a_small_model_shuffles_nothing(spark, tiny_dir, tmp_path):
     read_table(spark, tiny_dir, "corpus_files").repartition(8).write.parquet(str(tmp_path / "corpus_files.parquet"))
     scored = Scorer(load_model(spark, tiny_dir)).score(corpus_terms(spark, str(tmp_path)))
     assert "Exchange" not in physical_plan(scored)
+
+
+def test_stored_searches_are_matched_by_an_equi_join_on_the_needed_columns(spark, tiny_dir):
+    matcher = SearchMatcher(read_table(spark, tiny_dir, "saved_searches"), SEARCHABLE)
+    plan = physical_plan(matcher.match(read_table(spark, tiny_dir, "store_docs")).select("search_id", "doc_id"))
+    assert not any(word in plan for word in ("Python", "CartesianProduct", "NestedLoop", "hashpartitioning", "body"))
+
+
+def test_a_file_with_one_row_group_is_shared_by_all_cores(spark, tmp_path):
+    spark.range(N_ROWS, numPartitions=1).write.parquet(str(tmp_path / "rows.parquet"))
+    with session_setting(spark, "spark.sql.files.openCostInBytes", "100"):
+        scan = read_table(spark, str(tmp_path), "rows")
+        assert scan.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and largest_share(scan) == 1
+        assert largest_share(spread(scan)) < 0.3
+
+
+def test_numbers_stay_the_same_when_executors_are_lost(spark, skewed):
+    numbered = ranking.number_rows(skewed.repartition(7), ["key", "id"], "number").rows
+    before = tuples(numbered)
+    lose_executor_data(spark)
+    assert tuples(numbered) == before
+
+
+def test_small_changes_do_not_shuffle_the_table(spark, tiny_dir):
+    table = read_table(spark, tiny_dir, "job_tasks")
+    changes = spark.createDataFrame([(-1, "new"), (table.first().task_id, "changed")], "task_id bigint, note string")
+    joined = joins.join_changes(table, changes, ["task_id"])
+    assert "hashpartitioning" not in physical_plan(joined)
+    assert_same_rows(joined, tuples(table.join(changes, "task_id", "full")))

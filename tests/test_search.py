@@ -99,7 +99,8 @@ def test_a_failing_row_affects_no_other(spark, data_dir):
     expected = []
     for row in (row for row in table_rows(data_dir, "store_docs") if row["status"] == "published"):
         failed = row["view_count"] is None or not row["score"] or not math.isfinite(row["score"])
-        expected.append((row["index_name"], row["doc_id"], None if failed else row["view_count"] / row["score"], failed, failed))
+        result = None if failed else row["view_count"] / row["score"]
+        expected.append((row["index_name"], row["doc_id"], result, failed, failed))
     assert_same_rows([(*row[:4], bool(row.error)) for row in search.apply_to_rows(spark, data_dir).collect()], expected)
 
 

@@ -37,7 +37,8 @@ def test_requests_are_bounded_and_only_unanswered_actions_are_repeated(documents
         return {"items": items}
 
     receipts = send_documents(documents, "name", "id", unreliable, limits).collect()
-    assert {row.id: (row.status, row.error) for row in receipts} == dict.fromkeys(range(7), (200, None)) | {4: (400, '{"type": "mapping"}')}
+    expected = dict.fromkeys(range(7), (200, None)) | {4: (400, '{"type": "mapping"}')}
+    assert {row.id: (row.status, row.error) for row in receipts} == expected
 
 
 def test_a_server_that_stays_away_fails_the_job(documents):

@@ -52,7 +52,8 @@ def test_frequent_authors(spark, data_dir):
 def test_overflowing_sketches_of_skewed_and_flat_values(spark):
     values = {"skewed": F.floor(100_000 / (F.col("id") + 1)), "flat": F.col("id")}
     values["long tail"] = F.when(F.col("id") % 3 == 0, values["skewed"]).otherwise(-F.col("id"))
-    rows = spark.range(100_000, numPartitions=8).select(F.explode(F.create_map(*(part for name in values for part in (F.lit(name), values[name])))))
+    by_name = F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
+    rows = spark.range(100_000, numPartitions=8).select(F.explode(by_name))
     by_group = sketches.frequent_values(rows, "value", 10, 0.01, ["key"]).collect()
     for name in values:
         members = rows.where(F.col("key") == name)

@@ -3,7 +3,6 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, tuples
 from topicloom.sources import layers
@@ -26,7 +25,13 @@ def folder(tmp_path):
 
 @pytest.mark.parametrize(
     ("location", "names"),
-    [("", list(FILES)), ("/", list(FILES)), ("/a.txt", ["a.txt"]), ("/*.txt", ["a.txt", "copy.txt"]), ("/o*/*.gz", ["old/a+b top%20.gz"])],
+    [
+        ("", list(FILES)),
+        ("/", list(FILES)),
+        ("/a.txt", ["a.txt"]),
+        ("/*.txt", ["a.txt", "copy.txt"]),
+        ("/o*/*.gz", ["old/a+b top%20.gz"]),
+    ],
 )
 def test_a_file_folder_or_glob_is_read_unchanged(spark, folder, location, names):
     expected = [(name, FILES[name], len(FILES[name].encode())) for name in names]
@@ -46,7 +51,7 @@ def test_a_failed_write_leaves_the_old_version_and_a_rerun_completes(spark, tmp_
         table.read()
     table.publish(spark.range(3))
     with pytest.raises(Exception, match="stopped midway"):
-        table.publish(spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stopped midway")).alias("id")))
+        table.publish(spark.range(100).selectExpr("IF(id < 99, id, raise_error('stopped midway')) AS id"))
     assert table.read().count() == 3
     table.publish(table.read().where("id > 0"))
     assert_same_rows(table.read(), [(1,), (2,)])
@@ -61,25 +66,43 @@ def test_layers_replace_by_key_and_are_compacted(spark, tmp_path, monkeypatch):
     table = layers.LayeredTable(str(tmp_path), rows(("kept", 0), (None, 0)), layers.replacing(["key"]))
     for number in (0, 1, 2, 2, 3, 4):
         table.add(rows((None, number), (f"new{number % 2}", number)), number)
-    assert [version.kind for version in VersionedTable(spark, str(tmp_path)).versions()] == [DELTA, FULL, DELTA, DELTA, FULL]
+    kinds = [version.kind for version in VersionedTable(spark, str(tmp_path)).versions()]
+    assert kinds == [DELTA, FULL, DELTA, DELTA, FULL]
     assert_same_rows(table.read(), [("kept", 0), (None, 4), ("new0", 4), ("new1", 3)])
     assert_same_rows(table.read(before=3), [("kept", 0), (None, 2), ("new0", 2), ("new1", 1)])
     assert_same_rows(table.read(keys=rows(("new0", 0)).select("key")), [("new0", 4)])
 
 
+def test_a_layered_table_removes_only_its_own_long_superseded_versions(spark, tmp_path, monkeypatch):
+    def open_table():
+        return layers.LayeredTable(str(tmp_path), spark.range(0), layers.folding(lambda rows: rows.distinct()))
+
+    monkeypatch.setattr(layers, "MAX_LAYERS", 1)
+    open_table().add(spark.range(1))
+    restarted = open_table()
+    for number in range(1, 7):
+        restarted.add(spark.range(number, number + 1))
+    assert [version.number for version in VersionedTable(spark, str(tmp_path)).versions()] == [6, 5, 4, 0]
+    assert (restarted.read().count(), restarted.read(before=6).count()) == (7, 6)
+
+
 def test_an_export_holds_any_word_and_replaces_the_earlier_one(spark, tmp_path):
     def export(*rows):
         export_top_terms(spark.createDataFrame(rows, "topic int, rank int, term string, weight double"), str(tmp_path))
         return read_exported_terms(spark, str(tmp_path))
 
-    assert_same_rows(export((0, 1, "Topic", 0.1), (1, 1, 'a"%s\\é', 1e-30)), [(0, 1, "Topic", 0.1), (1, 2, 'a"%s\\é', 1e-30)])
+    awkward = 'a"%s\\é'
+    exported = export((0, 1, "Topic", 0.1), (1, 1, awkward, 1e-30))
+    assert_same_rows(exported, [(0, 1, "Topic", 0.1), (1, 2, awkward, 1e-30)])
     assert tuples(export((0, 1, "only", 1.0))) == [(0, 1, "only", 1.0)]
 
 
 @pytest.mark.parametrize(("master", "setting"), [("yarn", "hdfs:///shared"), ("local[2]", None), ("yarn", None)])
 def test_only_one_machine_may_do_without_a_shared_folder(master, setting):
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
+    )
     session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
     if master == "yarn" and setting is None:
         with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -45,7 +45,8 @@ def consume(spark, tmp_path, monkeypatch):
         for number in range(N_FILES):
             pq.write_table(table.take(order[number::N_FILES]), inbox / f"{number}.parquet")
             if number == 1:
-                with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped on purpose"):
+                stops = pytest.raises(StreamingQueryException, match="stopped on purpose")
+                with monkeypatch.context() as patched, stops:
                     patched.setattr(StreamJob, "start", start_and_fail)
                     resume()
         return resume()
@@ -76,7 +77,8 @@ def test_upserts(spark, consume, odd_dir, tmp_path):
     stream = read_inbox(spark, str(tmp_path / "inbox"), streams.DOC_UPSERTS, 1)
     job = DocumentUpserts(stream, str(tmp_path / "out"), read_table(spark, odd_dir, "store_docs"), DOCUMENT_WRITES)
     writes = {row["seq"]: brute_force.json_object(row["payload"], float) for row in table_rows(odd_dir, "doc_upserts")}
-    assert_same_rows(job.refused().select("seq"), [(seq,) for seq in writes if not brute_force.is_accepted(writes[seq])])
+    refused = [(seq,) for seq, write in writes.items() if not brute_force.is_accepted(write)]
+    assert_same_rows(job.refused().select("seq"), refused)
 
 
 def test_table_changes(spark, consume, odd_dir, tmp_path):
@@ -85,25 +87,30 @@ def test_table_changes(spark, consume, odd_dir, tmp_path):
     stream = read_inbox(spark, str(tmp_path / "inbox"), streams.TASK_CHANGE_LOG, 1)
     job = TableChanges(stream, str(tmp_path / "out"), read_table(spark, odd_dir, "job_tasks"), TASK_CHANGES)
     log = table_rows(odd_dir, "task_changes")
-    unusable = {(row["change_seq"],) for row in log if row["task_id"] is None or row["op"] not in ("insert", "update", "delete")}
+    known = ("insert", "update", "delete")
+    unusable = {(row["change_seq"],) for row in log if row["task_id"] is None or row["op"] not in known}
     assert_same_rows(job.set_aside().select("change_seq"), list(unusable))
 
 
 def test_inference(spark, consume, odd_dir):
     in_one_batch = with_main_topic(Scorer(load_model(spark, odd_dir)).score(corpus_terms(spark, odd_dir)))
-    assert_same_rows(consume(streams.stream_infer_topics, odd_dir, "corpus_files", model_dir=odd_dir), tuples(in_one_batch))
+    scored = consume(streams.stream_infer_topics, odd_dir, "corpus_files", model_dir=odd_dir)
+    assert_same_rows(scored, tuples(in_one_batch))
 
 
 def test_a_learned_model_counts_every_occurrence_once_and_finds_topics(spark, consume, small_dir, tmp_path):
     rows = consume(streams.stream_topic_model, small_dir, "corpus_files", data_dir=small_dir).collect()
     known = {row["term"] for row in table_rows(small_dir, "model_vocab")}
-    documents = [[term for term in brute_force.terms(row["text"]) if term in known] for row in table_rows(small_dir, "corpus_files")]
+    texts = [row["text"] for row in table_rows(small_dir, "corpus_files")]
+    documents = [[term for term in brute_force.terms(text) if term in known] for text in texts]
     assert len(rows) == 100 and {row.n_docs for row in rows} == {sum(map(bool, documents))}
     assert brute_force.overlap_ratio(rows, documents) >= 1.5
-    learned = {row.term: sum(row.topic_weights) for row in load_model(spark, str(tmp_path / "out/model")).terms.collect()}
+    saved = load_model(spark, str(tmp_path / "out/model"))
+    learned = {row.term: sum(row.topic_weights) for row in saved.terms.collect()}
     assert learned == pytest.approx(dict.fromkeys(known, 0) | brute_force.vocabulary(documents, n_common=0))
 
 
 def test_an_empty_inbox_leaves_the_table_as_it_was(spark, odd_dir, tmp_path):
     assert streams.stream_vocabulary(spark, str(tmp_path)).isEmpty()
-    assert streams.stream_table_changes(spark, str(tmp_path), data_dir=odd_dir).count() == len(table_rows(odd_dir, "job_tasks"))
+    unchanged = streams.stream_table_changes(spark, str(tmp_path), data_dir=odd_dir)
+    assert unchanged.count() == len(table_rows(odd_dir, "job_tasks"))

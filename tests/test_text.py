@@ -57,7 +57,8 @@ def test_the_word_tokeniser_equals_that_of_mllib(spark):
 
 @pytest.mark.parametrize("max_inline", [10, 1])
 def test_a_long_stop_list_is_joined_with_the_same_result(spark, max_inline):
-    rows = spark.createDataFrame([(1, ["z", "the", "a", "z"]), (1, ["z", "the", "a", "z"]), (2, ["of"]), (3, [])], "id int, t array<string>")
+    twice = [(1, ["z", "the", "a", "z"])] * 2
+    rows = spark.createDataFrame([*twice, (2, ["of"]), (3, [])], "id int, t array<string>")
     stop_words = spark.createDataFrame([("THE",), ("the",), ("Of",), (None,)], "word string")
     expected = [(1, ["z", "a", "z"]), (1, ["z", "a", "z"]), (2, []), (3, [])]
     assert_same_rows(remove_stop_words(rows, "t", stop_words, max_inline), expected)
@@ -70,17 +71,22 @@ def test_a_tie_across_the_border_goes_by_code_point(spark, partitions):
     assert_same_rows(kept, [(0, "b", 1), (1, "Ｚ", 1), (2, "𠀀", 1)])
 
 
-@pytest.mark.parametrize(("minimum", "n_docs", "count"), [(0, 50, 0), (0.07, 100, 7), (0.01, 101, 2), (1, 50, 1), (5, 2, 5)])
+@pytest.mark.parametrize(
+    ("minimum", "n_docs", "count"), [(0, 50, 0), (0.07, 100, 7), (0.01, 101, 2), (1, 50, 1), (5, 2, 5)]
+)
 def test_minimum_document_frequency(minimum, n_docs, count):
     assert vocabulary.min_doc_count(minimum, n_docs) == count
 
 
 def test_extending_a_vocabulary_again_adds_nothing(spark):
     saved = spark.createDataFrame([(7, "old"), (2, "common")], "term_id bigint, term string")
-    counts = spark.createDataFrame([("common", 9), ("usual", 8), ("new", 1), ("newer", 3)], "term string, term_count bigint")
+    occurrences = {"common": 9, "usual": 8, "new": 1, "newer": 3}
+    counts = spark.createDataFrame(occurrences.items(), "term string, term_count bigint")
     extended = vocabulary.extend_vocabulary(saved, counts, n_common=2)
-    assert_same_rows(extended, [(2, "common", 9, False), (7, "old", 0, False), (8, "newer", 3, True), (9, "new", 1, True)])
-    assert_same_rows(vocabulary.extend_vocabulary(extended, counts, n_common=2), tuples(extended.withColumn("is_new", F.lit(False))))
+    expected = [(2, "common", 9, False), (7, "old", 0, False), (8, "newer", 3, True), (9, "new", 1, True)]
+    assert_same_rows(extended, expected)
+    again = vocabulary.extend_vocabulary(extended, counts, n_common=2)
+    assert_same_rows(again, tuples(extended.withColumn("is_new", F.lit(False))))
 
 
 def test_sparse_vectors_equal_those_of_mllib(spark):

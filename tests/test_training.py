@@ -8,7 +8,7 @@ from pyspark.ml.clustering import LDA
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, lose_executor_data, tuples
 from topicloom.operators.encoding import encode
 from topicloom.operators.vectors import with_ml_vectors
 from topicloom.sources.models import import_mllib_model
@@ -48,7 +48,8 @@ def assert_same_counts(found, wanted):
 def test_matches_the_plain_fit_however_the_corpus_is_cut(spark, corpus, n_blocks):
     ids = dict(tuples(corpus.vocabulary.select("term", "term_id")))
     start = {term: [1.0 + len(term), 3.0, 1.0 + number] for term, number in ids.items()}
-    weights = spark.createDataFrame([(ids[term], row) for term, row in start.items()], "term_id bigint, topic_weights array<double>")
+    by_id = [(ids[term], row) for term, row in start.items()]
+    weights = spark.createDataFrame(by_id, "term_id bigint, topic_weights array<double>")
     training = Training.start(corpus, LdaSettings(3, 2.5, 1.3), start_weights=weights, n_blocks=n_blocks).run_to(3)
 
     doc_counts, term_counts, curve = brute_force.em_fit(DOCUMENTS, start, 3, 2.5, 1.3)
@@ -77,7 +78,8 @@ def test_planted_topics_are_recovered(spark):
 
 def test_groups_do_not_affect_each_other(spark):
     def fitted(neighbours):
-        rows = [("a", key, terms) for key, terms in enumerate(DOCUMENTS)] + [("b", key, terms) for key, terms in enumerate(neighbours)]
+        members = {"a": DOCUMENTS, "b": neighbours}
+        rows = [(name, key, terms) for name in members for key, terms in enumerate(members[name])]
         documents = spark.createDataFrame([*rows, ("c", 0, ["lone"])], "name string, id bigint, terms array<string>")
         grouped, groups = corpora.per_group(encode(documents, by=["name"]), min_vocab_size=2, n_common=0)
         assert tuples(groups.where("skipped").select("name", "n_docs", "vocab_size")) == [("c", 1, 1)]
@@ -135,7 +137,8 @@ def test_agrees_with_mllib_on_priors_updates_topics_and_mixtures(spark, corpus,
     doc_counts = {key: np.array(row) for key, row in tuples(earlier.documents)}
     term_counts = {term: np.array(row) for term, row in tuples(earlier.terms.select("term", "topic_weights"))}
     bags = [Counter(DOCUMENTS[key]) for key in doc_counts]
-    _, stepped, _ = brute_force.em_step(bags, list(doc_counts.values()), term_counts, TWO_TOPICS.doc_prior, TWO_TOPICS.term_prior)
+    priors = (TWO_TOPICS.doc_prior, TWO_TOPICS.term_prior)
+    _, stepped, _ = brute_force.em_step(bags, list(doc_counts.values()), term_counts, *priors)
     assert_same_counts(later.terms.select("term", "topic_weights"), stepped)
 
     described = theirs.describeTopics(3).select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
@@ -151,3 +154,16 @@ def test_earlier_counts_are_kept_and_steer_new_documents(spark, corpus):
     for row in TopicModel.of(training.run_to(4), corpus).terms.collect():
         assert sum(row.topic_weights) == pytest.approx(5000 + row.term_count)
         assert row.topic_weights[row.term in FRUIT] > 5000 + 0.99 * row.term_count
+
+
+def test_a_fit_survives_losing_its_executors_between_saves(spark, corpus, monkeypatch):
+    undisturbed = Training.start(corpus, TWO_TOPICS).run_to(3).term_counts()
+    new_version = VersionedTable.new_version
+
+    def lose_data_first(*arguments):
+        lose_executor_data(spark)
+        return new_version(*arguments)
+
+    monkeypatch.setattr("topicloom.topics.training.SAVE_INTERVAL", 1)
+    monkeypatch.setattr(VersionedTable, "new_version", lose_data_first)
+    assert_same_counts(Training.start(corpus, TWO_TOPICS).run_to(3).term_counts(), undisturbed)

@@ -44,7 +44,8 @@ def test_the_written_store_has_all_fields_and_refusals_have_reasons(spark, data_
     store.upsert_documents(spark, data_dir, output_dir=str(tmp_path))
     assert documents_of(published(spark, tmp_path, "store")) == expected_documents(data_dir)
     writes = {row["seq"]: brute_force.json_object(row["payload"], float) for row in table_rows(data_dir, "doc_upserts")}
-    reasons = [(seq, "malformed" if write is None else "mistyped") for seq, write in writes.items() if not brute_force.is_accepted(write)]
+    refused = {seq: write for seq, write in writes.items() if not brute_force.is_accepted(write)}
+    reasons = [(seq, "malformed" if write is None else "mistyped") for seq, write in refused.items()]
     assert_same_rows(published(spark, tmp_path, "refused").select("seq", "reason"), reasons)
 
 
@@ -85,7 +86,8 @@ def test_published_documents_have_the_effect_of_the_whole_log(spark, odd_dir):
     receipts = store.publish_to_search_server(spark, odd_dir, endpoint=acknowledge).collect()
     assert {(receipt.status, receipt.error) for receipt in receipts} == {(200, None)}
     for receipt in receipts * 2:
-        brute_force.merge_write(server.setdefault((receipt.index_name, receipt.doc_id), {}), json.loads(receipt.document))
+        held = server.setdefault((receipt.index_name, receipt.doc_id), {})
+        brute_force.merge_write(held, json.loads(receipt.document))
     assert {key: comparable(document) for key, document in server.items()} == expected_documents(odd_dir)
 
 
@@ -95,4 +97,18 @@ def test_enriching_again_changes_nothing(spark, odd_dir, tmp_path):
     assert written.columns == [*read_table(spark, odd_dir, "store_docs").columns, "source_name"]
     written.write.parquet(str(tmp_path / "store_docs.parquet"))
     read_table(spark, odd_dir, "data_sources").write.parquet(str(tmp_path / "data_sources.parquet"))
-    assert_same_rows(store.enrich_store_from_table(spark, str(tmp_path)), tuples(first.withColumn("status_changed", F.lit(False))))
+    second = store.enrich_store_from_table(spark, str(tmp_path))
+    assert_same_rows(second, tuples(first.withColumn("status_changed", F.lit(False))))
+
+
+def test_stored_counts_ignore_writes_that_the_store_has_overtaken(spark, odd_dir):
+    def recount(documents):
+        return documents.dropna(subset="category").groupBy("index_name", "category").count()
+
+    writes = check_writes(read_table(spark, odd_dir, "doc_upserts"), DOCUMENT_WRITES)
+    original = read_table(spark, odd_dir, "store_docs")
+    ahead = upserts.merge_writes(original, writes.where("seq > 2000"), DOCUMENT_WRITES).checkpoint()
+    stored_counts, late = recount(ahead).withColumnRenamed("count", "doc_count"), writes.where("seq <= 2000")
+    refreshed = upserts.refresh_counts(stored_counts, ahead, late, DOCUMENT_WRITES, "index_name", "category")
+    expected = recount(upserts.merge_writes(original, writes, DOCUMENT_WRITES))
+    assert_same_rows(refreshed.where("count_after > 0").drop("count_before"), tuples(expected))

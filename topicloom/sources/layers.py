@@ -51,8 +51,7 @@ class LayeredTable:
         self._versions = VersionedTable(initial.sparkSession, path)
         self._initial = initial
         self._merge = merge
-        self._written: list[OwnFolder] = []
-        self._superseded: list[OwnFolder] = []
+        self._written: dict[OwnFolder, int] = {}
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """Read the table as of the layers numbered below ``before``; with ``keys``, only the rows that have them."""
@@ -63,31 +62,36 @@ class LayeredTable:
 
     def add(self, rows: DataFrame, number: int | None = None) -> None:
         """Write the changed rows as a layer, or the whole table if it is new or has enough layers."""
+        number = self._versions.next_number() if number is None else number
         rows = rows.select(*self._initial.columns)
         if self._needs_full_version(number):
             newest = rows.withColumn(LAYER, F.lit(_NEWEST_LAYER))
             # A merge may read the new rows several times.
             whole = self._merged(*self._parts(number), newest if self._merge is None else materialize(newest))
-            folder = self._write(whole, number, FULL)
-            self._retire_written()
+            self._write(whole, number, FULL)
+            self._discard_superseded(number)
         else:
-            folder = self._write(rows, number, DELTA)
-        self._written.append(folder)
+            self._write(rows, number, DELTA)
 
-    def _needs_full_version(self, number: int | None) -> bool:
+    def _needs_full_version(self, number: int) -> bool:
         recent = [version.kind for version in islice(self._versions.versions(number), MAX_LAYERS)]
         return not recent or (self._merge is not None and FULL not in recent)
 
-    def _write(self, rows: DataFrame, number: int | None, kind: str) -> OwnFolder:
+    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         with self._versions.new_version(number, kind) as folder:
             rows.write.parquet(folder.path)
-        return folder
+        self._written[folder] = number
 
-    def _retire_written(self) -> None:
-        """Remove what this object wrote before the previous full version, which gives readers time to finish."""
-        for folder in self._superseded:
+    def _discard_superseded(self, number: int) -> None:
+        """Remove what this object wrote before the previous full version.
+
+        That one and its layers stay, for readers that are still busy and in case this number is written again.
+        """
+        fulls = (version.number for version in self._versions.versions(number) if version.kind == FULL)
+        oldest_needed = next(fulls, 0)
+        for folder in [folder for folder, written_as in self._written.items() if written_as < oldest_needed]:
             folder.discard()
-        self._superseded, self._written = self._written, []
+            del self._written[folder]
 
     def _parts(self, before: int | None) -> list[DataFrame]:
         """Read the last full version and, if there are any, all layers since."""

@@ -57,6 +57,11 @@ class VersionedTable:
         """Return the newest finished version, if there is one."""
         return next(self.versions(before), None)
 
+    def next_number(self) -> int:
+        """Return the number that follows the newest finished version's."""
+        newest = self.latest()
+        return newest.number + 1 if newest else 0
+
     def current_path(self) -> str:
         """Return the folder of the newest finished version."""
         version = self.latest()
@@ -67,9 +72,7 @@ class VersionedTable:
     @contextmanager
     def new_version(self, number: int | None = None, kind: str = FULL) -> Iterator[OwnFolder]:
         """Open a folder for writing, which becomes a version if the block ends without an error."""
-        if number is None:
-            newest = self.latest()
-            number = newest.number + 1 if newest else 0
+        number = self.next_number() if number is None else number
         folder = OwnFolder(self.spark, self.path, f"v{number:0{_DIGITS}d}-{kind}")
         yield folder
         filesystem.write_text(self.spark, f"{folder.path}/{_MARKER}")

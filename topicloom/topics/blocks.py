@@ -22,9 +22,11 @@ from topicloom.sources import filesystem
 from topicloom.sources.versions import VersionedTable
 from topicloom.topics.corpus import Corpus
 
-# Occurrences per block. A corpus that would leave cores idle is cut finer, down to the size at which
-# a task is no longer worth starting.
+# Occurrences per block for up to BLOCK_TOPICS topics; more topics make blocks smaller, to need no more memory.
 BLOCK_TOKENS = 4_000_000
+BLOCK_TOPICS = 40
+
+# A corpus that would leave cores idle is cut finer, down to the size at which a task is no longer worth starting.
 MIN_BLOCK_TOKENS = 80_000
 
 # Rows are few and large, so Parquet has to check its page and row group sizes after each one.
@@ -132,7 +134,7 @@ class Blocks(NamedTuple):
         return self.deal(rows, number).groupBy(number)
 
 
-def write_blocks(corpus: Corpus, path: str, n_blocks: int | None = None) -> Blocks:
+def write_blocks(corpus: Corpus, path: str, n_topics: int, n_blocks: int | None = None) -> Blocks:
     """Pack the corpus's non-empty documents under ``path``, unless an earlier attempt did."""
     spark = corpus.documents.sparkSession
     documents = corpus.documents.where(F.size("term_ids") > 0).select(
@@ -152,7 +154,7 @@ def write_blocks(corpus: Corpus, path: str, n_blocks: int | None = None) -> Bloc
         count = json.loads(filesystem.read_text(spark, f"{earlier.path}/{_DESCRIPTION_FILE}"))["n_blocks"]
         return Blocks(earlier.path, schema, count, _task_count(spark, count))
 
-    count = n_blocks or _block_count(spark, corpus.n_tokens)
+    count = n_blocks or _block_count(spark, corpus.n_tokens, n_topics)
     with table.new_version() as folder:
         blocks = Blocks(folder.path, schema, count, _task_count(spark, count))
         members = blocks.group(documents.withColumn("block", F.pmod("doc_hash", count).cast("int")), "block")
@@ -162,9 +164,10 @@ def write_blocks(corpus: Corpus, path: str, n_blocks: int | None = None) -> Bloc
     return blocks
 
 
-def _block_count(spark: SparkSession, n_tokens: int) -> int:
+def _block_count(spark: SparkSession, n_tokens: int, n_topics: int) -> int:
+    tokens_per_block = BLOCK_TOKENS * min(BLOCK_TOPICS / n_topics, 1)
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / MIN_BLOCK_TOKENS))
-    return max(math.ceil(n_tokens / BLOCK_TOKENS), busy_cores, 2)
+    return max(math.ceil(n_tokens / tokens_per_block), busy_cores, 2)
 
 
 def _task_count(spark: SparkSession, n_blocks: int) -> int:

@@ -49,7 +49,7 @@ class _Layout:
             Variant(slice(end - model.n_topics, end), model.doc_prior - 1, model.term_prior - 1, model.seed)
             for model, end in zip(settings, ends, strict=True)
         ]
-        self.blocks = write_blocks(corpus, f"{folder}/blocks", n_blocks)
+        self.blocks = write_blocks(corpus, f"{folder}/blocks", self.width, n_blocks)
         matrices = self.blocks.matrices(_without_replanning(self.spark))
         self._matrices = self.blocks.deal(matrices, "block").sortWithinPartitions("block")
 
