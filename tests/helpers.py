@@ -2,13 +2,17 @@
 
 import io
 import math
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
+from tests import brute_force
 from topicloom.sources.versions import VersionedTable
 
 
@@ -61,6 +65,20 @@ def assert_same_rows(actual: DataFrame | list, expected: list, tolerance: float
     assert len(rows) == len(expected), f"{len(rows)} rows instead of {len(expected)}"
 
 
+def corpus_of(data_dir: str) -> list[list[str]]:
+    """Give the terms of each file, in path order."""
+    files = sorted(table_rows(data_dir, "corpus_files"), key=lambda row: row["path"])
+    return [brute_force.terms(row["text"]) for row in files]
+
+
+def assert_ranked(rows: list, n_topics: int, size: int, tie: str = "term") -> None:
+    """Check that each topic lists ``size`` terms of positive weight, the heaviest first."""
+    for topic in range(n_topics):
+        listed = sorted((row for row in rows if row.topic == topic), key=lambda row: (-row.weight, row[tie]))
+        assert [row.rank for row in listed] == list(range(1, size + 1))
+        assert all(row.weight > 0 for row in listed)
+
+
 def connect_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open DuckDB with a view for each table of the data folder."""
     connection = duckdb.connect()
@@ -83,3 +101,19 @@ def lose_executor_data(spark) -> None:
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     for rdd_id in spark._jsc.getPersistentRDDs():
         environment.blockManager().removeRdd(rdd_id)
+
+
+def side_by_side(request, run: Callable) -> dict[Callable, Future]:
+    """Call ``run`` with the ``job`` of every selected test that shares the fixture, in threads, and wait for all.
+
+    A job on small tables mostly waits for Spark, so several take little longer than one.
+    """
+    sharing = (test for test in request.session.items if request.node in test.listchain())
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in sharing if request.fixturename in test.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(run, job) for job in jobs}
+
+
+def for_jobs(*jobs: Callable):
+    """Mark a test to run with each of these as its ``job``."""
+    return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)

@@ -1,14 +1,18 @@
 """Streams give the batch result although rows come shuffled and repeated, and the job is stopped on the way."""
 
+import inspect
 import random
 from functools import partial
+from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from tests import brute_force
-from tests.helpers import assert_matches_sql, assert_same_rows, table_rows, tuples
+from tests.helpers import assert_matches_sql, assert_same_rows, for_jobs, side_by_side, table_rows, tuples
 from topicloom.plans import search_sql, store_sql, streams, streams_sql, tasks_sql
 from topicloom.plans.inputs import DOCUMENT_WRITES, TASK_CHANGES, corpus_terms
 from topicloom.sources import layers
@@ -20,96 +24,126 @@ from topicloom.topics.inference import Scorer, with_main_topic
 
 N_FILES = 4
 
-
-@pytest.fixture
-def consume(spark, tmp_path, monkeypatch):
-    """Feed a table to a job in four batches. The second is written but not committed, and so runs twice."""
-    monkeypatch.setattr(layers, "MAX_LAYERS", 1)
-    start = StreamJob.start
-
-    def start_and_fail(job, **trigger):
+ARRIVING_TABLES = {
+    streams.stream_topic_model: "corpus_files",
+    streams.stream_infer_topics: "corpus_files",
+    streams.stream_vocabulary: "corpus_files",
+    streams.stream_upsert_documents: "doc_upserts",
+    streams.stream_table_changes: "task_changes",
+    streams.stream_search_matches: "store_docs",
+    streams.stream_daily_buckets: "store_docs",
+    streams.stream_extended_stats: "store_docs",
+}
+
+SQL = {
+    streams.stream_upsert_documents: store_sql.MERGED_DOCUMENTS,
+    streams.stream_table_changes: tasks_sql.TASKS_AFTER_KEYED_CHANGES,
+    streams.stream_search_matches: search_sql.SAVED_SEARCH_MATCHES,
+    streams.stream_vocabulary: streams_sql.RUNNING_VOCABULARY,
+    streams.stream_daily_buckets: streams_sql.DAILY_BUCKETS,
+    streams.stream_extended_stats: streams_sql.SCORE_STATS_BY_SOURCE,
+}
+
+
+class Consumed(NamedTuple):
+    result: DataFrame
+    inbox: str
+    output_dir: str
+
+
+def consume(spark, job, data_dir: str, folder: Path) -> Consumed:
+    """Feed a table to a job in four batches: two before it is stopped, and two more before it is resumed."""
+    table = pq.read_table(f"{data_dir}/{ARRIVING_TABLES[job]}.parquet")
+    order = random.Random(3).sample(range(len(table)), len(table))
+    inbox, output_dir = folder / "inbox", str(folder / "out")
+    inbox.mkdir()
+    folders = dict.fromkeys({"data_dir", "model_dir"} & inspect.signature(job).parameters.keys(), data_dir)
+    resume = partial(job, spark, str(inbox), files_per_batch=1, output_dir=output_dir, **folders)
+    for number in range(N_FILES):
+        pq.write_table(table.take(order[number::N_FILES]), inbox / f"{number}.parquet")
+        if number == 1:
+            with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+                resume()
+    return Consumed(resume(), str(inbox), output_dir)
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, odd_dir, small_dir, tmp_path_factory):
+    """Run the jobs so that each one's second batch is written but not committed, and so comes twice."""
+    start, stopped = StreamJob.start, set()
+
+    def start_and_fail_once(job, **trigger):
         process = job.process
 
         def failing(batch, batch_no):
             process(batch, batch_no)
             assert batch_no == 0, "stopped on purpose"
 
-        job.process = failing
+        if job.folder not in stopped:
+            stopped.add(job.folder)
+            job.process = failing
         return start(job, **trigger)
 
-    def run(job, source_dir, name, **arguments):
-        table, inbox = pq.read_table(f"{source_dir}/{name}.parquet"), tmp_path / "inbox"
-        inbox.mkdir()
-        order = random.Random(3).sample(range(len(table)), len(table))
-        resume = partial(job, spark, str(inbox), files_per_batch=1, output_dir=str(tmp_path / "out"), **arguments)
-        for number in range(N_FILES):
-            pq.write_table(table.take(order[number::N_FILES]), inbox / f"{number}.parquet")
-            if number == 1:
-                stops = pytest.raises(StreamingQueryException, match="stopped on purpose")
-                with monkeypatch.context() as patched, stops:
-                    patched.setattr(StreamJob, "start", start_and_fail)
-                    resume()
-        return resume()
-
-    return run
-
-
-@pytest.mark.parametrize(
-    ("job", "table", "sql"),
-    [
-        pytest.param(streams.stream_vocabulary, "corpus_files", streams_sql.RUNNING_VOCABULARY, id="vocabulary"),
-        pytest.param(streams.stream_daily_buckets, "store_docs", streams_sql.DAILY_BUCKETS, id="daily buckets"),
-        pytest.param(streams.stream_extended_stats, "store_docs", streams_sql.SCORE_STATS_BY_SOURCE, id="statistics"),
-    ],
-)
-def test_aggregates(consume, odd_dir, job, table, sql):
-    assert_matches_sql(consume(job, odd_dir, table), sql, odd_dir)
-
-
-def test_search_matches(consume, odd_dir):
-    matches = consume(streams.stream_search_matches, odd_dir, "store_docs", data_dir=odd_dir)
-    assert_matches_sql(matches, search_sql.SAVED_SEARCH_MATCHES, odd_dir)
-
-
-def test_upserts(spark, consume, odd_dir, tmp_path):
-    merged = consume(streams.stream_upsert_documents, odd_dir, "doc_upserts", data_dir=odd_dir)
-    assert_matches_sql(merged, store_sql.MERGED_DOCUMENTS, odd_dir)
-    stream = read_inbox(spark, str(tmp_path / "inbox"), streams.DOC_UPSERTS, 1)
-    job = DocumentUpserts(stream, str(tmp_path / "out"), read_table(spark, odd_dir, "store_docs"), DOCUMENT_WRITES)
-    writes = {row["seq"]: brute_force.json_object(row["payload"], float) for row in table_rows(odd_dir, "doc_upserts")}
-    refused = [(seq,) for seq, write in writes.items() if not brute_force.is_accepted(write)]
-    assert_same_rows(job.refused().select("seq"), refused)
+    def run(job):
+        data_dir = small_dir if job is streams.stream_topic_model else odd_dir
+        return consume(spark, job, data_dir, tmp_path_factory.mktemp(job.__name__))
 
+    # PySpark prepares its calls from the JVM on the first stream, and cannot do so in several threads at once.
+    streams.stream_vocabulary(spark, str(tmp_path_factory.mktemp("no_files")))
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(layers, "MAX_LAYERS", 1)
+        patched.setattr(StreamJob, "start", start_and_fail_once)
+        return side_by_side(request, run)
 
-def test_table_changes(spark, consume, odd_dir, tmp_path):
-    changed = consume(streams.stream_table_changes, odd_dir, "task_changes", data_dir=odd_dir)
-    assert_matches_sql(changed, tasks_sql.TASKS_AFTER_KEYED_CHANGES, odd_dir)
-    stream = read_inbox(spark, str(tmp_path / "inbox"), streams.TASK_CHANGE_LOG, 1)
-    job = TableChanges(stream, str(tmp_path / "out"), read_table(spark, odd_dir, "job_tasks"), TASK_CHANGES)
-    log = table_rows(odd_dir, "task_changes")
-    known = ("insert", "update", "delete")
-    unusable = {(row["change_seq"],) for row in log if row["task_id"] is None or row["op"] not in known}
-    assert_same_rows(job.set_aside().select("change_seq"), list(unusable))
 
-
-def test_inference(spark, consume, odd_dir):
-    in_one_batch = with_main_topic(Scorer(load_model(spark, odd_dir)).score(corpus_terms(spark, odd_dir)))
-    scored = consume(streams.stream_infer_topics, odd_dir, "corpus_files", model_dir=odd_dir)
-    assert_same_rows(scored, tuples(in_one_batch))
+@pytest.fixture
+def consumed(runs, job) -> Consumed:
+    return runs[job].result()
 
 
-def test_a_learned_model_counts_every_occurrence_once_and_finds_topics(spark, consume, small_dir, tmp_path):
-    rows = consume(streams.stream_topic_model, small_dir, "corpus_files", data_dir=small_dir).collect()
+@for_jobs(streams.stream_topic_model)
+def test_a_learned_model_counts_every_occurrence_once_and_finds_topics(spark, consumed, small_dir):
+    rows = consumed.result.collect()
     known = {row["term"] for row in table_rows(small_dir, "model_vocab")}
     texts = [row["text"] for row in table_rows(small_dir, "corpus_files")]
     documents = [[term for term in brute_force.terms(text) if term in known] for text in texts]
     assert len(rows) == 100 and {row.n_docs for row in rows} == {sum(map(bool, documents))}
     assert brute_force.overlap_ratio(rows, documents) >= 1.5
-    saved = load_model(spark, str(tmp_path / "out/model"))
+
+    saved = load_model(spark, f"{consumed.output_dir}/model")
     learned = {row.term: sum(row.topic_weights) for row in saved.terms.collect()}
     assert learned == pytest.approx(dict.fromkeys(known, 0) | brute_force.vocabulary(documents, n_common=0))
 
 
+@for_jobs(*SQL)
+def test_against_sql(consumed, odd_dir, job):
+    assert_matches_sql(consumed.result, SQL[job], odd_dir)
+
+
+@for_jobs(streams.stream_upsert_documents)
+def test_refused_writes_are_set_aside_once(spark, consumed, odd_dir):
+    stream = read_inbox(spark, consumed.inbox, streams.DOC_UPSERTS, 1)
+    reopened = DocumentUpserts(stream, consumed.output_dir, read_table(spark, odd_dir, "store_docs"), DOCUMENT_WRITES)
+    writes = {row["seq"]: brute_force.json_object(row["payload"], float) for row in table_rows(odd_dir, "doc_upserts")}
+    refused = [(seq,) for seq, write in writes.items() if not brute_force.is_accepted(write)]
+    assert_same_rows(reopened.refused().select("seq"), refused)
+
+
+@for_jobs(streams.stream_table_changes)
+def test_unusable_changes_are_set_aside_once(spark, consumed, odd_dir):
+    stream = read_inbox(spark, consumed.inbox, streams.TASK_CHANGE_LOG, 1)
+    reopened = TableChanges(stream, consumed.output_dir, read_table(spark, odd_dir, "job_tasks"), TASK_CHANGES)
+    log, known = table_rows(odd_dir, "task_changes"), ("insert", "update", "delete")
+    unusable = {(row["change_seq"],) for row in log if row["task_id"] is None or row["op"] not in known}
+    assert_same_rows(reopened.set_aside().select("change_seq"), list(unusable))
+
+
+@for_jobs(streams.stream_infer_topics)
+def test_scores_equal_those_of_one_batch(spark, consumed, odd_dir):
+    in_one_batch = with_main_topic(Scorer(load_model(spark, odd_dir)).score(corpus_terms(spark, odd_dir)))
+    assert_same_rows(consumed.result, tuples(in_one_batch))
+
+
 def test_an_empty_inbox_leaves_the_table_as_it_was(spark, odd_dir, tmp_path):
     assert streams.stream_vocabulary(spark, str(tmp_path)).isEmpty()
     unchanged = streams.stream_table_changes(spark, str(tmp_path), data_dir=odd_dir)

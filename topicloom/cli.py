@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.plans import estimates, fitting, saved_model, search, store, streams, tasks, text
+from topicloom.plans import database, estimates, fitting, saved_model, search, store, streams, tasks, text
 from topicloom.session import local_session
 from topicloom.sources.versions import VersionedTable
 
@@ -21,7 +21,7 @@ def find_jobs() -> dict[str, Job]:
     """Collect the public functions of ``plans`` that take a session first and return a DataFrame."""
     return {
         name: function
-        for module in (text, fitting, saved_model, search, estimates, store, tasks, streams)
+        for module in (text, fitting, saved_model, search, estimates, store, tasks, database, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
@@ -30,7 +30,7 @@ def find_jobs() -> dict[str, Job]:
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     is_public = not function.__name__.startswith("_")
-    return is_public and next(iter(signature.parameters)) == "spark" and signature.return_annotation is DataFrame
+    return is_public and list(signature.parameters)[:1] == ["spark"] and signature.return_annotation is DataFrame
 
 
 def job_arguments(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
@@ -58,7 +58,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
-    parser.add_argument("input", metavar="INPUT", help="the data folder, text files, model or inbox that the job reads")
+    parser.add_argument("input", metavar="INPUT", help="the data folder, texts, model, inbox or database to read")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an argument of the job")
     parser.add_argument("--save", metavar="FOLDER", help="publish the result there instead of showing its first rows")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine with this many cores")

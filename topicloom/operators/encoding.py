@@ -14,17 +14,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from topicloom.operators.arrays import split_to_lists
+from topicloom.session import shuffle_tasks
 from topicloom.sources.workspace import fresh_folder
 
 # A chunk ends with the Arrow batch that takes it past this size, at some four million occurrences.
 CHUNK_BYTES = 48 * 2**20
 
+# Each scanning task has this many chunk numbers. It is a prime, so that their remainders spread over any tasks.
+_CHUNK_NUMBERS = 2**31 - 1
+
 # Documents and terms are written as rows of one table, so that a repeated task replaces both together.
 _ENCODED_COLUMNS = (
     StructType()
@@ -104,8 +108,7 @@ class EncodedDocuments:
             summaries = summary(found, known[value].combine_chunks())
             return pa.table([*documents.select(columns).columns, *summaries.flatten()], schema=arrow_schema)
 
-        chunks = self._documents.groupBy("_chunk").cogroup(entries.groupBy("_chunk"))
-        return chunks.applyInArrow(summarise_chunk, schema)
+        return _by_chunk(self._documents).cogroup(_by_chunk(entries)).applyInArrow(summarise_chunk, schema)
 
 
 def encode(documents: DataFrame, by: Sequence[str] = (), chunk_bytes: int = CHUNK_BYTES) -> EncodedDocuments:
@@ -115,7 +118,7 @@ def encode(documents: DataFrame, by: Sequence[str] = (), chunk_bytes: int = CHUN
     arrow_schema = to_arrow_schema(schema)
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_number = TaskContext.get().partitionId() << 32
+        first_number = TaskContext.get().partitionId() * _CHUNK_NUMBERS
         for number, chunk in enumerate(_chunks(batches, chunk_bytes), first_number):
             for part in _encode_chunk(chunk, by):
                 numbered = part.append_column("_chunk", pa.repeat(number, len(part)))
@@ -133,6 +136,13 @@ def encode(documents: DataFrame, by: Sequence[str] = (), chunk_bytes: int = CHUN
     )
 
 
+def _by_chunk(rows: DataFrame) -> GroupedData:
+    """Group rows by chunk, dealing the chunks out in turn; hashing so few keys would do it unevenly."""
+    n_tasks = shuffle_tasks(rows.sparkSession)
+    assigned = rows.withColumn("_task", (F.col("_chunk") % n_tasks).cast("int"))
+    return assigned.repartitionById(n_tasks, "_task").groupBy("_task", "_chunk")
+
+
 def _chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.Table]:
     gathered, size = [], 0
     for batch in batches:

@@ -1,31 +1,20 @@
 """Joins of many rows, some with very frequent keys, to a table of unknown size."""
 
-import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from topicloom.session import broadcast_limit, shuffle_tasks
 from topicloom.sources.workspace import materialize
 
-# A key outside the most frequent HOT_KEYS holds at most 1/HOT_KEYS of the rows, and is joined without salt.
-HOT_KEYS = 10_000
-
-# A frequent key is cut into pieces so small that this many of them make up an average shuffle partition.
-_PIECES_PER_PARTITION = 4
+# A frequent key is cut into pieces so small that this many of them make up an average task of the join.
+_PIECES_PER_TASK = 4
 
 _WORD_BYTES = 8
-_SIZE_UNITS = ["", "k", "m", "g", "t", "p"]
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """Return how many bytes the session allows a broadcast to hold; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** _SIZE_UNITS.index(unit)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -63,6 +52,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
     hot = F.broadcast(_salts_per_key(rows, on))
     n_salts = F.coalesce("_salts", F.lit(1))
+    # The salt follows the row's partition, not its position, so a repeated task sends every row the same way.
     # Null keys match nothing, so their rows can go anywhere without copies on the table's side.
     has_null = reduce(or_, (F.col(name).isNull() for name in on))
     salt = F.when(has_null, F.spark_partition_id()).otherwise(F.spark_partition_id() % n_salts)
@@ -72,12 +62,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
 
 def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """List those of the ``HOT_KEYS`` most frequent keys that need cutting, with their number of ``_salts``."""
-    counts = rows.dropna(subset=on).groupBy(*on).agg(F.count("*").alias("_rows"))
-    hot = materialize(counts.orderBy(F.desc("_rows"), *on).limit(HOT_KEYS))
-    n_pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_salt = max((hot.agg(F.sum("_rows")).first()[0] or 0) / n_pieces, 1)
-    return hot.select(*on, F.ceil(F.col("_rows") / rows_per_salt).alias("_salts")).where(F.col("_salts") > 1)
+    """List the keys that fill more than one piece, with their number of ``_salts``. There are fewer than pieces."""
+    counts = materialize(rows.dropna(subset=on).groupBy(*on).agg(F.count("*").alias("_rows")))
+    n_pieces = _PIECES_PER_TASK * shuffle_tasks(rows.sparkSession)
+    rows_per_piece = max((counts.agg(F.sum("_rows")).first()[0] or 0) / n_pieces, 1)
+    n_salts = F.ceil(F.col("_rows") / rows_per_piece)
+    return materialize(counts.where(n_salts > 1).select(*on, n_salts.alias("_salts")))
 
 
 def translate_lists(rows: DataFrame, keys: Sequence[str], column: str, dictionary: DataFrame) -> DataFrame:

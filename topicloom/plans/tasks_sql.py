@@ -14,7 +14,7 @@ _UPDATED_VALUES = ", ".join(
 )
 
 # A task lives from the first insert after its last delete, or from the start if it was there and never deleted.
-_AFTER_KEYED_CHANGES = f"""
+ROWS_AFTER_KEYED_CHANGES = f"""
 WITH log AS ({_CHANGES} WHERE task_id IS NOT NULL),
 deleted AS (SELECT task_id, max(change_seq) AS deleted_at FROM log WHERE op = 'delete' GROUP BY task_id),
 born AS (
@@ -32,11 +32,7 @@ FROM born t LEFT JOIN log u
 GROUP BY t.task_id
 """
 
-TASKS_AFTER_KEYED_CHANGES = f"SELECT * EXCLUDE (resume_data) FROM ({_AFTER_KEYED_CHANGES})"
-
-DATABASE_TASKS_AFTER_CHANGES = f"""
-SELECT task_id, kind, task_state, priority, task_cost, hex(resume_data) AS resume_hex FROM ({_AFTER_KEYED_CHANGES})
-"""
+TASKS_AFTER_KEYED_CHANGES = f"SELECT * EXCLUDE (resume_data) FROM ({ROWS_AFTER_KEYED_CHANGES})"
 
 TASKS_AFTER_ALL_CHANGES = f"""
 {TASKS_AFTER_KEYED_CHANGES}
@@ -91,8 +87,3 @@ SELECT (SELECT coalesce(max(task_id), 0) FROM job_tasks) + row_number() OVER (OR
        source_id, 'queued' AS task_state, index_name, doc_id
 FROM store_docs WHERE status = 'review'
 """
-
-URGENT_TASKS = """
-SELECT task_id, source_id, source_name, task_state, priority, task_cost
-FROM job_tasks LEFT JOIN data_sources USING (source_id) WHERE priority >= 3
-"""

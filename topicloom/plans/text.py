@@ -25,6 +25,7 @@ from topicloom.plans.inputs import (
 )
 from topicloom.plans.outputs import Outputs
 from topicloom.sources.tables import read_table, spread
+from topicloom.sources.text_files import read_text_files
 from topicloom.sources.workspace import materialize
 
 SENTENCE_VOCAB_SIZE = 20
@@ -33,6 +34,11 @@ SENTENCE_VOCAB_SIZE = 20
 VOCABULARY_SETTINGS = {"default": (SENTENCE_VOCAB_SIZE, 0), "by_count": (5000, 5), "by_share": (5000, 0.01)}
 
 
+def whole_text_files(spark: SparkSession, location: str) -> DataFrame:
+    """Read a file, a folder tree or a glob as a table with one document per file."""
+    return read_text_files(spark, location)
+
+
 def assign_doc_ids(spark: SparkSession, source: CorpusSource) -> DataFrame:
     """Number all files from 0 in path order, marking the first and giving each text's length in code points."""
     lengths = read_corpus(spark, source).select("path", F.length("text").cast("long").alias("n_chars"))

@@ -1,22 +1,54 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session for one machine, and the limits that the operators read from any session."""
 
+import re
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # The jobs give the same results without these settings; they only save time on one machine.
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.python.unix.domain.socket.enabled": "true",
 }
 
+_SIZE_UNITS = ["", "k", "m", "g", "t", "p"]
+
 
 def local_session(cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on this machine. On a cluster, use the one that ``spark-submit`` configures."""
     sizing = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(cores)}
     builder = SparkSession.builder.appName("topicloom").master(f"local[{cores}]")
     return builder.config(map={**LOCAL_SETTINGS, **sizing, **(settings or {})}).getOrCreate()
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return how many bytes the session allows a broadcast to hold; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * 1024 ** _SIZE_UNITS.index(unit)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Return how many tasks should share a shuffle: as many as the session asks for, and one for each core at least."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def copy_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Copy a session with some SQL settings changed, so that the caller's other queries don't see them."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if defaults.get(name) != value:
+            # Spark refuses the settings that belong to the whole application, which both sessions share anyway.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
+    return session

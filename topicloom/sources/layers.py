@@ -54,12 +54,16 @@ class LayeredTable:
         self._written: dict[OwnFolder, int] = {}
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """Read the table as of the layers numbered below ``before``; with ``keys``, only the rows that have them."""
+        """Read the table as of the layers numbered below ``before``; with ``keys``, only the rows they identify."""
         parts = self._parts(before)
         if keys is not None:
             parts = [rows.join(keys, keys.columns, "left_semi").select(*rows.columns) for rows in parts]
         return self._merged(*parts)
 
+    def read_unmerged(self, before: int | None = None) -> DataFrame:
+        """Read the rows of the last full version and of the layers since, as they were written."""
+        return reduce(DataFrame.unionByName, (part.drop(LAYER) for part in self._parts(before)))
+
     def add(self, rows: DataFrame, number: int | None = None) -> None:
         """Write the changed rows as a layer, or the whole table if it is new or has enough layers."""
         number = self._versions.next_number() if number is None else number

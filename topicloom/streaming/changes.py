@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators import changes, upserts, writes
-from topicloom.operators.joins import distinct_keys
+from topicloom.operators.joins import distinct_keys, lookup
 from topicloom.sources.layers import LayeredTable, folding, replacing
 from topicloom.sources.workspace import materialize
 from topicloom.streaming.job import StreamJob, no_rows_like
@@ -61,9 +61,11 @@ class TableChanges(StreamJob):
         checked = changes.check_changes(materialize(changes.bind_changes(batch, self._start.schema, form)), form)
         self._set_aside.add(checked.set_aside, batch_no)
         self._history.add(checked.accepted, batch_no)
+
         keys = distinct_keys(checked.accepted, [form.key])
         start = materialize(self._start.join(keys, form.key, "left_semi"))
-        judged = changes.judge_inserts(start, materialize(self._history.read(batch_no + 1, keys)), form)
+        history = lookup(self._history.read_unmerged(before=batch_no + 1), keys, [form.key], "left_semi")
+        judged = changes.judge_inserts(start, materialize(changes.still_relevant(materialize(history), form)), form)
         self._table.add(changes.changed_rows(start, judged.accepted, form), batch_no)
 
     def result(self) -> DataFrame:

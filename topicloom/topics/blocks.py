@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from topicloom.operators.arrays import scramble, split_to_lists
+from topicloom.session import shuffle_tasks
 from topicloom.sources import filesystem
 from topicloom.sources.versions import VersionedTable
 from topicloom.topics.corpus import Corpus
@@ -152,11 +153,11 @@ def write_blocks(corpus: Corpus, path: str, n_topics: int, n_blocks: int | None
     table = VersionedTable(spark, path)
     if (earlier := table.latest()) is not None:
         count = json.loads(filesystem.read_text(spark, f"{earlier.path}/{_DESCRIPTION_FILE}"))["n_blocks"]
-        return Blocks(earlier.path, schema, count, _task_count(spark, count))
+        return Blocks(earlier.path, schema, count, min(count, shuffle_tasks(spark)))
 
     count = n_blocks or _block_count(spark, corpus.n_tokens, n_topics)
     with table.new_version() as folder:
-        blocks = Blocks(folder.path, schema, count, _task_count(spark, count))
+        blocks = Blocks(folder.path, schema, count, min(count, shuffle_tasks(spark)))
         members = blocks.group(documents.withColumn("block", F.pmod("doc_hash", count).cast("int")), "block")
         packed = members.applyInArrow(lambda rows: _pack(rows, count), schema)
         packed.write.options(**LARGE_ROWS).parquet(folder.path)
@@ -168,8 +169,3 @@ def _block_count(spark: SparkSession, n_tokens: int, n_topics: int) -> int:
     tokens_per_block = BLOCK_TOKENS * min(BLOCK_TOPICS / n_topics, 1)
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / MIN_BLOCK_TOKENS))
     return max(math.ceil(n_tokens / tokens_per_block), busy_cores, 2)
-
-
-def _task_count(spark: SparkSession, n_blocks: int) -> int:
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(n_blocks, max(configured, spark.sparkContext.defaultParallelism))

@@ -16,10 +16,11 @@ from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
+from topicloom.session import copy_session
 from topicloom.sources.filesystem import OwnFolder
 from topicloom.sources.versions import VersionedTable
 from topicloom.sources.workspace import fresh_folder, materialize
@@ -50,7 +51,8 @@ class _Layout:
             for model, end in zip(settings, ends, strict=True)
         ]
         self.blocks = write_blocks(corpus, f"{folder}/blocks", self.width, n_blocks)
-        matrices = self.blocks.matrices(_without_replanning(self.spark))
+        # Iterations run in the session of the matrices. Their partitions are fixed, so replanning would only cost time.
+        matrices = self.blocks.matrices(copy_session(self.spark, {"spark.sql.adaptive.enabled": "false"}))
         self._matrices = self.blocks.deal(matrices, "block").sortWithinPartitions("block")
 
     @contextmanager
@@ -93,16 +95,6 @@ class _Layout:
         return self._matrices.groupBy("block").cogroup(inboxes).applyInArrow(step, messages.SCHEMA)
 
 
-def _without_replanning(spark: SparkSession) -> SparkSession:
-    """Copy the session with adaptive execution off. An iteration's partitions are fixed, so it would only cost time."""
-    session = spark.newSession()
-    defaults = session.conf.getAll
-    for name, value in {**spark.conf.getAll, "spark.sql.adaptive.enabled": "false"}.items():
-        if defaults.get(name) != value:
-            session.conf.set(name, value)
-    return session
-
-
 @dataclass(frozen=True)
 class Training:
     """The expected counts of one or several models of a corpus after ``iteration`` iterations."""
