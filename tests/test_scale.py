@@ -51,6 +51,15 @@ def test_the_previous_row_is_found_across_tasks(skewed):
     assert_same_rows(ranking.with_previous(rows, ["key"], "id", "id", "previous"), tuples(expected))
 
 
+@pytest.mark.parametrize(("n_rows", "at_most"), [(N_ROWS, N_ROWS // 10), (12, 24), (0, 0)])
+def test_contenders_are_few_and_hold_every_top_row_with_its_ties(spark, n_rows, at_most):
+    rows = spark.range(n_rows).selectExpr("id", "posexplode(array(hash(id), id DIV 25)) AS (list, score)")
+    kept = set(ranking.contenders(rows, "list", "id", F.col("score"), 10).collect())
+    ranked = rows.withColumn("rank", F.rank().over(Window.partitionBy("list").orderBy(F.desc("score"))))
+    assert set(ranked.where("rank <= 10").drop("rank").collect()) <= kept
+    assert len(kept) <= at_most
+
+
 def test_a_broadcast_is_decided_by_measured_bytes(spark):
     def few_rows(value):
         return spark.range(10).select(value)

@@ -38,6 +38,12 @@ def test_a_file_folder_or_glob_is_read_unchanged(spark, folder, location, names)
     assert_same_rows(read_text_files(spark, f"{folder}{location}"), expected)
 
 
+def test_a_filter_on_the_path_opens_no_other_file(spark, folder):
+    files = read_text_files(spark, str(folder))
+    (folder / "copy.txt").unlink()
+    assert tuples(files.where("path = 'old/a+b top%20.gz'")) == [("old/a+b top%20.gz", "größe", 7)]
+
+
 def test_bytes_that_are_no_text_do_not_stop_the_read(spark, tmp_path):
     # A made-up file in the wrong encoding.
     (tmp_path / "latin.txt").write_bytes(b"caf\xe9")

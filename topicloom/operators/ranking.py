@@ -42,8 +42,7 @@ def close_gaps(stored: DataFrame, name: str, start: int = 0) -> Numbered:
     place_in_range = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
     sizes = dict(stored.groupBy(range_no).count().collect())
     offsets = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start))
-    # One literal for all offsets, where ``lit`` would make a call to the JVM for each.
-    offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), range_no)
+    offset = _look_up(offsets, "bigint", range_no)
     return Numbered(stored.withColumn(name, offset + place_in_range), sum(sizes.values()))
 
 
@@ -71,3 +70,21 @@ def top_per_group(
     candidates = frame if by else frame.orderBy(*order).limit(size)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return candidates.withColumn(name, rank).where(F.col(name) <= size)
+
+
+def contenders(rows: DataFrame, group: str, key: str, score: Column, size: int) -> DataFrame:
+    """Keep every row that can be among the ``size`` highest scores of its group, and few others.
+
+    This spares ``top_per_group`` sorting all rows. A group's rows are hashed by key into ``size`` buckets.
+    At least ``size`` rows reach the lowest of the buckets' best scores, so none below it can rank. That
+    floor is collected for each group, so groups must be few and numbered from 0, as topics are.
+    """
+    buckets = rows.groupBy(group, F.pmod(F.xxhash64(key), max(size, 1))).agg(F.max(score).alias("best"))
+    floors = dict(buckets.groupBy(group).agg(F.when(F.count("best") == size, F.min("best"))).collect())
+    floor = _look_up([floors.get(number) for number in range(max(floors, default=0) + 1)], "double", F.col(group))
+    return rows.where(floor.isNull() | (score >= floor))
+
+
+def _look_up(values: list, kind: str, position: Column) -> Column:
+    """Index a list that enters the plan as one literal, where ``lit`` would make a call to the JVM for each value."""
+    return F.get(F.from_json(F.lit(json.dumps(values)), f"array<{kind}>"), position)

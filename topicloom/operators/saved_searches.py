@@ -122,8 +122,8 @@ def _contradicts_itself(fields: SearchableFields) -> Column:
     """Tell whether a search wants two different values of a field that holds only one."""
     plain_terms = [name for name in fields.terms if name not in fields.lists]
     clauses = F.filter(_clauses(), lambda clause: clause["field"].isin(plain_terms))
-    wishes = F.array_distinct(F.transform(clauses, lambda clause: F.struct(clause["field"], clause["value"])))
-    return F.size(wishes) > F.size(F.array_distinct(clauses["field"]))
+    wanted = F.array_distinct(F.transform(clauses, lambda clause: F.struct(clause["field"], clause["value"])))
+    return F.size(wanted) > F.size(F.array_distinct(clauses["field"]))
 
 
 def _anchor(name: str, value: Column) -> Column:

@@ -68,7 +68,7 @@ def topic_buckets_by_source(
 def topic_coherence(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, size: int = TERMS_PER_TOPIC
 ) -> DataFrame:
-    """Judge each topic by how often its heaviest words occur together in the corpus."""
+    """Rate each topic by how often its heaviest words occur together in the corpus."""
     model = load_model(spark, model_dir or data_dir)
     files = corpus_terms(spark, data_dir, tokenizer=model.tokenizer)
     return quality.coherence(_heaviest_terms(model, size), files, ["path"], model.settings.n_topics, size)

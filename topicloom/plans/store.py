@@ -9,13 +9,16 @@ from topicloom.operators import records, upserts, writes
 from topicloom.operators.joins import lookup
 from topicloom.plans.inputs import DOCUMENT_KEYS, DOCUMENT_WRITES, read_store
 from topicloom.plans.outputs import Outputs
-from topicloom.sources.search_server import HttpTransport, Transport, send_documents
+from topicloom.sources.search_server import DEFAULT_LIMITS, BulkLimits, HttpTransport, Transport, send_documents
 from topicloom.sources.tables import read_table, spread
 
 JSON_FIELDS = ("serial_no", "author", "score", "tags", "ratings", "meta", "body")
 
 ARCHIVED = "archived"
 
+# How many tasks may send to a search server at once, however large the cluster is.
+MAX_SENDERS = 256
+
 
 def _checked_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return writes.check_writes(spread(read_table(spark, data_dir, "doc_upserts")), DOCUMENT_WRITES)
@@ -55,7 +58,13 @@ def refresh_buckets_after_upserts(
 
 
 def publish_to_search_server(
-    spark: SparkSession, data_dir: str, *, endpoint: str | Transport, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    endpoint: str | Transport,
+    limits: BulkLimits = DEFAULT_LIMITS,
+    max_senders: int = MAX_SENDERS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Send the log of partial writes to a search server's bulk ``endpoint``, a URL or a transport.
 
@@ -65,8 +74,8 @@ def publish_to_search_server(
     outputs, checked = Outputs(spark, output_dir), _checked_writes(spark, data_dir)
     outputs.publish("refused", writes.refused_writes(checked))
     transport = HttpTransport(endpoint) if isinstance(endpoint, str) else endpoint
-    documents = writes.partial_documents(checked, DOCUMENT_WRITES)
-    return outputs.publish("receipts", send_documents(documents, *DOCUMENT_KEYS, transport))
+    documents = writes.partial_documents(checked, DOCUMENT_WRITES).coalesce(max_senders)
+    return outputs.publish("receipts", send_documents(documents, *DOCUMENT_KEYS, transport, limits))
 
 
 def enrich_store_from_table(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -50,10 +50,13 @@ class BulkLimits:
     first_pause: float = 1.0
 
 
+DEFAULT_LIMITS = BulkLimits()
+
+
 def send_documents(
-    documents: DataFrame, collection: str, doc_id: str, transport: Transport, limits: BulkLimits = BulkLimits()
+    documents: DataFrame, collection: str, doc_id: str, transport: Transport, limits: BulkLimits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Upsert each row's JSON ``document`` from the executors, and add the server's ``status`` and ``error``.
+    """Upsert each row's JSON ``document``, one request at a time per partition, and add ``status`` and ``error``.
 
     There must be one row per document. Then neither the order of requests nor their repetition after a
     lost task changes what the server holds. Sending happens when the result is computed, so write it once.

@@ -20,8 +20,11 @@ def read_text_files(spark: SparkSession, location: str) -> DataFrame:
     """
     root = filesystem.qualified(spark, _root_folder(spark, location)).rstrip("/") + "/"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
+    # Spark applies filters on its own file metadata to the listing, so a filter on ``path`` opens no other file.
+    # That path is escaped as in a URI, where a plus sign stands for itself.
+    full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return files.select(
-        F.substr("path", F.lit(len(root) + 1)).alias("path"),
+        F.substr(full_path, F.lit(len(root) + 1)).alias("path"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
         F.col("length").alias("n_bytes"),
     )

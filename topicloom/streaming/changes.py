@@ -65,8 +65,9 @@ class TableChanges(StreamJob):
         keys = distinct_keys(checked.accepted, [form.key])
         start = materialize(self._start.join(keys, form.key, "left_semi"))
         history = lookup(self._history.read_unmerged(before=batch_no + 1), keys, [form.key], "left_semi")
-        judged = changes.judge_inserts(start, materialize(changes.still_relevant(materialize(history), form)), form)
-        self._table.add(changes.changed_rows(start, judged.accepted, form), batch_no)
+        relevant = materialize(changes.still_relevant(materialize(history), form))
+        screened = changes.screen_first_inserts(start, relevant, form)
+        self._table.add(changes.changed_rows(start, screened.accepted, form), batch_no)
 
     def result(self) -> DataFrame:
         return self._table.read().where("is_live").drop("is_live")

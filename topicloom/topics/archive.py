@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.mixtures import are_counts, dominant_topic, extreme_topics, form_a_mixture, total_weight
-from topicloom.operators.ranking import top_per_group
+from topicloom.operators.ranking import contenders, top_per_group
 from topicloom.sources.workspace import materialize
 
 # Mixtures that agree to this many decimals tie, so that the last bits of a division decide no rank.
@@ -52,8 +52,8 @@ def typical_documents(documents: DataFrame, key: str, n_topics: int, size: int =
     cells = usable.select(key, "doc_total", F.posexplode(weights).alias("topic", "weight"))
     shares = cells.withColumn("weight", F.col("weight") / F.col("doc_total"))
     # ``round`` would convert every weight to a decimal number first, which takes longer than all the rest.
-    rounded = shares.withColumn("_rounded", F.floor(F.col("weight") * 10**RANK_DECIMALS + 0.5))
-    return top_per_group(rounded, ["topic"], [F.desc("_rounded"), key], size).drop("_rounded")
+    rounded = F.floor(F.col("weight") * 10**RANK_DECIMALS + 0.5)
+    return top_per_group(contenders(shares, "topic", key, rounded, size), ["topic"], [rounded.desc(), key], size)
 
 
 def dominant_topic_buckets(documents: DataFrame, group: str, n_topics: int, size: int = 100) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators.joins import lookup
-from topicloom.operators.ranking import top_per_group
+from topicloom.operators.ranking import contenders, top_per_group
 from topicloom.operators.tokenizer import LETTER_TERMS, Tokenizer
 from topicloom.sources.workspace import materialize
 from topicloom.topics.corpus import Corpus
@@ -48,8 +48,7 @@ class TopicModel:
 
     def matrix(self) -> DataFrame:
         """List the topic matrix: every term once for each ``topic``, with its ``expected_count``."""
-        cells = F.posexplode("topic_weights").alias("topic", "expected_count")
-        return self.terms.select("*", cells).drop("topic_weights")
+        return _cells(self.terms)
 
     def topic_totals(self) -> list[float]:
         """Sum each topic's expected counts over the whole vocabulary."""
@@ -58,24 +57,33 @@ class TopicModel:
     def top_terms(
         self, size: int = TERMS_PER_TOPIC, order: Sequence[Column | str] | None = None, by: Sequence[str] = ()
     ) -> DataFrame:
-        """Rank each topic's heaviest terms, by default by ``weight`` and then by ``term_id``.
+        """Rank each topic's heaviest terms. Ties go by ``term_id``, unless ``order`` settles them otherwise.
 
         ``weight`` is the term's ``expected_count`` over ``topic_total``, the topic's sum across the
         whole vocabulary. ``by`` names the columns that tell the models of separate groups apart.
         """
         if by:
-            terms = lookup(self.terms, materialize(self.terms.groupBy(*by).agg(self._sums().alias("_totals"))), by)
+            totals = materialize(self.terms.groupBy(*by).agg(self._sums().alias("_totals")))
+            cells = _weighted_cells(lookup(self.terms, totals, by))
         else:
-            terms = self.terms.withColumn("_totals", F.lit(self.topic_totals()))
-        cells = replace(self, terms=terms).matrix().withColumn("topic_total", F.get("_totals", "topic"))
-        weighted = cells.withColumn("weight", F.try_divide("expected_count", "topic_total")).drop("_totals")
-        return top_per_group(weighted, [*by, "topic"], order or [F.desc("weight"), "term_id"], size)
+            all_cells = _weighted_cells(self.terms.withColumn("_totals", F.lit(self.topic_totals())))
+            cells = contenders(all_cells, "topic", "term_id", F.col("weight"), size)
+        return top_per_group(cells, [*by, "topic"], order or [F.desc("weight"), "term_id"], size)
 
     def _sums(self) -> Column:
         sums = (F.sum(F.col("topic_weights")[topic]) for topic in range(self.settings.n_topics))
         return F.array(*map(F.zeroifnull, sums))
 
 
+def _cells(terms: DataFrame) -> DataFrame:
+    return terms.select("*", F.posexplode("topic_weights").alias("topic", "expected_count")).drop("topic_weights")
+
+
+def _weighted_cells(terms: DataFrame) -> DataFrame:
+    totalled = _cells(terms).withColumn("topic_total", F.get("_totals", "topic")).drop("_totals")
+    return totalled.withColumn("weight", F.try_divide("expected_count", "topic_total"))
+
+
 def ranked_words() -> Column:
     """Aggregate rows of ``top_terms`` to the list of their terms, the heaviest first."""
     return F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
