@@ -39,6 +39,7 @@ def documents(spark):
         ({"range": {"n": (30, 20)}}, []),
         ({"range": {"n": (None, 20)}}, []),
         ({"term": {"cat": None}}, []),
+        ({"term": {"cat": 5}}, []),
         ({"term": {"CAT": "a"}}, []),
         ({"term": {"cat.inner": "a"}}, []),
     ],

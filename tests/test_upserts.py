@@ -1,6 +1,7 @@
 """Partial writes, against applying them one at a time."""
 
 import json
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import functions as F
@@ -112,3 +113,30 @@ def test_stored_counts_ignore_writes_that_the_store_has_overtaken(spark, odd_dir
     refreshed = upserts.refresh_counts(stored_counts, ahead, late, DOCUMENT_WRITES, "index_name", "category")
     expected = recount(upserts.merge_writes(original, writes, DOCUMENT_WRITES))
     assert_same_rows(refreshed.where("count_after > 0").drop("count_before"), tuples(expected))
+
+
+def test_values_of_added_fields_are_counted_once_per_document(spark, data_dir):
+    expected = Counter()
+    for (index, _), document in expected_documents(data_dir).items():
+        own = {f"/{name.replace('~', '~0').replace('/', '~1')}": value for name, value in document.items()}
+        for path, value in (own | {f"/meta/{name}": value for name, value in document.get("meta", {}).items()}).items():
+            elements = value if isinstance(value, list) else [value]
+            expected.update({(index, path, repr(element)) for element in elements if element is not None})
+    typed = {f"/{name}" for name in [*table_rows(data_dir, "store_docs")[0], "meta/region", "meta/editor"]}
+
+    rows = store.added_field_buckets(spark, data_dir).collect()
+    found = [(row.index_name, row.path, repr(json.loads(row.value)), row.doc_count) for row in rows]
+    assert_same_rows(found, [(*key, count) for key, count in expected.items() if key[1] not in typed])
+    for field in {row[:2] for row in rows}:
+        ranked = sorted((row for row in rows if row[:2] == field), key=lambda row: (-row.doc_count, row.value))
+        assert [row.rank for row in ranked] == list(range(1, len(ranked) + 1))
+
+
+def test_added_fields_can_be_shown_as_typed_columns(spark):
+    form = WriteFormat(["id"], "n", "body", StructType.fromDDL("live boolean"))
+    log = [(1, 1, '{"a/b":9007199254740993,"seen":["x",null]}'), (2, 2, '{"a/b":"7","seen":[1]}'), (3, 3, "{}")]
+    checked = check_writes(spark.createDataFrame(log, "id int, n bigint, body string"), form)
+    merged = upserts.merge_writes(spark.createDataFrame([(4, True)], "id int, live boolean"), checked, form)
+    shown = upserts.with_added_columns(merged, StructType.fromDDL("`a/b` bigint, seen array<string>"))
+    expected = [(1, 2**53 + 1, ["x", None]), (2, None, None), (3, None, None), (4, None, None)]
+    assert_same_rows(shown.select("id", "a/b", "seen"), expected)

@@ -36,6 +36,11 @@ def object_members(text: Column | str) -> Column:
     return F.transform(F.array(parsed), checked)[0]
 
 
+def tagged_value(text: Column) -> Column:
+    """Parse the JSON text of a single value; the reverse of ``untagged``."""
+    return member(object_members(F.concat(F.lit('{"value":'), text, F.lit("}"))), "value")
+
+
 def nested_members(tagged: Column) -> Column:
     """Parse a tagged value into its own map of members; null if it is no object."""
     return F.when(tagged.startswith("{"), F.from_json(tagged, "map<string, string>"))
@@ -124,6 +129,11 @@ def typed(tagged: Column, kind: DataType) -> Column:
     raise TypeError(f"JSON values cannot be read as {kind.simpleString()}.")
 
 
+def as_list(tagged: Column) -> Column:
+    """Give the tagged elements of an array, or any other value as a list of one."""
+    return F.when(tagged.startswith("["), _elements(tagged)).otherwise(F.array(tagged))
+
+
 def _elements(tagged: Column) -> Column:
     return F.from_json(tagged, "array<string>")
 

@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType, TimestampNTZType
 
 Query = Mapping[str, Mapping[str, Any]]
 
@@ -66,7 +66,11 @@ def matches(schema: StructType, query: Query) -> Column:
 
 
 def _literal(value: Any, kind: DataType) -> Column:
-    """Keep a time without a zone as written; ``lit`` would read it in the zone of this machine."""
+    """Fit an operand to the type of its field."""
+    if isinstance(kind, StringType):
+        # Given a number, Spark would convert the field instead, and fail on the first text that is none.
+        return F.lit(value).cast(kind)
     if isinstance(value, datetime) and isinstance(kind, TimestampNTZType):
+        # ``lit`` would read a time without a zone in the zone of this machine.
         return F.lit(value.isoformat()).cast(kind)
     return F.lit(value)

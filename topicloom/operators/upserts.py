@@ -5,6 +5,8 @@ column, so new fields never change the schema. ``field_seqs`` holds the sequence
 field. With both, writes may be merged in any order and any number of times with the same result.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -53,6 +55,32 @@ def merge_writes(store: DataFrame, checked: DataFrame, form: WriteFormat) -> Dat
     return join_changes(documents, net, form.keys).withColumns(columns).select(*documents.columns)
 
 
+def with_added_columns(store: DataFrame, fields: StructType) -> DataFrame:
+    """Show some added fields of a merged store as columns, so that they can be searched and summarised like the rest.
+
+    The fields must be scalars or lists. A value of another JSON type gives null.
+    """
+
+    def column(field: StructField) -> Column:
+        text = F.col("added_fields")[json_text.pointer_step(F.lit(field.name))]["value"]
+        value = json_text.tagged_value(text)
+        return F.when(json_text.conforms(value, field.dataType), json_text.typed(value, field.dataType))
+
+    return store.withColumns({field.name: column(field) for field in fields})
+
+
+def added_values(store: DataFrame, by: Sequence[str]) -> DataFrame:
+    """List what the documents of a merged store hold in all their added fields, without nulls.
+
+    Gives the field's ``path`` and a ``value`` as JSON text, once for each distinct element of a list.
+    """
+    fields = store.select(*by, F.explode("added_fields").alias("path", "patch"))
+    parsed = fields.withColumn("value", json_text.tagged_value(F.col("patch.value")))
+    value = F.col("value")
+    elements = parsed.withColumn("value", F.explode_outer(F.array_distinct(json_text.as_list(value))))
+    return elements.where(value.isNotNull()).select(*by, "path", json_text.untagged(value).alias("value"))
+
+
 def refresh_counts(
     counts: DataFrame, store: DataFrame, checked: DataFrame, form: WriteFormat, collection: str, field: str
 ) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.operators import records, upserts, writes
+from topicloom.operators.buckets import OUTER_SIZE
 from topicloom.operators.joins import lookup
+from topicloom.operators.ranking import top_per_group
 from topicloom.plans.inputs import DOCUMENT_KEYS, DOCUMENT_WRITES, read_store
 from topicloom.plans.outputs import Outputs
 from topicloom.sources.search_server import DEFAULT_LIMITS, BulkLimits, HttpTransport, Transport, send_documents
@@ -57,6 +59,18 @@ def refresh_buckets_after_upserts(
     return Outputs(spark, output_dir).publish("counts", refreshed)
 
 
+def added_field_buckets(spark: SparkSession, data_dir: str, *, size: int = OUTER_SIZE) -> DataFrame:
+    """Rank the values of each field that writes have added to an index, by the documents that hold them afterwards.
+
+    These fields have no column, so ``terms_buckets`` cannot see them. Values are given as JSON text.
+    """
+    merged = upserts.merge_writes(read_store(spark, data_dir), _checked_writes(spark, data_dir), DOCUMENT_WRITES)
+    values = upserts.added_values(merged, ["index_name"])
+    counts = values.groupBy(*values.columns).agg(F.count("*").alias("doc_count"))
+    ranked = top_per_group(counts, ["index_name", "path"], [F.desc("doc_count"), "value"], size)
+    return ranked.select("index_name", "path", "rank", "value", "doc_count")
+
+
 def publish_to_search_server(
     spark: SparkSession,
     data_dir: str,

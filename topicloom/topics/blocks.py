@@ -166,6 +166,7 @@ def write_blocks(corpus: Corpus, path: str, n_topics: int, n_blocks: int | None
 
 
 def _block_count(spark: SparkSession, n_tokens: int, n_topics: int) -> int:
-    tokens_per_block = BLOCK_TOKENS * min(BLOCK_TOPICS / n_topics, 1)
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / MIN_BLOCK_TOKENS))
-    return max(math.ceil(n_tokens / tokens_per_block), busy_cores, 2)
+    """Choose enough blocks to bound their size, and equally many for each core that is worth using."""
+    needed = n_tokens / (BLOCK_TOKENS * min(BLOCK_TOPICS / n_topics, 1))
+    cores = max(min(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / MIN_BLOCK_TOKENS)), 2)
+    return cores * math.ceil(needed / cores)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,8 +51,9 @@ class TopicModel:
         """List the topic matrix: every term once for each ``topic``, with its ``expected_count``."""
         return _cells(self.terms)
 
+    @cached_property
     def topic_totals(self) -> list[float]:
-        """Sum each topic's expected counts over the whole vocabulary."""
+        """Each topic's expected counts, summed over the whole vocabulary."""
         return self.terms.agg(self._sums()).first()[0]
 
     def top_terms(
@@ -66,7 +68,7 @@ class TopicModel:
             totals = materialize(self.terms.groupBy(*by).agg(self._sums().alias("_totals")))
             cells = _weighted_cells(lookup(self.terms, totals, by))
         else:
-            all_cells = _weighted_cells(self.terms.withColumn("_totals", F.lit(self.topic_totals())))
+            all_cells = _weighted_cells(self.terms.withColumn("_totals", F.lit(self.topic_totals)))
             cells = contenders(all_cells, "topic", "term_id", F.col("weight"), size)
         return top_per_group(cells, [*by, "topic"], order or [F.desc("weight"), "term_id"], size)
 
