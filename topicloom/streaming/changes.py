@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators import changes, upserts, writes
+from topicloom.operators.history import current_rows, still_relevant
 from topicloom.operators.joins import distinct_keys, lookup
 from topicloom.sources.layers import LayeredTable, folding, replacing
 from topicloom.sources.workspace import materialize
@@ -50,7 +51,7 @@ class TableChanges(StreamJob):
         super().__init__(stream, folder)
         self._start, self._form = table, form
         no_changes = changes.bind_changes(no_rows_like(stream), table.schema, form)
-        prune = folding(lambda rows: changes.still_relevant(rows, form))
+        prune = folding(lambda rows: still_relevant(rows, form))
         self._history = LayeredTable(f"{self.folder}/history", no_changes, prune)
         self._set_aside = LayeredTable(f"{self.folder}/set_aside", no_changes.withColumn("reason", F.lit("")))
         all_live = table.withColumn("is_live", F.lit(True))
@@ -63,11 +64,9 @@ class TableChanges(StreamJob):
         self._history.add(checked.accepted, batch_no)
 
         keys = distinct_keys(checked.accepted, [form.key])
-        start = materialize(self._start.join(keys, form.key, "left_semi"))
+        start = self._start.join(keys, form.key, "left_semi")
         history = lookup(self._history.read_unmerged(before=batch_no + 1), keys, [form.key], "left_semi")
-        relevant = materialize(changes.still_relevant(materialize(history), form))
-        screened = changes.screen_first_inserts(start, relevant, form)
-        self._table.add(changes.changed_rows(start, screened.accepted, form), batch_no)
+        self._table.add(current_rows(start, history, form), batch_no)
 
     def result(self) -> DataFrame:
         return self._table.read().where("is_live").drop("is_live")
