@@ -13,6 +13,7 @@ from topicloom.operators.encoding import encode
 from topicloom.operators.vectors import with_ml_vectors
 from topicloom.sources.models import import_mllib_model
 from topicloom.sources.versions import VersionedTable
+from topicloom.topics import blocks
 from topicloom.topics import corpus as corpora
 from topicloom.topics.inference import Scorer, with_main_topic
 from topicloom.topics.model import TopicModel, fit_model
@@ -167,3 +168,9 @@ def test_a_fit_survives_losing_its_executors_between_saves(spark, corpus, monkey
     monkeypatch.setattr("topicloom.topics.training.SAVE_INTERVAL", 1)
     monkeypatch.setattr(VersionedTable, "new_version", lose_data_first)
     assert_same_counts(Training.start(corpus, TWO_TOPICS).run_to(3).term_counts(), undisturbed)
+
+
+@pytest.mark.parametrize(("n_topics", "n_blocks"), [(2, 4), (blocks.BLOCK_TOPICS, 4), (3 * blocks.BLOCK_TOPICS, 10)])
+def test_blocks_stay_bounded_and_shrink_for_many_topics(corpus, tmp_path, monkeypatch, n_topics, n_blocks):
+    monkeypatch.setattr(blocks, "BLOCK_TOKENS", corpus.n_tokens / 3)
+    assert blocks.write_blocks(corpus, str(tmp_path), n_topics).count == n_blocks

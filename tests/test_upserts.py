@@ -140,3 +140,10 @@ def test_added_fields_can_be_shown_as_typed_columns(spark):
     shown = upserts.with_added_columns(merged, StructType.fromDDL("`a/b` bigint, seen array<string>"))
     expected = [(1, 2**53 + 1, ["x", None]), (2, None, None), (3, None, None), (4, None, None)]
     assert_same_rows(shown.select("id", "a/b", "seen"), expected)
+
+
+def test_given_counts_are_refreshed_without_a_recount(spark, odd_dir):
+    recounted = store.refresh_buckets_after_upserts(spark, odd_dir)
+    raised = recounted.withColumns({name: F.col(name) + 1000 for name in ("count_before", "count_after")})
+    given = raised.select("index_name", "category", F.col("count_before").alias("doc_count"))
+    assert_same_rows(store.refresh_buckets_after_upserts(spark, odd_dir, counts=given), tuples(raised))
