@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from topicloom.llm.batches import text_slices
 from topicloom.llm.fm_index import FMIndex
-from topicloom.llm.ragged import merge_ranges, owners_of, spell_out
+from topicloom.llm.ragged import merge_within_runs, owners_of, spell_out
 from topicloom.llm.spans import SPANS_TYPE, flat_spans, remove_spans, span_lists
 from topicloom.llm.storage import store
 from topicloom.llm.words import ALPHANUMERIC, Words, find_words
@@ -133,7 +133,8 @@ def _search_shard(windows: _Windows, texts: pa.Array, earlier: pa.StructArray) -
     firsts, found = _occurrences(windows, words)
 
     known = np.searchsorted(words.starts, flat_spans(pc.struct_field(earlier, "spans"), words.text_starts))
-    starts, ends = merge_ranges(np.r_[known[0], firsts], np.r_[known[1], firsts + windows.lengths[found]])
+    hit = np.hstack([known, [firsts, firsts + windows.lengths[found]]])
+    starts, ends = merge_within_runs(*hit, starts_of(words.counts))
     n_hit = np.bincount(word_rows[starts], ends - starts, len(texts)).astype(np.int64)
     spans = span_lists(words.starts[starts], (words.starts + words.lengths)[ends - 1], words.text_starts)
     remainder = pc.if_else(n_hit > 0, remove_spans(texts, spans), None).view(pa.string())

@@ -60,3 +60,11 @@ def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     starts, ends = np.sort(starts), np.sort(ends)
     gap = starts[1:] > ends[:-1]
     return starts[np.r_[True, gap]], ends[np.r_[gap, True]]
+
+
+def merge_within_runs(starts: np.ndarray, ends: np.ndarray, run_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Do what ``merge_ranges`` does, but keep apart the ranges that only touch at the border of two runs."""
+    room = np.searchsorted(run_starts, starts, "right")
+    starts, ends = merge_ranges(starts + room, ends + room)
+    room = np.searchsorted(run_starts + np.arange(1, len(run_starts) + 1), starts, "right")
+    return starts - room, ends - room

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.llm.batches import byte_lengths, cut_out, flat_bytes, numbers, text_pieces, whole_groups
-from topicloom.llm.ragged import equal_runs, merge_ranges, owners_of, slices_by_weight, spell_out
+from topicloom.llm.ragged import equal_runs, merge_ranges, merge_within_runs, owners_of, slices_by_weight, spell_out
 from topicloom.llm.spans import SPANS_TYPE, flat_spans, remove_spans, span_lists
 from topicloom.llm.storage import Scratch, store
 from topicloom.llm.suffix_radix import leading_runs, unmatched_windows
@@ -152,9 +152,6 @@ def _cut_repeats(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     for piece in text_pieces(batches):
         offsets = offsets_of(byte_lengths(piece["text"]))
         starts, ends = _unsettled(piece, offsets, length)
-        # A byte of room between the texts keeps spans of neighbouring ones from being merged.
-        room = np.searchsorted(offsets, starts, "right") - 1
-        merged = merge_ranges(starts + room, ends + room + length - 1)
-        spans = span_lists(*merged, offsets[:-1] + np.arange(len(piece)))
+        spans = span_lists(*merge_within_runs(starts, ends + length - 1, offsets[:-1]), offsets[:-1])
         kept = remove_spans(piece["text"], spans)
         yield pa.record_batch({"doc_id": piece["doc_id"], "n_bytes": np.diff(offsets), "spans": spans, "kept": kept})
