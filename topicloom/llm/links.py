@@ -62,7 +62,8 @@ def compare_in_tiles(
     - ``earlier``: a list of keys; two members that share one have met elsewhere and are passed over here;
     - ``in_core``: all such members of a cell are known to be linked, and are not compared with one another.
     """
-    in_core = F.col("in_core")
+    # A core's links are counted without looking at its pairs, so none of them may have met elsewhere.
+    in_core = F.col("in_core") & (F.size("earlier") == 0)
     layouts = members.groupBy(*cell).agg(
         F.ceil(F.sum(F.when(in_core, 0).otherwise(load))).alias("rim_blocks"),
         F.ceil(F.sum(F.when(in_core, load).otherwise(0))).alias("core_blocks"),
