@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # Elements that begin a new block of text.
@@ -29,6 +29,19 @@ ARTICLE_TAGS = frozenset(["article", "main"])
 
 WORD, LINKED_WORD, FURNITURE = "word", "linked word", "furniture"
 
+# As in a browser, a comment or tag that never ends takes the rest of the page, and so does an element of raw text.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
+    | <(?P<raw>script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)[^>]*+>|\Z)
+    | <(?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits are already beyond Unicode, and ``unescape`` refuses thousands of them.
+_LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*+", re.ASCII)
+# A name such as "has-sidebar" or "tag-cookies" describes the article or its surroundings, not furniture.
+_DESCRIPTION = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S++")
+
 
 class Token(NamedTuple):
     """A tag, a run of text, or a whole element of furniture, which stands for everything inside it.
@@ -52,42 +65,52 @@ class _Open(NamedTuple):
 
 def read_tokens(html: str | None) -> list[Token]:
     """Read a whole page, however broken its markup, and decode its character references. A null is an empty page."""
-    reader = _Reader()
-    reader.feed(html or "")
-    reader.close()
-    return reader.tokens
+    html, page, position = html or "", _Page(), 0
+    for markup in _MARKUP.finditer(html):
+        page.add_text(html[position : markup.start()])
+        position = markup.end()
+        if markup["slash"]:
+            page.end_element(markup["tag"].lower())
+        elif markup["tag"]:
+            page.start_element(markup["tag"].lower(), markup["attributes"].lower())
+    page.add_text(html[position:])
+    return page.tokens
+
 
+class _Page:
+    """The tokens read so far, and the elements that are still open."""
 
-class _Reader(HTMLParser):
     def __init__(self):
-        super().__init__()
         self.tokens: list[Token] = []
         self._stack, self._n_open, self._n_articles = [_Open("", False, 0)], Counter(), 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCK_TAGS and tag != "br" and self._n_open["p"] and not self._n_open["noscript"]:
+    def start_element(self, tag: str, attributes: str) -> None:
+        """Open an element, after closing those whose end tag it implies."""
+        if tag in BLOCK_TAGS and tag != "br" and self._n_open["p"]:
             self._close("p")
         if tag in ("a", "li") and self._stack[-1].tag == tag:
             self._close(tag)
         parent = self._stack[-1]
-        is_furniture = parent.is_furniture or _is_furniture(tag, dict(attrs), in_article=parent.article > 0)
+        is_furniture = parent.is_furniture or _is_furniture(tag, attributes, in_article=parent.article > 0)
         if not parent.is_furniture:
             kind = FURNITURE if is_furniture else _kind(tag, "")
             self.tokens.append(Token(kind, 1, "", tag in BLOCK_TAGS, parent.article))
-        if tag not in VOID_TAGS:
+        if tag not in VOID_TAGS and not attributes.endswith(("\"/", "'/", " /")) and attributes != "/":
             self._n_articles += tag in ARTICLE_TAGS
             self._stack.append(_Open(tag, is_furniture, self._n_articles if tag in ARTICLE_TAGS else parent.article))
             self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_element(self, tag: str) -> None:
+        """Close an element. An end tag without one still counts as a tag."""
         closed = self._close(tag) if self._n_open[tag] else self._stack[-1]
-        if not closed.is_furniture and tag not in VOID_TAGS:
+        if not closed.is_furniture:
             self.tokens.append(Token(_kind(tag, "/"), 1, "", tag in BLOCK_TAGS, self._stack[-1].article))
 
-    def handle_data(self, data: str) -> None:
-        if not self._stack[-1].is_furniture:
-            kind = LINKED_WORD if self._n_open["a"] else WORD
-            self.tokens.append(Token(kind, len(data.split()), data, False, self._stack[-1].article))
+    def add_text(self, written: str) -> None:
+        """Add what stands between two pieces of markup."""
+        if written and not self._stack[-1].is_furniture:
+            text, kind = unescape(_LONG_NUMBER.sub(r"&#\1", written)), LINKED_WORD if self._n_open["a"] else WORD
+            self.tokens.append(Token(kind, len(text.split()), text, False, self._stack[-1].article))
 
     def _close(self, tag: str) -> _Open:
         """Close the innermost open element of this name, and all that were left open inside it."""
@@ -102,12 +125,12 @@ def _kind(tag: str, slash: str) -> str:
     return f"<{slash}{tag if tag in BLOCK_TAGS or tag in ('a', 'img') else 'inline'}>"
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
-    if tag in FURNITURE_TAGS or "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", ""):
+def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+    if tag in ("html", "body", "main"):
+        return False
+    values = dict(_ATTRIBUTE.findall(attributes))
+    if tag in FURNITURE_TAGS or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return True
-    if tag in ("html", "body", "main") or not attributes:
-        return tag == "header" and not in_article
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower()
-    # A wrapper such as "has-sidebar" describes the layout around the article, not furniture.
-    words = {tag, *re.findall(r"[a-z]+", re.sub(r"\b(has|with|no|tag|category)[-_]\S+", "", names))}
+    names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
+    words = {tag, *re.findall("[a-z]+", _DESCRIPTION.sub("", names))} if names else {tag}
     return not FURNITURE_NAMES.isdisjoint(words) or ("header" in words and not in_article)
