@@ -34,9 +34,9 @@ SENTENCE_VOCAB_SIZE = 20
 VOCABULARY_SETTINGS = {"default": (SENTENCE_VOCAB_SIZE, 0), "by_count": (5000, 5), "by_share": (5000, 0.01)}
 
 
-def whole_text_files(spark: SparkSession, location: str) -> DataFrame:
+def whole_text_files(spark: SparkSession, location: str, *, skip_hidden: bool = False) -> DataFrame:
     """Read a file, a folder tree or a glob as a table with one document per file."""
-    return read_text_files(spark, location)
+    return read_text_files(spark, location, skip_hidden)
 
 
 def assign_doc_ids(spark: SparkSession, source: CorpusSource) -> DataFrame:

@@ -1,7 +1,10 @@
 """Small file operations on whichever Hadoop file system a path names."""
 
+import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -28,12 +31,23 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def for_tasks(qualified_path: str) -> tuple[FileSystem, str]:
+    """Give the file system and the path on it by which Python code in a task reaches a ``qualified`` path."""
+    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", qualified_path), safe="/:@"))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """List the names in a folder in ascending order; a missing folder has none."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Printed in the JVM as "{parent/a,parent/b}", the paths cost one call however many there are.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    if not len(paths):
+        return []
+    parent = paths[0].toString().removesuffix(paths[0].getName())
+    printed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(printed[1 + len(parent) : -1].split(f",{parent}"))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -71,7 +85,8 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self._spark = spark
-        self._path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self._path = f"{parent.rstrip('/')}/{self.name}"
 
     @property
     def path(self) -> str:

@@ -1,37 +1,104 @@
-"""Text files as a table with one document per file."""
+"""Text files as a table with one document per file.
 
+Spark's own file sources pass over empty files and several kinds of name without a word. So tasks list the tree
+here, one level at a time, and read the files, both through ``pyarrow.fs``.
+"""
+
+import logging
 import posixpath
 import re
+from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
+from functools import partial, reduce
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.session import shuffle_tasks
 from topicloom.sources import filesystem
+from topicloom.sources.workspace import materialize
+
+log = logging.getLogger(__name__)
+
+# A task reads about this many bytes, where opening a file counts as reading the second number.
+TASK_BYTES = 64 << 20
+_OPENING_BYTES = 16 << 10
 
 _GLOB_CHARACTER = re.compile(r"[*?\[{]")
+_ENTRIES = "path string, n_bytes bigint, is_folder boolean"
 
 
-def read_text_files(spark: SparkSession, location: str) -> DataFrame:
-    """Read a file, a folder with all its subfolders, or a glob as ``(path, text, n_bytes)``.
+def read_text_files(spark: SparkSession, location: str, skip_hidden: bool = False) -> DataFrame:
+    """Read a file, a folder with all its subfolders, or a glob as ``(path, text, n_bytes)``, one row per file.
 
     ``path`` is relative to the folder, to the file's own folder, or to the part of the glob before
     its first wildcard. ``text`` keeps line ends and byte order marks; bytes that are no UTF-8 become
-    U+FFFD. Like every Spark file source, this skips empty files and names that start with ``_`` or ``.``.
+    U+FFFD. ``skip_hidden`` leaves out the files with a name in their path that starts with ``_`` or ``.``,
+    and logs how many. A filter on ``path`` opens no other file.
     """
-    root = filesystem.qualified(spark, _root_folder(spark, location)).rstrip("/") + "/"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    # Spark applies filters on its own file metadata to the listing, so a filter on ``path`` opens no other file.
-    # That path is escaped as in a URI, where a plus sign stands for itself.
-    full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return files.select(
-        F.substr(full_path, F.lit(len(root) + 1)).alias("path"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
-        F.col("length").alias("n_bytes"),
-    )
+    location = location.rstrip("/")
+    folder = _root_folder(spark, location)
+    patterns = [name for name in location.removeprefix(folder).split("/") if name]
+    root = filesystem.qualified(spark, folder or ".")
+    files = _list_files(spark, root, patterns)
+
+    is_skipped = F.col("path").rlike("(^|/)[_.]") & F.lit(skip_hidden)
+    n_skipped, load = files.agg(F.count_if(is_skipped), F.sum(F.col("n_bytes") + _OPENING_BYTES)).first()
+    if patterns and load is None:
+        raise FileNotFoundError(f"There is no file at {location}.")
+    if skip_hidden:
+        log.warning("%d hidden files under %s are skipped.", n_skipped, location)
+
+    @F.arrow_udf("binary")
+    def content_of(paths: pa.Array) -> pa.Array:
+        system, top = filesystem.for_tasks(root)
+        contents = []
+        for path in paths.to_pylist():
+            with system.open_input_stream(f"{top}/{path}", compression=None) as stream:
+                contents.append(stream.readall())
+        return pa.array(contents, pa.binary())
+
+    n_tasks = max((load or 0) // TASK_BYTES, spark.sparkContext.defaultParallelism) + 1
+    dealt = files.where(~is_skipped).repartition(n_tasks, "path")
+    return dealt.select("path", F.make_valid_utf8(content_of("path").cast("string")).alias("text"), "n_bytes")
 
 
 def _root_folder(spark: SparkSession, location: str) -> str:
     fixed_part = _GLOB_CHARACTER.split(location, maxsplit=1)[0]
     if fixed_part == location and filesystem.is_folder(spark, location):
         return location
-    return posixpath.dirname(fixed_part) or "."
+    return posixpath.dirname(fixed_part)
+
+
+def _list_files(spark: SparkSession, root: str, patterns: Sequence[str]) -> DataFrame:
+    """List all files whose first names below the root match the patterns."""
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), []
+    while n_folders := folders.count():
+        dealt = folders.repartition(min(n_folders, shuffle_tasks(spark)))
+        levels.append(materialize(dealt.mapInArrow(partial(_list_folders, root, patterns[len(levels) :]), _ENTRIES)))
+        folders = levels[-1].where("is_folder").select("path")
+    return reduce(DataFrame.union, levels).where("NOT is_folder")
+
+
+def _list_folders(root: str, patterns: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, top = filesystem.for_tasks(root)
+    wanted = _alternatives(patterns[0] if patterns else "*")
+    kinds = [FileType.Directory] if len(patterns) > 1 else [FileType.Directory, FileType.File]
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        entries = [
+            (posixpath.join(folder, entry.base_name), entry.size or 0, not entry.is_file)
+            for entry in system.get_file_info(FileSelector(posixpath.join(top, folder)))
+            if entry.type in kinds and any(fnmatchcase(entry.base_name, pattern) for pattern in wanted)
+        ]
+        if entries:
+            yield pa.record_batch([pa.array(column) for column in zip(*entries)], ["path", "n_bytes", "is_folder"])
+
+
+def _alternatives(pattern: str) -> list[str]:
+    """Spell out the braces of a glob, as in ``*.{txt,md}``."""
+    braces = re.fullmatch(r"(.*)\{([^{}]*)\}(.*)", pattern)
+    if braces is None:
+        return [pattern]
+    return [each for choice in braces[2].split(",") for each in _alternatives(braces[1] + choice + braces[3])]
