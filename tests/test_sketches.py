@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.helpers import table_rows, tuples
+from tests.helpers import physical_plan, table_rows, tuples
 from topicloom.operators import sketches
 from topicloom.plans import estimates
 
@@ -79,3 +79,9 @@ def test_empty_tables(spark, empty_dir):
     assert tuples(estimates.approx_vocabulary_size(spark, empty_dir)) == [("all", None, 0, 0)]
     for job in (estimates.approx_common_terms, estimates.approx_terms_buckets, estimates.approx_scan_windows):
         assert job(spark, empty_dir).isEmpty()
+
+
+def test_a_flat_tail_is_filled_in_without_shuffling_its_values(spark):
+    plan = physical_plan(sketches.frequent_values(spark.range(100_000), "id", 10, 0.01))
+    groupings = [line for line in plan.splitlines() if line.startswith("Keys")]
+    assert groupings and not any("id#" in line for line in groupings)

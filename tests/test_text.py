@@ -58,9 +58,9 @@ def test_the_word_tokeniser_equals_that_of_mllib(spark):
 @pytest.mark.parametrize("max_inline", [10, 1])
 def test_a_long_stop_list_is_joined_with_the_same_result(spark, max_inline):
     twice = [(1, ["z", "the", "a", "z"])] * 2
-    rows = spark.createDataFrame([*twice, (2, ["of"]), (3, [])], "id int, t array<string>")
+    rows = spark.createDataFrame([*twice, (2, ["of", None]), (3, []), (4, None)], "id int, t array<string>")
     stop_words = spark.createDataFrame([("THE",), ("the",), ("Of",), (None,)], "word string")
-    expected = [(1, ["z", "a", "z"]), (1, ["z", "a", "z"]), (2, []), (3, [])]
+    expected = [(1, ["z", "a", "z"]), (1, ["z", "a", "z"]), (2, []), (3, []), (4, None)]
     assert_same_rows(remove_stop_words(rows, "t", stop_words, max_inline), expected)
 
 

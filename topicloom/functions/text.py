@@ -44,8 +44,8 @@ def letter_terms(text: Column | str, min_length: int = MIN_TERM_LENGTH) -> Colum
 
 
 def without_words(tokens: Column | str, words: Collection[str]) -> Column:
-    """Drop the tokens that equal one of a short list of words."""
-    return F.filter(tokens, lambda token: ~token.isin(sorted(words)))
+    """Drop the tokens that are null or equal one of a short list of words."""
+    return F.filter(tokens, lambda token: token.isNotNull() & ~token.isin(sorted(words)))
 
 
 def count_word(text: Column | str, word: str) -> Column:

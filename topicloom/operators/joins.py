@@ -4,10 +4,14 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add, or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from topicloom.operators.arrays import offsets_of
+from topicloom.operators.encoding import Occurrences
 from topicloom.session import broadcast_limit, shuffle_tasks
 from topicloom.sources.workspace import materialize
 
@@ -70,24 +74,32 @@ def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return materialize(counts.where(n_salts > 1).select(*on, n_salts.alias("_salts")))
 
 
-def translate_lists(rows: DataFrame, keys: Sequence[str], column: str, dictionary: DataFrame) -> DataFrame:
-    """Replace each element of a list by its entry in a dictionary, keeping the order and repeats.
+def translate_lists(rows: DataFrame, column: str, dictionary: DataFrame, output: str) -> DataFrame:
+    """Set ``output`` to a list with each element replaced by its entry in a dictionary, keeping order and repeats.
 
-    The dictionary's first column holds the unique elements and its second their replacements.
-    ``keys`` must identify a row. The result has the keys, the translated ``column`` and
-    ``n_unknown``, which counts the elements that had no entry and were left out.
+    The dictionary's first column holds the unique elements and its second their replacements. Elements that are
+    null, have no entry or are replaced by null are left out, and a null list stays null. A dictionary whose
+    measured size allows it is broadcast, and lists are translated where they are; otherwise elements are joined.
     """
     source, target = dictionary.columns
-    elements = rows.select(*keys, F.posexplode_outer(column).alias("_position", source))
-    found = F.when(F.col(target).isNotNull(), F.struct("_position", target))
-    return (
-        lookup(elements, dictionary, [source], "left")
-        .groupBy(*keys)
-        .agg(
-            F.sort_array(F.collect_list(found))[target].alias(column),
-            (F.count("_position") - F.count(target)).alias("n_unknown"),
-        )
-    )
+    if fits_broadcast(dictionary):
+        shared = rows.sparkSession.sparkContext.broadcast(dictionary.dropna().toArrow())
+
+        @F.arrow_udf(ArrayType(dictionary.schema[target].dataType))
+        def translate(lists: pa.Array) -> pa.Array:
+            found = Occurrences.find(lists, shared.value[source].combine_chunks())
+            offsets = pa.array(offsets_of(np.bincount(found.doc_of, minlength=len(lists))), pa.int32())
+            replacements = shared.value[target].take(found.term_of).combine_chunks()
+            return pa.ListArray.from_arrays(offsets, replacements, mask=lists.is_null())
+
+        return rows.withColumn(output, translate(column))
+
+    keyed = with_row_ids(rows, "_row")
+    elements = keyed.select("_row", F.posexplode(column).alias("_position", source))
+    in_order = F.sort_array(F.collect_list(F.struct("_position", target)))[target]
+    lists = lookup(elements, dictionary.dropna(), [source]).groupBy("_row").agg(in_order.alias("_list"))
+    joined = keyed.withColumn("_empty", F.when(F.col(column).isNotNull(), F.array())).join(lists, "_row", "left")
+    return joined.withColumn(output, F.coalesce("_list", "_empty")).drop("_row", "_list", "_empty")
 
 
 def with_row_ids(rows: DataFrame, name: str) -> DataFrame:

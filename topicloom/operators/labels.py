@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from topicloom.functions.predicates import field_values
-from topicloom.operators.joins import lookup, translate_lists, with_row_ids
+from topicloom.operators.joins import lookup, translate_lists
 from topicloom.operators.vocabulary import count_terms, rank_terms
 from topicloom.sources.tables import read_table, table_path
 from topicloom.sources.versions import VersionedTable
@@ -54,6 +54,4 @@ def decode_labels(indexed: Indexed, column: str, output: str) -> DataFrame:
 def _translate(rows: DataFrame, column: str, output: str, dictionary: DataFrame) -> DataFrame:
     if not isinstance(rows.schema[column].dataType, ArrayType):
         return lookup(rows, dictionary.toDF(column, output), [column], "left").select(*rows.columns, output)
-    keyed = with_row_ids(rows, "_row")
-    translated = translate_lists(keyed, ["_row"], column, dictionary)
-    return keyed.join(translated.select("_row", F.col(column).alias(output)), "_row").drop("_row")
+    return translate_lists(rows, column, dictionary, output)

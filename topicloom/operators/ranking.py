@@ -14,6 +14,8 @@ from topicloom.sources.workspace import materialize
 # monotonically_increasing_id keeps the partition above these bits and the row's place in it below them.
 _ROW_BITS = 33
 
+_EARLY_CUT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 class Numbered(NamedTuple):
     """Stored rows with their consecutive numbers, and how many there are."""
@@ -65,8 +67,11 @@ def top_per_group(
     """Keep the first ``size`` rows of each group, or of the whole table without ``by``, and rank them from 1.
 
     Spark cuts each task's rows down to ``size`` per group before the shuffle, so a large group is never
-    gathered. With ``by``, it does so up to ``spark.sql.optimizer.windowGroupLimitThreshold`` rows (1000).
+    gathered. With ``by``, it does so only up to a threshold, which is therefore raised to ``size`` in the session.
     """
+    settings = frame.sparkSession.conf
+    if by and int(settings.get(_EARLY_CUT_SETTING)) < size:
+        settings.set(_EARLY_CUT_SETTING, size)
     candidates = frame if by else frame.orderBy(*order).limit(size)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return candidates.withColumn(name, rank).where(F.col(name) <= size)

@@ -20,6 +20,9 @@ _HLL_BITS = 14
 _ERROR_PER_SLOT = 3.5
 _LOAD_FACTOR = 0.75
 
+# A sketch that overflowed has seen half as many values again as a list holds; so many bins keep enough of them apart.
+_BINS_PER_PLACE = 64
+
 # A KLL sketch of this size misplaces a rank by less than 0.1% with 99% confidence.
 _QUANTILE_SKETCH_SIZE = 4096
 
@@ -38,27 +41,32 @@ def frequent_values(rows: DataFrame, column: str, size: int, error_share: float,
     """Estimate the ``size`` most frequent non-null values of each group of the non-null ``by``.
 
     ``n_rows`` counts the group's values exactly. ``est_count`` is off by at most ``max_error``, which
-    is no more than ``error_share`` of ``n_rows``. A sketch lists only values that stand out from its
-    error, so a group that is too flat to fill the list is counted exactly instead.
+    is no more than ``error_share`` of ``n_rows``. A sketch lists only values that stand out from its error.
+    Any other occurs at most twice ``max_error`` times, so a short list is filled up with any of them.
     """
     slots = 2 ** math.ceil(math.log2(max(_ERROR_PER_SLOT / error_share, 2 * size)))
     tracked = int(slots * _LOAD_FACTOR)
-    values = rows.select(*by, column).where(F.col(column).isNotNull())
+    groups = list(by) or ["_all"]
+    values = rows.withColumn("_all", F.lit(0)).select(*groups, column).where(F.col(column).isNotNull())
     top = F.call_function("approx_top_k", F.col(column), F.lit(size), F.lit(tracked))
-    sketches = materialize(values.groupBy(*by).agg(F.count("*").alias("n_rows"), top.alias("top")))
-
-    listed_rows = F.aggregate("top", F.lit(0).cast("long"), lambda total, entry: total + entry["count"])
-    is_filled = (F.size("top") == size) | (listed_rows == F.col("n_rows"))
-    max_error = F.when(F.col("n_rows") > tracked, F.floor(F.col("n_rows") * (_ERROR_PER_SLOT / slots))).otherwise(0)
-    entries = F.inline("top").alias(column, "est_count")
-    counts = sketches.where(is_filled).select(*by, "n_rows", max_error.alias("max_error"), entries)
-
-    flat = sketches.where(~is_filled).select(*by, "n_rows")
-    if (first_flat := flat.first()) is not None:
-        members = lookup(values, flat, by) if by else values.withColumn("n_rows", F.lit(first_flat.n_rows).cast("long"))
-        exact = members.groupBy(*by, "n_rows", column).agg(F.count("*").alias("est_count"))
-        counts = counts.unionByName(exact.withColumn("max_error", F.lit(0)))
-    return top_per_group(counts, by, [F.desc("est_count"), column], size)
+    n_rows = F.count("*")
+    max_error = F.when(n_rows > tracked, F.floor(n_rows * (_ERROR_PER_SLOT / slots))).otherwise(0)
+    measures = n_rows.alias("n_rows"), max_error.alias("max_error"), top.alias("top")
+    sketches = materialize(values.groupBy(*groups).agg(*measures))
+    listed = sketches.select(*groups, F.inline("top").alias(column, "est_count"))
+
+    short = sketches.where((F.size("top") < size) & (F.col("max_error") > 0)).select(*groups, "max_error")
+    fillers = _one_value_per_bin(lookup(values, short, groups), groups, column, _BINS_PER_PLACE * size)
+    counts = listed.unionByName(fillers.join(listed, [*groups, column], "left_anti"))
+    described = counts.join(sketches.drop("top"), groups).select(*by, "n_rows", "max_error", column, "est_count")
+    return top_per_group(described, by, [F.desc("est_count"), column], size)
+
+
+def _one_value_per_bin(values: DataFrame, groups: Sequence[str], column: str, n_bins: int) -> DataFrame:
+    """Hash the values into a fixed number of bins and take the least of each, which occurs at most as often as all."""
+    bins = values.groupBy(*groups, F.pmod(F.xxhash64(column), F.lit(n_bins)))
+    estimate = F.least(F.count("*"), F.min("max_error"))
+    return bins.agg(F.min(column).alias(column), estimate.alias("est_count")).select(*groups, column, "est_count")
 
 
 def even_borders(rows: DataFrame, key: str, n_windows: int, by: Sequence[str] = ()) -> DataFrame:

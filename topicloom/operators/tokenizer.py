@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import MIN_TERM_LENGTH, letter_terms, lower_case, without_words, word_tokens
-from topicloom.operators.joins import translate_lists, with_row_ids
+from topicloom.operators.joins import translate_lists
 from topicloom.sources.workspace import materialize
 
 LETTERS = "letters"
@@ -52,12 +52,13 @@ def english_stop_words(spark: SparkSession) -> DataFrame:
 def remove_stop_words(
     rows: DataFrame, column: str, stop_words: DataFrame, max_inline: int = MAX_INLINE_STOP_WORDS
 ) -> DataFrame:
-    """Drop from a list of lower-case tokens those in ``stop_words.word``, whose case and repeats don't matter."""
+    """Drop from a list of lower-case tokens those in ``stop_words.word``, whose case and repeats don't matter.
+
+    Null tokens are dropped too, and a null list stays null.
+    """
     words = stop_words.select(lower_case("word").alias("word")).dropna()
     short_list = [row.word for row in words.take(max_inline + 1)]
     if len(short_list) <= max_inline:
         return rows.withColumn(column, without_words(column, set(short_list)))
-    keyed = with_row_ids(rows, "_row")
-    allowed = materialize(keyed.select(F.explode(column).alias("word")).distinct().join(words, "word", "left_anti"))
-    kept = translate_lists(keyed, ["_row"], column, allowed.withColumn("kept", F.col("word")))
-    return keyed.drop(column).join(kept, "_row").select(*rows.columns)
+    allowed = materialize(rows.select(F.explode(column).alias("word")).distinct().join(words, "word", "left_anti"))
+    return translate_lists(rows, column, allowed.withColumn("kept", F.col("word")), column)

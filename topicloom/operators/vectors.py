@@ -22,8 +22,9 @@ _VECTOR = StructType().add("term_ids", ArrayType(LongType())).add("counts", Arra
 
 def term_sequences(documents: DataFrame, keys: Sequence[str], vocabulary: DataFrame) -> DataFrame:
     """Give each document its ``term_ids`` in text order, and ``n_unknown`` for the terms left out."""
-    translated = translate_lists(documents, keys, "terms", vocabulary.select("term", "term_id"))
-    return translated.withColumnRenamed("terms", "term_ids")
+    counted = documents.select(*keys, "terms").withColumn("n_terms", F.size("terms").cast("long"))
+    translated = translate_lists(counted, "terms", vocabulary.select("term", "term_id"), "term_ids")
+    return translated.select(*keys, "term_ids", (F.col("n_terms") - F.size("term_ids")).alias("n_unknown"))
 
 
 def count_vectors(documents: EncodedDocuments, vocabulary: DataFrame) -> DataFrame:
