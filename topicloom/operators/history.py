@@ -9,13 +9,18 @@ from topicloom.operators.joins import lookup
 from topicloom.sources.workspace import materialize
 
 
-def current_rows(start: DataFrame, history: DataFrame, form: ChangeFormat) -> DataFrame:
-    """Give every key of the starting rows or the history its present values, and whether it ``is_live``.
+def as_history(start: DataFrame, no_changes: DataFrame, form: ChangeFormat) -> DataFrame:
+    """Give a table's starting rows the columns of changes: each is an insert without a sequence number."""
+    return no_changes.unionByName(start.withColumn(form.op, F.lit(INSERT)), allowMissingColumns=True)
+
+
+def current_rows(history: DataFrame, form: ChangeFormat) -> DataFrame:
+    """Give every key of the history its present values, and whether it ``is_live``.
 
     A row lives from the first insert after its last delete, and takes the updates that follow that
-    insert. A starting row counts as an insert without a sequence number, which comes before all others.
+    insert. An insert without a sequence number comes before all other changes.
     """
-    events = materialize(history.unionByName(start.withColumn(form.op, F.lit(INSERT)), allowMissingColumns=True))
+    events = materialize(history)
     names = form.value_columns(history)
     updates = (latest(patch(_is_update_of(form, name), form.seq, F.col(name))).alias(name) for name in names)
     first_insert = F.min_by(F.struct(form.seq, *names), F.when(form.is_op(INSERT), F.struct(form.seq)))
@@ -38,7 +43,7 @@ def still_relevant(history: DataFrame, form: ChangeFormat) -> DataFrame:
     last_updates = (F.max(F.when(_is_update_of(form, name), F.col(form.seq))) for name in form.value_columns(history))
     by_key = history.groupBy(form.key).agg(F.array(*last_updates).alias(form.seq))
     deciding = by_key.select(F.explode(form.seq).alias(form.seq))
-    recent = _since_last_delete(history, form).dropDuplicates([form.seq])
+    recent = _since_last_delete(history, form).dropDuplicates([form.key, form.seq])
     return recent.where(~form.is_op(UPDATE)).unionByName(recent.join(deciding, form.seq, "left_semi"))
 
 

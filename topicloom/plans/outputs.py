@@ -23,6 +23,8 @@ class Outputs:
         """Return the place of one of the job's tables."""
         return f"{self.folder}/{name}"
 
-    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table all at once and return its rows as read back."""
-        return VersionedTable(self._spark, self.path(name)).publish(rows, partition_by)
+    def publish(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), report_columns: Sequence[str] = ()
+    ) -> DataFrame:
+        """Replace a table all at once and return its rows as read back; see ``VersionedTable.publish``."""
+        return VersionedTable(self._spark, self.path(name)).publish(rows, partition_by, report_columns)

@@ -1,117 +1,139 @@
-"""Written tables that take many small changes without being rewritten for each.
+"""Written tables that take many small changes without being read or rewritten whole for each.
 
-A change is written as a layer of its own, and readers merge the layers since the last full version.
-After ``MAX_LAYERS`` changes the merged table is written in full again, which keeps reading cheap.
+Rows are hashed by key into buckets. A change adds a layer to the buckets that it touches, and a bucket that has
+``MAX_LAYERS`` of them is written anew as one. ``VersionedTable.read`` opens such a table like any other.
 """
 
+import math
 from collections.abc import Callable, Sequence
-from functools import reduce
-from itertools import islice
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators.joins import distinct_keys
+from topicloom.sources import filesystem
+from topicloom.sources.contents import APPEND, REPLACE, Contents
 from topicloom.sources.filesystem import OwnFolder
-from topicloom.sources.versions import DELTA, FULL, VersionedTable, version_of
+from topicloom.sources.versions import VersionedTable
 from topicloom.sources.workspace import materialize
 
-MAX_LAYERS = 16
+MAX_LAYERS = 8
 
-# Combines the full version with the rows of all later layers, whose order the column LAYER gives.
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
-LAYER = "_layer"
+# A table that starts with many rows gets a bucket for every so many, within a bound on the folders to keep track of.
+BUCKET_ROWS = 250_000
+MAX_BUCKETS = 16_384
 
-_NEWEST_LAYER = 2**63 - 1
+_BUCKET = "key_bucket"
 
 
-def folding(fold: Callable[[DataFrame], DataFrame]) -> Merge:
-    """Merge by reducing all rows together, for reductions such as sums that ignore order."""
-    return lambda full, later: fold(full.unionByName(later.drop(LAYER)))
-
-
-def replacing(keys: Sequence[str]) -> Merge:
-    """Merge by keeping the newest row of each key, null included. The full version is only filtered."""
-
-    def merge(full: DataFrame, later: DataFrame) -> DataFrame:
-        newest = later.groupBy(*keys).agg(F.max_by(F.struct(*full.columns), LAYER).alias("_row")).select("_row.*")
-        changed = distinct_keys(later, [F.struct(*keys).alias("_key")])
-        return newest.unionByName(full.join(changed, F.struct(*keys) == F.col("_key"), "left_anti"))
-
-    return merge
+def buckets_for(table: DataFrame) -> int:
+    """Choose the number of buckets for a table that starts with these rows."""
+    return min(max(math.ceil(table.count() / BUCKET_ROWS), 1), MAX_BUCKETS)
 
 
 class LayeredTable:
-    """A table that starts as ``initial``. Without a ``merge``, rows are only appended and never rewritten.
+    """A table that starts as ``initial``, and whose later rows combine with earlier ones by a rule of ``contents``.
+
+    ``prune`` may drop rows that no longer matter whenever a bucket is written anew. A table without ``keys``
+    can only be appended to, and is never rewritten whole: ``MAX_LAYERS`` layers of like size become one.
 
-    Layers are numbered by the writer. Writing a number again, as a restarted stream does, changes nothing.
+    Writes are numbered by the writer. Writing a number again, as a restarted stream does, changes nothing.
+    The first write fixes ``n_buckets``.
     """
 
-    def __init__(self, path: str, initial: DataFrame, merge: Merge | None = None):
-        self._versions = VersionedTable(initial.sparkSession, path)
-        self._initial = initial
-        self._merge = merge
-        self._written: dict[OwnFolder, int] = {}
+    def __init__(
+        self,
+        path: str,
+        initial: DataFrame,
+        rule: str = APPEND,
+        keys: Sequence[str] = (),
+        n_buckets: int = 1,
+        prune: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._spark, self._versions = initial.sparkSession, VersionedTable(initial.sparkSession, path)
+        self._initial, self._prune = initial, prune
+        self._blank = Contents(initial.schema, rule, list(keys), n_buckets)
+        self._last_needed: dict[OwnFolder, int] = {}
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """Read the table as of the layers numbered below ``before``; with ``keys``, only the rows they identify."""
-        parts = self._parts(before)
-        if keys is not None:
-            parts = [rows.join(keys, keys.columns, "left_semi").select(*rows.columns) for rows in parts]
-        return self._merged(*parts)
+        """Read the table as of the writes numbered below ``before``.
 
-    def read_unmerged(self, before: int | None = None) -> DataFrame:
-        """Read the rows of the last full version and of the layers since, as they were written."""
-        return reduce(DataFrame.unionByName, (part.drop(LAYER) for part in self._parts(before)))
+        With ``keys``, a stored table of them, only their buckets are opened and only their rows returned.
+        """
+        version = self._versions.latest(before)
+        if version is None:
+            rows = self._initial
+        else:
+            contents = self._versions.contents(version.path)
+            buckets = None if keys is None else _buckets_of(keys, contents)
+            rows = contents.read(self._spark, self._versions.path, buckets)
+        return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
 
     def add(self, rows: DataFrame, number: int | None = None) -> None:
-        """Write the changed rows as a layer, or the whole table if it is new or has enough layers."""
-        number = self._versions.next_number() if number is None else number
-        rows = rows.select(*self._initial.columns)
-        if self._needs_full_version(number):
-            newest = rows.withColumn(LAYER, F.lit(_NEWEST_LAYER))
-            # A merge may read the new rows several times.
-            whole = self._merged(*self._parts(number), newest if self._merge is None else materialize(newest))
-            self._write(whole, number, FULL)
-            self._discard_superseded(number)
+        """Write new or changed rows; if they replace others, at most one for each key."""
+        newest = self._versions.latest()
+        if newest is not None and number is not None and number <= newest.number:
+            return
+        old = self._blank if newest is None else self._versions.contents(newest.path)
+        rows, folder = rows.to(old.layer_schema.toNullable()), self._versions.begin(number)
+        if newest is None:
+            kept, rows = {}, old.combine(self._initial, materialize(rows) if old.rule == REPLACE else rows)
         else:
-            self._write(rows, number, DELTA)
-
-    def _needs_full_version(self, number: int) -> bool:
-        recent = [version.kind for version in islice(self._versions.versions(number), MAX_LAYERS)]
-        return not recent or (self._merge is not None and FULL not in recent)
-
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        with self._versions.new_version(number, kind) as folder:
+            kept, rows = self._absorb_buckets(old, rows) if old.keys else self._absorb_layers(old, rows)
+
+        parts = {bucket: [*kept.get(bucket, []), part] for bucket, part in self._write(rows, folder, old).items()}
+        contents = replace(old, parts=kept | parts, n_writes=old.n_writes + 1)
+        self._versions.finish(folder, contents)
+        self._discard_unused(folder, contents)
+
+    def _absorb_buckets(self, old: Contents, rows: DataFrame) -> tuple[dict, DataFrame]:
+        """Give the parts that stay, and the new rows merged with all rows of the touched buckets that are full."""
+        full = {bucket for bucket, stack in old.parts.items() if len(stack) > MAX_LAYERS}
+        if not full:
+            return dict(old.parts), rows
+        rows = materialize(rows)
+        full &= _buckets_of(rows, old)
+        is_in_full = _bucket(old).isin([int(bucket) for bucket in full])
+        merged = self._prune(old.read(self._spark, self._versions.path, full, rows.where(is_in_full)))
+        kept = {bucket: stack for bucket, stack in old.parts.items() if bucket not in full}
+        return kept, merged.unionByName(rows.where(~is_in_full), allowMissingColumns=True)
+
+    def _absorb_layers(self, old: Contents, rows: DataFrame) -> tuple[dict, DataFrame]:
+        """Give the parts that stay, and the new rows with the layers that they complete, as a counter carries."""
+        [(bucket, stack)] = old.parts.items()
+        n_kept, count = len(stack), old.n_writes + 1
+        while count % (MAX_LAYERS + 1) == 0:
+            n_kept, count = max(n_kept - MAX_LAYERS, 0), count // (MAX_LAYERS + 1)
+        absorbed = replace(old, parts={bucket: stack[n_kept:]})
+        return {bucket: stack[:n_kept]}, absorbed.read(self._spark, self._versions.path, newest=rows)
+
+    def _write(self, rows: DataFrame, folder: OwnFolder, contents: Contents) -> dict[str, str]:
+        """Write rows into the folder, and name the new part of each bucket."""
+        if contents.n_buckets == 1:
             rows.write.parquet(folder.path)
-        self._written[folder] = number
-
-    def _discard_superseded(self, number: int) -> None:
-        """Remove what this object wrote before the previous full version.
-
-        That one and its layers stay, for readers that are still busy and in case this number is written again.
-        """
-        fulls = (version.number for version in self._versions.versions(number) if version.kind == FULL)
-        oldest_needed = next(fulls, 0)
-        for folder in [folder for folder, written_as in self._written.items() if written_as < oldest_needed]:
-            folder.discard()
-            del self._written[folder]
-
-    def _parts(self, before: int | None) -> list[DataFrame]:
-        """Read the last full version and, if there are any, all layers since."""
-        reader = self._versions.spark.read.schema(self._initial.schema)
-        full, layer_paths = self._initial, []
-        for version in self._versions.versions(before):
-            if version.kind == FULL:
-                full = reader.parquet(version.path)
-                break
-            layer_paths.append(version.path)
-        if not layer_paths:
-            return [full]
-        return [full, reader.parquet(*layer_paths).withColumn(LAYER, version_of(F.col("_metadata.file_path")))]
-
-    def _merged(self, full: DataFrame, *layers: DataFrame) -> DataFrame:
-        if not layers:
-            return full
-        later = reduce(DataFrame.unionByName, layers)
-        return full.unionByName(later.drop(LAYER)) if self._merge is None else self._merge(full, later)
+            return {"0": folder.name}
+        dealt = rows.withColumn(_BUCKET, _bucket(contents)).hint("rebalance", _BUCKET)
+        dealt.write.partitionBy(_BUCKET).parquet(folder.path)
+        names = (name for name in filesystem.list_names(self._spark, folder.path) if name.startswith(_BUCKET))
+        return {name.partition("=")[2]: f"{folder.name}/{name}" for name in names}
+
+    def _discard_unused(self, newest: OwnFolder, contents: Contents) -> None:
+        """Remove the folders of this object that no version has used for so long that no reader can be busy there."""
+        used = {newest.name, *(part.partition("/")[0] for stack in contents.parts.values() for part in stack)}
+        for folder in [newest, *self._last_needed]:
+            if folder.name in used:
+                self._last_needed[folder] = contents.n_writes
+            elif self._last_needed[folder] < contents.n_writes - MAX_LAYERS:
+                folder.discard()
+                del self._last_needed[folder]
+
+
+def _bucket(contents: Contents) -> Column:
+    keys = (F.col(key).cast(contents.schema[key].dataType) for key in contents.keys)
+    return F.pmod(F.xxhash64(*keys), F.lit(contents.n_buckets))
+
+
+def _buckets_of(rows: DataFrame, contents: Contents) -> set[str]:
+    if contents.n_buckets == 1:
+        return {"0"}
+    return {str(bucket) for [bucket] in rows.select(_bucket(contents)).distinct().collect()}

@@ -1,24 +1,46 @@
-"""Parquet tables that lie side by side in a data folder as ``<name>.parquet``."""
+"""The tables of a data folder: Parquet named ``<name>.parquet``, or what a job has written there as ``<name>``.
+
+So one job's ``output_dir`` can be the next one's data folder. Where that lacks some tables, give several folders:
+each table is taken from the first that has it.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.sources import filesystem
+from topicloom.sources.versions import VersionedTable
+
+DataFolders = str | Sequence[str]
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Return the place of a table, which may be one file or a folder of files."""
+    """Return the place of a Parquet table, which may be one file or a folder of files."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
+def table_exists(spark: SparkSession, data_dir: DataFolders, name: str) -> bool:
     """Tell whether the data folder holds the table."""
-    return filesystem.exists(spark, table_path(data_dir, name))
+    return _find(spark, data_dir, name) is not None
+
+
+def read_table(spark: SparkSession, data_dir: DataFolders, name: str) -> DataFrame:
+    """Read one table of the data folder. A written one goes before Parquet of the same name, being newer."""
+    found = _find(spark, data_dir, name)
+    if found is None:
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
+    return found.read() if isinstance(found, VersionedTable) else spark.read.parquet(found)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of the data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+def _find(spark: SparkSession, data_dir: DataFolders, name: str) -> VersionedTable | str | None:
+    for folder in [data_dir] if isinstance(data_dir, str) else data_dir:
+        written = VersionedTable(spark, f"{folder.rstrip('/')}/{name}")
+        if written.latest() is not None:
+            return written
+        if filesystem.exists(spark, table_path(folder, name)):
+            return table_path(folder, name)
+    return None
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:

@@ -9,33 +9,24 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.sources import filesystem
+from topicloom.sources.contents import Contents
 from topicloom.sources.filesystem import OwnFolder
 
-FULL = "full"
-DELTA = "delta"
-
 _MARKER = "_COMPLETE"
-_DIGITS = 10
-_FOLDER_NAME = re.compile(rf"v(\d+)-({FULL}|{DELTA})-[0-9a-f]+")
+_CONTENTS_FILE = "_contents.json"
+_FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
 
 class Version(NamedTuple):
-    """One finished write: the whole table (``FULL``) or only what changed (``DELTA``)."""
+    """One finished write."""
 
     number: int
-    kind: str
     path: str
 
 
-def version_of(file_path: Column) -> Column:
-    """Give the number of the version in whose folder a file lies."""
-    return F.substr(F.substring_index(file_path, "/", -2), F.lit(2), F.lit(_DIGITS)).cast("long")
-
-
 class VersionedTable:
     """A folder of versions, of which readers see the newest finished one. It expects one writer at a time."""
 
@@ -51,7 +42,7 @@ class VersionedTable:
                 continue
             if filesystem.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
                 before = int(match[1])
-                yield Version(before, match[2], f"{self.path}/{name}")
+                yield Version(before, f"{self.path}/{name}")
 
     def latest(self, before: int | None = None) -> Version | None:
         """Return the newest finished version, if there is one."""
@@ -69,20 +60,39 @@ class VersionedTable:
             raise FileNotFoundError(f"{self.path} holds no finished version.")
         return version.path
 
-    @contextmanager
-    def new_version(self, number: int | None = None, kind: str = FULL) -> Iterator[OwnFolder]:
-        """Open a folder for writing, which becomes a version if the block ends without an error."""
-        number = self.next_number() if number is None else number
-        folder = OwnFolder(self.spark, self.path, f"v{number:0{_DIGITS}d}-{kind}")
-        yield folder
+    def begin(self, number: int | None = None) -> OwnFolder:
+        """Name a folder for writing, which readers ignore until it is finished."""
+        return OwnFolder(self.spark, self.path, f"v{self.next_number() if number is None else number:010d}")
+
+    def finish(self, folder: OwnFolder, contents: Contents | None = None) -> None:
+        """Make a written folder a version. One that ``read`` shall open needs its ``contents``."""
+        if contents is not None:
+            filesystem.write_text(self.spark, f"{folder.path}/{_CONTENTS_FILE}", contents.to_json())
         filesystem.write_text(self.spark, f"{folder.path}/{_MARKER}")
 
-    def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the table's content with ``rows`` and return them as read back from the files."""
-        with self.new_version() as folder:
-            rows.write.partitionBy(*partition_by).parquet(folder.path)
+    @contextmanager
+    def new_version(self, number: int | None = None) -> Iterator[OwnFolder]:
+        """Open a folder for files of any kind, which becomes a version if the block ends without an error."""
+        folder = self.begin(number)
+        yield folder
+        self.finish(folder)
+
+    def publish(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), report_columns: Sequence[str] = ()
+    ) -> DataFrame:
+        """Replace the table's content with ``rows`` and return them as read back from the files.
+
+        ``report_columns`` are returned with them, but are no part of the table for later readers.
+        """
+        folder = self.begin()
+        rows.write.partitionBy(*partition_by).parquet(folder.path)
+        self.finish(folder, Contents(rows.drop(*report_columns).schema, parts={"0": [folder.name]}))
         return self.spark.read.schema(rows.schema).parquet(folder.path)
 
+    def contents(self, version_path: str) -> Contents:
+        """Read what a version consists of."""
+        return Contents.from_json(filesystem.read_text(self.spark, f"{version_path}/{_CONTENTS_FILE}"))
+
     def read(self) -> DataFrame:
-        """Read the table's current content."""
-        return self.spark.read.parquet(self.current_path())
+        """Read the table's whole current content, whether it was published at once or written in layers."""
+        return self.contents(self.current_path()).read(self.spark, self.path)

@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from topicloom.sources.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[OwnFolder | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the cluster names for checkpoints.
@@ -31,5 +36,22 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, cutting their lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    spark, folder = frame.sparkSession, _short_lived.get()
+    if folder is None:
+        shared_folder(spark)
+        return frame.checkpoint()
+    path = OwnFolder(spark, folder.path, "result").path
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, all that this thread has materialized inside it."""
+    folder = OwnFolder(spark, shared_folder(spark), "batch")
+    token = _short_lived.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        folder.discard()

@@ -1,26 +1,32 @@
 """Streams of writes that come late and more than once, applied as if each came once and in order.
 
-A batch writes only the rows that it changes.
+A batch reads only the buckets that hold its keys, and writes only the rows that it changes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators import changes, upserts, writes
-from topicloom.operators.history import current_rows, still_relevant
-from topicloom.operators.joins import distinct_keys, lookup
-from topicloom.sources.layers import LayeredTable, folding, replacing
+from topicloom.operators.history import as_history, current_rows, still_relevant
+from topicloom.operators.joins import distinct_keys
+from topicloom.sources.contents import APPEND, REMOVED, REPLACE
+from topicloom.sources.layers import LayeredTable, buckets_for
 from topicloom.sources.workspace import materialize
 from topicloom.streaming.job import StreamJob, no_rows_like
 
 
 class DocumentUpserts(StreamJob):
-    """Keeps a document store current from partial JSON writes, starting from ``store``."""
+    """Keeps a document store current from partial JSON writes, as the table ``name``, starting from ``store``."""
 
-    def __init__(self, stream: DataFrame, folder: str, store: DataFrame, form: writes.WriteFormat):
+    def __init__(
+        self, stream: DataFrame, folder: str, store: DataFrame, form: writes.WriteFormat, name: str = "store_docs"
+    ):
         super().__init__(stream, folder)
         self._form = form
-        self._store = LayeredTable(f"{self.folder}/store", upserts.with_bookkeeping(store), replacing(form.keys))
+        documents = upserts.with_bookkeeping(store)
+        self._store = LayeredTable(f"{self.folder}/{name}", documents, REPLACE, form.keys, buckets_for(store))
         no_writes = no_rows_like(stream).select(form.seq, *form.keys, form.payload, F.lit("").alias("reason"))
         self._refused = LayeredTable(f"{self.folder}/refused", no_writes)
 
@@ -40,36 +46,35 @@ class DocumentUpserts(StreamJob):
 
 
 class TableChanges(StreamJob):
-    """Keeps a keyed table current from inserts, updates and deletes, starting from ``table``.
+    """Keeps a keyed table current from inserts, updates and deletes, as the table ``name``, starting from ``table``.
 
     A late delete can turn a refused insert into an accepted one, so a row cannot be derived from its
-    last state. The job keeps the changes that can still matter, and replays those of the keys in
-    each batch on the starting table, which must therefore stay as it is.
+    last state. The job keeps the starting rows and the changes that can still matter as a history, and
+    replays that of the keys in each batch.
     """
 
-    def __init__(self, stream: DataFrame, folder: str, table: DataFrame, form: changes.ChangeFormat):
+    def __init__(
+        self, stream: DataFrame, folder: str, table: DataFrame, form: changes.ChangeFormat, name: str = "job_tasks"
+    ):
         super().__init__(stream, folder)
-        self._start, self._form = table, form
+        self._schema, self._form = table.schema, form
+        keys, n_buckets = [form.key], buckets_for(table)
         no_changes = changes.bind_changes(no_rows_like(stream), table.schema, form)
-        prune = folding(lambda rows: still_relevant(rows, form))
-        self._history = LayeredTable(f"{self.folder}/history", no_changes, prune)
+        start, prune = as_history(table, no_changes, form), partial(still_relevant, form=form)
+        self._history = LayeredTable(f"{self.folder}/history", start, APPEND, keys, n_buckets, prune)
         self._set_aside = LayeredTable(f"{self.folder}/set_aside", no_changes.withColumn("reason", F.lit("")))
-        all_live = table.withColumn("is_live", F.lit(True))
-        self._table = LayeredTable(f"{self.folder}/table", all_live, replacing([form.key]))
+        self._table = LayeredTable(f"{self.folder}/{name}", table, REPLACE, keys, n_buckets)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         form = self._form
-        checked = changes.check_changes(materialize(changes.bind_changes(batch, self._start.schema, form)), form)
+        checked = changes.check_changes(materialize(changes.bind_changes(batch, self._schema, form)), form)
         self._set_aside.add(checked.set_aside, batch_no)
         self._history.add(checked.accepted, batch_no)
-
-        keys = distinct_keys(checked.accepted, [form.key])
-        start = self._start.join(keys, form.key, "left_semi")
-        history = lookup(self._history.read_unmerged(before=batch_no + 1), keys, [form.key], "left_semi")
-        self._table.add(current_rows(start, history, form), batch_no)
+        history = self._history.read(before=batch_no + 1, keys=distinct_keys(checked.accepted, [form.key]))
+        self._table.add(current_rows(history, form).withColumn(REMOVED, ~F.col("is_live")), batch_no)
 
     def result(self) -> DataFrame:
-        return self._table.read().where("is_live").drop("is_live")
+        return self._table.read()
 
     def set_aside(self) -> DataFrame:
         """Read the changes without a key or a known operation, each once, with their reasons."""

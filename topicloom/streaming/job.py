@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from topicloom.sources.workspace import short_lived_results
+
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """Stream the Parquet files that arrive in a folder."""
@@ -40,7 +42,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start in the background; the arguments are those of ``DataStreamWriter.trigger``."""
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._process_and_tidy)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -48,3 +50,7 @@ class StreamJob(ABC):
         """Process everything that has arrived, stop, and return the ``result``."""
         self.start(availableNow=True).awaitTermination()
         return self.result()
+
+    def _process_and_tidy(self, batch: DataFrame, batch_no: int) -> None:
+        with short_lived_results(self.stream.sparkSession):
+            self.process(batch, batch_no)

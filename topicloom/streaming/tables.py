@@ -3,9 +3,10 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from topicloom.sources.layers import LayeredTable, folding, replacing
+from topicloom.sources.contents import REPLACE, SUM
+from topicloom.sources.layers import LayeredTable
+from topicloom.sources.workspace import materialize
 from topicloom.streaming.job import StreamJob, no_rows_like
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -36,9 +37,7 @@ class RunningTotals(StreamJob):
     def __init__(self, stream: DataFrame, folder: str, keys: Sequence[str], count: Transform):
         super().__init__(stream, folder)
         self._count = count
-        empty = count(no_rows_like(stream)).limit(0)
-        sums = [F.sum(name).alias(name) for name in empty.columns if name not in keys]
-        self._table = LayeredTable(f"{self.folder}/totals", empty, folding(lambda rows: rows.groupBy(*keys).agg(*sums)))
+        self._table = LayeredTable(f"{self.folder}/totals", count(no_rows_like(stream)).limit(0), SUM, keys)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         self._table.add(self._count(batch), batch_no)
@@ -54,10 +53,11 @@ class RunningAggregates(StreamJob):
 
     def __init__(self, stream: DataFrame, folder: str, keys: Sequence[str], aggregates: Sequence[Column]):
         super().__init__(stream.groupBy(*keys).agg(*aggregates), folder)
-        self._table = LayeredTable(f"{self.folder}/aggregates", no_rows_like(self.stream), replacing(keys))
+        self._table = LayeredTable(f"{self.folder}/aggregates", no_rows_like(self.stream), REPLACE, keys)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        self._table.add(batch, batch_no)
+        # The state store moves on only if the batch is computed, even when the table already has it.
+        self._table.add(materialize(batch), batch_no)
 
     def result(self) -> DataFrame:
         return self._table.read()
