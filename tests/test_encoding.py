@@ -68,3 +68,11 @@ def test_other_columns_of_any_type_pass_through(spark):
     vocabulary = spark.createDataFrame([("sail", 0)], "term string, term_id bigint")
     vectors = count_vectors(encode(others.withColumn("terms", F.lit(["sail"]))), vocabulary)
     assert_same_rows(vectors, [(*row, [0], [1]) for row in tuples(others)])
+
+
+def test_split_documents_have_their_own_counts(spark, encoded):
+    named, others = encoded().split(spark.createDataFrame([(1,), (99,)], "id int"))
+    for part, is_named in (named, True), (others, False):
+        members = [document for document in DOCUMENTS if (document[1] == 1) == is_named]
+        assert_same_rows(part.without_terms(), [document[:2] for document in members])
+        assert dict(tuples(part.term_counts())) == Counter(term for _, _, terms in members for term in terms)

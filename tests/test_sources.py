@@ -4,12 +4,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.helpers import assert_same_rows, tuples
-from topicloom.sources import layers
-from topicloom.sources.models import export_top_terms, read_exported_terms
+from tests.helpers import assert_same_rows, published, tuples
+from topicloom.plans import tasks
+from topicloom.sources import filesystem, layers
+from topicloom.sources.contents import REMOVED, REPLACE, SUM
+from topicloom.sources.exports import export_top_terms, read_exported_terms
 from topicloom.sources.text_files import read_text_files
-from topicloom.sources.versions import DELTA, FULL, VersionedTable
-from topicloom.sources.workspace import shared_folder
+from topicloom.sources.versions import VersionedTable
+from topicloom.sources.workspace import materialize, shared_folder, short_lived_results
 
 FILES = {"a.txt": "﻿one\r\ntwo\n", "copy.txt": "﻿one\r\ntwo\n", "old/a+b top%20.gz": "größe", "old/x=1/none": " "}
 
@@ -30,6 +32,7 @@ def folder(tmp_path):
         ("/", list(FILES)),
         ("/a.txt", ["a.txt"]),
         ("/*.txt", ["a.txt", "copy.txt"]),
+        ("/{a,none}.t?t", ["a.txt"]),
         ("/o*/*.gz", ["old/a+b top%20.gz"]),
     ],
 )
@@ -44,6 +47,18 @@ def test_a_filter_on_the_path_opens_no_other_file(spark, folder):
     assert tuples(files.where("path = 'old/a+b top%20.gz'")) == [("old/a+b top%20.gz", "größe", 7)]
 
 
+def test_empty_and_oddly_named_files_are_read_and_hidden_ones_skipped_only_on_request(spark, tmp_path, caplog):
+    visible, hidden = {"empty.txt": "", "e._COPYING_": "e"}, {"_notes.txt": "n", "_drafts/c.txt": "c", ".d.txt": "d"}
+    (tmp_path / "_drafts").mkdir()
+    for name, content in (visible | hidden).items():
+        (tmp_path / name).write_text(content)
+    assert dict(tuples(read_text_files(spark, str(tmp_path)).drop("n_bytes"))) == visible | hidden
+    assert dict(tuples(read_text_files(spark, str(tmp_path), skip_hidden=True).drop("n_bytes"))) == visible
+    assert "3 hidden files" in caplog.text
+    with pytest.raises(FileNotFoundError):
+        read_text_files(spark, str(tmp_path / "missing"))
+
+
 def test_bytes_that_are_no_text_do_not_stop_the_read(spark, tmp_path):
     # A made-up file in the wrong encoding.
     (tmp_path / "latin.txt").write_bytes(b"caf\xe9")
@@ -64,32 +79,58 @@ def test_a_failed_write_leaves_the_old_version_and_a_rerun_completes(spark, tmp_
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_layers_replace_by_key_and_are_compacted(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("n_buckets", [1, 3])
+def test_layers_replace_and_remove_by_key_and_are_compacted(spark, tmp_path, monkeypatch, n_buckets):
     def rows(*pairs):
         return spark.createDataFrame(pairs, "key string, value int")
 
     monkeypatch.setattr(layers, "MAX_LAYERS", 2)
-    table = layers.LayeredTable(str(tmp_path), rows(("kept", 0), (None, 0)), layers.replacing(["key"]))
+    table = layers.LayeredTable(str(tmp_path), rows(("kept", 0), (None, 0), ("gone", 0)), REPLACE, ["key"], n_buckets)
     for number in (0, 1, 2, 2, 3, 4):
-        table.add(rows((None, number), (f"new{number % 2}", number)), number)
-    kinds = [version.kind for version in VersionedTable(spark, str(tmp_path)).versions()]
-    assert kinds == [DELTA, FULL, DELTA, DELTA, FULL]
-    assert_same_rows(table.read(), [("kept", 0), (None, 4), ("new0", 4), ("new1", 3)])
+        changed = rows((None, number), (f"new{number % 2}", number), *[("gone", 0)] * (number == 1))
+        table.add(changed.withColumn(REMOVED, changed.key == "gone"), number)
+    written = VersionedTable(spark, str(tmp_path))
+    assert max(map(len, written.contents(written.current_path()).parts.values())) <= 3
+    assert_same_rows(written.read(), [("kept", 0), (None, 4), ("new0", 4), ("new1", 3)])
     assert_same_rows(table.read(before=3), [("kept", 0), (None, 2), ("new0", 2), ("new1", 1)])
     assert_same_rows(table.read(keys=rows(("new0", 0)).select("key")), [("new0", 4)])
 
 
-def test_a_layered_table_removes_only_its_own_long_superseded_versions(spark, tmp_path, monkeypatch):
-    def open_table():
-        return layers.LayeredTable(str(tmp_path), spark.range(0), layers.folding(lambda rows: rows.distinct()))
-
+def test_a_change_of_one_key_reads_and_writes_one_bucket(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(layers, "MAX_LAYERS", 1)
-    open_table().add(spark.range(1))
-    restarted = open_table()
-    for number in range(1, 7):
-        restarted.add(spark.range(number, number + 1))
-    assert [version.number for version in VersionedTable(spark, str(tmp_path)).versions()] == [6, 5, 4, 0]
-    assert (restarted.read().count(), restarted.read(before=6).count()) == (7, 6)
+    rows = spark.range(200).selectExpr("id", "1L AS n")
+    table, one = layers.LayeredTable(str(tmp_path), rows, SUM, ["id"], n_buckets=8), rows.where("id = 5")
+    for n_written in (8, 1, 1, 1):
+        table.add(one)
+        assert len(list(max(tmp_path.iterdir()).glob("key_bucket=*"))) == n_written
+    found = table.read(keys=one.select("id"))
+    assert tuples(found) == [(5, 5)]
+    assert len({file.split("/")[-2] for file in found.inputFiles()}) == 1
+
+
+def test_fifty_appends_leave_few_folders_and_those_of_earlier_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "MAX_LAYERS", 2)
+    layers.LayeredTable(str(tmp_path), spark.range(0)).add(spark.range(1))
+    restarted = layers.LayeredTable(str(tmp_path), spark.range(0))
+    for number in range(1, 50):
+        restarted.add(spark.range(number, number + 1, numPartitions=1))
+    numbers = [version.number for version in VersionedTable(spark, str(tmp_path)).versions()]
+    assert len(numbers) <= 10 and numbers[-1] == 0
+    assert_same_rows(VersionedTable(spark, str(tmp_path)).read(), [(number,) for number in range(50)])
+    assert restarted.read(before=49).count() == 49
+
+
+def test_inserted_rows_are_read_whole_from_the_path_after_a_rerun(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        result = tasks.insert_rows(spark, odd_dir, output_dir=str(tmp_path))
+    assert_same_rows(published(spark, tmp_path, "job_tasks").select("task_id"), tuples(result.select("task_id")))
+
+
+def test_short_lived_results_are_removed(spark):
+    before = filesystem.list_names(spark, shared_folder(spark))
+    with short_lived_results(spark):
+        assert materialize(spark.range(3)).count() == 3
+    assert set(filesystem.list_names(spark, shared_folder(spark))) <= set(before)
 
 
 def test_an_export_holds_any_word_and_replaces_the_earlier_one(spark, tmp_path):

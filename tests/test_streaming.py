@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tests import brute_force
-from tests.helpers import assert_matches_sql, assert_same_rows, for_jobs, side_by_side, table_rows, tuples
+from tests.helpers import assert_matches_sql, assert_same_rows, for_jobs, published, side_by_side, table_rows, tuples
 from topicloom.plans import search_sql, store_sql, streams, streams_sql, tasks_sql
 from topicloom.plans.inputs import DOCUMENT_WRITES, TASK_CHANGES, corpus_terms
 from topicloom.sources import layers
@@ -44,6 +44,15 @@ SQL = {
     streams.stream_extended_stats: streams_sql.SCORE_STATS_BY_SOURCE,
 }
 
+WRITTEN_TABLES = {
+    streams.stream_upsert_documents: "store_docs",
+    streams.stream_table_changes: "job_tasks",
+    streams.stream_search_matches: "rows",
+    streams.stream_infer_topics: "rows",
+    streams.stream_vocabulary: "totals",
+    streams.stream_extended_stats: "aggregates",
+}
+
 
 class Consumed(NamedTuple):
     result: DataFrame
@@ -92,6 +101,7 @@ def runs(request, spark, odd_dir, small_dir, tmp_path_factory):
     streams.stream_vocabulary(spark, str(tmp_path_factory.mktemp("no_files")))
     with pytest.MonkeyPatch.context() as patched:
         patched.setattr(layers, "MAX_LAYERS", 1)
+        patched.setattr(layers, "BUCKET_ROWS", 40)
         patched.setattr(StreamJob, "start", start_and_fail_once)
         return side_by_side(request, run)
 
@@ -110,7 +120,7 @@ def test_a_learned_model_counts_every_occurrence_once_and_finds_topics(spark, co
     assert len(rows) == 100 and {row.n_docs for row in rows} == {sum(map(bool, documents))}
     assert brute_force.overlap_ratio(rows, documents) >= 1.5
 
-    saved = load_model(spark, f"{consumed.output_dir}/model")
+    saved = load_model(spark, f"{consumed.output_dir}/model", with_unseen_terms=True)
     learned = {row.term: sum(row.topic_weights) for row in saved.terms.collect()}
     assert learned == pytest.approx(dict.fromkeys(known, 0) | brute_force.vocabulary(documents, n_common=0))
 
@@ -120,6 +130,13 @@ def test_against_sql(consumed, odd_dir, job):
     assert_matches_sql(consumed.result, SQL[job], odd_dir)
 
 
+@for_jobs(*WRITTEN_TABLES)
+def test_the_written_table_is_read_whole_from_its_path(spark, consumed, job):
+    written = published(spark, Path(consumed.output_dir), WRITTEN_TABLES[job])
+    columns = [name for name in consumed.result.columns if name in written.columns]
+    assert_same_rows(written.select(*columns), tuples(consumed.result.select(*columns)), tolerance=1e-6)
+
+
 @for_jobs(streams.stream_upsert_documents)
 def test_refused_writes_are_set_aside_once(spark, consumed, odd_dir):
     stream = read_inbox(spark, consumed.inbox, streams.DOC_UPSERTS, 1)

@@ -113,6 +113,16 @@ def test_stops_at_the_first_settled_iteration(corpus, tolerance, limit):
     assert_same_rows(training.log_likelihoods(), list(enumerate(curve)))
 
 
+def test_a_fit_stopped_after_looking_ahead_settles_at_the_same_iteration(corpus, tmp_path, monkeypatch):
+    def settle():
+        return Training.start(corpus, TWO_TOPICS, folder=str(tmp_path)).run_until_settled(2, 50, tolerance=1.0)
+
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Training, "_past_log_likelihoods", lambda _: 1 / 0)
+        settle()
+    assert settle()[0].iteration == 2
+
+
 def test_an_empty_vocabulary_is_a_clear_error(spark):
     with pytest.raises(EmptyVocabularyError, match="vocabulary is empty"):
         Training.start(corpora.without_common_terms(encode(table_of(spark, DOCUMENTS))), TWO_TOPICS)
@@ -159,14 +169,14 @@ def test_earlier_counts_are_kept_and_steer_new_documents(spark, corpus):
 
 def test_a_fit_survives_losing_its_executors_between_saves(spark, corpus, monkeypatch):
     undisturbed = Training.start(corpus, TWO_TOPICS).run_to(3).term_counts()
-    new_version = VersionedTable.new_version
+    begin = VersionedTable.begin
 
     def lose_data_first(*arguments):
         lose_executor_data(spark)
-        return new_version(*arguments)
+        return begin(*arguments)
 
     monkeypatch.setattr("topicloom.topics.training.SAVE_INTERVAL", 1)
-    monkeypatch.setattr(VersionedTable, "new_version", lose_data_first)
+    monkeypatch.setattr(VersionedTable, "begin", lose_data_first)
     assert_same_counts(Training.start(corpus, TWO_TOPICS).run_to(3).term_counts(), undisturbed)
 
 
@@ -174,3 +184,10 @@ def test_a_fit_survives_losing_its_executors_between_saves(spark, corpus, monkey
 def test_blocks_stay_bounded_and_shrink_for_many_topics(corpus, tmp_path, monkeypatch, n_topics, n_blocks):
     monkeypatch.setattr(blocks, "BLOCK_TOKENS", corpus.n_tokens / 3)
     assert blocks.write_blocks(corpus, str(tmp_path), n_topics).count == n_blocks
+
+
+def test_shards_follow_the_size_of_the_model_and_not_the_number_of_blocks(corpus, tmp_path, monkeypatch):
+    assert blocks.write_blocks(corpus, str(tmp_path), n_topics=2, n_blocks=1_024).n_shards == 1
+    in_one_shard = Training.start(corpus, TWO_TOPICS, n_blocks=2).run_to(2).term_counts()
+    monkeypatch.setattr(blocks, "SHARD_COUNTS", 8)
+    assert_same_counts(Training.start(corpus, TWO_TOPICS, n_blocks=2).run_to(2).term_counts(), in_one_shard)

@@ -1,7 +1,7 @@
 """Tokenised documents stored compactly, to be counted and joined to a vocabulary of any size.
 
 Joining every occurrence to a vocabulary shuffles more bytes than the text has, and piles a frequent
-term up in one task. So each scanning task cuts its documents into chunks of bounded size and replaces
+term up in one task. So each scanning task cuts its documents into chunks of even size and replaces
 their terms by codes that hold within the chunk. Only a chunk's distinct terms are then counted or
 joined: a term costs one row per chunk however frequent it is, and the text is tokenised only once.
 """
@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 
 from topicloom.operators.arrays import split_to_lists
 from topicloom.session import shuffle_tasks
-from topicloom.sources.workspace import fresh_folder
+from topicloom.sources.workspace import fresh_folder, materialize
 
 # A chunk ends with the Arrow batch that takes it past this size, at some four million occurrences.
 CHUNK_BYTES = 48 * 2**20
@@ -86,6 +86,19 @@ class EncodedDocuments:
         """Keep the groups that meet a condition on the columns ``by``."""
         return replace(self, _documents=self._documents.where(condition), _terms=self._terms.where(condition))
 
+    def split(self, keys: DataFrame) -> tuple["EncodedDocuments", "EncodedDocuments"]:
+        """Give the documents that a stored table of keys names, and the others, each with their own term counts."""
+        named = materialize(self._documents.join(keys, keys.columns, "left_semi"))
+        moved = named.select("_chunk", F.explode("_codes").alias("_code")).groupBy("_chunk", "_code").count()
+        terms = materialize(self._terms.join(moved, ["_chunk", "_code"], "left").fillna({"count": 0}))
+
+        def part(documents: DataFrame, count: Column) -> EncodedDocuments:
+            counted = terms.withColumn("term_count", count).where("term_count > 0").drop("count")
+            return replace(self, _documents=documents.select(*self._documents.columns), _terms=counted)
+
+        others = self._documents.join(keys, keys.columns, "left_anti")
+        return part(named, F.col("count")), part(others, F.col("term_count") - F.col("count"))
+
     def term_counts(self) -> DataFrame:
         """Count the occurrences of each group's terms as ``term_count``."""
         return self._terms.groupBy(*self.by, "term").agg(F.sum("term_count").alias("term_count"))

@@ -1,4 +1,4 @@
-"""Topic models in folders, and the export of their top words.
+"""Topic models in folders.
 
 A model folder holds the Parquet tables ``model_vocab`` (term_id, term) and ``model_terms`` (term_id,
 topic_weights). It may also hold ``model_docs``, ``stop_words`` and ``model_settings.json``; without
@@ -9,11 +9,10 @@ import json
 from dataclasses import asdict
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.functions.json_text import json_value
-from topicloom.functions.mixtures import are_counts, are_positive_counts
+from topicloom.functions.mixtures import are_counts, are_positive_counts, total_weight
 from topicloom.operators.tokenizer import LETTER_TERMS, Tokenizer
 from topicloom.sources import filesystem
 from topicloom.sources.tables import read_table, table_exists, table_path
@@ -28,7 +27,7 @@ def save_model(model: TopicModel, path: str, version: int | None = None) -> None
     """Publish everything needed to use the model again as the newest version under ``path``."""
     spark, tokenizer = model.terms.sparkSession, model.tokenizer
     tables = {
-        "model_vocab": model.terms.select("term_id", "term"),
+        "model_vocab": model.terms.select("term_id", "term").dropna(),
         "model_terms": model.terms.select("term_id", "topic_weights"),
         "model_docs": model.documents,
         "stop_words": tokenizer.stop_words,
@@ -61,10 +60,15 @@ class SavedModel:
         """Read one of the folder's tables as it is stored."""
         return read_table(self._spark, self._folder, name)
 
-    def load(self, with_documents: bool = False) -> TopicModel:
-        """Assemble the model. One fitted elsewhere keeps only the terms with positive finite weights throughout."""
+    def load(self, with_documents: bool = False, with_unseen_terms: bool = False) -> TopicModel:
+        """Assemble the model from the terms whose weights are all positive and finite.
+
+        ``with_unseen_terms`` also keeps those with zeros, which a model that is still learning has no counts for
+        yet. Such a model must not score text, since it gives them no probability.
+        """
         stop_words = self.table("stop_words") if self._noted.get("has_stop_words") else None
-        is_sound = (are_counts if self._noted else are_positive_counts)(F.col("topic_weights"), self.settings.n_topics)
+        weights, n_topics = F.col("topic_weights"), self.settings.n_topics
+        is_sound = are_counts(weights, n_topics) if with_unseen_terms else are_positive_counts(weights, n_topics)
         return TopicModel(
             terms=self.table("model_vocab").join(self.table("model_terms").where(is_sound), "term_id"),
             settings=self.settings,
@@ -73,17 +77,26 @@ class SavedModel:
             n_documents=self._noted.get("n_documents"),
         )
 
+    def nodes(self, doc_key: str) -> DataFrame:
+        """List all stored counts by ``kind`` (term or document) and ``node_id``, with any ``term`` and their ``total``."""
+        words = self.table("model_terms").join(self.table("model_vocab"), "term_id", "left")
+        terms = words.select(F.lit("term").alias("kind"), F.col("term_id").alias("node_id"), "term", "topic_weights")
+        documents = self.table("model_docs").select(F.lit("document"), doc_key, F.lit(None), "topic_weights")
+        return terms.union(documents).withColumn("total", total_weight(F.col("topic_weights"), self.settings.n_topics))
+
 
-def load_model(spark: SparkSession, path: str, with_documents: bool = False) -> TopicModel:
+def load_model(
+    spark: SparkSession, path: str, with_documents: bool = False, with_unseen_terms: bool = False
+) -> TopicModel:
     """Load the model under ``path``; see ``SavedModel``."""
-    return SavedModel(spark, path).load(with_documents)
+    return SavedModel(spark, path).load(with_documents, with_unseen_terms)
 
 
 def import_mllib_model(path: str, vocabulary: DataFrame, tokenizer: Tokenizer = LETTER_TERMS) -> TopicModel:
     """Read a ``DistributedLDAModel`` that either of MLlib's interfaces saved, without loading it into one JVM.
 
-    MLlib stores no words, so ``vocabulary`` must give each vector position, as ``term_id``, its ``term``.
-    Its table of counts numbers documents from 0 upwards and terms from -1 downwards.
+    MLlib stores no words, so ``vocabulary`` must give each vector position, as ``term_id``, its ``term``; one
+    that it lacks keeps its counts. MLlib numbers documents from 0 upwards and terms from -1 downwards.
     """
     spark = vocabulary.sparkSession
     folder = f"{path}/oldModel" if filesystem.exists(spark, f"{path}/oldModel") else path
@@ -93,29 +106,4 @@ def import_mllib_model(path: str, vocabulary: DataFrame, tokenizer: Tokenizer =
     terms = nodes.where(F.col("id") < 0).select((-1 - F.col("id")).alias("term_id"), "topic_weights")
     documents = nodes.where(F.col("id") >= 0).withColumnRenamed("id", "doc_no")
     settings = LdaSettings(noted.k, noted.docConcentration[0], noted.topicConcentration)
-    return TopicModel(vocabulary.join(terms, "term_id"), settings, tokenizer, documents)
-
-
-def export_top_terms(top_terms: DataFrame, path: str) -> None:
-    """Replace the export under ``path`` by one JSON line for each topic and top term.
-
-    A line reads ``{"id": 0, "record": {"Topic": 1, "<term>": 0.01}}``. Ids count from 0 by topic and
-    rank, and topics are numbered from 1, as the readers of the export expect.
-    """
-    n_terms = F.count("*").over(Window.partitionBy("topic"))
-    values = (F.col("topic") * n_terms + F.col("rank") - 1, F.col("topic") + 1, json_value(F.col("term")), "weight")
-    line = F.format_string('{"id":%s,"record":{"Topic":%s,%s:%s}}', *values)
-    with VersionedTable(top_terms.sparkSession, path).new_version() as folder:
-        top_terms.select(line).write.text(folder.path)
-
-
-def read_exported_terms(spark: SparkSession, path: str) -> DataFrame:
-    """Read the current export as ``(record_id, topic_no, term, weight)``."""
-    lines = spark.read.schema("id bigint, record map<string, double>").json(VersionedTable(spark, path).current_path())
-    members = F.map_entries("record")
-    return lines.select(
-        F.col("id").alias("record_id"),
-        members[0]["value"].cast("int").alias("topic_no"),
-        members[1]["key"].alias("term"),
-        members[1]["value"].alias("weight"),
-    )
+    return TopicModel(terms.join(vocabulary, "term_id", "left"), settings, tokenizer, documents)

@@ -46,7 +46,7 @@ class TopicLearner(StreamJob):
     def model(self, before: int | None = None) -> TopicModel:
         """Load the model as of the batches numbered below ``before``, by default all of them."""
         version = self._models.latest(before)
-        return self._blank if version is None else load_model(self._models.spark, version.path)
+        return self._blank if version is None else load_model(self._models.spark, version.path, with_unseen_terms=True)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         model = self.model(before=batch_no)

@@ -1,6 +1,6 @@
-"""A corpus packed for fitting: documents hashed into blocks of bounded size, with one written row per block.
+"""A corpus packed for fitting: documents hashed into blocks of even size, with one written row per block.
 
-Terms are hashed into as many shards as there are blocks. The topic totals of a group of documents
+Terms are hashed into shards, as many as their counts need. The topic totals of a group of documents
 are treated as the counts of one more term, so they need no step of their own. Those *total terms*
 take their ids from the very bottom of the 64-bit range.
 """
@@ -23,13 +23,17 @@ from topicloom.sources import filesystem
 from topicloom.sources.versions import VersionedTable
 from topicloom.topics.corpus import Corpus
 
-# Occurrences per block for up to BLOCK_TOPICS topics; more topics make blocks smaller, to need no more memory.
+# Occurrences in an average block for up to BLOCK_TOPICS topics; more topics make blocks smaller, to need no more
+# memory. A document is never split, but takes only one cell for each of its distinct terms.
 BLOCK_TOKENS = 4_000_000
 BLOCK_TOPICS = 40
 
 # A corpus that would leave cores idle is cut finer, down to the size at which a task is no longer worth starting.
 MIN_BLOCK_TOKENS = 80_000
 
+# A shard adds up at most about this many counts in an iteration.
+SHARD_COUNTS = 32_000_000
+
 # Rows are few and large, so Parquet has to check its page and row group sizes after each one.
 LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
 
@@ -111,11 +115,12 @@ def _pack(documents: pa.Table, n_shards: int) -> pa.Table:
 
 
 class Blocks(NamedTuple):
-    """Written blocks, numbered below ``count``, and the number of tasks that share them."""
+    """Written blocks, numbered below ``count``, with the number of term shards and of tasks that share both."""
 
     path: str
     schema: StructType
     count: int
+    n_shards: int
     n_tasks: int
 
     def matrices(self, spark: SparkSession) -> DataFrame:
@@ -152,16 +157,18 @@ def write_blocks(corpus: Corpus, path: str, n_topics: int, n_blocks: int | None
 
     table = VersionedTable(spark, path)
     if (earlier := table.latest()) is not None:
-        count = json.loads(filesystem.read_text(spark, f"{earlier.path}/{_DESCRIPTION_FILE}"))["n_blocks"]
-        return Blocks(earlier.path, schema, count, min(count, shuffle_tasks(spark)))
+        sizes = json.loads(filesystem.read_text(spark, f"{earlier.path}/{_DESCRIPTION_FILE}"))
+        return Blocks(earlier.path, schema, **sizes, n_tasks=min(sizes["count"], shuffle_tasks(spark)))
 
     count = n_blocks or _block_count(spark, corpus.n_tokens, n_topics)
+    n_shards = _shard_count(spark, corpus, n_topics, count)
     with table.new_version() as folder:
-        blocks = Blocks(folder.path, schema, count, min(count, shuffle_tasks(spark)))
+        blocks = Blocks(folder.path, schema, count, n_shards, min(count, shuffle_tasks(spark)))
         members = blocks.group(documents.withColumn("block", F.pmod("doc_hash", count).cast("int")), "block")
-        packed = members.applyInArrow(lambda rows: _pack(rows, count), schema)
+        packed = members.applyInArrow(lambda rows: _pack(rows, n_shards), schema)
         packed.write.options(**LARGE_ROWS).parquet(folder.path)
-        filesystem.write_text(spark, f"{folder.path}/{_DESCRIPTION_FILE}", json.dumps({"n_blocks": count}))
+        sizes = {"count": count, "n_shards": n_shards}
+        filesystem.write_text(spark, f"{folder.path}/{_DESCRIPTION_FILE}", json.dumps(sizes))
     return blocks
 
 
@@ -170,3 +177,10 @@ def _block_count(spark: SparkSession, n_tokens: int, n_topics: int) -> int:
     needed = n_tokens / (BLOCK_TOKENS * min(BLOCK_TOPICS / n_topics, 1))
     cores = max(min(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / MIN_BLOCK_TOKENS)), 2)
     return cores * math.ceil(needed / cores)
+
+
+def _shard_count(spark: SparkSession, corpus: Corpus, n_topics: int, n_blocks: int) -> int:
+    """Choose enough shards to bound what each receives, and more only while a large matrix leaves cores idle."""
+    most_sent = n_topics * min(corpus.n_tokens, n_blocks * corpus.n_terms)
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_topics * corpus.n_terms / MIN_BLOCK_TOKENS))
+    return max(math.ceil(most_sent / SHARD_COUNTS), busy_cores)

@@ -19,12 +19,13 @@ class Corpus:
 
     ``documents`` has the ``keys``, the distinct ``term_ids`` and their ``counts``. Documents with the
     same ``group_no`` share one model over ``vocab_size`` terms, whose ids no other group uses.
-    ``n_tokens`` counts the vocabulary occurrences of all documents.
+    ``n_terms`` counts the terms of all groups, and ``n_tokens`` their occurrences in all documents.
     """
 
     documents: DataFrame
     keys: Sequence[str]
     vocabulary: DataFrame
+    n_terms: int
     n_tokens: int
 
 
@@ -54,7 +55,7 @@ def _single_group(
 ) -> Corpus:
     n_terms, n_tokens = vocabulary.agg(F.count("*"), F.sum("term_count")).first()
     group = {"group_no": F.lit(0).cast("long"), "vocab_size": F.lit(vocab_size or n_terms).cast("long")}
-    return Corpus(vectors.withColumns(group), keys, vocabulary, n_tokens or 0)
+    return Corpus(vectors.withColumns(group), keys, vocabulary, n_terms, n_tokens or 0)
 
 
 def per_group(
@@ -77,5 +78,5 @@ def per_group(
 
     fitted = groups.where(~F.col("skipped"))
     members = lookup(count_vectors(documents, vocabulary), fitted.select(*by, "group_no", "vocab_size"), by)
-    n_tokens = fitted.agg(F.sum("n_tokens")).first()[0]
-    return Corpus(members, documents.columns, vocabulary, n_tokens or 0), groups.drop("group_no", "n_tokens")
+    n_terms, n_tokens = fitted.agg(F.zeroifnull(F.sum("vocab_size")), F.zeroifnull(F.sum("n_tokens"))).first()
+    return Corpus(members, documents.columns, vocabulary, n_terms, n_tokens), groups.drop("group_no", "n_tokens")

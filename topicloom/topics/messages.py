@@ -7,7 +7,6 @@ Each row is a slice of a matrix with one column per topic, and Spark groups the
 * a block's document counts make the same trip in a row of their own, which shards pass on unread.
 """
 
-import gc
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -34,9 +33,6 @@ _ARROW_SCHEMA = pa.schema(
 )
 SCHEMA = from_arrow_schema(_ARROW_SCHEMA)
 
-# More objects than any task makes, and fewer than importing pandas does.
-_IMPORTED_OBJECTS = 30_000
-
 
 class BlockCounts(NamedTuple):
     """A row of expected counts for each of a block's documents and terms.
@@ -75,7 +71,6 @@ def from_table(rows: Iterator[pa.RecordBatch], width: int, n_shards: int) -> Ite
 
 def answer_blocks(inbox: pa.Table) -> pa.Table:
     """Add up a shard's counts and send each block the sums of its own terms."""
-    _exempt_imports_from_collection()
     passing, requests = _sort_inbox(inbox)
     if not len(requests):
         return passing
@@ -137,13 +132,3 @@ def _sum_by_term(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray
     # Asking for first indices selects a merge sort, which is quick here because each sender's ids are sorted.
     term_ids, _, row_of = np.unique(received, return_index=True, return_inverse=True)
     return term_ids, row_of, sum_rows_by(row_of, _matrix(requests, len(received)), len(term_ids))
-
-
-def _exempt_imports_from_collection() -> None:
-    """Take the worker's imported modules out of garbage collection, once per worker.
-
-    Spark runs a full collection after every Python task. Walking pandas and pyarrow can take longer
-    than one step of a fit, and would be repeated for each of its many stages.
-    """
-    if len(gc.get_objects()) > _IMPORTED_OBJECTS:
-        gc.freeze()

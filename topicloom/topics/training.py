@@ -1,6 +1,6 @@
 """Latent Dirichlet allocation fitted by expectation-maximisation, with every count kept distributed.
 
-Documents are hashed into blocks of bounded size, which are packed and written once. An iteration is
+Documents are hashed into blocks of even size, which are packed and written once. An iteration is
 then two shuffles: the blocks' partial term counts go to the term shards, and the sums come back.
 A term travels once per block however often it occurs, so frequent terms cause no skew. The topic
 matrix is never collected or broadcast, so the vocabulary needs no cap.
@@ -70,12 +70,12 @@ class _Layout:
 
     def to_shards(self, term_weights: DataFrame) -> DataFrame:
         """Address a table of ``(term_id, topic_weights)`` to the shards."""
-        address = partial(messages.from_table, width=self.width, n_shards=self.blocks.count)
+        address = partial(messages.from_table, width=self.width, n_shards=self.blocks.n_shards)
         return term_weights.select("term_id", "topic_weights").mapInArrow(address, messages.SCHEMA)
 
     def first_counts(self, start_weights: DataFrame | None) -> DataFrame:
         """Give the counts of iteration 0."""
-        matrices, n_shards = self.blocks.matrices(self.spark), self.blocks.count
+        matrices, n_shards = self.blocks.matrices(self.spark), self.blocks.n_shards
         if start_weights is None:
             draw = partial(start_at_random, variants=self.variants, n_shards=n_shards)
             return matrices.mapInArrow(draw, messages.SCHEMA)
@@ -85,7 +85,7 @@ class _Layout:
 
     def next_counts(self, counts: DataFrame) -> DataFrame:
         """Give the counts of the following iteration."""
-        variants, n_shards = self.variants, self.blocks.count
+        variants, n_shards = self.variants, self.blocks.n_shards
         return self._exchange(counts, lambda block, inbox: update_block(block, inbox, variants, n_shards))
 
     def _exchange(self, sent: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
@@ -156,17 +156,19 @@ class Training:
 
         The test begins at ``min_iterations``. Also returns the log-likelihoods from the start to the end.
         An iteration's value is only known once the next has run, so the fit looks ahead in growing strides.
+        The state ahead counts as progress only once no iteration before it has settled.
         """
         with self._layout.cached_blocks():
             state, stride = self._run_to(min_iterations), 1
             while True:
-                ahead = state._plan(max(min(stride, max_iterations + 1 - state.iteration), 1))._save()
+                ahead = state._plan(max(min(stride, max_iterations + 1 - state.iteration), 1))._write()
                 curve = [row.log_likelihood for row in sorted(ahead._past_log_likelihoods().collect())]
                 for iteration in range(max(state.iteration, 1), ahead.iteration):
                     change = abs(curve[iteration] - curve[iteration - 1])
                     if change < tolerance * abs(curve[iteration - 1]) or iteration >= max_iterations:
                         ahead._discard()
                         return state._run_to(iteration), curve[: iteration + 1]
+                self._layout.progress.finish(ahead._saved)
                 state._discard()
                 state, stride = ahead, min(2 * stride, SAVE_INTERVAL)
 
@@ -218,11 +220,16 @@ class Training:
             state = replace(state, iteration=state.iteration + 1, _counts=counts, _saved=None)
         return state
 
-    def _save(self) -> "Training":
-        with self._layout.progress.new_version(self.iteration) as folder:
-            self._counts.write.options(**LARGE_ROWS).parquet(folder.path)
+    def _write(self) -> "Training":
+        folder = self._layout.progress.begin(self.iteration)
+        self._counts.write.options(**LARGE_ROWS).parquet(folder.path)
         return replace(self, _counts=self._layout.read_counts(folder.path), _saved=folder)
 
+    def _save(self) -> "Training":
+        written = self._write()
+        self._layout.progress.finish(written._saved)
+        return written
+
     def _discard(self) -> None:
         if self._saved is not None:
             self._saved.discard()
