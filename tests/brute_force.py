@@ -87,6 +87,11 @@ class Model:
             weights, before = self.prior + (shares / shares.sum(axis=1, keepdims=True)).sum(axis=0), weights
         return weights / weights.sum()
 
+    def shares(self, tokens: list[str]) -> dict[str, np.ndarray]:
+        pull = digamma(self.mixture(tokens) * (len(tokens) + self.prior * len(self.totals))) - digamma(self.totals)
+        logs = {term: pull + digamma(self.weights[term]) for term in set(tokens)}
+        return {term: np.exp(row - np.logaddexp.reduce(row)) for term, row in logs.items()}
+
     def log_likelihood(self, mixture: np.ndarray, tokens: list[str]) -> float:
         return float(sum(math.log((mixture * self.weights[term] / self.totals).sum()) for term in tokens))
 
@@ -142,17 +147,29 @@ def is_accepted(write: dict | None) -> bool:
 
 def merge_write(document: dict, write: dict) -> None:
     for name, value in write.items():
-        document[name] = {**(document.get(name) or {}), **value} if name == "meta" and value is not None else value
+        if isinstance(value, dict):
+            document[name] = dict(document[name]) if isinstance(document.get(name), dict) else {}
+            merge_write(document[name], value)
+        else:
+            document[name] = value
 
 
-def upserted(store: list[dict], log: list[dict]) -> dict[tuple, dict]:
+def upserted(store: list[dict], log: list[dict], accepts=is_accepted) -> dict[tuple, dict]:
     documents = {(row["index_name"], row["doc_id"]): dict(row) for row in store}
     for row in sorted(log, key=lambda row: row["seq"]):
-        if is_accepted(write := json_object(row["payload"], float)):
+        if accepts(write := json_object(row["payload"], float)):
             merge_write(documents.setdefault((row["index_name"], row["doc_id"]), {}), write)
     return documents
 
 
+def values_at(value, names: list[str]) -> list:
+    if isinstance(value, list):
+        return [found for element in value for found in values_at(element, names)]
+    if names:
+        return values_at(value.get(names[0]), names[1:]) if isinstance(value, dict) else []
+    return [value]
+
+
 def replayed(table: list[dict], log: list[dict]) -> tuple[dict[int, dict], dict[int, str], dict[int, int]]:
     """Give the final tasks by key, the reasons for setting changes aside, and the generated keys."""
     tasks, reasons, generated = {row["task_id"]: dict(row) for row in table}, {}, {}

@@ -86,6 +86,22 @@ PAYLOADS = [
     '{"boost":"high","huge":123456789012345678901234567890123456789012345,"none":[]}',
 ]
 
+# Writes to the store's other columns and to nested objects, on either side of what does away with them.
+NESTED_PAYLOADS = [
+    '{"author":"NEW","lang":"en","serial_no":9007199254740993}',
+    '{"author":null,"body":"rewritten","ratings":[7,null],"source_id":4}',
+    '{"geo":{"x":1}}',
+    '{"geo":{"y":2,"place":{"city":"Velo"}},"audit":{"round":2},"lang":"en"}',
+    '{"geo":{"place":{"city":["","Velo",null,"Velo",5],"a/~\\"b":{}}},"metrics":{"reads":[4,4,1.5,"9"]}}',
+    '{"geo":{"place":[{"city":"Inner"}]},"audit":{"round":[0,[3]]},"metrics":{"reads":7}}',
+    '{"geo":{"place":null},"Geo":{"":{"":0}}}',
+    '{"geo":{"place":{}},"geo-x":1,"audit":{"round":3.5}}',
+    '{"geo":{},"audit":{"round":"2"}}',
+    '{"geo":null}',
+    '{"geo":"{\\"x\\":[","audit":{"round":1.0,"by":{"team":{"size":18446744073709551617}}}}',
+    '{"meta":{"floor":{"no":3}},"audit":{"by":false}}',
+]
+
 EXTRAS = [
     None,
     "size 12",
@@ -203,6 +219,7 @@ def _store_tables(draw: random.Random) -> dict[str, pa.Table]:
     def some_clauses(row: int) -> list | None:
         return None if row == 20 else [*useless[row : row + 1], *draw.sample(clauses, draw.randint(0, 2))]
 
+    payloads = PAYLOADS + NESTED_PAYLOADS
     writes = _table(
         400,
         draw,
@@ -210,7 +227,7 @@ def _store_tables(draw: random.Random) -> dict[str, pa.Table]:
         index_name=(TEXT, [*INDEXES, "new"]),
         doc_id=(LONG, lambda _: draw.choice([1, 1, draw.randint(-3, 25)])),
         sent_at=(TIME, TIMES),
-        payload=(TEXT, lambda row: PAYLOADS[row % len(PAYLOADS)]),
+        payload=(TEXT, lambda row: payloads[row % len(payloads)]),
     )
     return {
         "store_docs": _table(
@@ -295,9 +312,22 @@ def _task_tables(draw: random.Random) -> dict[str, pa.Table]:
     }
 
 
+def _patch_table(draw: random.Random) -> dict[str, pa.Table]:
+    patches = _table(
+        900,
+        draw,
+        seq=(LONG, lambda row: 3 * row - 50),
+        index_name=(TEXT, ["articles"] * 5 + ["new"]),
+        doc_id=(LONG, lambda _: draw.randint(-3, 150)),
+        sent_at=(TIME, TIMES),
+        payload=(TEXT, NESTED_PAYLOADS * 3 + PAYLOADS[:9] + ['{"meta":null}']),
+    )
+    return {"doc_patches": _with_copies(patches, draw)}
+
+
 def write(folder: Path, empty: bool = False) -> str:
     """Write all tables into the folder, or with ``empty`` only their schemas."""
     draw = random.Random(7)
-    for name, table in {**_text_tables(draw), **_store_tables(draw), **_task_tables(draw)}.items():
+    for name, table in (_text_tables(draw) | _store_tables(draw) | _task_tables(draw) | _patch_table(draw)).items():
         pq.write_table(table.slice(0, 0) if empty else table, folder / f"{name}.parquet")
     return str(folder)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType
 
-from tests.helpers import assert_same_rows, session_setting, table_rows, tuples
+from tests.helpers import assert_same_rows, published, session_setting, table_rows, tuples
 from topicloom.operators import buckets, scans, statistics
 from topicloom.plans import search
 
@@ -114,3 +114,10 @@ def test_a_function_sees_only_the_requested_fields(documents, fields, seen):
 def test_a_result_of_the_wrong_type_fails_only_its_row(documents):
     called = scans.apply_to_rows(documents, lambda row: row["score"] or "none", DoubleType(), {}, ["score"], ["id"])
     assert sorted(row.id for row in called.where("failed").collect()) == [4, 5]
+
+
+def test_a_scan_keeps_nested_fields_and_writes_its_number_of_matches(spark, odd_dir, tmp_path):
+    exported = search.filtered_scan(spark, odd_dir, query={}, fields=["meta.region"], output_dir=str(tmp_path))
+    stored = table_rows(odd_dir, "store_docs")
+    assert_same_rows(exported, [(row["index_name"], row["doc_id"], (row["meta"] or {}).get("region")) for row in stored])
+    assert tuples(published(spark, tmp_path, "summary")) == [(len(stored),)]

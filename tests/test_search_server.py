@@ -41,6 +41,17 @@ def test_requests_are_bounded_and_only_unanswered_actions_are_repeated(documents
     assert {row.id: (row.status, row.error) for row in receipts} == expected
 
 
+def test_a_reset_is_only_ever_repeated_together_with_its_document(documents):
+    statuses = [429, 200, 200, 201]
+
+    def refuse_first_reset(body: bytes) -> dict:
+        assert [json.loads(line)["doc"] for line in body.splitlines()[1::2]] == [{"n": None}, {"n": 0}]
+        return {"items": [{"update": {"status": statuses.pop(0)}} for _ in range(2)]}
+
+    renewed = documents.where("id = 0").selectExpr("*", """'{"n":null}' AS reset""")
+    assert send_documents(renewed, "name", "id", refuse_first_reset, BulkLimits(first_pause=0)).first().status == 201
+
+
 def test_a_server_that_stays_away_fails_the_job(documents):
     def unreachable(_: bytes) -> dict:
         raise ConnectionRefusedError

@@ -2,16 +2,17 @@
 
 import json
 from collections import Counter
-from functools import reduce
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, published, table_rows, tuples
+from topicloom.functions import added_fields, json_text
 from topicloom.operators import upserts
-from topicloom.operators.writes import WriteFormat, check_writes
-from topicloom.plans import store
+from topicloom.operators.writes import WriteFormat, check_writes, refused_writes
+from topicloom.plans import search, store
 from topicloom.plans.inputs import DOCUMENT_WRITES
 from topicloom.sources.tables import read_table
 
@@ -26,16 +27,26 @@ def comparable(document: dict) -> dict:
 
 
 def documents_of(merged) -> dict:
-    documents = {}
-    for row in merged.drop("field_seqs").collect():
+    documents, added = {}, added_fields.as_json(added_fields.leaves(F.col("added_fields")))
+    for row in merged.drop("field_seqs").withColumn("added_fields", added).collect():
         fields = row.asDict(recursive=True)
-        for pointer, patch in (fields.pop("added_fields") or {}).items():
-            *parents, name = (step.replace("~1", "/").replace("~0", "~") for step in pointer.split("/")[1:])
-            reduce(dict.get, parents, fields)[name] = json.loads(patch["value"])
+        brute_force.merge_write(fields, json.loads(fields.pop("added_fields") or "{}"))
         documents[row.index_name, row.doc_id] = comparable(fields)
     return documents
 
 
+def leaves_of(value, path: str = "") -> list[tuple]:
+    if not isinstance(value, dict) or not value:
+        return [(path, value)]
+    steps = ((name.replace("~", "~0").replace("/", "~1"), inner) for name, inner in value.items())
+    return [leaf for step, inner in steps for leaf in leaves_of(inner, f"{path}/{step}")]
+
+
+def patched_documents(data_dir) -> dict:
+    stored, log = table_rows(data_dir, "store_docs"), table_rows(data_dir, "doc_patches")
+    return brute_force.upserted(stored, log, accepts=lambda write: write is not None)
+
+
 def expected_documents(data_dir) -> dict:
     merged = brute_force.upserted(table_rows(data_dir, "store_docs"), table_rows(data_dir, "doc_upserts"))
     return {key: comparable(document) for key, document in merged.items()}
@@ -43,7 +54,7 @@ def expected_documents(data_dir) -> dict:
 
 def test_the_written_store_has_all_fields_and_refusals_have_reasons(spark, data_dir, tmp_path):
     store.upsert_documents(spark, data_dir, output_dir=str(tmp_path))
-    assert documents_of(published(spark, tmp_path, "store")) == expected_documents(data_dir)
+    assert documents_of(published(spark, tmp_path, "store_docs")) == expected_documents(data_dir)
     writes = {row["seq"]: brute_force.json_object(row["payload"], float) for row in table_rows(data_dir, "doc_upserts")}
     refused = {seq: write for seq, write in writes.items() if not brute_force.is_accepted(write)}
     reasons = [(seq, "malformed" if write is None else "mistyped") for seq, write in refused.items()]
@@ -73,8 +84,8 @@ def test_any_schema_of_typed_fields_merges_to_any_depth(spark):
     checked = check_writes(spark.createDataFrame(log, "id int, n bigint, body string"), form)
     merged = upserts.merge_writes(stored, checked, form)
     assert tuples(merged.drop("field_seqs").orderBy("id")) == [
-        (1, True, ("old", (2, [[0.5]])), {"/place/floor": (1, "3")}),
-        (2, False, (None, (None, [[1.0, 2.0], None])), {"/note": (3, '{"a":[1.0]}')}),
+        (1, True, ("old", (2, [[0.5]])), {"/place/floor": (1, "3", 1)}),
+        (2, False, (None, (None, [[1.0, 2.0], None])), {"/note/a": (3, "[1.0]", 3)}),
         (3, False, ("old", (1, [[0.5]])), None),
     ]
 
@@ -88,17 +99,16 @@ def test_published_documents_have_the_effect_of_the_whole_log(spark, odd_dir):
     assert {(receipt.status, receipt.error) for receipt in receipts} == {(200, None)}
     for receipt in receipts * 2:
         held = server.setdefault((receipt.index_name, receipt.doc_id), {})
+        brute_force.merge_write(held, json.loads(receipt.reset or "{}"))
         brute_force.merge_write(held, json.loads(receipt.document))
     assert {key: comparable(document) for key, document in server.items()} == expected_documents(odd_dir)
 
 
 def test_enriching_again_changes_nothing(spark, odd_dir, tmp_path):
     first = store.enrich_store_from_table(spark, odd_dir, output_dir=str(tmp_path))
-    written = published(spark, tmp_path, "store")
+    written = published(spark, tmp_path, "store_docs")
     assert written.columns == [*read_table(spark, odd_dir, "store_docs").columns, "source_name"]
-    written.write.parquet(str(tmp_path / "store_docs.parquet"))
-    read_table(spark, odd_dir, "data_sources").write.parquet(str(tmp_path / "data_sources.parquet"))
-    second = store.enrich_store_from_table(spark, str(tmp_path))
+    second = store.enrich_store_from_table(spark, [str(tmp_path), odd_dir])
     assert_same_rows(second, tuples(first.withColumn("status_changed", F.lit(False))))
 
 
@@ -118,8 +128,7 @@ def test_stored_counts_ignore_writes_that_the_store_has_overtaken(spark, odd_dir
 def test_values_of_added_fields_are_counted_once_per_document(spark, data_dir):
     expected = Counter()
     for (index, _), document in expected_documents(data_dir).items():
-        own = {f"/{name.replace('~', '~0').replace('/', '~1')}": value for name, value in document.items()}
-        for path, value in (own | {f"/meta/{name}": value for name, value in document.get("meta", {}).items()}).items():
+        for path, value in leaves_of(document) if document else []:
             elements = value if isinstance(value, list) else [value]
             expected.update({(index, path, repr(element)) for element in elements if element is not None})
     typed = {f"/{name}" for name in [*table_rows(data_dir, "store_docs")[0], "meta/region", "meta/editor"]}
@@ -147,3 +156,67 @@ def test_given_counts_are_refreshed_without_a_recount(spark, odd_dir):
     raised = recounted.withColumns({name: F.col(name) + 1000 for name in ("count_before", "count_after")})
     given = raised.select("index_name", "category", F.col("count_before").alias("doc_count"))
     assert_same_rows(store.refresh_buckets_after_upserts(spark, odd_dir, counts=given), tuples(raised))
+
+
+def test_nested_objects_merge_and_own_columns_are_overwritten(spark, data_dir):
+    expected, columns = patched_documents(data_dir), table_rows(data_dir, "store_docs")[0].keys()
+    for row in store.upsert_nested_documents(spark, data_dir).collect():
+        document = expected.pop(row[:2])
+        stored = {**document, **(document.get("meta") or {})}
+        assert list(row[2:-1]) == [stored.get(name) for name in row.__fields__[2:-1]]
+        added = {name: value for name, value in document.items() if name not in columns}
+        assert json.loads(row.added_json or "null") == (added or None)
+    assert not expected
+
+
+def test_nested_writes_may_be_merged_late_and_twice(spark, odd_dir):
+    merged = read_table(spark, odd_dir, "store_docs")
+    writes = check_writes(read_table(spark, odd_dir, "doc_patches"), DOCUMENT_WRITES)
+    for part in (F.col("seq") % 2 == 0, F.col("seq") % 4 != 0):
+        merged = upserts.merge_writes(merged, writes.where(part), DOCUMENT_WRITES).checkpoint()
+    assert documents_of(merged) == {key: comparable(document) for key, document in patched_documents(odd_dir).items()}
+
+
+def test_searches_see_overwritten_and_added_fields_of_the_written_store(spark, data_dir, tmp_path):
+    def values(document: dict, name: str, *types: type) -> list:
+        return [value for value in brute_force.values_at(document, name.split(".")) if type(value) in types]
+
+    def top(counts: Counter, size: int) -> list[tuple]:
+        return sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))[:size]
+
+    documents = patched_documents(data_dir)
+    articles = [each for (index, _), each in documents.items() if (index, each.get("lang")) == ("articles", "en")]
+    found = [each for each in articles if any(1 <= value <= 3 for value in values(each, "audit.round", int, float))]
+    expected = []
+    for author, count in top(Counter(name for each in found for name in values(each, "author", str)), 100):
+        own = [each for each in found if each.get("author") == author]
+        reads = [float(value) for each in own for value in values(each, "metrics.reads", int, float)]
+        summary = (min(reads), max(reads), sum(reads) / len(reads)) if reads else (None,) * 3
+        cities = top(Counter(city for each in own for city in set(values(each, "geo.place.city", str))), 10)
+        expected += [(author, count, *city, *summary) for city in cities or [(None, None)]]
+    assert expected
+    assert_same_rows(store.search_after_upserts(spark, data_dir, output_dir=str(tmp_path)), expected)
+
+    in_round_two = search.bool_filter(spark, str(tmp_path), query={"term": {"audit.round": 2}}, fields=["meta.region"])
+    matching = {key: each for key, each in documents.items() if 2 in values(each, "audit.round", int, float)}
+    assert_same_rows(in_round_two, [(*key, (each.get("meta") or {}).get("region")) for key, each in matching.items()])
+
+
+def test_a_value_that_does_not_fit_an_unchecked_column_empties_it_and_is_kept(spark):
+    form = WriteFormat(["id"], "n", "body", StructType.fromDDL("live boolean"))
+    log = [(1, 1, '{"name":5}'), (2, 2, '{"name":{"first":"A"}}'), (2, 3, '{"name":"new"}')]
+    checked = check_writes(spark.createDataFrame(log, "id int, n bigint, body string"), form)
+    stored = spark.createDataFrame([(1, True, "old"), (2, True, "old")], "id int, live boolean, name string")
+    merged = upserts.merge_writes(stored, checked, form).select("name", "added_fields")
+    assert_same_rows(merged, [(None, {"/name": (1, "5", 1)}), ("new", {})])
+
+
+def test_json_beyond_the_limits_of_the_parser_is_refused_for_that_reason(spark):
+    def payloads(excess: int) -> list[str]:
+        depth = json_text.MAX_DEPTH + excess - 1
+        return [json.dumps({"n" * (json_text.MAX_NAME_LENGTH + excess): 1}), f'{{"a":{"[" * depth}{"]" * depth}}}']
+
+    cut_off = '{"a":"' + "[" * 60_000
+    log = spark.createDataFrame(enumerate([*payloads(0), *payloads(1), cut_off]), "n bigint, body string")
+    refused = refused_writes(check_writes(log, WriteFormat([], "n", "body", StructType())))
+    assert_same_rows(refused.select("n", "reason"), [(2, "oversized"), (3, "oversized"), (4, "malformed")])

@@ -8,7 +8,17 @@ value's first character gives its JSON type, and a number keeps the digits that
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, FractionalType, IntegralType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    NumericType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 # The tokens of RFC 8259: what stands between the quotes of a string, and a number.
 _CONTENT = r'(?:[^"\\]++|\\.)*+'
@@ -16,6 +26,12 @@ _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _LONG_DIGITS = 19
+_TIME_TYPES = (DateType, TimestampNTZType, TimestampType)
+
+# The limits of Spark's JSON parser, less what tagging and wrapping add.
+MAX_STRING_LENGTH = 20_000_000 - 1
+MAX_NAME_LENGTH = 50_000 - 1
+MAX_DEPTH = 1_000 - 2
 
 
 def object_members(text: Column | str) -> Column:
@@ -36,6 +52,20 @@ def object_members(text: Column | str) -> Column:
     return F.transform(F.array(parsed), checked)[0]
 
 
+def exceeds_limits(text: Column) -> Column:
+    """Tell whether a text has a string, a name or a nesting too large to be parsed, be it valid JSON or not."""
+
+    def is_too_long(token: Column) -> Column:
+        return F.length(token) > F.when(token.endswith(":"), MAX_NAME_LENGTH + 3).otherwise(MAX_STRING_LENGTH + 2)
+
+    def deeper(depth: Column, bracket: Column) -> Column:
+        return F.when((depth > MAX_DEPTH) | bracket.isin("[", "{"), depth + 1).otherwise(depth - 1)
+
+    strings = F.regexp_extract_all(text, F.lit(rf'(?s)"{_CONTENT}"?(?:\s*+:)?'), 0)
+    brackets = F.split(F.regexp_replace(text, rf'(?s)"{_CONTENT}"?|[^"\[\]{{}}]++', ""), "")
+    return F.exists(strings, is_too_long) | (F.aggregate(brackets, F.lit(0), deeper) > MAX_DEPTH)
+
+
 def tagged_value(text: Column) -> Column:
     """Parse the JSON text of a single value; the reverse of ``untagged``."""
     return member(object_members(F.concat(F.lit('{"value":'), text, F.lit("}"))), "value")
@@ -66,6 +96,11 @@ def number_literal(tagged: Column) -> Column:
     return F.when(tagged.rlike(r"\A[-\d]"), F.substring_index(tagged, "|", 1))
 
 
+def scalar_text(tagged: Column) -> Column:
+    """Give the content of a tagged string, or a number or boolean as it was written; null for other types."""
+    return F.coalesce(string_of(tagged), number_literal(tagged), F.when(tagged.isin("true", "false"), tagged))
+
+
 def whole_part(literal: Column) -> Column:
     """Cut a number literal toward zero by moving its decimal point, so exactly; null beyond 64 bits."""
     mantissa = F.regexp_extract(literal, r"[\d.]+", 0)
@@ -103,6 +138,15 @@ def value_type(tagged: Column) -> Column:
     )
 
 
+def can_hold(kind: DataType) -> bool:
+    """Tell whether JSON values can be read into a column of this type."""
+    if isinstance(kind, StructType):
+        return all(can_hold(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return can_hold(kind.elementType) and not isinstance(kind.elementType, StructType)
+    return isinstance(kind, (StringType, NumericType, BooleanType, *_TIME_TYPES))
+
+
 def conforms(tagged: Column, kind: DataType) -> Column:
     """Tell whether a tagged value is null or has the given Spark type, with no coercion. Never null."""
     if isinstance(kind, StructType):
@@ -120,8 +164,10 @@ def typed(tagged: Column, kind: DataType) -> Column:
     """Convert a tagged scalar or array to the given Spark type; a scalar of another type gives null."""
     if isinstance(kind, StringType):
         return string_of(tagged)
-    if isinstance(kind, (IntegralType, FractionalType)):
+    if isinstance(kind, NumericType):
         return number_literal(tagged).try_cast(kind)
+    if isinstance(kind, _TIME_TYPES):
+        return string_of(tagged).try_cast(kind)
     if isinstance(kind, BooleanType):
         return F.when(tagged.isin("true", "false"), tagged == "true")
     if isinstance(kind, ArrayType):
@@ -158,13 +204,3 @@ def json_value(value: Column) -> Column:
     """Write any value as JSON, also a scalar or null."""
     in_brackets = to_json_text(F.array(value))
     return F.regexp_extract(in_brackets, r"(?s)\A\[(.*)\]\z", 1)
-
-
-def json_member(name: Column, json: Column) -> Column:
-    """Write ``"name":json`` for ``json_object``."""
-    return F.concat(json_value(name), F.lit(":"), json)
-
-
-def json_object(*members: Column) -> Column:
-    """Join written members, or arrays of them, into an object, leaving out the nulls."""
-    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))

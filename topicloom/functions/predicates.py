@@ -3,18 +3,48 @@
 A query is a mapping such as ``{"term": {"status": "published"}, "range": {"view_count": (100, 5000)}}``.
 A document matches if it meets every clause. A list meets a clause if one of its elements does; null
 and a field that the documents lack meet none. Field names are case-sensitive, and dots lead into structs.
+
+In a store that writes have been merged into, a name without a column means an added field. Its values may be of any
+JSON type: a clause heeds those of its operand's type, statistics the numbers, and buckets all scalars as text. A
+suffix, as in ``geo.place.city:string``, picks one type of ``ADDED_TYPES`` instead.
 """
 
 from collections.abc import Mapping
 from datetime import datetime
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+)
+
+from topicloom.functions import added_fields, json_text
 
 Query = Mapping[str, Mapping[str, Any]]
 
+ADDED_TYPES = {"string": StringType(), "long": LongType(), "double": DoubleType(), "boolean": BooleanType()}
+
+# Holds every 64-bit integer exactly, and the fractions between them.
+EXACT_NUMBER = DecimalType(38, 18)
+
+_OPERAND_TYPES = {bool: BooleanType(), int: EXACT_NUMBER, float: DoubleType(), datetime: TimestampNTZType()}
+
+
+class Field(NamedTuple):
+    """What documents hold under a name, and its type."""
+
+    column: Column
+    kind: DataType
+
 
 def field_type(schema: StructType, field: str) -> DataType | None:
     """Find the type of a possibly nested field, or ``None`` if there is no such field."""
@@ -26,29 +56,44 @@ def field_type(schema: StructType, field: str) -> DataType | None:
     return kind
 
 
-def field_values(schema: StructType, field: str) -> Column:
+def find_field(schema: StructType, name: str, wanted: DataType | None = None) -> Field | None:
+    """Find a stored field, or else an added one as the list of its values of the ``wanted`` type, or as text."""
+    path, _, suffix = name.rpartition(":")
+    if path and suffix in ADDED_TYPES:
+        name, wanted = path, ADDED_TYPES[suffix]
+    if (kind := field_type(schema, name)) is not None:
+        return Field(F.col(name), kind)
+    if added_fields.COLUMN not in schema.names:
+        return None
+    values = added_fields.values_at(F.col(added_fields.COLUMN), name.split("."))
+    convert = json_text.scalar_text if wanted is None else lambda value: json_text.typed(value, wanted)
+    return Field(F.array_compact(F.transform(values, convert)), ArrayType(wanted or StringType()))
+
+
+def field_values(schema: StructType, name: str) -> Column:
     """Give a field's values as a list: its elements, or its single value."""
-    return F.col(field) if isinstance(field_type(schema, field), ArrayType) else F.array(field)
+    column, kind = find_field(schema, name) or (F.col(name), None)
+    return column if isinstance(kind, ArrayType) else F.array(column)
 
 
-def equals(schema: StructType, field: str, value: Any) -> Column:
+def equals(schema: StructType, name: str, value: Any) -> Column:
     """Match a whole value, with no trimming or case folding."""
-    kind = field_type(schema, field)
-    if kind is None or value is None:
+    field = find_field(schema, name, _OPERAND_TYPES.get(type(value), StringType()))
+    if field is None or value is None:
         return F.lit(False)
-    if isinstance(kind, ArrayType):
-        return F.array_contains(field, _literal(value, kind.elementType))
-    return F.col(field) == _literal(value, kind)
+    if isinstance(field.kind, ArrayType):
+        return F.array_contains(field.column, _literal(value, field.kind.elementType))
+    return field.column == _literal(value, field.kind)
 
 
-def within(schema: StructType, field: str, bounds: tuple[Any, Any]) -> Column:
+def within(schema: StructType, name: str, bounds: tuple[Any, Any]) -> Column:
     """Match a value between two inclusive bounds; in a list, one and the same element must meet both."""
-    kind = field_type(schema, field)
-    if kind is None:
+    field = find_field(schema, name, _OPERAND_TYPES.get(type(bounds[0]), StringType()))
+    if field is None:
         return F.lit(False)
-    is_list = isinstance(kind, ArrayType)
-    low, high = (_literal(bound, kind.elementType if is_list else kind) for bound in bounds)
-    return F.exists(field, lambda element: element.between(low, high)) if is_list else F.col(field).between(low, high)
+    column, is_list = field.column, isinstance(field.kind, ArrayType)
+    low, high = (_literal(bound, field.kind.elementType if is_list else field.kind) for bound in bounds)
+    return F.exists(column, lambda element: element.between(low, high)) if is_list else column.between(low, high)
 
 
 _CLAUSE_KINDS = {"term": equals, "range": within}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.predicates import Query, field_values
 from topicloom.operators.joins import lookup
 from topicloom.operators.ranking import top_per_group
-from topicloom.operators.scans import search, unpivot_lists
+from topicloom.operators.scans import project_fields, search, unpivot_lists
 from topicloom.sources.workspace import materialize
 
 # How many buckets the outermost level keeps, how many each inner bucket list, and how many hits a search shows.
@@ -47,28 +47,34 @@ def bucket_levels(
     """Give the kept buckets of each level, the outermost first, for every group of the non-null ``by``.
 
     Level ``i`` has ``value_j``, ``count_j`` and ``rank_j`` for itself and every level ``j`` above it.
-    The documents are scanned once and counted by their combination of values. Each level then drops
-    what lies outside its kept buckets before the next field's lists are expanded.
+    Each level is one scan of the fields so far. It drops the documents outside the kept buckets before it expands
+    its own field's lists, and shuffles only partial counts.
     """
     if not fields:
         raise ValueError("Name at least one field to count documents by.")
     lists = [_distinct_values(documents, field).alias(f"value_{depth}") for depth, field in enumerate(fields)]
-    combinations = materialize(documents.groupBy(*by, *lists).agg(F.count("*").alias("_documents")))
+    members = documents.select(*by, *lists)
 
     levels, parent_keys, parent_columns = [], list(by), list(by)
     for depth in range(len(fields)):
         value, count, rank = f"value_{depth}", f"count_{depth}", f"rank_{depth}"
-        combinations = combinations.withColumn(value, F.explode(value)).where(F.col(value).isNotNull())
-        counts = combinations.groupBy(*parent_columns, value).agg(F.sum("_documents").alias(count))
+        members = members.withColumn(value, F.explode_outer(value)).where(F.col(value).isNotNull())
+        counts = members.groupBy(*parent_columns, value).agg(F.count("*").alias(count))
         kept = top_per_group(counts, parent_keys, [F.desc(count), value], inner_size if depth else outer_size, rank)
         if depth + 1 < len(fields):
             kept = materialize(kept)
             parent_keys, parent_columns = [*parent_keys, value], kept.columns
-            combinations = lookup(combinations, kept.select(*parent_keys, count, rank), parent_keys)
+            members = lookup(members, kept.select(*parent_keys, count, rank), parent_keys)
         levels.append(kept)
     return levels
 
 
+def members_of(documents: DataFrame, field: str, outermost: DataFrame) -> DataFrame:
+    """Give each document once for every bucket of the outermost level that it is in, with that ``value_0``."""
+    values = documents.withColumn("value_0", F.explode_outer(_distinct_values(documents, field)))
+    return lookup(values, outermost.select("value_0"), ["value_0"], "left_semi")
+
+
 def leaf_buckets(levels: Sequence[DataFrame]) -> DataFrame:
     """Give one row for each bucket without a child, with its ancestors; the columns of deeper levels are null."""
     return reduce(lambda outer, inner: outer.join(inner, outer.columns, "left"), levels)
@@ -103,11 +109,10 @@ def answer_search(
     documents: DataFrame, query: Query, bucket_fields: Sequence[str], doc_id: str, n_hits: int = N_HITS
 ) -> SearchResponse:
     """Count the matches of a query, list those of lowest id with their bucket fields, and bucket them all."""
-    shown = dict.fromkeys([doc_id, *(field.split(".")[0] for field in bucket_fields)])
-    found = search(documents, query).select(*shown)
+    found = search(documents, query)
     return SearchResponse(
         total=found.agg(F.count("*").alias("doc_count")),
-        hits=top_per_group(found, [], [doc_id], n_hits),
+        hits=top_per_group(project_fields(found, [doc_id, *bucket_fields]), [], [doc_id], n_hits),
         levels=bucket_levels(found, bucket_fields),
     )
 
@@ -120,7 +125,7 @@ def response_table(response: SearchResponse, bucket_fields: Sequence[str], doc_i
     """
     depths = range(len(bucket_fields))
     sections = [{0: "outer", 1: "inner"}.get(depth, f"inner{depth}") for depth in depths]
-    as_text = {f"value_{depth}": F.col(field).cast("string") for depth, field in enumerate(bucket_fields)}
+    as_text = {f"value_{depth}": F.col(f"`{field}`").cast("string") for depth, field in enumerate(bucket_fields)}
     parts = {
         "total": response.total,
         "hit": response.hits.withColumns(as_text).select(doc_id, F.col("rank").alias("rank_0"), *as_text),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StringType, StructType
 
-from topicloom.functions.predicates import Query, matches
+from topicloom.functions.predicates import Query, find_field, matches
 from topicloom.operators.joins import lookup
 from topicloom.operators.ranking import number_rows, sort_in_ranges
 from topicloom.sources.workspace import materialize
@@ -38,9 +38,13 @@ def search_each(documents: DataFrame, queries: Mapping[str, Query], name: str) -
 
 
 def project_fields(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Keep the named fields, each once, ignoring those that the documents lack."""
-    present = set(documents.columns)
-    return documents.select(*(field for field in dict.fromkeys(fields) if field in present))
+    """Keep the named fields, also nested and added ones, each once, ignoring those that the documents lack."""
+    return documents.select(*_present(documents, fields))
+
+
+def _present(documents: DataFrame, fields: Sequence[str]) -> list[Column]:
+    found = {name: find_field(documents.schema, name) for name in fields}
+    return [field.column.alias(name) for name, field in found.items() if field is not None]
 
 
 def unpivot_lists(documents: DataFrame, by: Sequence[str], lists: Mapping[str, Column]) -> DataFrame:
@@ -110,11 +114,12 @@ def apply_to_rows(
     """
     outcome_type = StructType().add("result", result_type).add("error", StringType())
     arrow_type = to_arrow_type(outcome_type)
-    requested = project_fields(documents, fields).columns
+    requested = _present(documents, fields)
+    has_fields = bool(requested)
 
     @F.arrow_udf(outcome_type)
     def call_each(rows: pa.Array) -> pa.Array:
-        return _to_arrow((_attempt(function, row if requested else {}) for row in rows.to_pylist()), arrow_type)
+        return _to_arrow((_attempt(function, row if has_fields else {}) for row in rows.to_pylist()), arrow_type)
 
     # Arrow cannot carry a struct without fields, and Spark must not repeat a call to suit its plan.
     outcome = call_each.asNondeterministic()(F.struct(*(requested or keys)))

@@ -8,29 +8,33 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, DoubleType, IntegralType
 
 from topicloom.functions.numbers import finite_or_null, truncated
-from topicloom.functions.predicates import field_type
+from topicloom.functions.predicates import EXACT_NUMBER, find_field
 from topicloom.operators.scans import unpivot_lists
 
 SIGMAS = 2
 
 
 def _values(
-    documents: DataFrame, fields: Sequence[str], by: Sequence[str], convert: Callable[[Column, DataType], Column]
+    documents: DataFrame,
+    fields: Sequence[str],
+    by: Sequence[str],
+    convert: Callable[[Column, DataType], Column],
+    added_as: DataType = DoubleType(),
 ) -> DataFrame:
-    def converted(field: str) -> Column:
-        kind = field_type(documents.schema, field)
+    def converted(name: str) -> Column:
+        column, kind = find_field(documents.schema, name, added_as) or (F.col(name), None)
         if isinstance(kind, ArrayType):
-            return F.transform(field, lambda element: convert(element, kind.elementType))
-        return F.array(convert(F.col(field), kind))
+            return F.transform(column, lambda element: convert(element, kind.elementType))
+        return F.array(convert(column, kind))
 
     return unpivot_lists(documents, by, {field: converted(field) for field in fields})
 
 
 def _as_long(value: Column, kind: DataType) -> Column:
-    return value.cast("long") if isinstance(kind, IntegralType) else truncated(value)
+    return value.try_cast("long") if isinstance(kind, (IntegralType, DecimalType)) else truncated(value)
 
 
 def _as_double(value: Column, _: DataType) -> Column:
@@ -43,7 +47,7 @@ def _extremes(value: Column | str) -> list[Column]:
 
 def min_max_long(documents: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Give the extremes as exact 64-bit integers, cut toward zero; values beyond that range are ignored."""
-    return _values(documents, fields, by, _as_long).groupBy(*by, "field").agg(*_extremes("value"))
+    return _values(documents, fields, by, _as_long, EXACT_NUMBER).groupBy(*by, "field").agg(*_extremes("value"))
 
 
 def min_max_double(documents: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,6 @@
 """Checked writes merged into a document store; ``writes`` says what a write means.
 
-The merged store has two more columns. ``added_fields`` holds the latest patch of each field that has no
+The merged store has two more columns. ``added_fields`` holds the latest state of each field that has no
 column, so new fields never change the schema. ``field_seqs`` holds the sequence number behind each typed
 field. With both, writes may be merged in any order and any number of times with the same result.
 """
@@ -11,16 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from topicloom.functions import json_text
+from topicloom.functions import added_fields, json_text
 from topicloom.functions.patches import patched
 from topicloom.operators.joins import join_changes
-from topicloom.operators.writes import WriteFormat, accepted_writes, net_writes, typed_patches, without_cleared
+from topicloom.operators.writes import WriteFormat, accepted_writes, net_writes, surviving, typed_patches
 from topicloom.sources.workspace import materialize
 
-_BOOKKEEPING = {
-    "added_fields": "map<string, struct<seq: bigint, value: string>>",
-    "field_seqs": "map<string, bigint>",
-}
+_BOOKKEEPING = {added_fields.COLUMN: added_fields.TYPE, "field_seqs": "map<string, bigint>"}
 
 
 def with_bookkeeping(store: DataFrame) -> DataFrame:
@@ -30,7 +27,8 @@ def with_bookkeeping(store: DataFrame) -> DataFrame:
 
 
 def merge_writes(store: DataFrame, checked: DataFrame, form: WriteFormat) -> DataFrame:
-    """Give the whole store after the checked writes, with missing documents created and other columns untouched."""
+    """Give the whole store after the checked writes, which may name any column and create missing documents."""
+    form = form.with_columns(store.schema)
     net = materialize(net_writes(checked, form).drop("last_seq"))
     patches = typed_patches(net)
     seqs = {path: F.greatest(F.col("field_seqs")[path], change["seq"]) for path, change in patches.items()}
@@ -43,12 +41,10 @@ def merge_writes(store: DataFrame, checked: DataFrame, form: WriteFormat) -> Dat
         members = [merged(old[member.name], member, path).alias(member.name) for member in field.dataType]
         return F.when(patched(old.isNotNull(), unless_outdated), F.struct(*members))
 
-    # Patches compare by their first member, the sequence number.
-    newer_of_each = F.map_zip_with("added_fields", "added", lambda _, old, new: F.greatest(old, new))
     new_seqs = F.map_from_arrays(F.lit(list(seqs)), F.array(*seqs.values()))
     columns = {
         **{field.name: merged(F.col(field.name), field, "") for field in form.typed_fields},
-        "added_fields": without_cleared(F.coalesce(newer_of_each, "added_fields", "added"), seqs),
+        added_fields.COLUMN: surviving(added_fields.united(F.col(added_fields.COLUMN), F.col("added")), seqs),
         "field_seqs": F.when(F.col("typed").isNotNull(), new_seqs).otherwise(F.col("field_seqs")),
     }
     documents = with_bookkeeping(store)
@@ -56,26 +52,45 @@ def merge_writes(store: DataFrame, checked: DataFrame, form: WriteFormat) -> Dat
 
 
 def with_added_columns(store: DataFrame, fields: StructType) -> DataFrame:
-    """Show some added fields of a merged store as columns, so that they can be searched and summarised like the rest.
+    """Show some added fields of a merged store as typed columns, for tools that know nothing of added fields.
 
     The fields must be scalars or lists. A value of another JSON type gives null.
     """
 
     def column(field: StructField) -> Column:
-        text = F.col("added_fields")[json_text.pointer_step(F.lit(field.name))]["value"]
-        value = json_text.tagged_value(text)
+        held = F.map_from_entries(added_fields.leaves(F.col(added_fields.COLUMN)))
+        value = json_text.tagged_value(held[json_text.pointer_step(F.lit(field.name))])
         return F.when(json_text.conforms(value, field.dataType), json_text.typed(value, field.dataType))
 
     return store.withColumns({field.name: column(field) for field in fields})
 
 
+def added_json(store: DataFrame) -> Column:
+    """Write the top-level fields that are no column of a merged store as a JSON object; null if there are none."""
+    columns = [f"/{name}" for name in store.columns if name not in _BOOKKEEPING]
+    held = added_fields.leaves(F.col(added_fields.COLUMN))
+    return added_fields.as_json(F.filter(held, lambda leaf: ~F.substring_index(leaf["path"], "/", 2).isin(columns)))
+
+
+def replace_collection(store: DataFrame, collection: str, name: str, documents: DataFrame) -> DataFrame:
+    """Give the store with new documents in place of all that a collection held.
+
+    ``documents`` has the other keys and ``fields``, a map from JSON pointers to JSON values other than objects.
+    All of them are stored as added fields, so their names may be those of columns of any type.
+    """
+    entries = F.transform_values("fields", lambda _, value: F.struct(F.lit(-(2**63)), value, F.lit(None)))
+    new = documents.withColumns({collection: F.lit(name), added_fields.COLUMN: entries.cast(added_fields.TYPE)})
+    others = with_bookkeeping(store).where(~F.col(collection).eqNullSafe(name))
+    return others.unionByName(new.drop("fields"), allowMissingColumns=True)
+
+
 def added_values(store: DataFrame, by: Sequence[str]) -> DataFrame:
     """List what the documents of a merged store hold in all their added fields, without nulls.
 
     Gives the field's ``path`` and a ``value`` as JSON text, once for each distinct element of a list.
     """
-    fields = store.select(*by, F.explode("added_fields").alias("path", "patch"))
-    parsed = fields.withColumn("value", json_text.tagged_value(F.col("patch.value")))
+    fields = store.select(*by, F.inline(added_fields.leaves(F.col(added_fields.COLUMN))))
+    parsed = fields.withColumn("value", json_text.tagged_value(F.col("value")))
     value = F.col("value")
     elements = parsed.withColumn("value", F.explode_outer(F.array_distinct(json_text.as_list(value))))
     return elements.where(value.isNotNull()).select(*by, "path", json_text.untagged(value).alias("value"))

@@ -1,28 +1,30 @@
 """A log of partial JSON writes: which are accepted, and what they add up to for each document.
 
-A write sets only the fields that it names. An explicit null overwrites, a list is replaced whole, and
-a struct merges member by member. The *typed* fields are columns of the store, and a write that gives
-one of them another type is refused as a whole. Any other field is *added*: it is replaced whole and
-kept as JSON text. Fields at any depth are named by their JSON pointers, such as ``/meta/region``.
+A write sets only the fields that it names. An object merges member by member, at any depth, and anything else
+replaces the old value, a list or an explicit null too. The *typed* fields are columns of the store; any other is
+*added*, and kept as ``added_fields`` describes. A write that gives a typed field another type is refused as a
+whole, unless that field is *lenient*: then its column becomes null and the value is kept among the added ones.
+Fields at any depth are named by their JSON pointers, such as ``/meta/region``.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from topicloom.functions import json_text
+from topicloom.functions import added_fields, json_text
 from topicloom.functions.patches import latest, patch
 from topicloom.sources.workspace import materialize
 
 # Why a write is refused.
 MALFORMED = "malformed"
 MISTYPED = "mistyped"
+OVERSIZED = "oversized"
 
 # Appended to a struct's path, this names the patch of the writes that set the whole struct to null.
 _CLEARED = "/"
@@ -36,17 +38,28 @@ class WriteFormat:
     seq: str
     payload: str
     typed_fields: StructType
+    lenient: Sequence[str] = ()
+
+    def with_columns(self, columns: StructType) -> "WriteFormat":
+        """Make every further column that JSON can fill a lenient typed field."""
+        taken = {*self.keys, *self.typed_fields.names}
+        further = [field for field in columns if field.name not in taken and json_text.can_hold(field.dataType)]
+        names = [*self.lenient, *(field.name for field in further)]
+        return replace(self, typed_fields=StructType([*self.typed_fields, *further]), lenient=names)
 
 
 def check_writes(log: DataFrame, form: WriteFormat) -> DataFrame:
     """Parse the log once, where it is read, and store it for the functions that take checked writes.
 
-    ``reason`` is null if a write is accepted, ``MALFORMED`` if its payload is no JSON object, and
-    ``MISTYPED`` if a typed field has the wrong type. Copies stay, since applying a write twice does no harm.
+    ``reason`` is null if a write is accepted, ``MALFORMED`` if its payload is no JSON object, ``OVERSIZED`` if it
+    is beyond the parser's limits, and ``MISTYPED`` if a typed field has the wrong type. Copies stay, since applying
+    a write twice does no harm.
     """
     members = F.col("members")
-    checks = (json_text.conforms(json_text.member(members, field.name), field.dataType) for field in form.typed_fields)
-    reason = F.when(members.isNull(), MALFORMED).when(~reduce(and_, checks, F.lit(True)), MISTYPED)
+    strict = (field for field in form.typed_fields if field.name not in form.lenient)
+    checks = (json_text.conforms(json_text.member(members, field.name), field.dataType) for field in strict)
+    unparsed = F.when(json_text.exceeds_limits(F.col(form.payload)), OVERSIZED).otherwise(MALFORMED)
+    reason = F.when(members.isNull(), unparsed).when(~reduce(and_, checks, F.lit(True)), MISTYPED)
     parsed = log.select(form.seq, *form.keys, form.payload, json_text.object_members(form.payload).alias("members"))
     only_if_refused = F.when(F.col("reason").isNotNull(), F.col(form.payload))
     return materialize(parsed.withColumn("reason", reason).withColumn(form.payload, only_if_refused))
@@ -78,13 +91,14 @@ class _Object(NamedTuple):
     kind: StructType
     members: Column
     is_cleared: Column
+    lenient: Sequence[str] = ()
 
     def with_inner_objects(self) -> Iterator["_Object"]:
         """Yield this object and all typed structs within it."""
         yield self
         for field in self.kind:
             if isinstance(field.dataType, StructType):
-                value = json_text.member(self.members, field.name)
+                value = self._fitting_value(field)
                 is_cleared = self.is_cleared | (json_text.has_member(self.members, field.name) & value.isNull())
                 members = json_text.nested_members(value)
                 inner = _Object(f"{self.path}/{field.name}", field.dataType, members, is_cleared)
@@ -95,40 +109,44 @@ class _Object(NamedTuple):
         if self.path:
             yield self.path + _CLEARED, patch(self.is_cleared, seq, F.lit(True))
         for field in self.kind:
-            value = json_text.member(self.members, field.name)
+            value = self._fitting_value(field)
             is_struct = isinstance(field.dataType, StructType)
             content = value.isNotNull() if is_struct else json_text.typed(value, field.dataType)
             is_set = self.is_cleared | json_text.has_member(self.members, field.name)
             yield f"{self.path}/{field.name}", patch(is_set, seq, content)
 
-    def added_entries(self) -> Column:
-        """List the ``path`` and tagged ``value`` of the members that have no column."""
-        added = F.map_filter(self.members, lambda name, _: ~json_text.string_of(name).isin(self.kind.names))
+    def added_members(self) -> Column:
+        """List the ``path`` and tagged ``value`` of the members that no column takes."""
+
+        def is_added(tagged_name: Column, value: Column) -> Column:
+            name = json_text.string_of(tagged_name)
+            misfits = ((name == each) & ~json_text.conforms(value, self.kind[each].dataType) for each in self.lenient)
+            return reduce(or_, misfits, ~name.isin(self.kind.names))
 
-        def with_path(entry: Column) -> Column:
-            path = F.concat(F.lit(self.path), json_text.pointer_step(json_text.string_of(entry["key"])))
-            return F.struct(path.alias("path"), entry["value"].alias("value"))
+        return F.coalesce(added_fields.members_under(F.lit(self.path), F.map_filter(self.members, is_added)), F.array())
 
-        return F.coalesce(F.transform(F.map_entries(added), with_path), F.array())
+    def _fitting_value(self, field: StructField) -> Column:
+        value = json_text.member(self.members, field.name)
+        return F.when(json_text.conforms(value, field.dataType), value) if field.name in self.lenient else value
 
 
 def net_writes(checked: DataFrame, form: WriteFormat) -> DataFrame:
     """Reduce checked writes to one row per document, with the latest patch of each field.
 
-    ``typed`` is a struct and ``added`` a map of patches by path; ``last_seq`` is that of the latest write.
-    Added fields are first reduced one by one, so a document's row holds each field once, however often it is written.
+    ``typed`` is a struct of patches by path, ``added`` a map of entries, and ``last_seq`` that of the latest write.
+    Added fields are first reduced leaf by leaf, so a document's row holds each once, however often it is written.
     """
     accepted = accepted_writes(checked)
-    objects = list(_Object("", form.typed_fields, F.col("members"), F.lit(False)).with_inner_objects())
+    objects = list(_Object("", form.typed_fields, F.col("members"), F.lit(False), form.lenient).with_inner_objects())
 
     patches = dict(entry for each in objects for entry in each.typed_patches(form.seq))
     by_path = F.struct(*(change.alias(path) for path, change in patches.items()))
     typed = accepted.select(*form.keys, form.seq, by_path.alias("typed"))
 
-    entries = accepted.select(*form.keys, form.seq, F.inline(F.concat(*(each.added_entries() for each in objects))))
-    as_text = json_text.untagged(F.max_by("value", form.seq))
-    newest = F.struct(F.max(form.seq).alias("seq"), as_text.alias("value"))
-    added = entries.groupBy(*form.keys, "path").agg(F.struct("path", newest).alias("added")).drop("path")
+    leaves = added_fields.down_to_leaves(F.concat(*(each.added_members() for each in objects)))
+    written = accepted.select(*form.keys, form.seq, F.inline_outer(leaves)).where(F.col("path").isNotNull())
+    entry = added_fields.entry_of(F.col("value"), F.col(form.seq))
+    added = written.groupBy(*form.keys, "path").agg(F.struct("path", entry).alias("added")).drop("path")
 
     return (
         typed.unionByName(added, allowMissingColumns=True)
@@ -146,44 +164,47 @@ def typed_patches(net: DataFrame) -> dict[str, Column]:
     return {path: F.col("typed")[path] for path in net.schema["typed"].dataType.names}
 
 
-def without_cleared(added: Column, seqs: Mapping[str, Column]) -> Column:
-    """Drop the added members that a struct had before it was last set to null.
+def surviving(added: Column, seqs: Mapping[str, Column]) -> Column:
+    """Drop the added entries that a later write has done away with, be it to an added or to a typed field.
 
     ``seqs`` gives the sequence number behind each of the ``typed_patches``.
     """
-    clearings = {path: seq for path, seq in seqs.items() if path.endswith(_CLEARED)}
+    # Writing to a struct keeps its other members; only clearing it, or writing any other column, replaces all.
+    replaced = {path.removesuffix(_CLEARED): seq for path, seq in seqs.items() if path + _CLEARED not in seqs}
 
-    def is_kept(path: Column, change: Column) -> Column:
-        losses = (path.startswith(struct) & (change["seq"] < seq) for struct, seq in clearings.items())
+    def is_kept(path: Column, entry: Column) -> Column:
+        inside = F.concat(path, F.lit("/"))
+        losses = ((entry["seq"] < seq) & inside.startswith(f"{field}/") for field, seq in replaced.items())
         return ~reduce(or_, losses, F.lit(False)).eqNullSafe(True)
 
-    return F.map_filter(added, is_kept)
+    return added_fields.without_void(F.map_filter(added, is_kept))
 
 
 def partial_documents(checked: DataFrame, form: WriteFormat) -> DataFrame:
-    """Fold each document's checked writes, up to ``last_seq``, into one JSON ``document`` with the effect of them all.
+    """Fold each document's checked writes, up to ``last_seq``, into JSON with the effect of them all.
 
-    A struct that was cleared and then written again is sent with nulls for its other typed members.
+    That is one ``document``. But no single write can both empty an object and fill it again, so where the log
+    does that, ``reset`` sets those objects to null and has to be applied first; elsewhere it is null.
     """
     net = net_writes(checked, form)
-    patches = typed_patches(net)
-    added = without_cleared(F.col("added"), {path: change["seq"] for path, change in patches.items()})
+    patches, added = typed_patches(net), F.col("added")
 
-    def written(kind: StructType, path: str) -> Column:
-        def added_member(entry: Column) -> Column:
-            name = json_text.pointer_name(entry["key"])
-            is_own = entry["key"] == F.concat(F.lit(path), json_text.pointer_step(name))
-            return F.when(is_own, json_text.json_member(name, entry["value"]["value"]))
-
-        members = []
+    def typed_leaves(kind: StructType, parent: str, is_there: Column) -> Iterator[Column]:
         for field in kind:
-            change = patches[f"{path}/{field.name}"]
+            path, change = f"{parent}/{field.name}", patches[f"{parent}/{field.name}"]
             if isinstance(field.dataType, StructType):
-                text = F.when(change["value"], written(field.dataType, f"{path}/{field.name}")).otherwise("null")
+                yield from typed_leaves(field.dataType, path, change["value"])
+                text = F.when(change["value"], added_fields.EMPTY_OBJECT).otherwise("null")
+                replaced = patches[path + _CLEARED]["seq"]
             else:
-                text = json_text.json_value(change["value"])
-            members.append(F.when(change.isNotNull(), json_text.json_member(F.lit(field.name), text)))
-        return json_text.json_object(*members, F.transform("added", added_member))
-
-    listed = net.withColumn("added", F.sort_array(F.map_entries(added)))
-    return listed.select(*form.keys, "last_seq", written(form.typed_fields, "").alias("document"))
+                text, replaced = json_text.json_value(change["value"]), change["seq"]
+            yield F.when(is_there & change.isNotNull(), F.struct(F.lit(path), F.struct(change["seq"], text, replaced)))
+
+    typed = F.map_from_entries(F.array_compact(F.array(*typed_leaves(form.typed_fields, "", F.lit(True)))))
+    kept = surviving(added, {path: change["seq"] for path, change in patches.items()})
+    either = F.map_zip_with(kept, typed.cast(added_fields.TYPE), lambda _, own, other: F.coalesce(own, other))
+    fields = net.withColumn("added", either)
+    renewed = added_fields.outermost(added_fields.renewed_objects(added))
+    reset = added_fields.as_json(F.transform(renewed, lambda path: added_fields.leaf(path, F.lit("null"))))
+    document = F.coalesce(added_fields.as_json(added_fields.leaves(added)), F.lit(added_fields.EMPTY_OBJECT))
+    return fields.select(*form.keys, "last_seq", reset.alias("reset"), document.alias("document"))

@@ -1,6 +1,7 @@
 """How the jobs find their input, and what they know about its columns."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
@@ -27,6 +28,9 @@ DOCUMENT_WRITES = WriteFormat(
     .add("meta", StructType().add("region", StringType()).add("editor", StringType())),
 )
 
+# The same writes for a log that no type refuses.
+DOCUMENT_PATCHES = replace(DOCUMENT_WRITES, lenient=DOCUMENT_WRITES.typed_fields.names)
+
 SEARCHABLE = SearchableFields(
     collection="index_name",
     terms=("author", "tags", "category", "status", "lang"),

@@ -1,6 +1,5 @@
 """Jobs that search, scan and summarise the document store."""
 
-import logging
 import math
 from collections.abc import Mapping, Sequence
 from datetime import datetime
@@ -18,8 +17,6 @@ from topicloom.plans.inputs import DOCUMENT_KEYS, PUBLISHED, SEARCHABLE, WELL_RE
 from topicloom.plans.outputs import Outputs
 from topicloom.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 TERM_FILTERS = {"category": "science", "tags": "urgent", "meta.region": "north"}
 
 RANGE_FILTERS = {
@@ -83,6 +80,34 @@ def search_with_buckets(
     return buckets.response_table(response, bucket_fields, "doc_id")
 
 
+def bucket_statistics(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    query: Query = PUBLISHED,
+    bucket_fields: Sequence[str] = ("category", "meta.region"),
+    statistics_field: str = "ratings",
+) -> DataFrame:
+    """Count the matches of a query in nested buckets, and summarise a numeric field in each outermost one.
+
+    There is one row for each bucket without a child. Columns are named after the last part of their field: for
+    ``meta.region``, ``region`` and ``region_count``; for the statistics of ``ratings``, ``min_ratings``,
+    ``max_ratings`` and ``mean_ratings``.
+    """
+    found = scans.search(read_store(spark, data_dir), query)
+    levels = buckets.bucket_levels(found, bucket_fields)
+    members = buckets.members_of(found, bucket_fields[0], levels[0])
+    summaries = statistics.extended_stats(members, [statistics_field], ["value_0"])
+
+    *bucketed, summarised = (field.partition(":")[0].rpartition(".")[2] for field in [*bucket_fields, statistics_field])
+    columns = []
+    for depth, name in enumerate(bucketed):
+        columns += [F.col(f"value_{depth}").alias(name), F.col(f"count_{depth}").alias(f"{name}_count")]
+    for measure in ("min_value", "max_value", "mean"):
+        columns.append(F.col(measure).alias(f"{measure.removesuffix('_value')}_{summarised}"))
+    return buckets.leaf_buckets(levels).join(summaries, "value_0", "left").select(*columns)
+
+
 def key_range_scan(
     spark: SparkSession,
     data_dir: str,
@@ -114,9 +139,10 @@ def filtered_scan(
     fields: Sequence[str] = ("category", "tags", "body", "headline"),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Export the requested fields of all matches as ``scan``, in no order, and log how many there are."""
-    exported = Outputs(spark, output_dir).publish("scan", bool_filter(spark, data_dir, query=query, fields=fields))
-    log.info("The scan exported %d matching documents.", exported.count())
+    """Export the requested fields of all matches as ``scan``, in no order, and their number as ``summary``."""
+    outputs = Outputs(spark, output_dir)
+    exported = outputs.publish("scan", bool_filter(spark, data_dir, query=query, fields=fields))
+    outputs.publish("summary", exported.agg(F.count("*").alias("n_matches")))
     return exported
 
 

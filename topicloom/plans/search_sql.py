@@ -184,3 +184,20 @@ SELECT index_name, field, count(value) AS n, min(value) AS min_value, max(value)
        avg(value) + 2 * stddev_pop(value) AS upper_bound
 FROM ({_FINITE_VALUES}) GROUP BY index_name, field
 """
+
+RATINGS_BY_CATEGORY_AND_REGION = """
+WITH found AS (SELECT category, meta.region AS region, ratings FROM store_docs WHERE status = 'published'),
+categories AS (
+    SELECT category, count(*) AS category_count FROM found WHERE category IS NOT NULL
+    GROUP BY category ORDER BY category_count DESC, category LIMIT 100
+),
+regions AS (
+    SELECT category, region, count(*) AS region_count FROM found WHERE region IS NOT NULL GROUP BY category, region
+    QUALIFY row_number() OVER (PARTITION BY category ORDER BY region_count DESC, region) <= 10
+),
+summaries AS (
+    SELECT category, min(rating) AS min_ratings, max(rating) AS max_ratings, avg(rating) AS mean_ratings
+    FROM (SELECT category, CAST(unnest(ratings) AS DOUBLE) AS rating FROM found) GROUP BY category
+)
+FROM categories LEFT JOIN regions USING (category) LEFT JOIN summaries USING (category)
+"""

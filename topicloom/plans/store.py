@@ -5,19 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.functions.predicates import Query
 from topicloom.operators import records, upserts, writes
 from topicloom.operators.buckets import OUTER_SIZE
 from topicloom.operators.joins import lookup
 from topicloom.operators.ranking import top_per_group
-from topicloom.plans.inputs import DOCUMENT_KEYS, DOCUMENT_WRITES, read_store
+from topicloom.plans.inputs import DOCUMENT_KEYS, DOCUMENT_PATCHES, DOCUMENT_WRITES, read_store
 from topicloom.plans.outputs import Outputs
-from topicloom.sources.search_server import DEFAULT_LIMITS, BulkLimits, HttpTransport, Transport, send_documents
+from topicloom.plans.search import bucket_statistics
+from topicloom.sources.search_server import DEFAULT_LIMITS, BulkLimits, Transport, send_documents
 from topicloom.sources.tables import read_table, spread
 
 JSON_FIELDS = ("serial_no", "author", "score", "tags", "ratings", "meta", "body")
 
 ARCHIVED = "archived"
 
+EARLY_AUDITS = {"term": {"index_name": "articles", "lang": "en"}, "range": {"audit.round": (1, 3)}}
+
 # How many tasks may send to a search server at once, however large the cluster is.
 MAX_SENDERS = 256
 
@@ -26,18 +30,54 @@ def _checked_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return writes.check_writes(spread(read_table(spark, data_dir, "doc_upserts")), DOCUMENT_WRITES)
 
 
+def _write_merged_store(
+    spark: SparkSession, data_dir: str, log: str, form: writes.WriteFormat, output_dir: str | None
+) -> str:
+    """Write ``store_docs`` after a log of writes, and the ``refused`` ones. Returns the folder of both."""
+    outputs, checked = Outputs(spark, output_dir), writes.check_writes(spread(read_table(spark, data_dir, log)), form)
+    outputs.publish("refused", writes.refused_writes(checked))
+    outputs.publish("store_docs", upserts.merge_writes(read_store(spark, data_dir), checked, form))
+    return outputs.folder
+
+
 def typed_fields(store: DataFrame) -> DataFrame:
-    """Show the fields that writes can change, with the members of ``meta`` as columns."""
+    """Show the fields whose types a write must respect, with the members of ``meta`` as columns."""
     plain = ("status", "category", "view_count", "score", "tags")
     return store.select(*DOCUMENT_KEYS, *plain, "meta.region", "meta.editor")
 
 
 def upsert_documents(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Merge the log of partial writes into the store. Writes the whole ``store`` and the ``refused`` writes."""
-    outputs, checked = Outputs(spark, output_dir), _checked_writes(spark, data_dir)
-    outputs.publish("refused", writes.refused_writes(checked))
-    merged = upserts.merge_writes(read_store(spark, data_dir), checked, DOCUMENT_WRITES)
-    return typed_fields(outputs.publish("store", merged))
+    """Merge the log of partial writes into the store. Writes the whole ``store_docs`` and the ``refused`` writes."""
+    folder = _write_merged_store(spark, data_dir, "doc_upserts", DOCUMENT_WRITES, output_dir)
+    return typed_fields(read_store(spark, folder))
+
+
+def upsert_nested_documents(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Merge the log ``doc_patches``, whose objects nest to any depth, and show what each document then holds.
+
+    Writes the whole ``store_docs`` and the ``refused`` writes, which here are only those that are no JSON object.
+    ``added_json`` has the document's top-level fields that are no column.
+    """
+    store = read_store(spark, _write_merged_store(spark, data_dir, "doc_patches", DOCUMENT_PATCHES, output_dir))
+    stored = ("source_id", "serial_no", "author", "lang", "ratings", "body", "meta.region", "meta.editor")
+    return store.select(*DOCUMENT_KEYS, *stored, upserts.added_json(store).alias("added_json"))
+
+
+def search_after_upserts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    query: Query = EARLY_AUDITS,
+    bucket_fields: Sequence[str] = ("author", "geo.place.city:string"),
+    statistics_field: str = "metrics.reads",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Merge the log ``doc_patches``, then run ``bucket_statistics`` on the written store.
+
+    The clauses, bucket fields and statistics field may each be stored or added by the writes.
+    """
+    folder = _write_merged_store(spark, data_dir, "doc_patches", DOCUMENT_PATCHES, output_dir)
+    return bucket_statistics(spark, folder, query=query, bucket_fields=bucket_fields, statistics_field=statistics_field)
 
 
 def upsert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,18 +122,17 @@ def publish_to_search_server(
 ) -> DataFrame:
     """Send the log of partial writes to a search server's bulk ``endpoint``, a URL or a transport.
 
-    Each document's writes are folded into one upsert, so each takes effect once and in order, even if
+    Each document's writes are folded together, so each takes effect once and in order, even if
     requests are repeated. Writes the ``refused`` writes, which are not sent, and the server's ``receipts``.
     """
     outputs, checked = Outputs(spark, output_dir), _checked_writes(spark, data_dir)
     outputs.publish("refused", writes.refused_writes(checked))
-    transport = HttpTransport(endpoint) if isinstance(endpoint, str) else endpoint
     documents = writes.partial_documents(checked, DOCUMENT_WRITES).coalesce(max_senders)
-    return outputs.publish("receipts", send_documents(documents, *DOCUMENT_KEYS, transport, limits))
+    return outputs.publish("receipts", send_documents(documents, *DOCUMENT_KEYS, endpoint, limits))
 
 
 def enrich_store_from_table(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write the ``store`` with each document's ``source_name``, archiving the documents of retired sources."""
+    """Write ``store_docs`` with each document's ``source_name``, archiving the documents of retired sources."""
     store = read_store(spark, data_dir)
     if "source_name" not in store.columns:
         store = store.withColumn("source_name", F.lit(None).cast("string"))
@@ -104,14 +143,11 @@ def enrich_store_from_table(spark: SparkSession, data_dir: str, *, output_dir: s
     changes = {
         "source_name": F.when(source.isNotNull(), source["source_name"]).otherwise(F.col("source_name")),
         "status": F.when(source["retired"], ARCHIVED).otherwise(F.col("status")),
+        "status_changed": source["retired"].eqNullSafe(True) & ~is_archived,
     }
-    written = Outputs(spark, output_dir).publish("store", joined.withColumns(changes).select(*store.columns))
-
-    # Only archived documents can have changed, so only they are joined to learn whether they did.
-    changed = joined.where(source["retired"] & ~is_archived).select(*DOCUMENT_KEYS, F.lit(True).alias("status_changed"))
-    archived = written.where(is_archived).join(changed, list(DOCUMENT_KEYS), "left")
-    report = written.where(~is_archived).unionByName(archived, allowMissingColumns=True).fillna(False, "status_changed")
-    return report.select(*DOCUMENT_KEYS, "source_id", "source_name", "status", "status_changed")
+    enriched = joined.withColumns(changes).select(*store.columns, "status_changed")
+    written = Outputs(spark, output_dir).publish("store_docs", enriched, report_columns=["status_changed"])
+    return written.select(*DOCUMENT_KEYS, "source_id", "source_name", "status", "status_changed")
 
 
 def field_types(spark: SparkSession, data_dir: str, *, index: str | None = None) -> DataFrame:

@@ -6,10 +6,12 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.json_text import json_value
@@ -17,6 +19,10 @@ from topicloom.functions.json_text import json_value
 # Takes a request body and returns the parsed response; raises OSError if the request may be tried again.
 Transport = Callable[[bytes], Mapping[str, Any]]
 
+# The two lines of each kind of action in a bulk request.
+_MERGE = '{"update":{"_index":%s,"_id":%s}}\n{"doc":%s,"doc_as_upsert":true}\n'
+_REPLACE = '{"index":{"_index":%s,"_id":%s}}\n%s\n'
+
 # HTTP statuses after which the same request can succeed: conflict, too many requests, server trouble.
 _RETRY_STATUSES = frozenset({409, 429, 500, 502, 503, 504})
 
@@ -54,13 +60,21 @@ DEFAULT_LIMITS = BulkLimits()
 
 
 def send_documents(
-    documents: DataFrame, collection: str, doc_id: str, transport: Transport, limits: BulkLimits = DEFAULT_LIMITS
+    documents: DataFrame,
+    collection: str,
+    doc_id: str,
+    endpoint: str | Transport,
+    limits: BulkLimits = DEFAULT_LIMITS,
+    whole: bool = False,
 ) -> DataFrame:
     """Upsert each row's JSON ``document``, one request at a time per partition, and add ``status`` and ``error``.
 
-    There must be one row per document. Then neither the order of requests nor their repetition after a
-    lost task changes what the server holds. Sending happens when the result is computed, so write it once.
+    If there is a column ``reset``, that JSON is sent right before its document, and the two are only ever repeated
+    together. There must be one row per document. Then neither the order of requests nor their repetition after
+    a lost task changes what the server holds. Sending happens when the result is computed, so write it once.
+    With ``whole``, a document takes the place of the one that the server holds instead of being merged into it.
     """
+    transport = HttpTransport(endpoint) if isinstance(endpoint, str) else endpoint
 
     @F.arrow_udf("struct<status: int, error: string>")
     def send(actions: pa.Array) -> pa.Array:
@@ -68,12 +82,11 @@ def send_documents(
         receipts = [_receipt(item) for request in requests for item in _deliver(request, transport, limits)]
         return pa.array(receipts, pa.struct({"status": pa.int32(), "error": pa.string()}))
 
-    action = F.format_string(
-        '{"update":{"_index":%s,"_id":%s}}\n{"doc":%s,"doc_as_upsert":true}\n',
-        json_value(F.col(collection)),
-        json_value(F.col(doc_id).cast("string")),
-        "document",
-    )
+    def update(content: str) -> Column:
+        address = json_value(F.col(collection)), json_value(F.col(doc_id).cast("string"))
+        return F.when(F.col(content).isNotNull(), F.format_string(_REPLACE if whole else _MERGE, *address, content))
+
+    action = F.concat_ws("", *(update(name) for name in ("reset", "document") if name in documents.columns))
     return documents.withColumn("_receipt", send.asNondeterministic()(action)).select(*documents.columns, "_receipt.*")
 
 
@@ -101,9 +114,11 @@ def _deliver(actions: Sequence[bytes], transport: Transport, limits: BulkLimits)
         except OSError as failure:
             last_failure = failure
             continue
-        for place, item in zip(waiting, items, strict=True):
-            if item["update"]["status"] not in _RETRY_STATUSES:
-                answers[place] = item["update"]
+        places = [place for place in waiting for _ in range(actions[place].count(b"\n") // 2)]
+        for place, own in groupby(zip(places, items, strict=True), itemgetter(0)):
+            updates = [answer for _, item in own for answer in item.values()]
+            if all(update["status"] not in _RETRY_STATUSES for update in updates):
+                answers[place] = max(updates, key=itemgetter("status"))
         if len(answers) == len(actions):
             return [answers[place] for place in range(len(actions))]
     raise ConnectionError(f"The search server did not take all writes in {limits.attempts} attempts.") from last_failure
