@@ -8,7 +8,10 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, published, table_rows
+from topicloom.operators.encoding import Occurrences
 from topicloom.plans import saved_model
+from topicloom.sources.models import save_model
+from topicloom.topics import variational
 from topicloom.topics.inference import Scorer
 from topicloom.topics.model import TopicModel
 from topicloom.topics.settings import LdaSettings
@@ -84,7 +87,35 @@ def test_tagging_keeps_the_store_and_replaces_earlier_tags(spark, odd_dir, tmp_p
         else:
             assert row.topic is None and row.topic_weight is None
 
-    written = published(spark, tmp_path, "store")
+    written = published(spark, tmp_path, "store_docs")
     assert written.columns == [*stored[0], "n_tokens", "topic", "topic_weight"]
-    written.write.parquet(str(tmp_path / "store_docs.parquet"))
     assert_same_rows(saved_model.tag_documents_with_topics(spark, str(tmp_path), model_dir=odd_dir), tagged)
+
+
+def test_each_known_word_gets_the_topic_with_its_largest_share(spark, data_dir, empty_dir):
+    model, expected = plain_model(data_dir), {}
+    for file in table_rows(data_dir, "corpus_files"):
+        if tokens := model.known(file["text"]):
+            expected |= {(file["path"], term): (tokens.count(term), row) for term, row in model.shares(tokens).items()}
+    ids = {row["term"]: row["term_id"] for row in table_rows(data_dir, "model_vocab")}
+    for path, term_id, term, n, topic, share in saved_model.assign_word_topics(spark, data_dir).collect():
+        count, shares = expected.pop((path, term))
+        assert (term_id, n) == (ids[term], count)
+        assert [share, shares[topic]] == pytest.approx([shares.max()] * 2, rel=1e-5)
+    assert not expected
+    assert saved_model.assign_word_topics(spark, data_dir, model_dir=empty_dir).isEmpty()
+
+
+def test_terms_that_a_saved_model_has_not_seen_are_not_scored(spark, odd_dir, tmp_path):
+    rows = [(0, "spark", [2.0] * 10), (1, "data", [0.0] * 10)]
+    terms = spark.createDataFrame(rows, "term_id long, term string, topic_weights array<double>")
+    save_model(TopicModel(terms), str(tmp_path))
+    [row] = saved_model.saved_model_perplexity(spark, odd_dir, model_dir=str(tmp_path)).collect()
+    assert (row.n_tokens, row.perplexity) == (2, pytest.approx(1))
+
+
+def test_a_mixture_that_does_not_settle_is_an_error(monkeypatch):
+    monkeypatch.setattr(variational, "MAX_STEPS", 2)
+    table = variational.TermTable.of(np.array([[9.0, 1.0]]), np.array([10.0, 10.0]))
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        variational.score_documents(Occurrences(1, np.zeros(9, int), np.zeros(9, int)), table, 1.5, hold_out=False)

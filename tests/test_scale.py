@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, lose_executor_data, physical_plan, session_setting, tuples
-from topicloom.operators import joins, ranking
+from topicloom.operators import buckets, joins, ranking
 from topicloom.operators.saved_searches import SearchMatcher
 from topicloom.plans import saved_model, search, store, text
 from topicloom.plans.inputs import SEARCHABLE, corpus_terms
@@ -133,3 +133,25 @@ def test_small_changes_do_not_shuffle_the_table(spark, tiny_dir):
     joined = joins.join_changes(table, changes, ["task_id"])
     assert "hashpartitioning" not in physical_plan(joined)
     assert_same_rows(joined, tuples(table.join(changes, "task_id", "full")))
+
+
+def test_a_long_top_list_is_cut_before_its_shuffle_too(spark):
+    top = ranking.top_per_group(spark.range(N_ROWS).selectExpr("id", "id % 2 AS parity"), ["parity"], ["id"], 2_000)
+    assert any("row_number()" in line and line.endswith("Partial") for line in physical_plan(top).splitlines())
+    assert top.count() == 4_000
+
+
+def test_encoding_with_a_small_vocabulary_shuffles_nothing(spark, tiny_dir, tmp_path):
+    read_table(spark, tiny_dir, "corpus_files").repartition(8).write.parquet(str(tmp_path / "corpus_files.parquet"))
+    assert "Exchange" not in physical_plan(text.encode_terms(spark, [str(tmp_path), tiny_dir]))
+
+
+def test_undated_files_are_dropped_at_the_scan_and_never_scored(spark, tiny_dir):
+    assert "IsNotNull(modified_at)" in physical_plan(saved_model.topic_trend_by_month(spark, tiny_dir))
+
+
+def test_nested_buckets_store_only_the_kept_buckets(spark, tiny_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(buckets, "materialize", lambda rows: stored.append(rows) or rows)
+    buckets.bucket_levels(read_table(spark, tiny_dir, "store_docs"), ["author", "tags"], outer_size=5)
+    assert [rows.count() for rows in stored] == [5]

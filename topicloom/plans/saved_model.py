@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.plans.inputs import DOCUMENT_KEYS, corpus_terms, read_store
+from topicloom.functions import added_fields
+from topicloom.operators.encoding import encode
+from topicloom.operators.upserts import replace_collection
+from topicloom.plans.inputs import DOCUMENT_KEYS, CorpusSource, corpus_terms, read_corpus, read_store
 from topicloom.plans.outputs import Outputs
-from topicloom.sources.models import SavedModel, export_top_terms, load_model, read_exported_terms
+from topicloom.sources.exports import export_top_terms, read_exported_terms, record_columns, topic_records
+from topicloom.sources.models import SavedModel, import_mllib_model, load_model, save_model
+from topicloom.sources.search_server import Transport, send_documents
 from topicloom.sources.tables import read_table, spread
+from topicloom.sources.workspace import materialize
 from topicloom.topics import archive, quality
-from topicloom.topics.inference import Scorer, mean_mixtures, with_main_topic
+from topicloom.topics.inference import Scorer, mean_mixtures, with_main_topic, word_topics
 from topicloom.topics.model import TERMS_PER_TOPIC, TopicModel
 
 
@@ -31,6 +37,51 @@ def export_topics(
     return read_exported_terms(spark, path)
 
 
+def export_topics_to_store(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    index: str = "topic",
+    size: int = TERMS_PER_TOPIC,
+    endpoint: str | Transport | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write ``store_docs`` with each topic's heaviest words as the documents of one index, in place of all it held.
+
+    A document reads ``{"Topic": 1, "<term>": 0.01}``, so searches can filter and count by ``Topic``. With an
+    ``endpoint`` the same records also go to a search server, whose ``receipts`` are written. Returns every document
+    of the written store, with ``topic_no``, ``term`` and ``weight`` for the exported ones.
+    """
+    outputs = Outputs(spark, output_dir)
+    records = materialize(topic_records(_heaviest_terms(load_model(spark, model_dir or data_dir), size)))
+    outputs.publish("store_docs", replace_collection(read_store(spark, data_dir), "index_name", index, records))
+    if endpoint is not None:
+        leaves = F.transform(F.map_entries("fields"), lambda field: added_fields.leaf(field["key"], field["value"]))
+        documents = records.select(F.lit(index), "doc_id", added_fields.as_json(leaves)).toDF(*DOCUMENT_KEYS, "document")
+        outputs.publish("receipts", send_documents(documents, *DOCUMENT_KEYS, endpoint, whole=True))
+
+    fields = F.transform_values(added_fields.COLUMN, lambda _, entry: entry["value"])
+    exported = record_columns(F.when(F.col("index_name") == index, fields))
+    return read_store(spark, outputs.folder).select(*DOCUMENT_KEYS, "status", *exported)
+
+
+def import_saved_model(
+    spark: SparkSession, foreign_dir: str, *, vocabulary: DataFrame | str, output_dir: str | None = None
+) -> DataFrame:
+    """Save a model that MLlib wrote as ``model``, which the other jobs can use, and list what the copy holds.
+
+    ``vocabulary`` is a table of ``term_id`` and ``term``, or its Parquet path. The number of topics and the priors
+    come from the folder, which stays as it is.
+    """
+    path = Outputs(spark, output_dir).path("model")
+    words = spark.read.parquet(vocabulary) if isinstance(vocabulary, str) else vocabulary
+    save_model(import_mllib_model(foreign_dir, words.select("term_id", "term")), path)
+    saved = SavedModel(spark, path)
+    priors = {"doc_prior": saved.settings.doc_prior, "term_prior": saved.settings.term_prior}
+    return saved.nodes("doc_no").withColumns({name: F.lit(float(prior)) for name, prior in priors.items()})
+
+
 def model_topic_counts(spark: SparkSession, model_dir: str) -> DataFrame:
     """Check the stored counts of terms and of documents, and give each topic's size among both."""
     saved = SavedModel(spark, model_dir)
@@ -74,36 +125,44 @@ def topic_coherence(
     return quality.coherence(_heaviest_terms(model, size), files, ["path"], model.settings.n_topics, size)
 
 
-def _scored_files(spark: SparkSession, data_dir: str, model_dir: str | None, *columns: str) -> DataFrame:
-    model = load_model(spark, model_dir or data_dir)
-    return Scorer(model).score(corpus_terms(spark, data_dir, *columns, tokenizer=model.tokenizer))
+def _scored_files(spark: SparkSession, files: CorpusSource, model_dir: str, *columns: str) -> DataFrame:
+    model = load_model(spark, model_dir)
+    return Scorer(model).score(corpus_terms(spark, files, *columns, tokenizer=model.tokenizer))
 
 
 def infer_topics(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Give every file the weight of each topic; all weights are 0 if the model knows none of its words."""
-    weights = _scored_files(spark, data_dir, model_dir).select("*", F.posexplode("mixture").alias("topic", "weight"))
+    scored = _scored_files(spark, data_dir, model_dir or data_dir)
+    weights = scored.select("*", F.posexplode("mixture").alias("topic", "weight"))
     return weights.select("path", "topic", "n_tokens", "weight")
 
 
+def assign_word_topics(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+    """Explain each file's mixture: give every known word in it the topic that most likely produced it there."""
+    model = load_model(spark, model_dir or data_dir)
+    return word_topics(encode(corpus_terms(spark, data_dir, tokenizer=model.tokenizer)), model)
+
+
 def topic_trend_by_month(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Follow each topic's mean weight over the months in which files were last changed."""
-    dated = _scored_files(spark, data_dir, model_dir, "modified_at").where(F.col("modified_at").isNotNull())
+    files = read_corpus(spark, data_dir).where(F.col("modified_at").isNotNull())
+    dated = _scored_files(spark, files, model_dir or data_dir, "modified_at")
     month_start = F.trunc(F.col("modified_at").cast("date"), "month")
     return mean_mixtures(dated.withColumn("month_start", month_start), ["month_start"])
 
 
 def saved_model_perplexity(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Measure for each source how well the model predicts its files; lower is better."""
-    measured = quality.perplexity(_scored_files(spark, data_dir, model_dir, "source_id"), ["source_id"])
+    measured = quality.perplexity(_scored_files(spark, data_dir, model_dir or data_dir, "source_id"), ["source_id"])
     return measured.where(F.col("n_scored") > 0).withColumnRenamed("n_scored", "n_tokens")
 
 
 def tag_documents_with_topics(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the ``store`` with each document's dominant topic, replacing any earlier tags."""
+    """Write ``store_docs`` with each document's dominant topic, replacing any earlier tags."""
     model = load_model(spark, model_dir or data_dir)
     store = spread(read_store(spark, data_dir).drop("n_tokens", "topic", "topic_weight"), *DOCUMENT_KEYS)
     scored = Scorer(model).score(model.tokenizer.apply(store.withColumn("_text", F.col("body")), "_text"))
-    tagged = Outputs(spark, output_dir).publish("store", with_main_topic(scored))
+    tagged = Outputs(spark, output_dir).publish("store_docs", with_main_topic(scored))
     return tagged.select(*DOCUMENT_KEYS, "status", "n_tokens", "topic", "topic_weight")
