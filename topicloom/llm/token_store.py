@@ -25,12 +25,10 @@ from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from itertools import chain, pairwise
 from pathlib import Path
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -211,9 +209,6 @@ class _Shards:
     def _header(self) -> bytes:
         return MAGIC + hashlib.sha256(self.dictionary).digest()
 
-    def _locate(self) -> tuple[FileSystem, str]:
-        return FileSystem.from_uri(quote(self.folder, safe="/:@"))
-
     def write(
         self, number: int, documents: Iterator[tuple[pa.Array, list[bytes]]], level: int
     ) -> Iterator[pa.RecordBatch]:
@@ -221,7 +216,7 @@ class _Shards:
         compressor = zstandard.ZstdCompressor(
             level, zstandard.ZstdCompressionDict(self.dictionary), write_checksum=True, write_dict_id=False
         )
-        system, folder = self._locate()
+        system, folder = filesystem.for_tasks(self.folder)
         system.create_dir(folder)
         name, n_written = f"{number:08}-{uuid.uuid4().hex}.bin", 0
         with system.open_output_stream(f"{folder}/{name}") as file:
@@ -245,7 +240,7 @@ class _Shards:
 
     def read(self, entries: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Give the ids, and the number of them, of neighbouring documents of one shard."""
-        system, folder = self._locate()
+        system, folder = filesystem.for_tasks(self.folder)
         name, offsets, sizes = entries["shard"][0].as_py(), numbers(entries, "offset"), numbers(entries, "n_bytes")
         with system.open_input_file(f"{folder}/{name}") as file:
             if file.read(len(self._header)) != self._header:
