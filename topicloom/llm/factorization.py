@@ -48,12 +48,16 @@ def fit_machine(
     n_steps: int = 800,
     batch_rows: int = 256,
     learning_rate: float = 0.1,
+    dropout: float = 0.3,
+    factor_cost: float = 10,
     seed: int = 0,
 ) -> FactorizationMachine:
     """Minimise the logistic loss by proximal Adam, with an L1 penalty for each feature.
 
     The penalties set the parameters of most features to exactly zero, so the thousands of idle terms of a long
-    document add nothing to its score, and their millions of pairs neither.
+    document add nothing to its score, and their millions of pairs neither. Factors pay ``factor_cost`` times as
+    much, which leaves to them only what weights cannot explain. Each step hides the share ``dropout`` of all
+    features, so that one which always came with others learns to count on its own.
     """
     random = np.random.default_rng(seed)
     base_rate = (labels.sum() + 0.1) / (len(labels) + 1)
@@ -61,13 +65,14 @@ def fit_machine(
     machine = FactorizationMachine(np.log([base_rate / (1 - base_rate)]), np.zeros(len(penalties)), factors)
     if not len(features):
         return machine
-    costs = [0, penalties / len(labels), penalties[:, None] / len(labels)]
+    costs = [0, penalties / len(labels), factor_cost * penalties[:, None] / len(labels)]
     means, squares = ([np.zeros_like(part) for part in machine] for _ in range(2))
     row_starts = starts_of(row_lengths)
     for step in range(1, n_steps + 1):
         chosen = random.choice(len(labels), min(batch_rows, len(labels)), replace=False)
         present = features[spell_out(row_starts[chosen], row_lengths[chosen])]
-        gradient = machine.gradient(owners_of(row_lengths[chosen]), present, labels[chosen])
+        shown = random.random(len(present)) >= dropout
+        gradient = machine.gradient(owners_of(row_lengths[chosen])[shown], present[shown], labels[chosen])
         rate = learning_rate * min(1, 2 * (1 - step / n_steps))
         # Factors that are all zero have no gradient, so they get time to grow before the penalty is in full force.
         force = min(1, 4 * step / n_steps)

@@ -2,7 +2,8 @@
 
 Besides a weight for each term, the machine learns which terms matter together, such as an insult and the mention
 of a group, neither of which need be toxic alone. Terms are the words of the whole text and their beginnings,
-which carry over to inflected forms that the labelled documents lack.
+which carry over to inflected forms that the labelled documents lack. A term gives two features: that a text has it,
+and that the text is *dense* with it, which tells a tirade from a long article that mentions the word once.
 """
 
 from collections.abc import Iterator
@@ -16,13 +17,16 @@ from pyspark.sql import functions as F
 
 from topicloom.llm.batches import numbers, text_function, text_pieces
 from topicloom.llm.factorization import FactorizationMachine, fit_machine
-from topicloom.llm.ragged import changes
+from topicloom.llm.ragged import equal_runs, spell_out
 from topicloom.llm.storage import Scratch
 from topicloom.llm.words import ALPHANUMERIC, find_words
 from topicloom.operators.arrays import scramble, split_to_lists
 
 STEM_BYTES = (4, 5, 6, 7)
 
+# A text is dense with a term that it has at least twice, and for at least this share of its words.
+DENSE_SHARE = 0.01
+
 # About the largest G statistic that chance gives any of a million terms.
 CHANCE_EVIDENCE = 25
 
@@ -31,7 +35,7 @@ _COUNTING_BYTES = 2 << 20
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted machine whose features are the 64-bit hashes in ``terms``."""
+    """A fitted machine whose features are the hashes in ``terms``, with the lowest bit set for the dense one."""
 
     terms: pd.Index
     machine: FactorizationMachine
@@ -51,7 +55,7 @@ def fit_toxicity(
     max_examples: int = 20_000,
     max_terms: int = 2_000,
     n_factors: int = 4,
-    penalty: float = 1.0,
+    penalty: float = 0.1,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (``doc_id``, ``toxic`` as 0 or 1) marks.
@@ -81,7 +85,7 @@ def fit_toxicity(
     lists = table["features"].combine_chunks()
     rows = lists.flatten().to_numpy(), lists.value_lengths().to_numpy(), numbers(table, "toxic")
     # An adaptive lasso (Zou, JASA 2006): a term with no more evidence than chance gives pays the full penalty.
-    penalties = penalty * np.square(CHANCE_EVIDENCE / numbers(telling, "evidence").clip(max=4 * CHANCE_EVIDENCE))
+    penalties = penalty * np.square(CHANCE_EVIDENCE / numbers(telling, "evidence").clip(max=2 * CHANCE_EVIDENCE))
     return ToxicityModel(terms, fit_machine(*rows, penalties, n_factors=n_factors, seed=seed))
 
 
@@ -96,8 +100,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
     return docs.where(model.score("text") < threshold)
 
 
-def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Give the row and the hash of each occurrence of a term."""
+def _hashed_features(texts: pa.Array, wanted: pd.Index | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Give the row and the hash of each feature of each text, for all terms or for the ``wanted`` ones."""
     words = find_words(texts, ALPHANUMERIC)
     word_rows, beginnings = words.rows(), words.beginnings(max(STEM_BYTES))
     rows, hashes = [word_rows], [words.fingerprints()]
@@ -105,19 +109,20 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         long_enough = np.flatnonzero(words.lengths >= size)
         rows.append(word_rows[long_enough])
         hashes.append(scramble(beginnings[long_enough] & (1 << 8 * size) - 1))
-    return np.concatenate(rows), np.concatenate(hashes).view(np.int64)
-
+    rows, hashes = np.concatenate(rows), np.concatenate(hashes).view(np.int64) & ~1
 
-def _distinct_pairs(rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(rows << 32 | features)
-    pairs = pairs[changes(pairs)]
-    return pairs >> 32, pairs & (1 << 32) - 1
+    codes, terms = pd.factorize(hashes) if wanted is None else (wanted.get_indexer(hashes), wanted.to_numpy())
+    pairs = np.sort((rows << 32 | codes)[codes >= 0])
+    firsts, counts = equal_runs(pairs)
+    rows, hashes = pairs[firsts] >> 32, terms[pairs[firsts] & (1 << 32) - 1]
+    n_features = 1 + (counts >= np.maximum(2, DENSE_SHARE * words.counts[rows]))
+    return rows.repeat(n_features), hashes.repeat(n_features) | spell_out(0, n_features)
 
 
 def _features(texts: pa.Array, terms: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    rows, hashes = _hashed_terms(texts)
+    rows, hashes = _hashed_features(texts, pd.Index(terms.to_numpy() & ~1).unique())
     features = terms.get_indexer(hashes)
-    return _distinct_pairs(rows[features >= 0], features[features >= 0])
+    return rows[features >= 0], features[features >= 0]
 
 
 def _term_evidence(examples: DataFrame) -> DataFrame:
@@ -125,9 +130,8 @@ def _term_evidence(examples: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_pieces(batches, _COUNTING_BYTES):
-            rows, hashes = _hashed_terms(piece["text"])
+            rows, hashes = _hashed_features(piece["text"])
             codes, terms = pd.factorize(hashes)
-            rows, codes = _distinct_pairs(rows, codes)
             in_toxic = np.bincount(codes[numbers(piece, "toxic")[rows]], minlength=len(terms))
             yield pa.record_batch({"term": terms, "n": np.bincount(codes), "n_toxic": in_toxic})
 
