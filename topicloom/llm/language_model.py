@@ -24,6 +24,8 @@ from topicloom.operators.joins import lookup
 
 _COUNTING_BYTES = 8 << 20
 _ROWS_PER_BLOCK = 1_024
+# Only words that make up one in so many tokens can be frequent ones, so no more than that are ever ranked.
+_MAX_CANDIDATES = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -60,10 +62,10 @@ def fit_language_model(
     texts = docs.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
     counts = texts.select("text").mapInArrow(_count_words, "word long, spelling_group int, count long")
     vocabulary = store(counts.groupBy("word", "spelling_group").agg(F.sum("count").alias("count")))
-    frequent = _most_frequent(vocabulary, max(n_frequent, N_SOLO_WORDS))
     totals = vocabulary.groupBy("spelling_group").agg(F.sum("count").alias("tokens"), F.count("*").alias("words"))
     totals = totals.toArrow().to_pandas()
     n_tokens, n_words = int(totals["tokens"].sum()), int(totals["words"].sum())
+    frequent = _most_frequent(vocabulary, n_tokens, max(n_frequent, N_SOLO_WORDS))
 
     # Every word counts once more than it was seen, and each spelling group keeps one count for unknown words.
     solo, masses = frequent[:N_SOLO_WORDS], np.zeros(N_GROUPS)
@@ -91,8 +93,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": distinct, "spelling_group": spelling_groups, "count": np.bincount(codes)})
 
 
-def _most_frequent(vocabulary: DataFrame, size: int) -> pd.DataFrame:
-    return vocabulary.orderBy(F.desc("count"), "word").limit(size).toArrow().to_pandas()
+def _most_frequent(vocabulary: DataFrame, n_tokens: int, size: int) -> pd.DataFrame:
+    candidates = vocabulary.where(F.col("count") >= n_tokens / _MAX_CANDIDATES)
+    return candidates.orderBy(F.desc("count"), "word").limit(size).toArrow().to_pandas()
 
 
 def _mixed_change(shards: DataFrame, start: GroupPredictor, first_rate: float, last_rate: float) -> np.ndarray:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from topicloom.llm.batches import numbers
 from topicloom.llm.ragged import owners_of, spell_out
+from topicloom.llm.sampling import draw
 from topicloom.operators.arrays import matrix_to_lists, sum_rows_by
 
 _PRODUCT_CELLS = 1 << 22
@@ -40,8 +41,8 @@ def nearest_cells(units: np.ndarray, centroids: np.ndarray, count: int) -> np.nd
 
 
 def fit_centroids(sample: DataFrame, n_cells: int, width: int, n_iterations: int) -> np.ndarray:
-    """Run Lloyd's iterations over the stored ``vector`` column, starting from the vectors with the lowest hashes."""
-    seeds = sample.orderBy(F.xxhash64("vector")).limit(n_cells).toArrow()["vector"].combine_chunks()
+    """Run Lloyd's iterations over the stored ``vector`` column, starting from some of those vectors."""
+    seeds = draw(sample, F.xxhash64("vector"), n_cells).toArrow()["vector"].combine_chunks()
     centroids = unit_rows(seeds, width).astype(np.float32)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,6 +36,7 @@ from tokenizers import Tokenizer
 
 from topicloom.llm.batches import numbers, text_pieces
 from topicloom.llm.ragged import equal_runs
+from topicloom.llm.sampling import draw
 from topicloom.llm.storage import Scratch
 from topicloom.llm.tokenizing import TextEncoder, WordEncoder, ignores_spacing
 from topicloom.operators.arrays import offsets_of, split_to_binary, split_to_lists, starts_of
@@ -137,7 +138,7 @@ def write_token_store(
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
     beginnings = texts.select("doc_id", F.substring("text", 1, layout.sample_chars).alias("text"))
-    drawn = beginnings.orderBy(F.xxhash64("doc_id"), "text").limit(layout.sample_documents)
+    drawn = draw(beginnings, F.xxhash64("doc_id"), layout.sample_documents)
     sample = drawn.toArrow()["text"].combine_chunks()
     encoder_type = WordEncoder if ignores_spacing(definition, id_type, sample[:_PROBE_DOCUMENTS]) else TextEncoder
     dictionary = _train_dictionary(_serialize(encoder_type(definition, id_type).encode(sample), end_id), layout)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from topicloom.llm.batches import numbers, text_function, text_pieces
 from topicloom.llm.factorization import FactorizationMachine, fit_machine
 from topicloom.llm.ragged import equal_runs, spell_out
+from topicloom.llm.sampling import draw
 from topicloom.llm.storage import Scratch
 from topicloom.llm.words import ALPHANUMERIC, find_words
 from topicloom.operators.arrays import scramble, split_to_lists
@@ -69,8 +70,8 @@ def fit_toxicity(
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id")
     marked = marked.agg(F.max(F.col("toxic") > 0).alias("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = marked.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_examples)
     with Scratch(docs.sparkSession) as scratch:
+        drawn = draw(scratch.store(marked), F.xxhash64(F.lit(seed), "doc_id"), max_examples)
         texts = docs.select("doc_id", "text").join(F.broadcast(scratch.store(drawn)), "doc_id")
         examples = scratch.store(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
         telling = _term_evidence(examples).orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
