@@ -25,7 +25,10 @@ TABLES = {
     "model_vocab": rows("term_id term", (0, "sail"), (1, "soil"), (2, "seal")),
     "model_terms": rows("term_id topic_weights", (0, weights(3, 3, 1)), (1, weights(2, 2, 2)), (2, weights(1, 1, 3))),
     "model_docs": rows(
-        "doc_no source_id topic_weights", (1, 7, weights(0, 90, 30)), (2, 7, weights(0, 60, 0)), (3, 8, weights(0, 25, 75))
+        "doc_no source_id topic_weights",
+        (1, 7, weights(0, 90, 30)),
+        (2, 7, weights(0, 60, 0)),
+        (3, 8, weights(0, 25, 75)),
     ),
     "data_sources": rows("source_id source_name", (7, "wire")),
     "corpus_files": rows(

@@ -10,7 +10,8 @@ from topicloom.topics.settings import LdaSettings
 
 
 def test_exported_topics_join_the_store_and_can_be_searched(spark, odd_dir, tmp_path):
-    stored = [(row["index_name"], row["doc_id"], row["status"], *[None] * 3) for row in table_rows(odd_dir, "store_docs")]
+    documents = table_rows(odd_dir, "store_docs")
+    stored = [(row["index_name"], row["doc_id"], row["status"], None, None, None) for row in documents]
     records = [("topic", row.record_id, None, *row[1:]) for row in saved_model.export_topics(spark, odd_dir).collect()]
     assert_same_rows(saved_model.export_topics_to_store(spark, odd_dir, output_dir=str(tmp_path)), stored + records)
 

@@ -119,5 +119,6 @@ def test_a_result_of_the_wrong_type_fails_only_its_row(documents):
 def test_a_scan_keeps_nested_fields_and_writes_its_number_of_matches(spark, odd_dir, tmp_path):
     exported = search.filtered_scan(spark, odd_dir, query={}, fields=["meta.region"], output_dir=str(tmp_path))
     stored = table_rows(odd_dir, "store_docs")
-    assert_same_rows(exported, [(row["index_name"], row["doc_id"], (row["meta"] or {}).get("region")) for row in stored])
+    expected = [(row["index_name"], row["doc_id"], (row["meta"] or {}).get("region")) for row in stored]
+    assert_same_rows(exported, expected)
     assert tuples(published(spark, tmp_path, "summary")) == [(len(stored),)]

@@ -3,7 +3,6 @@
 import json
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 

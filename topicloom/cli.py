@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,14 @@ from topicloom.sources.versions import VersionedTable
 
 Job = Callable[..., DataFrame]
 
+_PLANS = (text, fitting, saved_model, search, estimates, store, tasks, database, streams)
 
-def find_jobs() -> dict[str, Job]:
-    """Collect the public functions of ``plans`` that take a session first and return a DataFrame."""
+
+def find_jobs(modules: Sequence[ModuleType] = _PLANS) -> dict[str, Job]:
+    """Collect the modules' public functions that take a session first and return a DataFrame."""
     return {
         name: function
-        for module in (text, fitting, saved_model, search, estimates, store, tasks, database, streams)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
@@ -53,21 +56,22 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     summaries = (f"  {name:31}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="topicloom",
-        description="Run one topic modelling, search or table job.",
+        description="Run one job.",
         epilog="jobs:\n" + "\n".join(summaries),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
     parser.add_argument("input", metavar="INPUT", help="the data folder, texts, model, inbox or database to read")
+    parser.add_argument("more", nargs="*", metavar="FOLDER", help="data folders for the tables that INPUT lacks")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an argument of the job")
     parser.add_argument("--save", metavar="FOLDER", help="publish the result there instead of showing its first rows")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine with this many cores")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the command line names."""
-    jobs = find_jobs()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _PLANS) -> None:
+    """Run the job of one of the modules that the command line names."""
+    jobs = find_jobs(modules)
     parser = _parser(jobs)
     options = parser.parse_args(argv)
     try:
@@ -78,7 +82,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("topicloom").setLevel(logging.INFO)
     spark = local_session(options.local) if options.local else SparkSession.builder.getOrCreate()
-    result = jobs[options.job](spark, options.input, **arguments)
+    result = jobs[options.job](spark, [options.input, *options.more] if options.more else options.input, **arguments)
     if options.save:
         VersionedTable(spark, options.save).publish(result)
     else:

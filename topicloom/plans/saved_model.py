@@ -58,8 +58,8 @@ def export_topics_to_store(
     outputs.publish("store_docs", replace_collection(read_store(spark, data_dir), "index_name", index, records))
     if endpoint is not None:
         leaves = F.transform(F.map_entries("fields"), lambda field: added_fields.leaf(field["key"], field["value"]))
-        documents = records.select(F.lit(index), "doc_id", added_fields.as_json(leaves)).toDF(*DOCUMENT_KEYS, "document")
-        outputs.publish("receipts", send_documents(documents, *DOCUMENT_KEYS, endpoint, whole=True))
+        documents = records.withColumns({"index_name": F.lit(index), "document": added_fields.as_json(leaves)})
+        outputs.publish("receipts", send_documents(documents.drop("fields"), *DOCUMENT_KEYS, endpoint, whole=True))
 
     fields = F.transform_values(added_fields.COLUMN, lambda _, entry: entry["value"])
     exported = record_columns(F.when(F.col("index_name") == index, fields))

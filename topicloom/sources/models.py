@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.mixtures import are_counts, are_positive_counts, total_weight
 from topicloom.operators.tokenizer import LETTER_TERMS, Tokenizer
 from topicloom.sources import filesystem
-from topicloom.sources.tables import read_table, table_exists, table_path
+from topicloom.sources.tables import DataFolders, read_table, table_exists, table_path
 from topicloom.sources.versions import VersionedTable
 from topicloom.topics.model import TopicModel
 from topicloom.topics.settings import LdaSettings
@@ -48,9 +48,11 @@ def save_model(model: TopicModel, path: str, version: int | None = None) -> None
 class SavedModel:
     """The newest model that ``save_model`` put under ``path``, or else the model folder ``path`` itself."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: DataFolders):
         self._spark = spark
-        self._folder = path if table_exists(spark, path, "model_terms") else VersionedTable(spark, path).current_path()
+        folders = [path] if isinstance(path, str) else path
+        holding = (folder for folder in folders if table_exists(spark, folder, "model_terms"))
+        self._folder = next(holding, None) or VersionedTable(spark, folders[0]).current_path()
         settings_path = f"{self._folder}/{_SETTINGS_FILE}"
         has_settings = filesystem.exists(spark, settings_path)
         self._noted = json.loads(filesystem.read_text(spark, settings_path)) if has_settings else {}
@@ -78,7 +80,7 @@ class SavedModel:
         )
 
     def nodes(self, doc_key: str) -> DataFrame:
-        """List all stored counts by ``kind`` (term or document) and ``node_id``, with any ``term`` and their ``total``."""
+        """List the stored counts and their ``total`` by ``kind`` (term or document), ``node_id`` and ``term``."""
         words = self.table("model_terms").join(self.table("model_vocab"), "term_id", "left")
         terms = words.select(F.lit("term").alias("kind"), F.col("term_id").alias("node_id"), "term", "topic_weights")
         documents = self.table("model_docs").select(F.lit("document"), doc_key, F.lit(None), "topic_weights")
