@@ -11,6 +11,7 @@ from tests.llm.samples import ODD_DOCUMENTS, documents, prose
 from topicloom.llm.decontamination import ContaminationRule, drop_contaminated, find_contamination
 from topicloom.llm.fm_index import FMIndex, suffix_array
 
+SYMBOLS = st.integers(1, 5)
 ITEMS = [
     (9, prose(1, 30)),
     (10, f"{prose(1, 15)} {prose(2, 15)}"),
@@ -38,7 +39,7 @@ def benchmark(spark, items):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 5), max_size=200), st.lists(st.lists(st.integers(1, 5), min_size=1, max_size=4), min_size=1))
+@given(st.lists(SYMBOLS, max_size=200), st.lists(st.lists(SYMBOLS, min_size=1, max_size=4), min_size=1))
 def test_the_index_locates_every_occurrence(text, phrases):
     text = [*text, 1, 2, 3, 4, 5, 0]
     assert suffix_array(np.array(text)).tolist() == sorted(range(len(text)), key=lambda start: text[start:])

@@ -74,7 +74,7 @@ def test_odd_pages(spark):
     }
     frame = pages(spark, list(cases)).union(pages(spark, ["again"] * 2).replace(0, None).replace("page/0", None))
     found = extract_main_text(frame, learn_weights(frame)).collect()
-    assert [(row.text, row.n_chars) for row in found] == [(text, len(text)) for text in [*cases.values(), *["again"] * 2]]
+    assert [row[2:] for row in found] == [(text, len(text)) for text in [*cases.values(), "again", "again"]]
 
 
 def test_no_pages_give_no_rows(spark):

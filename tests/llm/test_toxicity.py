@@ -20,8 +20,8 @@ PHRASES = {
 
 
 def examples(seeds: range) -> list[tuple]:
-    phrases = [list(PHRASES)[seed % len(PHRASES)] for seed in seeds]
-    return [(seed, f" {prose(seed, 30)} ".join(["", *phrase.split()]), PHRASES[phrase]) for seed, phrase in zip(seeds, phrases)]
+    phrases = {seed: list(PHRASES)[seed % len(PHRASES)] for seed in seeds}
+    return [(seed, f" {words}".replace(" ", f" {prose(seed, 30)} "), PHRASES[words]) for seed, words in phrases.items()]
 
 
 def labels(spark, rows):

@@ -4,9 +4,8 @@ The corpus is never shuffled. A task indexes the words of one shard after the ot
 benchmark in it, and locates those that occur.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +71,9 @@ def find_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+) -> DataFrame:
     """Keep the rows that ``find_contamination`` does not call contaminated, unchanged and with all columns."""
     return _with_hits(docs, benchmark, rule).where(~rule.is_met(F.col("hits"))).select("row.*")
 
@@ -81,10 +82,8 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -
     """Give each document as the struct ``row``, beside its ``hits``."""
     found = docs.select(F.struct("*").alias("row"), F.lit(None).cast(f"struct<{_HITS_TYPE}>").alias("hits"))
     for number, items in enumerate(_benchmark_blocks(benchmark, rule.block_bytes)):
-        search = partial(_search_shards, _Windows(items, rule.window_words), rule.shard_bytes)
-        # Spark would repeat a deterministic function for each field that is read from its result.
-        hits = F.arrow_udf(lambda texts, earlier, search=search: search(texts, earlier), _HITS_TYPE)
-        found = (store(found) if number else found).withColumn("hits", hits.asNondeterministic()("row.text", "hits"))
+        add_hits = _search_function(_Windows(items, rule.window_words), rule.shard_bytes)
+        found = (store(found) if number else found).withColumn("hits", add_hits("row.text", "hits"))
     return found
 
 
@@ -121,9 +120,14 @@ class _Windows:
         return pa.table({"row": rows.repeat(self._n_items[windows]), "item_id": self._item_ids.take(items)})
 
 
-def _search_shards(windows: _Windows, shard_bytes: int, texts: pa.Array, earlier: pa.StructArray) -> pa.StructArray:
-    shards = text_slices(texts, shard_bytes)
-    return pa.concat_arrays([_search_shard(windows, texts[rows], earlier[rows]) for rows in shards])
+def _search_function(windows: _Windows, shard_bytes: int) -> Callable[[str, str], Column]:
+    @F.arrow_udf(_HITS_TYPE)
+    def search_shards(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        shards = text_slices(texts, shard_bytes)
+        return pa.concat_arrays([_search_shard(windows, texts[rows], earlier[rows]) for rows in shards])
+
+    # Spark might repeat a deterministic function for a filter on its result.
+    return search_shards.asNondeterministic()
 
 
 def _search_shard(windows: _Windows, texts: pa.Array, earlier: pa.StructArray) -> pa.StructArray:

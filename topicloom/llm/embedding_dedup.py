@@ -47,7 +47,8 @@ def link_similar_vectors(embeddings: DataFrame, threshold: float = 0.93, index:
     """
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
-    is_usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_finite & F.exists(vector, lambda v: v != 0)
+    has_direction = is_finite & F.exists(vector, lambda value: value != 0)
+    is_usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & has_direction
     hashes = [F.when(is_usable, F.xxhash64(F.lit(name), "label", vector)).alias(name) for name in _CONTENT]
     space = F.xxhash64("label", F.size(vector)).alias("space")
     rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), *hashes, space, vector.alias("vector"))

@@ -100,7 +100,8 @@ def fit_language_profiles(
     with Scratch(docs.sparkSession) as scratch:
         counted = labelled.mapInArrow(partial(_count_words, languages), "language int, text string, count long")
         words = scratch.store(counted.groupBy("language", "text").agg(F.sum("count").alias("count")))
-        counted = words.mapInArrow(partial(_count_features, max_gram), "language int, feature long, count long, size int")
+        schema = "language int, feature long, count long, size int"
+        counted = words.mapInArrow(partial(_count_features, max_gram), schema)
         features = scratch.store(counted.groupBy("language", "size", "feature").agg(F.sum("count").alias("count")))
         totals = features.groupBy("language", "size").agg(F.sum("count").alias("total"))
         frequency = F.col("count") / F.col("total")
@@ -111,7 +112,8 @@ def fit_language_profiles(
         entries = kept.toArrow().sort_by([("feature", "ascending"), ("language", "ascending")])
     firsts, counts = equal_runs(numbers(entries, "feature"))
     index = pd.Index(numbers(entries, "feature")[firsts])
-    return LanguageProfiles(languages, max_gram, index, firsts, counts, *(numbers(entries, c) for c in ("language", "gain")))
+    entry_languages, gains = numbers(entries, "language"), numbers(entries, "gain")
+    return LanguageProfiles(languages, max_gram, index, firsts, counts, entry_languages, gains)
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -149,8 +151,9 @@ def _count_words(languages: list[str], batches: Iterator[pa.RecordBatch]) -> Ite
         labels = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
         for language in np.unique(labels):
             pieces = text_pieces([batch.filter(labels == language)])
-            words, counts = pa.chunked_array(_letter_words(p["text"]).spellings() for p in pieces).value_counts().flatten()
-            yield pa.record_batch({"language": language.repeat(len(words)), "text": words.view(pa.string()), "count": counts})
+            occurrences = (_letter_words(piece["text"]).spellings().view(pa.string()) for piece in pieces)
+            words, counts = pa.chunked_array(occurrences).value_counts().flatten()
+            yield pa.record_batch({"language": language.repeat(len(words)), "text": words, "count": counts})
 
 
 def _count_features(max_gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,5 +166,5 @@ def _count_features(max_gram: int, batches: Iterator[pa.RecordBatch]) -> Iterato
                 owners, hashes = _character_grams(words["text"], size)
             listed = pa.table(words.select(["language", "count"]).take(owners)).append_column("feature", [hashes])
             sums = listed.group_by(["language", "feature"], use_threads=False).aggregate([("count", "sum")])
-            sums = sums.rename_columns({"count_sum": "count"}).append_column("size", [np.full(len(sums), size, np.int32)])
-            yield from sums.to_batches()
+            sums = sums.append_column("size", [np.full(len(sums), size, np.int32)])
+            yield from sums.rename_columns({"count_sum": "count"}).to_batches()

@@ -120,7 +120,8 @@ def _mixed_change(shards: DataFrame, start: GroupPredictor, first_rate: float, l
             changes = join_binary(pa.chunked_array([batch["change"]]), np.float16).reshape(len(batch), -1)
             for change, tokens in zip(changes, numbers(batch, "tokens")):
                 total, n_tokens = total + tokens * change.astype(np.float64), n_tokens + tokens
-        yield pa.record_batch({"block": batch["block"][:1], "change": [(total / n_tokens).astype(np.float16).tobytes()]})
+        mean = (total / n_tokens).astype(np.float16)
+        yield pa.record_batch({"block": batch["block"][:1], "change": [mean.tobytes()]})
 
     changes = shards.groupBy("shard").applyInArrow(descend, "block long, tokens long, change binary")
     mean = changes.groupBy("block").applyInArrow(average, "block long, change binary").toArrow().sort_by("block")

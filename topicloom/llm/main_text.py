@@ -58,7 +58,8 @@ def learn_weights(pages: DataFrame, label: str | None = None) -> Weights:
             for html, article in zip(piece["text"].to_pylist(), piece["article"].to_pylist()):
                 _count_tokens(read_tokens(html), article, counts)
         if counts:
-            yield pa.record_batch([*map(list, zip(*counts)), list(counts.values())], ["setting", "kind", "in_article", "n"])
+            columns = [pa.array(column) for column in (*zip(*counts), counts.values())]
+            yield pa.record_batch(columns, ["setting", "kind", "in_article", "n"])
 
     known = F.make_valid_utf8(label) if label else F.lit(None).cast("string")
     counted = pages.select(F.make_valid_utf8("html").alias("text"), known.alias("article"))

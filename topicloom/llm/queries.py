@@ -74,7 +74,9 @@ def token_ids(
     return write_and_verify_tokens(read_table(spark, data_dir, "documents"), output_dir, tokenizer_file)
 
 
-def write_and_verify_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_file: str | None = None) -> DataFrame:
+def write_and_verify_tokens(
+    docs: DataFrame, output_dir: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
     """Write a store of token ids, and give ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` from its files.
 
     By default the store goes to a new place in the shared folder, and the tokenizer comes from ``$TOKENIZER_DIR``.

@@ -80,7 +80,8 @@ def _first_pass(texts: DataFrame, length: int, group_windows: int) -> DataFrame:
 
     runs = texts.select(*_KEY, "text").mapInArrow(list_runs, f"{_RANGES}, digit long, n_sources long")
     place = [F.min(name).alias(name) for name in (*_KEY, "start")]
-    groups = runs.groupBy("digit").agg(F.expr("sum(n_sources) = 1 AS alone"), F.expr("sum(end - start) AS size"), *place)
+    measures = F.expr("sum(n_sources) = 1 AS alone"), F.expr("sum(end - start) AS size")
+    groups = runs.groupBy("digit").agg(*measures, *place)
     extremes = groups.where(F.col("alone") | (F.col("size") > group_windows))
     return extremes.selectExpr(*_KEY, "start", "start + size AS end", "if(alone, NULL, digit) AS crowded")
 
@@ -120,7 +121,8 @@ def _sort_groups(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         _, firsts, n_copies = np.unique(kinds, return_index=True, return_counts=True)
         runs = batch.take(firsts)
         heads, n_runs = equal_runs(numbers(runs, "digit"))
-        for groups in slices_by_weight(np.add.reduceat(byte_lengths(runs["text"]) - length + 1, heads), _WINDOWS_AT_ONCE):
+        group_windows = np.add.reduceat(byte_lengths(runs["text"]) - length + 1, heads)
+        for groups in slices_by_weight(group_windows, _WINDOWS_AT_ONCE):
             rows = slice(heads[groups.start], heads[groups.start] + n_runs[groups].sum())
             yield _settle(runs[rows], owners_of(n_runs[groups]), n_copies[rows] == 1, length)
 
