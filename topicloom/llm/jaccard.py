@@ -4,6 +4,9 @@ The scheme follows Jacox and Samet (TODS 2008) and Das Sarma et al. (VLDB 2014).
 cells. Every set is *at home* in one cell and also visits each cell whose border it is so near that, by the
 triangle inequality, a partner could be at home there. A set's home cell therefore holds all its partners,
 cells are independent of one another, and each is cut again until it is small or cannot be cut.
+
+Within a cell, a set travels as its size and its ``difference``: the shingles that either it or the pivot has, but
+not both. Two sets differ in just the shingles in which their differences do, so near copies shrink to their edits.
 """
 
 from collections.abc import Iterator
@@ -13,14 +16,16 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.llm.batches import numbers, text_pieces
 from topicloom.llm.links import collapse_copies, compare_in_tiles, intersection_sizes, label_rows
 from topicloom.llm.neighbourhoods import find_neighbourhoods
-from topicloom.llm.ragged import changes, owners_of
+from topicloom.llm.ragged import changes, equal_runs, owners_of
 from topicloom.llm.shingles import shingle_sets
+from topicloom.llm.sieve import with_key_in, with_key_not_in
 from topicloom.llm.storage import Scratch, store
 from topicloom.operators.arrays import scramble, split_to_lists
 from topicloom.operators.joins import lookup
@@ -55,16 +60,16 @@ class JaccardSpace:
 
     def are_linked(self, left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
         """Test every left against every right set, in integers."""
-        common, united = _overlaps(left["shingles"], right["shingles"])
+        common, united = _overlaps(left, right)
         return common * self.threshold.denominator >= united * self.threshold.numerator
 
-    def split(self, sets: pa.ListArray, pivots: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def split(self, sets: pa.RecordBatch, pivots: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         """Give the row, cell, ``at_home`` and ``in_core`` of each place that the sets take.
 
         The last cell is home to the sets beyond the radius of all pivots. The core of a cell lies within half
         the reach of its pivot, so any two sets in it are linked.
         """
-        common, united = _overlaps(sets, self._spread_out(pivots))
+        common, united = _overlaps(sets, pivots)
         distances = 1 - common / united
         nearest = distances.min(axis=1, keepdims=True)
         home = np.where(nearest[:, 0] <= self.cell_radius, distances.argmin(axis=1), distances.shape[1])
@@ -74,15 +79,28 @@ class JaccardSpace:
         in_core = np.pad(common * halfway.denominator >= united * halfway.numerator, [(0, 0), (0, 1)])
         return rows, cells, cells == home[rows], in_core[rows, cells]
 
-    def _spread_out(self, pivots: pa.ListArray) -> pa.ListArray:
+    def spread_out(self, pivots: pa.RecordBatch) -> pa.RecordBatch:
         """Drop the pivots inside an earlier one's cell, whose windows would only repeat that cell."""
         common, united = _overlaps(pivots, pivots)
         return pivots.filter(~np.tril(1 - common / united <= self.cell_radius, -1).any(axis=1))
 
 
-def _overlaps(left: pa.ListArray, right: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    common = intersection_sizes(left, right)
-    return common, np.add.outer(left.value_lengths().to_numpy(), right.value_lengths().to_numpy()) - common
+def _overlaps(left: pa.RecordBatch, right: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Give the sizes of the intersection and of the union of every left and right set."""
+    lengths = (side["difference"].value_lengths().to_numpy() for side in (left, right))
+    n_differing = np.add.outer(*lengths) - 2 * intersection_sizes(left["difference"], right["difference"])
+    common = (np.add.outer(numbers(left, "n_shingles"), numbers(right, "n_shingles")) - n_differing) // 2
+    return common, common + n_differing
+
+
+def _symmetric_differences(sets: pa.ListArray, others: pa.ListArray) -> pa.ListArray:
+    """Give the elements that are in just one of each two sets. A null is an empty set."""
+    rows = np.concatenate([pc.list_parent_indices(side) for side in (sets, others)])
+    elements = np.concatenate([sets.flatten(), others.flatten()])
+    order = np.lexsort([elements, rows])
+    starts, n_holders = equal_runs(rows[order], elements[order])
+    single = order[starts[n_holders == 1]]
+    return split_to_lists(elements[single], np.bincount(rows[single], minlength=len(sets)))
 
 
 def link_similar_documents(
@@ -127,10 +145,9 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     groups = link_similar_documents(docs, **settings).where("doc_id IS NOT NULL").groupBy("doc_id")
     verdicts = groups.agg(F.max(F.expr("doc_id = component_id")).alias("kept"), F.count("*").alias("n_rows"))
     exceptions = store(verdicts.where("NOT kept OR n_rows > 1"))
-    repeated = lookup(docs, exceptions.where("kept").select("doc_id"), ["doc_id"], "left_semi")
-    first = F.min_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("row")
-    unique = lookup(docs, exceptions.select("doc_id"), ["doc_id"], "left_anti")
-    return unique.unionByName(repeated.groupBy("doc_id").agg(first).select("row.*")).select(*docs.columns)
+    repeated = with_key_in(docs, exceptions.where("kept").select("doc_id")).groupBy("doc_id")
+    firsts = repeated.agg(F.min_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("row")).select("row.*")
+    return with_key_not_in(docs, exceptions.select("doc_id")).union(firsts)
 
 
 def _load() -> Column:
@@ -160,7 +177,7 @@ def _describe_sets(texts: DataFrame, width: int, with_shingles: bool) -> DataFra
 
 def _first_regions(texts: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
     """Put each candidate's set into its neighbourhoods. A pair is compared in the first one that holds both."""
-    wanted = lookup(texts, candidates.select("id"), ["id"], "left_semi")
+    wanted = with_key_in(texts, candidates.select("id"))
     sets = _describe_sets(wanted, width, with_shingles=True).drop("id").dropDuplicates(_CONTENT)
     placed = sets.join(candidates.select(*_CONTENT, "node", "copies", "anchors"), _CONTENT)
     return placed.select("*", F.posexplode("anchors").alias("place", "anchor")).select(
@@ -169,7 +186,7 @@ def _first_regions(texts: DataFrame, candidates: DataFrame, width: int) -> DataF
         "node",
         "copies",
         "n_shingles",
-        "shingles",
+        F.col("shingles").alias("difference"),
         F.slice("anchors", 1, "place").alias("earlier"),
         F.lit(True).alias("at_home"),
         F.lit(False).alias("in_core"),
@@ -200,20 +217,26 @@ def _cut_recursively(
 
 def _cut(members: DataFrame, space: JaccardSpace, n_pivots: int) -> DataFrame:
     """Cut each region once. It is handled in slices, each with a copy of the pivots, so it may be of any size."""
-    drawn = top_per_group(members, _REGION, [F.xxhash64("path", "shingles"), "node"], n_pivots)
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice")
+    drawn = top_per_group(members, _REGION, [F.xxhash64("path", "difference"), "node"], n_pivots)
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
     # Fresh names keep Spark from confusing the columns of the two sides, which come from one table.
-    pivots = drawn.select(*_REGION, every_slice, "rank", "shingles").toDF("of", "within", "part", "rank", "pivot")
+    pivots = drawn.select(*_REGION, every_slice, "rank", F.struct("n_shingles", "difference"))
+    pivots = pivots.toDF("of", "within", "part", "rank", "pivot").groupBy("of", "within", "part")
     sliced = members.withColumns({"slice": F.pmod(F.xxhash64("node"), "n_slices"), "parent_size": F.col("size")})
     sliced = sliced.drop("size", "n_slices")
 
-    def place(region: pa.Table, drawn: pa.Table) -> pa.Table:
-        ordered = drawn.sort_by("rank")["pivot"].combine_chunks()
-        rows, cells, at_home, in_core = space.split(region["shingles"].combine_chunks(), ordered)
-        placed = region.take(rows)
-        roles = {"at_home": at_home & numbers(placed, "at_home"), "in_core": in_core, "slice": cells}
-        return pa.table({name: roles.get(name, placed[name]) for name in placed.column_names})
-
-    both = sliced.groupBy(*_REGION, "slice").cogroup(pivots.groupBy("of", "within", "part"))
-    cells = both.applyInArrow(place, sliced.schema.toNullable())
-    return cells.withColumn("path", F.concat_ws("/", "path", "slice")).drop("slice")
+    def place(some: pa.Table, drawn: pa.Table) -> pa.Table:
+        sets = pa.concat_batches(some.to_batches())
+        centres = space.spread_out(pa.RecordBatch.from_struct_array(drawn.sort_by("rank")["pivot"].combine_chunks()))
+        rows, cells, at_home, in_core = space.split(sets, centres)
+        placed, origins = sets.take(rows), centres["difference"].take(pa.array(cells, mask=cells == len(centres)))
+        changed = {
+            "path": pc.binary_join_element_wise(placed["path"], pa.array(cells).cast(pa.string()), "/"),
+            "difference": _symmetric_differences(placed["difference"], origins),
+            "at_home": at_home & numbers(placed, "at_home"),
+            "in_core": in_core,
+        }
+        return pa.table({name: changed.get(name, placed[name]) for name in placed.column_names})
+
+    both = sliced.groupBy(*_REGION, "slice").cogroup(pivots)
+    return both.applyInArrow(place, sliced.schema.toNullable()).drop("slice")

@@ -25,7 +25,7 @@ from topicloom.llm.ragged import changes, equal_runs, stable_order
 from topicloom.llm.shingles import shingle_sets
 from topicloom.operators.arrays import join_binary, split_to_binary, split_to_lists
 
-POSTINGS_PER_BUCKET = 1_000_000
+POSTINGS_PER_BUCKET = 3_000_000
 
 # Shingles that so many of the sampled documents hold are salted, and sets with so many copies are sent once.
 SAMPLE_ONE_IN = 1_000
@@ -34,7 +34,7 @@ HOT_COPIES = 100
 # Both lists go to every task, and so hold only this many of the hottest.
 MAX_HOT = 500_000
 
-_POSTING = np.dtype([("mark", "<u4"), ("set_key", "<i8")])
+_SENDER = np.dtype([("set_key", "<i8"), ("n_marks", "<u4")])
 _TALLY = np.dtype([("set_key", "<i8"), ("level", "u1"), ("anchor", "<i8"), ("count", "<u4")])
 _HOT_LEVEL = 255
 _SCATTER_BYTES = 4 << 20
@@ -49,8 +49,8 @@ def find_neighbourhoods(texts: DataFrame, nodes: DataFrame, width: int) -> DataF
     n_buckets = (nodes.agg(F.sum("n_shingles")).first()[0] or 0) // POSTINGS_PER_BUCKET + 1
     senders = _hottest(nodes.select("set_key", "id", "copies"), HOT_COPIES)
     census = _Census(width, n_buckets, _hottest(_sampled_marks(texts, width), HOT_SAMPLE_COUNT), senders)
-    packed = "bucket long, records binary"
-    tallies = texts.mapInArrow(census.scatter, packed).groupBy("bucket").applyInArrow(lambda b: census.tally(b), packed)
+    buckets = texts.mapInArrow(census.scatter, "bucket long, records binary, marks binary").groupBy("bucket")
+    tallies = buckets.applyInArrow(lambda bucket: census.tally(bucket), "bucket long, records binary")
     needs = nodes.select(F.pmod("set_key", F.lit(n_buckets)).alias("bucket"), "set_key", "node", "n_needed")
     both = needs.groupBy("bucket").cogroup(tallies.groupBy("bucket"))
     return both.applyInArrow(_choose_anchors, "node long, anchors array<long>")
@@ -85,11 +85,16 @@ class _Census:
     senders: pd.Series
 
     def scatter(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send a posting of each shingle to the bucket that its lower bits name, or a hot one to that of its set."""
+        """Send the mark of each shingle to the bucket that its lower bits name, or a hot one to that of its set."""
         for batch in text_pieces(batches, _SCATTER_BYTES):
             marks, set_keys, routes = map(np.concatenate, zip(*map(self._postings, text_pieces([batch]))))
             is_hot = self.hot_anchors.index.get_indexer(marks.astype(np.int64)) >= 0
-            yield _pack(_POSTING, [marks, set_keys], np.where(is_hot, set_keys, routes) % self.n_buckets)
+            buckets = np.where(is_hot, set_keys, routes) % self.n_buckets
+            order = stable_order(buckets)
+            buckets, set_keys = buckets[order], set_keys[order]
+            firsts, n_marks = equal_runs(buckets, set_keys)
+            senders = _pack(_SENDER, [set_keys[firsts], n_marks], buckets[firsts])
+            yield senders.append_column("marks", split_to_binary(marks[order], equal_runs(buckets)[1]))
 
     def _postings(self, piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         sets, ids = shingle_sets(piece["text"], self.width), numbers(piece, "id")
@@ -102,19 +107,20 @@ class _Census:
 
     def tally(self, bucket: pa.Table) -> pa.Table:
         """Count the shared marks of one bucket by set, level and anchor."""
-        postings = join_binary(bucket["records"], _POSTING)
-        postings = postings.take(stable_order(postings["mark"]))
-        _, n_postings = equal_runs(postings["mark"])
-        is_hot = self.hot_anchors.index.get_indexer(postings["mark"].astype(np.int64)) >= 0
-        postings = postings.compress(np.repeat(n_postings > 1, n_postings) | is_hot)
-        postings = postings.take(np.lexsort([postings["set_key"], postings["mark"]]))
-        postings = postings.compress(changes(postings["mark"], postings["set_key"]))
-
-        firsts, n_holders = equal_runs(postings["mark"])
-        levels, anchors = np.log2(n_holders).astype(np.uint8), postings["set_key"][firsts]
-        listed = self.hot_anchors.index.get_indexer(postings["mark"][firsts].astype(np.int64))
+        senders, marks = join_binary(bucket["records"], _SENDER), join_binary(bucket["marks"], np.uint32)
+        order = stable_order(marks)
+        is_first, is_hot = changes(marks[order]), self.hot_anchors.index.get_indexer(marks.astype(np.int64)) >= 0
+        order = order[~(is_first & np.append(is_first[1:], True)) | is_hot[order]]
+        set_keys = senders["set_key"].repeat(senders["n_marks"])
+        order = order[np.lexsort([set_keys[order], marks[order]])]
+        order = order[changes(marks[order], set_keys[order])]
+        marks, set_keys = marks[order], set_keys[order]
+
+        firsts, n_holders = equal_runs(marks)
+        levels, anchors = np.log2(n_holders).astype(np.uint8), set_keys[firsts]
+        listed = self.hot_anchors.index.get_indexer(marks[firsts].astype(np.int64))
         levels[listed >= 0], anchors[listed >= 0] = _HOT_LEVEL, self.hot_anchors.to_numpy()[listed[listed >= 0]]
-        shared = pa.table([postings["set_key"], levels.repeat(n_holders), anchors.repeat(n_holders)], _TALLY.names[:3])
+        shared = pa.table([set_keys, levels.repeat(n_holders), anchors.repeat(n_holders)], _TALLY.names[:3])
         counts = shared.filter(levels.repeat(n_holders) > 0).group_by(shared.column_names, use_threads=False)
         columns = [column.to_numpy() for column in counts.aggregate([([], "count_all")]).columns]
         return pa.table(_pack(_TALLY, columns, columns[0] % self.n_buckets))
