@@ -58,7 +58,8 @@ def test_the_home_cell_of_a_set_holds_all_its_partners(sets, percent):
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    rows = [(3, prose(1, 99)), (2, edited(prose(1, 99), 0, 1)), (5, "a"), (5, "a"), (6, None), (7, None), (None, "a")]
+    rows = [(3, prose(1, 99)), (2, edited(prose(1, 99), 0, 1)), (5, "a"), (5, "a"), (5, "b")]
+    rows += [(6, None), (7, None), (None, "a")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

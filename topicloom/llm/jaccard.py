@@ -139,14 +139,14 @@ def link_similar_documents(
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of each linked group, with all its columns.
 
-    Documents without links stay, also those without text or ``doc_id``. Of rows that repeat a kept ``doc_id``
-    one stays, the one whose text comes first. ``settings`` go to ``link_similar_documents``.
+    Documents without links stay, also those without text or ``doc_id``. Of rows that share a kept ``doc_id``,
+    one stays for each different text. ``settings`` go to ``link_similar_documents``.
     """
     groups = link_similar_documents(docs, **settings).where("doc_id IS NOT NULL").groupBy("doc_id")
     verdicts = groups.agg(F.max(F.expr("doc_id = component_id")).alias("kept"), F.count("*").alias("n_rows"))
     exceptions = store(verdicts.where("NOT kept OR n_rows > 1"))
-    repeated = with_key_in(docs, exceptions.where("kept").select("doc_id")).groupBy("doc_id")
-    firsts = repeated.agg(F.min_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("row")).select("row.*")
+    repeated = with_key_in(docs, exceptions.where("kept").select("doc_id")).groupBy("doc_id", "text")
+    firsts = repeated.agg(F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("row")).select("row.*")
     return with_key_not_in(docs, exceptions.select("doc_id")).union(firsts)
 
 
