@@ -48,15 +48,14 @@ def test_counts_and_vectors(spark, encoded):
 
 
 def test_groups_have_their_own_counts_and_vocabularies(spark, encoded):
-    documents = encoded("name").groups(F.col("name") != "")
-    kept = [document for document in DOCUMENTS if document[0]]
-    counts = Counter((name, term) for name, _, terms in kept for term in terms)
+    documents = encoded("name")
+    counts = Counter((name, term) for name, _, terms in DOCUMENTS for term in terms)
     assert_same_rows(documents.term_counts(), [(*key, count) for key, count in counts.items()])
 
-    ids = {"a": {"soil": 1, "sail": 0}, "b": {"soil": 5}}
+    ids = {"a": {"soil": 1, "sail": 0}, "b": {"soil": 5}, "": {}}
     entries = [(name, *entry) for name in ids for entry in ids[name].items()]
     vocabulary = spark.createDataFrame(entries, "name string, term string, term_id bigint")
-    expected = [(name, key, *vector(terms, ids[name])) for name, key, terms in kept]
+    expected = [(name, key, *vector(terms, ids[name])) for name, key, terms in DOCUMENTS]
     assert_same_rows(count_vectors(documents, vocabulary), expected)
 
 

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 
 from tests import brute_force
 from tests.helpers import assert_matches_sql, assert_same_rows, for_jobs, published, side_by_side, table_rows, tuples
-from topicloom.plans import search_sql, store_sql, streams, streams_sql, tasks_sql
+from topicloom.plans import search, search_sql, store_sql, streams, streams_sql, tasks_sql
 from topicloom.plans.inputs import DOCUMENT_WRITES, TASK_CHANGES, corpus_terms
-from topicloom.sources import layers
+from topicloom.sources import filesystem, layers
 from topicloom.sources.models import load_model
 from topicloom.sources.tables import read_table
+from topicloom.sources.workspace import shared_folder
 from topicloom.streaming.changes import DocumentUpserts, TableChanges
 from topicloom.streaming.job import StreamJob, read_inbox
 from topicloom.topics.inference import Scorer, with_main_topic
@@ -161,6 +162,19 @@ def test_scores_equal_those_of_one_batch(spark, consumed, odd_dir):
     assert_same_rows(consumed.result, tuples(in_one_batch))
 
 
+def test_a_batch_of_one_write_touches_one_bucket_and_leaves_nothing_behind(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "BUCKET_ROWS", 100)
+    inbox, before = str(tmp_path / "inbox"), filesystem.list_names(spark, shared_folder(spark))
+    for seq, payload in (2, '{"author":"NEW","geo":{"y":2}}'), (1, '{"author":"late","geo":{"x":1}}'):
+        write = spark.createDataFrame([(seq, "notes", 5, None, payload)], streams.DOC_UPSERTS)
+        write.coalesce(1).write.mode("append").parquet(inbox)
+        streams.stream_upsert_documents(spark, inbox, data_dir=odd_dir, output_dir=str(tmp_path))
+    assert [len(list(version.glob("key_bucket=*"))) for version in sorted(tmp_path.glob("store_docs/*"))] == [7, 1]
+    assert set(filesystem.list_names(spark, shared_folder(spark))) <= set(before)
+    found = search.bool_filter(spark, str(tmp_path), query={"term": {"geo.x": 1, "geo.y": 2}}, fields=["author"])
+    assert tuples(found) == [("notes", 5, "NEW")]
+
+
 def test_an_empty_inbox_leaves_the_table_as_it_was(spark, odd_dir, tmp_path):
     assert streams.stream_vocabulary(spark, str(tmp_path)).isEmpty()
     unchanged = streams.stream_table_changes(spark, str(tmp_path), data_dir=odd_dir)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tests import brute_force
 from tests.helpers import assert_same_rows, published, table_rows, tuples
 from topicloom.functions import added_fields, json_text
-from topicloom.operators import upserts
+from topicloom.operators import scans, statistics, upserts
 from topicloom.operators.writes import WriteFormat, check_writes, refused_writes
 from topicloom.plans import search, store
 from topicloom.plans.inputs import DOCUMENT_WRITES
@@ -145,9 +145,10 @@ def test_added_fields_can_be_shown_as_typed_columns(spark):
     log = [(1, 1, '{"a/b":9007199254740993,"seen":["x",null]}'), (2, 2, '{"a/b":"7","seen":[1]}'), (3, 3, "{}")]
     checked = check_writes(spark.createDataFrame(log, "id int, n bigint, body string"), form)
     merged = upserts.merge_writes(spark.createDataFrame([(4, True)], "id int, live boolean"), checked, form)
-    shown = upserts.with_added_columns(merged, StructType.fromDDL("`a/b` bigint, seen array<string>"))
-    expected = [(1, 2**53 + 1, ["x", None]), (2, None, None), (3, None, None), (4, None, None)]
-    assert_same_rows(shown.select("id", "a/b", "seen"), expected)
+    shown = scans.project_fields(merged, ["id", "a/b:long", "seen:string", "seen"])
+    assert_same_rows(shown, [(1, [2**53 + 1], ["x"], ["x"]), (2, [], [], ["1"]), (3, [], [], []), (4, [], [], [])])
+    assert tuples(statistics.min_max_long(merged, ["a/b"])) == [("a/b", 2**53 + 1, 2**53 + 1)]
+    assert [scans.search(merged, {"term": {"a/b": value}}).count() for value in (2**53, 2**53 + 1, 7)] == [0, 1, 0]
 
 
 def test_given_counts_are_refreshed_without_a_recount(spark, odd_dir):

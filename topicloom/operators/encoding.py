@@ -82,10 +82,6 @@ class EncodedDocuments:
         """Give the ``columns`` of every document."""
         return self._documents.drop("_chunk", "_codes")
 
-    def groups(self, condition: Column) -> "EncodedDocuments":
-        """Keep the groups that meet a condition on the columns ``by``."""
-        return replace(self, _documents=self._documents.where(condition), _terms=self._terms.where(condition))
-
     def split(self, keys: DataFrame) -> tuple["EncodedDocuments", "EncodedDocuments"]:
         """Give the documents that a stored table of keys names, and the others, each with their own term counts."""
         named = materialize(self._documents.join(keys, keys.columns, "left_semi"))

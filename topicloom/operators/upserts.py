@@ -51,20 +51,6 @@ def merge_writes(store: DataFrame, checked: DataFrame, form: WriteFormat) -> Dat
     return join_changes(documents, net, form.keys).withColumns(columns).select(*documents.columns)
 
 
-def with_added_columns(store: DataFrame, fields: StructType) -> DataFrame:
-    """Show some added fields of a merged store as typed columns, for tools that know nothing of added fields.
-
-    The fields must be scalars or lists. A value of another JSON type gives null.
-    """
-
-    def column(field: StructField) -> Column:
-        held = F.map_from_entries(added_fields.leaves(F.col(added_fields.COLUMN)))
-        value = json_text.tagged_value(held[json_text.pointer_step(F.lit(field.name))])
-        return F.when(json_text.conforms(value, field.dataType), json_text.typed(value, field.dataType))
-
-    return store.withColumns({field.name: column(field) for field in fields})
-
-
 def added_json(store: DataFrame) -> Column:
     """Write the top-level fields that are no column of a merged store as a JSON object; null if there are none."""
     columns = [f"/{name}" for name in store.columns if name not in _BOOKKEEPING]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.mixtures import are_counts, are_positive_counts, total_weight
 from topicloom.operators.tokenizer import LETTER_TERMS, Tokenizer
 from topicloom.sources import filesystem
+from topicloom.sources.filesystem import OwnFolder
 from topicloom.sources.tables import DataFolders, read_table, table_exists, table_path
 from topicloom.sources.versions import VersionedTable
 from topicloom.topics.model import TopicModel
@@ -23,7 +24,7 @@ from topicloom.topics.settings import LdaSettings
 _SETTINGS_FILE = "model_settings.json"
 
 
-def save_model(model: TopicModel, path: str, version: int | None = None) -> None:
+def save_model(model: TopicModel, path: str, version: int | None = None) -> OwnFolder:
     """Publish everything needed to use the model again as the newest version under ``path``."""
     spark, tokenizer = model.terms.sparkSession, model.tokenizer
     tables = {
@@ -43,6 +44,7 @@ def save_model(model: TopicModel, path: str, version: int | None = None) -> None
             if table is not None:
                 table.write.parquet(table_path(folder.path, name))
         filesystem.write_text(spark, f"{folder.path}/{_SETTINGS_FILE}", json.dumps(settings))
+    return folder
 
 
 class SavedModel:

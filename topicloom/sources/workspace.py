@@ -31,23 +31,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """Name a folder inside the shared one that no other run uses."""
-    return OwnFolder(spark, shared_folder(spark), label).path
+    batch = _short_lived.get()
+    return OwnFolder(spark, shared_folder(spark) if batch is None else batch.path, label).path
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, cutting their lineage."""
-    spark, folder = frame.sparkSession, _short_lived.get()
-    if folder is None:
+    spark = frame.sparkSession
+    if _short_lived.get() is None:
         shared_folder(spark)
         return frame.checkpoint()
-    path = OwnFolder(spark, folder.path, "result").path
+    path = fresh_folder(spark, "result")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
 def short_lived_results(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, all that this thread has materialized inside it."""
+    """Remove, when the block ends, the materialized tables and fresh folders that this thread made inside it."""
     folder = OwnFolder(spark, shared_folder(spark), "batch")
     token = _short_lived.set(folder)
     try:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicloom.operators.encoding import encode
 from topicloom.operators.tokenizer import LETTER_TERMS, Tokenizer
+from topicloom.sources.filesystem import OwnFolder
 from topicloom.sources.models import load_model, save_model
 from topicloom.sources.versions import VersionedTable
 from topicloom.streaming.job import StreamJob
@@ -17,6 +18,9 @@ from topicloom.topics.training import Training
 
 ITERATIONS_PER_BATCH = 10
 
+# A running job keeps so many of the models that it saved, for readers that are still busy with an older one.
+KEPT_MODELS = 8
+
 
 class TopicLearner(StreamJob):
     """Learns topics over a fixed vocabulary from a stream of documents, saving the model after each batch.
@@ -42,6 +46,7 @@ class TopicLearner(StreamJob):
         no_counts = self._vocabulary.withColumn("topic_weights", F.array_repeat(F.lit(0.0), settings.n_topics))
         self._blank = TopicModel(no_counts, settings, tokenizer, n_documents=0)
         self._models = VersionedTable(stream.sparkSession, f"{self.folder}/model")
+        self._saved: list[OwnFolder] = []
 
     def model(self, before: int | None = None) -> TopicModel:
         """Load the model as of the batches numbered below ``before``, by default all of them."""
@@ -56,7 +61,9 @@ class TopicLearner(StreamJob):
             training = Training.start(corpus, model.settings, earlier_counts=model.terms).run_to(self._iterations)
             counts = self._vocabulary.join(training.term_counts(), "term_id")
             model = replace(model, terms=counts, n_documents=model.n_documents + training.count_documents())
-        save_model(model, self._models.path, batch_no)
+        self._saved.append(save_model(model, self._models.path, batch_no))
+        if len(self._saved) > KEPT_MODELS:
+            self._saved.pop(0).discard()
 
     def result(self) -> DataFrame:
         """Give each topic's most probable terms with ``n_docs``, the number of documents learned from."""
