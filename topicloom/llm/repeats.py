@@ -104,14 +104,21 @@ def _unsettled(piece: pa.RecordBatch, offsets: np.ndarray, length: int) -> tuple
 def _open_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in text_pieces(batches):
         data, offsets = flat_bytes(piece["text"])
-        starts, ends = _unsettled(piece, offsets, length)
-        sizes = ends - starts + length - 1
-        places = spell_out(starts, sizes)
-        runs = leading_runs(data[places], offsets_of(sizes), length)
-        for some in slices_by_weight(runs.n_windows + length, _WINDOWS_AT_ONCE):
-            firsts, n_windows = places[runs.first[some]], runs.n_windows[some]
-            content = {"digit": runs.digit[some], "text": cut_out(data, firsts, n_windows + length - 1)}
-            yield pa.record_batch(_as_ranges(piece, offsets, firsts, n_windows) | content)
+        for starts, sizes in _in_portions(*_unsettled(piece, offsets, length), length):
+            places = spell_out(starts, sizes)
+            runs = leading_runs(data[places], offsets_of(sizes), length)
+            firsts, texts = places[runs.first], cut_out(data, places[runs.first], runs.n_windows + length - 1)
+            ranges = _as_ranges(piece, offsets, firsts, runs.n_windows)
+            yield pa.record_batch({**ranges, "digit": runs.digit, "text": texts})
+
+
+def _in_portions(starts: np.ndarray, ends: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Give the start and size of the bytes under ranges of windows, a few at a time however long a range is."""
+    n_parts = (ends - starts - 1) // _WINDOWS_AT_ONCE + 1
+    starts = starts.repeat(n_parts) + _WINDOWS_AT_ONCE * spell_out(0, n_parts)
+    sizes = np.minimum(ends.repeat(n_parts) - starts, _WINDOWS_AT_ONCE) + length - 1
+    for some in slices_by_weight(sizes, _WINDOWS_AT_ONCE):
+        yield starts[some], sizes[some]
 
 
 def _sort_groups(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
