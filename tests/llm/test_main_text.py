@@ -67,10 +67,11 @@ def test_odd_pages(spark):
         None: "",
         "": "",
         "<nav>only a menu": "",
+        "<form>search<main>wrapped in a form</main>send</form>": "wrapped in a form",
         "bare & <broken text": "bare &",
         "<div>" * 20_000 + long + "</p></span>" * 20_000: long,
         "<p>first tie</p>" + "<hr>" * 9 + "<p>later tie</p>": "first tie",
-        "<![oops[ x ]]><p>&#xD800; &#99999999999; kept": "� � kept",
+        "<![oops[ x ]]><p>&#xD800; &#" + "9" * 5_000 + "; kept": "� � kept",
     }
     frame = pages(spark, list(cases)).union(pages(spark, ["again"] * 2).replace(0, None).replace("page/0", None))
     found = extract_main_text(frame, learn_weights(frame)).collect()

@@ -91,6 +91,9 @@ class _Page:
         if tag in ("a", "li") and self._stack[-1].tag == tag:
             self._close(tag)
         parent = self._stack[-1]
+        if tag == "main":
+            # Some sites wrap a whole page in one form, or leave a menu open.
+            parent = parent._replace(is_furniture=False)
         is_furniture = parent.is_furniture or _is_furniture(tag, attributes, in_article=parent.article > 0)
         if not parent.is_furniture:
             kind = FURNITURE if is_furniture else _kind(tag, "")
