@@ -38,7 +38,7 @@ from topicloom.llm.batches import numbers, text_pieces
 from topicloom.llm.ragged import equal_runs
 from topicloom.llm.sampling import draw
 from topicloom.llm.storage import Scratch
-from topicloom.llm.tokenizing import TextEncoder, WordEncoder, ignores_spacing
+from topicloom.llm.tokenizing import TextEncoder, WordEncoder, splits_into_words
 from topicloom.operators.arrays import offsets_of, split_to_binary, split_to_lists, starts_of
 from topicloom.operators.joins import lookup
 from topicloom.sources import filesystem
@@ -135,12 +135,12 @@ def write_token_store(
     spark = docs.sparkSession
     folder, definition = filesystem.qualified(spark, folder), Path(tokenizer_file).read_text(encoding="utf-8")
     id_type = "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4"
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
 
     beginnings = texts.select("doc_id", F.substring("text", 1, layout.sample_chars).alias("text"))
     drawn = draw(beginnings, F.xxhash64("doc_id"), layout.sample_documents)
     sample = drawn.toArrow()["text"].combine_chunks()
-    encoder_type = WordEncoder if ignores_spacing(definition, id_type, sample[:_PROBE_DOCUMENTS]) else TextEncoder
+    encoder_type = WordEncoder if splits_into_words(definition, id_type, sample[:_PROBE_DOCUMENTS]) else TextEncoder
     dictionary = _train_dictionary(_serialize(encoder_type(definition, id_type).encode(sample), end_id), layout)
     filesystem.write_bytes(spark, f"{folder}/dictionary.zstd", dictionary)
     shards = _Shards(f"{folder}/shards", id_type, dictionary)

@@ -1,22 +1,21 @@
 """Turning texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
-from itertools import batched
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from topicloom.llm.batches import cut_out
+from topicloom.llm.batches import cut_out, flat_bytes
 from topicloom.llm.ragged import spell_out
 from topicloom.llm.words import find_words
-from topicloom.operators.arrays import offsets_of, split_to_lists, starts_of
+from topicloom.operators.arrays import offsets_of, split_to_binary, split_to_lists, starts_of
 
 # A word table has this many slots, and starts afresh once it is three quarters full.
 WORD_SLOTS = 1 << 21
 
 _WORDS_PER_CALL = 500
-# Every kind of ASCII white space, next to the characters whose treatment could depend on a neighbour.
-_SPACING_PROBE = " A b  c\td\ne\x0bf\x0cg\r\nh . ,\n\n12 3 's it' s ́e ΟΔΟΣ Σ 語 語 <s> "
+# All ASCII white space and both marks, next to the characters whose treatment could depend on a neighbour.
+_PROBE = " A b,  c.\td\ne\x0bf\x0cg\r\nh . ,\n\n12 3 e.g. x,y z... w.'s it's. v.1 ́e u.́ ΟΔΟΣ Σ s.Σ 語 語 "
 
 
 class TextEncoder:
@@ -29,12 +28,12 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Give the list of ids of each text."""
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in _strings(texts)]
+        ids = [self._tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
         return pa.array(ids, pa.list_(pa.from_numpy_dtype(self._id_type)))
 
 
 class WordEncoder(TextEncoder):
-    """Encodes each distinct word once and remembers its ids, which is right if ``ignores_spacing`` holds.
+    """Encodes each distinct word once and remembers its ids, which is right if ``splits_into_words`` holds.
 
     The words' 64-bit fingerprints are kept in a table with linear probing, which a whole batch searches at once.
     """
@@ -43,6 +42,9 @@ class WordEncoder(TextEncoder):
         super().__init__(definition, id_type)
         self._usual_slots = n_slots
         self._start_afresh(n_slots)
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def _start_afresh(self, n_slots: int) -> None:
         self._keys, self._n_words = np.zeros(n_slots, np.uint64), 0
@@ -51,11 +53,11 @@ class WordEncoder(TextEncoder):
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Give the list of ids of each text."""
-        words = find_words(texts, lower=False)
+        words = find_words(_detach_marks(texts), lower=False)
         if 4 * (self._n_words + len(words.starts)) > 3 * len(self._keys) or len(self._ids) > 32 * self._usual_slots:
             self._start_afresh(max(self._usual_slots, 2 * len(words.starts)))
         slots, new = self._claim_slots(np.maximum(words.fingerprints(), 1))
-        self._learn(slots[new], _strings(cut_out(words.data, words.starts[new], words.lengths[new])))
+        self._learn(slots[new], cut_out(words.data, words.starts[new], words.lengths[new]).view(pa.string()))
         starts, lengths = self._places.take(slots, axis=0).T
         ids = np.frombuffer(self._ids, self._id_type)[spell_out(starts, lengths)]
         return split_to_lists(ids, np.diff(offsets_of(lengths)[offsets_of(words.counts)]))
@@ -72,22 +74,45 @@ class WordEncoder(TextEncoder):
             slots[pending[~is_free]] = (slots[pending[~is_free]] + 1) % len(self._keys)
         return slots, np.flatnonzero(is_new)
 
-    def _learn(self, slots: np.ndarray, words: list[str]) -> None:
-        for some_slots, some_words in zip(batched(slots.tolist(), _WORDS_PER_CALL), batched(words, _WORDS_PER_CALL)):
-            encoding = self._tokenizer.encode(some_words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, self._id_type)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some_words))
-            starts = len(self._ids) // ids.itemsize + starts_of(lengths)
-            self._places[list(some_slots)] = np.column_stack([starts, lengths])
-            self._ids += ids.tobytes()
+    def _learn(self, slots: np.ndarray, words: pa.Array) -> None:
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & self._ends_word.any()
+        for kind, encode in (is_plain, self._encode_plain), (~is_plain, self._encode_any):
+            places = np.flatnonzero(kind)
+            for first in range(0, len(places), _WORDS_PER_CALL):
+                some = places[first : first + _WORDS_PER_CALL]
+                ids, lengths = encode(words.take(some))
+                starts = len(self._ids) // ids.itemsize + starts_of(lengths)
+                self._places[slots[some]] = np.column_stack([starts, lengths])
+                self._ids += ids.tobytes()
         self._n_words += len(words)
 
+    def _encode_any(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Give the ids of all words, and how many each has."""
+        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        owners = np.array(encoding.word_ids, np.int64)
+        return np.array(encoding.ids, self._id_type), np.bincount(owners, minlength=len(words))
+
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Do the same in half the time for words of letters: as one text, cut after the ids that end a word."""
+        joined = pc.binary_join(split_to_lists(words, [len(words)]), " ").to_pylist()
+        ids = np.array(self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)[0].ids, self._id_type)
+        ends = np.flatnonzero(self._ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._encode_any(words)
+
 
-def ignores_spacing(definition: str, id_type: str, examples: pa.Array) -> bool:
-    """Tell whether the tokenizer cuts at ASCII white space and drops it, judging by a probe and the examples."""
-    texts = pa.concat_arrays([pa.array([_SPACING_PROBE], examples.type), examples])
+def splits_into_words(definition: str, id_type: str, examples: pa.Array) -> bool:
+    """Tell whether the tokenizer cuts at ASCII white space, which it drops, and between a letter and ``.`` or ``,``.
+
+    This is judged by a probe of the hard cases, the tokenizer's special tokens and the examples.
+    """
+    special = [token.content for token in Tokenizer.from_str(definition).get_added_tokens_decoder().values()]
+    texts = pa.concat_arrays([pa.array([_PROBE, *special], examples.type), examples])
     return TextEncoder(definition, id_type).encode(texts) == WordEncoder(definition, id_type, 1).encode(texts)
 
 
-def _strings(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
+def _detach_marks(texts: pa.Array) -> pa.Array:
+    """Put a space between an ASCII letter and a full stop or comma, so that no word is learned three times."""
+    data, offsets = flat_bytes(texts)
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    marks = marks[(data[marks - 1] | 0x20) - np.uint8(ord("a")) < 26]
+    return split_to_binary(np.insert(data, marks, ord(" ")), np.diff(offsets + np.searchsorted(marks, offsets)))
