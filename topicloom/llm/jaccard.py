@@ -128,7 +128,8 @@ def link_similar_documents(
         sizes = F.min("n_shingles").alias("n_shingles"), F.min(F.col("n_marks") - may_miss).alias("n_needed")
         nodes = scratch.store(collapse_copies(rows.where("id IS NOT NULL AND n_shingles > 0"), _CONTENT, *sizes))
         candidates = scratch.store(find_neighbourhoods(named_texts, nodes, shingle_words).join(nodes, "node"))
-        members = scratch.store(_first_regions(named_texts, candidates, shingle_words))
+        places = scratch.store(_first_places(candidates, scratch))
+        members = scratch.store(_first_members(named_texts, places, shingle_words))
         leaves = _cut_recursively(members, space, n_pivots, leaf_size, scratch)
         findings = compare_in_tiles(leaves, _REGION, _load(), space.are_linked, scratch)
         rows = rows.withColumn("set_key", F.when(F.col("id").isNotNull(), F.col("set_key")))
@@ -175,22 +176,26 @@ def _describe_sets(texts: DataFrame, width: int, with_shingles: bool) -> DataFra
     return texts.mapInArrow(describe, f"{schema}, shingles array<long>" if with_shingles else schema)
 
 
-def _first_regions(texts: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
-    """Put each candidate's set into its neighbourhoods. A pair is compared in the first one that holds both."""
-    wanted = with_key_in(texts, candidates.select("id"))
-    sets = _describe_sets(wanted, width, with_shingles=True).drop("id").dropDuplicates(_CONTENT)
-    placed = sets.join(candidates.select(*_CONTENT, "node", "copies", "anchors"), _CONTENT)
-    return placed.select("*", F.posexplode("anchors").alias("place", "anchor")).select(
-        "anchor",
-        F.lit("").alias("path"),
-        "node",
-        "copies",
-        "n_shingles",
-        F.col("shingles").alias("difference"),
-        F.slice("anchors", 1, "place").alias("earlier"),
-        F.lit(True).alias("at_home"),
-        F.lit(False).alias("in_core"),
-    )
+def _first_places(candidates: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give each candidate a row for each of its neighbourhoods, with the anchors of the ``earlier`` ones.
+
+    A pair is compared in the first neighbourhood that holds both. So one is left out if it has a single member,
+    or if all its members have the same other one as their first.
+    """
+    places = candidates.select("*", F.posexplode("anchors").alias("place", "anchor"))
+    first = F.col("anchors")[0]
+    has_new_pair = (F.count("*") > 1) & ((F.min(first) < F.max(first)) | (F.max("place") == 0))
+    useful = places.groupBy("anchor").agg(has_new_pair.alias("useful")).where("useful").select("anchor")
+    kept = lookup(places, scratch.store(useful), ["anchor"], "left_semi")
+    return kept.select("anchor", *_CONTENT, "id", "node", "copies", F.slice("anchors", 1, "place").alias("earlier"))
+
+
+def _first_members(texts: DataFrame, places: DataFrame, width: int) -> DataFrame:
+    """Fetch the set for each place. Before any pivot is chosen, its difference is from the empty set."""
+    sets = _describe_sets(with_key_in(texts, places.select("id")), width, with_shingles=True)
+    sets = sets.select(*_CONTENT, "n_shingles", F.col("shingles").alias("difference")).dropDuplicates(_CONTENT)
+    roles = {"path": F.lit(""), "at_home": F.lit(True), "in_core": F.lit(False)}
+    return places.join(sets, _CONTENT).drop(*_CONTENT, "id").withColumns(roles)
 
 
 def _cut_recursively(
