@@ -60,7 +60,7 @@ def link_similar_vectors(embeddings: DataFrame, threshold: float = 0.93, index:
     with Scratch(embeddings.sparkSession) as scratch:
         shared = (F.first(name).alias(name) for name in ("space", "vector"))
         nodes = scratch.store(collapse_copies(rows.dropna(subset="digest"), _CONTENT, *shared))
-        members = scratch.store(_cell_members(nodes, index, scratch))
+        members = _cell_members(nodes, index, scratch)
         findings = compare_in_tiles(members, ["space", "cell"], F.lit(1 / index.block_vectors), are_linked, scratch)
         labelled = label_rows(rows.select("id", *_CONTENT), _CONTENT, nodes, findings, scratch)
         return store(labelled.selectExpr("id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept"))
@@ -78,6 +78,7 @@ def _cell_members(nodes: DataFrame, index: CellIndex, scratch: Scratch) -> DataF
     def cells_of(vectors: pa.Array) -> pa.Array:
         return matrix_to_lists(nearest_cells(unit_rows(vectors, width), centroids, index.n_probes))
 
-    placed = nodes.withColumn("cells", cells_of("vector")).select("*", F.posexplode("cells").alias("place", "cell"))
+    assigned = scratch.store(nodes.withColumn("cells", cells_of("vector")))
+    placed = assigned.select("*", F.posexplode("cells").alias("place", "cell"))
     roles = F.slice("cells", 1, "place").alias("earlier"), F.lit(True).alias("at_home"), F.lit(False).alias("in_core")
     return placed.select("space", "cell", "node", "copies", "vector", *roles)
