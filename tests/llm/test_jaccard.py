@@ -16,12 +16,13 @@ from topicloom.llm.jaccard import JaccardSpace, drop_near_duplicates, link_simil
 
 
 def corpus() -> list[tuple]:
-    """Copies, a dense group, a chain, texts around one passage, and pairs on either side of the threshold."""
+    """Copies, a loose and a tight group, a chain, texts around one passage, and pairs on either side of the threshold."""
     chain = prose(1, 400).split()
     distinct = sorted(set(VOCABULARY))
     texts = [
         *[prose(2, 50)] * 30,
         *(edited(prose(3, 150), seed, seed % 5) for seed in range(120)),
+        *(f"{prose(5, 300)} ending{number}" for number in range(25)),
         *(" ".join(chain[start : start + 80]) for start in range(0, 300, 4)),
         *(f"{prose(4, 60)} {prose(100 + seed, seed)}" for seed in range(40)),
         *(" ".join(distinct[:size]) for size in (34, 44)),

@@ -64,6 +64,7 @@ def compare_in_tiles(
     """
     # A core's links are counted without looking at its pairs, so none of them may have met elsewhere.
     in_core = F.col("in_core") & (F.size("earlier") == 0)
+    load = F.least(load, F.lit(1.0))
     layouts = members.groupBy(*cell).agg(
         F.ceil(F.sum(F.when(in_core, 0).otherwise(load))).alias("rim_blocks"),
         F.ceil(F.sum(F.when(in_core, load).otherwise(0))).alias("core_blocks"),
@@ -78,7 +79,7 @@ def compare_in_tiles(
     rim_blocks, core_blocks, draw = F.col("rim_blocks"), F.col("core_blocks"), F.xxhash64("node")
     block = F.when(in_core, rim_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, rim_blocks))
     n_partners = F.when(in_core, rim_blocks).otherwise(rim_blocks + core_blocks)
-    partner = F.explode(F.sequence(F.lit(0), n_partners - 1))
+    partner = F.explode(F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1)))
     dealt = placed.select(*members.columns, block.alias("block"), partner.alias("partner"))
     dealt = dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     tile = [*cell, "low", "high"]
