@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.llm.ragged import equal_runs, slices_by_weight, spell_out
@@ -14,9 +14,24 @@ from topicloom.operators.arrays import split_to_binary
 # The arrays made from this much text still fit a processor's cache.
 PIECE_BYTES = 1 << 19
 
+BATCH_BYTES = 1_000_000
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 16
 
 
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """Have the frame's session send Python at most ``BATCH_BYTES`` at a time, unless its owner has set a limit.
+
+    Spark holds a batch several times outside its heap, and Python once more, and neither gives such memory back
+    soon. The default size costs hundreds of megabytes for each core.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+    return frame
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     """Give the size of each text, and 0 for a null."""
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
@@ -34,6 +49,19 @@ def text_pieces(batches: Iterable[pa.RecordBatch], max_bytes: int = PIECE_BYTES)
             yield batch[rows]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    """Give the ``text_pieces`` in lists of about ``n_bytes``, for steps whose output shrinks the more they see."""
+    pieces, size = [], 0
+    for piece in text_pieces(batches):
+        pieces.append(piece)
+        size += piece.nbytes
+        if size >= n_bytes:
+            yield pieces
+            pieces, size = [], 0
+    if pieces:
+        yield pieces
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
     """Make a column function of one that maps a small array of texts to as many results."""
 

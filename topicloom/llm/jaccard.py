@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.llm.batches import numbers, text_pieces
+from topicloom.llm.batches import in_small_batches, numbers, text_pieces
 from topicloom.llm.links import collapse_copies, compare_in_tiles, intersection_sizes, label_rows
 from topicloom.llm.neighbourhoods import find_neighbourhoods
 from topicloom.llm.ragged import changes, equal_runs, owners_of
@@ -120,7 +120,7 @@ def link_similar_documents(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     space = JaccardSpace(Fraction(threshold).limit_denominator(1_000_000))
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("id"), "text")
     named_texts = texts.where("id IS NOT NULL")
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.store(_describe_sets(texts, shingle_words, with_shingles=False))

@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.llm.batches import cut_out, flat_bytes, numbers, text_function, text_pieces
+from topicloom.llm.batches import (
+    cut_out,
+    flat_bytes,
+    gathered,
+    in_small_batches,
+    numbers,
+    text_function,
+    text_pieces,
+)
 from topicloom.llm.ragged import equal_runs, owners_of, spell_out
 from topicloom.llm.storage import Scratch
 from topicloom.llm.words import Words, byte_class, chain, find_words
@@ -26,7 +34,7 @@ UNDETERMINED = "und"
 
 _LETTERS = byte_class(rb"[A-Za-z\x80-\xFF]")
 _WHOLE_WORD = 0
-_COUNTING_BYTES = 16 << 20
+_COUNTING_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -91,7 +99,8 @@ def fit_language_profiles(
     every task. Rows with a null ``lang`` or text teach nothing, repeated rows count again, and other columns
     are ignored.
     """
-    labelled = docs.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text")).dropna(subset="lang")
+    labelled = in_small_batches(docs).where(F.col("lang").isNotNull())
+    labelled = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
     by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages + 1)
     languages = [row.lang for row in by_size.collect()]
     if len(languages) > max_languages:
@@ -124,8 +133,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     """
     if not profiles.languages:
         return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    verdict = text_function(profiles.classify, "lang_pred string, score double")(F.make_valid_utf8("text"))
-    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    guess = text_function(profiles.classify, "lang_pred string, score double")(F.make_valid_utf8("text"))
+    return in_small_batches(docs).select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
 
 
 def _letter_words(texts: pa.Array) -> Words:
@@ -147,7 +156,7 @@ def _character_grams(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _count_words(languages: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_pieces(batches, _COUNTING_BYTES):
+    for batch in map(pa.concat_batches, gathered(batches, _COUNTING_BYTES)):
         labels = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
         for language in np.unique(labels):
             pieces = text_pieces([batch.filter(labels == language)])

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.llm.batches import numbers, text_pieces
+from topicloom.llm.batches import gathered, in_small_batches, numbers, text_pieces
 from topicloom.llm.maxent import FAN_OUT, N_GROUPS, N_SOLO_WORDS, N_SPELLING_GROUPS, GroupPredictor, tokenize
 from topicloom.llm.ragged import owners_of
 from topicloom.llm.storage import Scratch, store
@@ -59,7 +59,7 @@ def fit_language_model(
     ``doc_id`` and text, so the model does not depend on the partitioning. A null text is an empty one, repeated
     rows count again, and other columns are ignored. Without rows, all words are unknown.
     """
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
+    texts = in_small_batches(docs).select(F.xxhash64("doc_id", "text").alias("draw"), "text")
     counts = texts.select("text").mapInArrow(_count_words, "word long, spelling_group int, count long")
     vocabulary = store(counts.groupBy("word", "spelling_group").agg(F.sum("count").alias("count")))
     totals = vocabulary.groupBy("spelling_group").agg(F.sum("count").alias("tokens"), F.count("*").alias("words"))
@@ -85,8 +85,8 @@ def fit_language_model(
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_pieces(batches, _COUNTING_BYTES):
-        words, groups, _ = map(np.concatenate, zip(*(tokenize(piece["text"]) for piece in text_pieces([batch]))))
+    for pieces in gathered(batches, _COUNTING_BYTES):
+        words, groups, _ = map(np.concatenate, zip(*(tokenize(piece["text"]) for piece in pieces)))
         codes, distinct = pd.factorize(words)
         spelling_groups = np.empty(len(distinct), np.int32)
         spelling_groups[codes] = groups
@@ -155,7 +155,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, n_tokens long, log_counts double, log_shares double, rare_words array<long>"
     with Scratch(docs.sparkSession) as scratch:
         partial = scratch.store(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))

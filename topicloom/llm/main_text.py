@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.llm.batches import text_function, text_pieces
+from topicloom.llm.batches import in_small_batches, text_function, text_pieces
 from topicloom.llm.html_tokens import FURNITURE, LINKED_WORD, WORD, Token, read_tokens
 
 Weights = Mapping[tuple[str, str], float]
@@ -62,7 +62,7 @@ def learn_weights(pages: DataFrame, label: str | None = None) -> Weights:
             yield pa.record_batch(columns, ["setting", "kind", "in_article", "n"])
 
     known = F.make_valid_utf8(label) if label else F.lit(None).cast("string")
-    counted = pages.select(F.make_valid_utf8("html").alias("text"), known.alias("article"))
+    counted = in_small_batches(pages).select(F.make_valid_utf8("html").alias("text"), known.alias("article"))
     counted = counted.mapInArrow(count, "setting string, kind string, in_article boolean, n long")
     sums = counted.groupBy("setting", "kind").pivot("in_article", [True, False]).sum("n").fillna(0).collect()
     total_in, total_out = (1 + sum(row[side] for row in sums if row.setting == UNDECLARED) for side in (2, 3))
@@ -89,7 +89,8 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
         return pa.array([_main_text(read_tokens(html), weights) for html in htmls.to_pylist()], pa.string())
 
     text = text_function(extract, "string")(F.make_valid_utf8("html"))
-    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    extracted = in_small_batches(pages).select("page_id", "url", text.alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def _prior_score(setting: str, kind: str) -> float:

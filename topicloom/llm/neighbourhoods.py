@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.llm.batches import numbers, text_pieces
+from topicloom.llm.batches import gathered, numbers, text_pieces
 from topicloom.llm.ragged import changes, equal_runs, stable_order
 from topicloom.llm.shingles import shingle_sets
 from topicloom.operators.arrays import join_binary, split_to_binary, split_to_lists
@@ -86,8 +86,8 @@ class _Census:
 
     def scatter(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send the mark of each shingle to the bucket that its lower bits name, or a hot one to that of its set."""
-        for batch in text_pieces(batches, _SCATTER_BYTES):
-            marks, set_keys, routes = map(np.concatenate, zip(*map(self._postings, text_pieces([batch]))))
+        for pieces in gathered(batches, _SCATTER_BYTES):
+            marks, set_keys, routes = map(np.concatenate, zip(*map(self._postings, pieces)))
             is_hot = self.hot_anchors.index.get_indexer(marks.astype(np.int64)) >= 0
             buckets = np.where(is_hot, set_keys, routes) % self.n_buckets
             order = stable_order(buckets)

@@ -17,7 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.llm.batches import byte_lengths, cut_out, flat_bytes, numbers, text_pieces, whole_groups
+from topicloom.llm.batches import (
+    byte_lengths,
+    cut_out,
+    flat_bytes,
+    in_small_batches,
+    numbers,
+    text_pieces,
+    whole_groups,
+)
 from topicloom.llm.ragged import equal_runs, merge_ranges, merge_within_runs, owners_of, slices_by_weight, spell_out
 from topicloom.llm.spans import SPANS_TYPE, flat_spans, remove_spans, span_lists
 from topicloom.llm.storage import Scratch, store
@@ -46,7 +54,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, group_windows: int = 1
         raise ValueError("A repeat must be at least one byte long.")
     text = F.coalesce("text", F.lit(""))
     key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text)).alias("id"), F.hash(text).alias("digest")
-    texts = docs.select("doc_id", *key, text.cast("binary").alias("text"))
+    texts = in_small_batches(docs).select("doc_id", *key, text.cast("binary").alias("text"))
     with Scratch(docs.sparkSession) as scratch:
         extremes = scratch.store(_first_pass(texts, length, group_windows))
         settled_first = scratch.store(_by_document(extremes.where("crowded IS NULL")))

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from topicloom.llm.batches import numbers, text_pieces
+from topicloom.llm.batches import in_small_batches, numbers, text_pieces
 from topicloom.llm.ragged import equal_runs
 from topicloom.llm.sampling import draw
 from topicloom.llm.storage import Scratch
@@ -135,7 +135,7 @@ def write_token_store(
     spark = docs.sparkSession
     folder, definition = filesystem.qualified(spark, folder), Path(tokenizer_file).read_text(encoding="utf-8")
     id_type = "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4"
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
 
     beginnings = texts.select("doc_id", F.substring("text", 1, layout.sample_chars).alias("text"))
     drawn = draw(beginnings, F.xxhash64("doc_id"), layout.sample_documents)

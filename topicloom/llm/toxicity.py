@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.llm.batches import numbers, text_function, text_pieces
+from topicloom.llm.batches import gathered, in_small_batches, numbers, text_function
 from topicloom.llm.factorization import FactorizationMachine, fit_machine
 from topicloom.llm.ragged import equal_runs, spell_out
 from topicloom.llm.sampling import draw
@@ -72,7 +72,7 @@ def fit_toxicity(
     marked = marked.agg(F.max(F.col("toxic") > 0).alias("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi")
     with Scratch(docs.sparkSession) as scratch:
         drawn = draw(scratch.store(marked), F.xxhash64(F.lit(seed), "doc_id"), max_examples)
-        texts = docs.select("doc_id", "text").join(F.broadcast(scratch.store(drawn)), "doc_id")
+        texts = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(scratch.store(drawn)), "doc_id")
         examples = scratch.store(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
         telling = _term_evidence(examples).orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
         terms = pd.Index(numbers(telling, "term"))
@@ -92,13 +92,13 @@ def fit_toxicity(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """Give ``doc_id``, ``score`` and ``predicted`` (1 from ``threshold`` on, else 0) for every row, nulls included."""
-    scored = docs.select("doc_id", model.score("text").alias("score"))
+    scored = in_small_batches(docs).select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """Keep the rows that score below ``threshold``, with all their columns."""
-    return docs.where(model.score("text") < threshold)
+    return in_small_batches(docs).where(model.score("text") < threshold)
 
 
 def _hashed_features(texts: pa.Array, wanted: pd.Index | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +130,7 @@ def _term_evidence(examples: DataFrame) -> DataFrame:
     """Give each term's ``evidence``: the G statistic of its presence against the label."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(batches, _COUNTING_BYTES):
+        for piece in map(pa.concat_batches, gathered(batches, _COUNTING_BYTES)):
             rows, hashes = _hashed_features(piece["text"])
             codes, terms = pd.factorize(hashes)
             in_toxic = np.bincount(codes[numbers(piece, "toxic")[rows]], minlength=len(terms))
