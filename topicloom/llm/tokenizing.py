@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from topicloom.llm.batches import cut_out, flat_bytes
 from topicloom.llm.ragged import spell_out
@@ -42,6 +43,9 @@ class WordEncoder(TextEncoder):
         super().__init__(definition, id_type)
         self._usual_slots = n_slots
         self._start_afresh(n_slots)
+        if isinstance(self._tokenizer.model, BPE):
+            # The model's own cache never sees a word twice here, and outlives the model in a reused worker.
+            self._tokenizer.model._resize_cache(0)
         vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
