@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.llm.batches import gathered, in_small_batches, numbers, text_function
+from topicloom.llm.batches import in_small_batches, numbers, text_function, text_pieces
 from topicloom.llm.factorization import FactorizationMachine, fit_machine
 from topicloom.llm.ragged import equal_runs, spell_out
 from topicloom.llm.sampling import draw
@@ -31,8 +31,6 @@ DENSE_SHARE = 0.01
 # About the largest G statistic that chance gives any of a million terms.
 CHANCE_EVIDENCE = 25
 
-_COUNTING_BYTES = 2 << 20
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -130,7 +128,7 @@ def _term_evidence(examples: DataFrame) -> DataFrame:
     """Give each term's ``evidence``: the G statistic of its presence against the label."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in map(pa.concat_batches, gathered(batches, _COUNTING_BYTES)):
+        for piece in text_pieces(batches):
             rows, hashes = _hashed_features(piece["text"])
             codes, terms = pd.factorize(hashes)
             in_toxic = np.bincount(codes[numbers(piece, "toxic")[rows]], minlength=len(terms))
