@@ -16,7 +16,7 @@ from topicloom.llm.jaccard import JaccardSpace, drop_near_duplicates, link_simil
 
 
 def corpus() -> list[tuple]:
-    """Copies, a loose and a tight group, a chain, texts around one passage, and pairs on either side of the threshold."""
+    """Copies, a loose and a tight group, a chain, texts around one passage, and pairs around the threshold."""
     chain = prose(1, 400).split()
     distinct = sorted(set(VOCABULARY))
     texts = [
