@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from topicloom.llm.batches import gathered, numbers, text_pieces
 from topicloom.llm.ragged import changes, equal_runs, stable_order
 from topicloom.llm.shingles import shingle_sets
-from topicloom.operators.arrays import join_binary, split_to_binary, split_to_lists
+from topicloom.operators.arrays import join_binary, offsets_of, split_to_binary, split_to_lists
 
 POSTINGS_PER_BUCKET = 3_000_000
 
@@ -109,10 +109,13 @@ class _Census:
         """Count the shared marks of one bucket by set, level and anchor."""
         senders, marks = join_binary(bucket["records"], _SENDER), join_binary(bucket["marks"], np.uint32)
         order = stable_order(marks)
-        is_first, is_hot = changes(marks[order]), self.hot_anchors.index.get_indexer(marks.astype(np.int64)) >= 0
-        order = order[~(is_first & np.append(is_first[1:], True)) | is_hot[order]]
-        set_keys = senders["set_key"].repeat(senders["n_marks"])
-        order = order[np.lexsort([set_keys[order], marks[order]])]
+        marks = marks[order]
+        is_first = changes(marks)
+        may_count = ~(is_first & np.append(is_first[1:], True))
+        may_count |= pd.Series(marks, copy=False).isin(self.hot_anchors.index.astype(np.uint32)).to_numpy()
+        sent_by = np.searchsorted(offsets_of(senders["n_marks"]), order[may_count], "right") - 1
+        marks, set_keys = marks[may_count], senders["set_key"][sent_by]
+        order = np.lexsort([set_keys, marks])
         order = order[changes(marks[order], set_keys[order])]
         marks, set_keys = marks[order], set_keys[order]
 

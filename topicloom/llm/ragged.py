@@ -48,9 +48,12 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     position_bits = len(keys).bit_length()
     if int(keys.max(initial=0)).bit_length() + position_bits > 64:
         return np.argsort(keys, kind="stable")
-    packed = keys.astype(np.uint64) << position_bits | np.arange(len(keys), dtype=np.uint64)
+    packed = keys.astype(np.uint64)
+    packed <<= position_bits
+    packed |= np.arange(len(keys), dtype=np.min_scalar_type(len(keys)))
     packed.sort()
-    return (packed & ((1 << position_bits) - 1)).view(np.int64)
+    packed &= (1 << position_bits) - 1
+    return packed.view(np.int64)
 
 
 def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
