@@ -1,5 +1,8 @@
 """The FM-index and the search for benchmark passages against plain scans."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -10,6 +13,7 @@ from tests.llm.brute_force import contamination
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose
 from topicloom.llm.decontamination import ContaminationRule, drop_contaminated, find_contamination
 from topicloom.llm.fm_index import FMIndex, suffix_array
+from topicloom.sources.workspace import shared_folder
 
 SYMBOLS = st.integers(1, 5)
 ITEMS = [
@@ -67,6 +71,14 @@ def test_only_contaminated_rows_are_dropped_in_one_pass_without_a_shuffle(spark)
     assert physical_plan(kept).count(") ArrowEvalPython") == 1
 
 
+def test_a_benchmark_of_many_blocks_leaves_one_copy_of_the_corpus(spark):
+    rows, shared = ROWS[:7], Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    found = find_contamination(documents(spark, rows), benchmark(spark, ITEMS), ContaminationRule(block_bytes=150))
+    assert len(set(shared.iterdir()) - before) == 1
+    assert_same_rows([row[:5] for row in found.collect()], contamination(rows, ITEMS))
+
+
 def test_empty_tables(spark):
     assert tuples(find_contamination(documents(spark, []), benchmark(spark, ITEMS))) == []
     found = find_contamination(documents(spark, [(1, "a b"), (2, None)]), benchmark(spark, []))

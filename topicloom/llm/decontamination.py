@@ -17,7 +17,7 @@ from topicloom.llm.batches import in_small_batches, text_slices
 from topicloom.llm.fm_index import FMIndex
 from topicloom.llm.ragged import merge_within_runs, owners_of, spell_out
 from topicloom.llm.spans import SPANS_TYPE, flat_spans, remove_spans, span_lists
-from topicloom.llm.storage import store
+from topicloom.llm.storage import Relay
 from topicloom.llm.words import ALPHANUMERIC, Words, find_words
 from topicloom.operators.arrays import offsets_of, split_to_binary, split_to_lists, starts_of
 
@@ -32,8 +32,8 @@ class ContaminationRule:
 
     A *window* is ``window_words`` consecutive words of an item, or all words of a shorter item. A document is
     contaminated if windows cover at least ``percent`` of its words. A benchmark of more than ``block_bytes`` is
-    sent to the tasks in blocks of about that size, with one pass over the corpus for each. A shard has at most
-    ``shard_bytes`` of text, and lies within one of Spark's Arrow batches.
+    sent to the tasks in blocks of about that size, with one pass over the corpus for each; only the latest pass
+    stays on disk. A shard has at most ``shard_bytes`` of text, and lies within one of Spark's Arrow batches.
     """
 
     window_words: int = 13
@@ -83,9 +83,10 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -
     """Give each document as the struct ``row``, beside its ``hits``."""
     no_hits = F.lit(None).cast(f"struct<{_HITS_TYPE}>")
     found = in_small_batches(docs).select(F.struct("*").alias("row"), no_hits.alias("hits"))
+    passes = Relay()
     for number, items in enumerate(_benchmark_blocks(benchmark, rule.block_bytes)):
         add_hits = _search_function(_Windows(items, rule.window_words), rule.shard_bytes)
-        found = (store(found) if number else found).withColumn("hits", add_hits("row.text", "hits"))
+        found = (passes.store(found) if number else found).withColumn("hits", add_hits("row.text", "hits"))
     return found
 
 

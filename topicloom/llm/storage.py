@@ -37,6 +37,27 @@ class Scratch:
         return _write_and_read(frame, f"{self._folder.path}/{self._n_tables}")
 
 
+class Relay:
+    """Stores a series of tables that are each computed from the one before, and keeps only the latest."""
+
+    def __init__(self):
+        self._latest: OwnFolder | None = None
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Compute the rows once, and then remove the table that was stored before them."""
+        folder = OwnFolder(frame.sparkSession, shared_folder(frame.sparkSession), "relay")
+        stored = _write_and_read(frame, folder.path)
+        self.close()
+        self._latest = folder
+        return stored
+
+    def close(self) -> None:
+        """Remove the latest table, which otherwise stays for the caller to read."""
+        if self._latest is not None:
+            self._latest.discard()
+            self._latest = None
+
+
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
     with _shuffles_released(frame.sparkSession):
         frame.write.options(**_PARQUET_OPTIONS).parquet(path)
