@@ -61,6 +61,19 @@ def test_labelled_pages_teach_a_layout_that_the_prior_scores_get_wrong(spark):
     assert not set(texts(pages(spark, htmls), {})) & set(articles)
 
 
+def test_an_article_is_found_inside_a_wrapper_but_not_inside_other_furniture(spark):
+    article = '<article><h1>A title</h1><form>Vote now</form><p class="sidebar">Aside</p><p>The story.</p></article>'
+    cases = {
+        f"<form><nav>Home</nav><label>Search</label>{article}<footer>Imprint</footer></form>": "A title\nThe story.",
+        f'<div class="layout sidebar-right">{article}<div id="sidebar">More to read</div></div>': "A title\nThe story.",
+        f'<form><div class="comments">{article}</div></form>': "",
+        f"<aside>{article}</aside>": "",
+        "<form><h1>Sign in</h1><p>Please give your name.</p></form>": "",
+    }
+    frame = pages(spark, list(cases))
+    assert texts(frame, learn_weights(frame)) == texts(frame, {}) == list(cases.values())
+
+
 def test_odd_pages(spark):
     long = prose(1, 100_000)
     cases = {

@@ -26,6 +26,8 @@ FURNITURE_NAMES = frozenset(
 )
 # Elements by which a page declares its article.
 ARTICLE_TAGS = frozenset(["article", "main"])
+# Some sites wrap their article in a form, or in a box that is named after the sidebar beside it.
+WRAPPERS = frozenset(["form", "sidebar"])
 
 WORD, LINKED_WORD, FURNITURE = "word", "linked word", "furniture"
 
@@ -64,8 +66,23 @@ class _Open(NamedTuple):
 
 
 def read_tokens(html: str | None) -> list[Token]:
-    """Read a whole page, however broken its markup, and decode its character references. A null is an empty page."""
-    html, page, position = html or "", _Page(), 0
+    """Read a whole page, however broken its markup, and decode its character references. A null is an empty page.
+
+    A page with nothing but links and furniture gives the articles that it declares inside ``WRAPPERS``, if any.
+    """
+    tokens = _read(html or "", excused=frozenset())
+    if not html or _has_words(tokens):
+        return tokens
+    unwrapped = [token for token in _read(html, WRAPPERS) if token.article or not token.text]
+    return unwrapped if _has_words(unwrapped) else tokens
+
+
+def _has_words(tokens: list[Token]) -> bool:
+    return any(token.kind == WORD and token.count for token in tokens)
+
+
+def _read(html: str, excused: frozenset[str]) -> list[Token]:
+    page, position = _Page(excused), 0
     for markup in _MARKUP.finditer(html):
         page.add_text(html[position : markup.start()])
         position = markup.end()
@@ -78,10 +95,14 @@ def read_tokens(html: str | None) -> list[Token]:
 
 
 class _Page:
-    """The tokens read so far, and the elements that are still open."""
+    """The tokens read so far, and the elements that are still open.
+
+    Outside an article, the ``excused`` tags and names do not make an element furniture.
+    """
 
-    def __init__(self):
+    def __init__(self, excused: frozenset[str]):
         self.tokens: list[Token] = []
+        self._excused = excused
         self._stack, self._n_open, self._n_articles = [_Open("", False, 0)], Counter(), 0
 
     def start_element(self, tag: str, attributes: str) -> None:
@@ -94,7 +115,7 @@ class _Page:
         if tag == "main":
             # Some sites wrap a whole page in one form, or leave a menu open.
             parent = parent._replace(is_furniture=False)
-        is_furniture = parent.is_furniture or _is_furniture(tag, attributes, in_article=parent.article > 0)
+        is_furniture = parent.is_furniture or _is_furniture(tag, attributes, parent.article > 0, self._excused)
         if not parent.is_furniture:
             kind = FURNITURE if is_furniture else _kind(tag, "")
             self.tokens.append(Token(kind, 1, "", tag in BLOCK_TAGS, parent.article))
@@ -128,12 +149,16 @@ def _kind(tag: str, slash: str) -> str:
     return f"<{slash}{tag if tag in BLOCK_TAGS or tag in ('a', 'img') else 'inline'}>"
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+def _is_furniture(tag: str, attributes: str, in_article: bool, excused: frozenset[str]) -> bool:
     if tag in ("html", "body", "main"):
         return False
+    if tag in FURNITURE_TAGS and (in_article or tag not in excused):
+        return True
     values = dict(_ATTRIBUTE.findall(attributes))
-    if tag in FURNITURE_TAGS or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return True
     names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
     words = {tag, *re.findall("[a-z]+", _DESCRIPTION.sub("", names))} if names else {tag}
-    return not FURNITURE_NAMES.isdisjoint(words) or ("header" in words and not in_article)
+    if in_article:
+        return not FURNITURE_NAMES.isdisjoint(words)
+    return "header" in words or not FURNITURE_NAMES.isdisjoint(words - excused)
