@@ -2,15 +2,18 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage
 before it kept. Its result is written as Parquet in the shared folder, so a lost executor costs part of one stage.
+It is removed once the next one is complete, so the folder holds the results of two stages at most.
 """
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.llm.decontamination import drop_contaminated
 from topicloom.llm.jaccard import drop_near_duplicates
 from topicloom.llm.mixing import mix_documents
 from topicloom.llm.queries import write_and_verify_tokens
-from topicloom.llm.storage import Scratch, store
+from topicloom.llm.storage import Relay, store
 from topicloom.llm.toxicity import drop_toxic, fit_toxicity
 from topicloom.sources.tables import read_table
 
@@ -54,7 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and give the result of the last."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, last = (stage for _, stage in STAGES)
-    with Scratch(spark) as scratch:
+    with closing(Relay()) as results:
         for stage in filters:
-            docs = scratch.store(stage(spark, docs, sf_dir))
+            docs = results.store(stage(spark, docs, sf_dir))
         return store(last(spark, docs, sf_dir))
