@@ -3,6 +3,8 @@
 import hashlib
 import zlib
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -125,6 +127,20 @@ def test_each_stage_takes_effect_and_survives_lost_executors(spark, tmp_path):
     assert counts[5] == counts[4]
 
 
+def test_the_pipeline_removes_each_result_once_the_next_is_written(spark, tmp_path, monkeypatch):
+    inputs = []
+
+    def drop_first(spark, docs, sf_dir):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        assert not any(file.exists() for file in inputs[1:-1])
+        return docs.where(F.col("doc_id") >= len(inputs))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop_first", drop_first)] * 4)
+    result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, list(enumerate("abcdef")), set(), []))
+    assert [file.exists() for file in inputs] == [True, False, False, False]
+    assert sorted(row.doc_id for row in result.collect()) == [4, 5]
+
+
 def test_the_pipeline_takes_empty_tables(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], set(), []))
     assert (result.columns, result.count()) == (["doc_id", "start", "n_tokens", "ids_crc32"], 0)
