@@ -1,6 +1,7 @@
 """The distributed fit, against a plain implementation and against MLlib."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -186,6 +187,17 @@ def test_blocks_stay_bounded_and_shrink_for_many_topics(corpus, tmp_path, monkey
     assert blocks.write_blocks(corpus, str(tmp_path), n_topics).count == n_blocks
 
 
+def test_blocks_are_cut_where_their_documents_lie_and_end_at_their_size(spark, corpus, tmp_path):
+    vectors = spark.range(0, 90, numPartitions=3).selectExpr(
+        "id", "0L AS group_no", "2L AS vocab_size", "array(0L, 1L) AS term_ids", "array(4L, 6L) AS counts"
+    )
+    written = blocks.write_blocks(replace(corpus, documents=vectors, n_tokens=900), str(tmp_path), 2, n_blocks=5)
+    members = [[key.id for key in keys] for _, keys in tuples(written.keys(spark))]
+    assert sorted(key for keys in members for key in keys) == list(range(90))
+    assert sorted(map(len, members)) == [12] * 3 + [18] * 3
+    assert all(len({key // 30 for key in keys}) == 1 for keys in members)
+
+
 def test_shards_follow_the_size_of_the_model_and_not_the_number_of_blocks(corpus, tmp_path, monkeypatch):
     assert blocks.write_blocks(corpus, str(tmp_path), n_topics=2, n_blocks=1_024).n_shards == 1
     in_one_shard = Training.start(corpus, TWO_TOPICS, n_blocks=2).run_to(2).term_counts()

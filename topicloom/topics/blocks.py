@@ -1,4 +1,6 @@
-"""A corpus packed for fitting: documents hashed into blocks of even size, with one written row per block.
+"""A corpus packed for fitting: blocks of documents of bounded size, with one written row per block.
+
+The task that makes count vectors also cuts them into blocks, so packing needs no shuffle.
 
 Terms are hashed into shards, as many as their counts need. The topic totals of a group of documents
 are treated as the counts of one more term, so they need no step of their own. Those *total terms*
@@ -8,11 +10,15 @@ take their ids from the very bottom of the 64-bit range.
 import json
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
@@ -23,8 +29,8 @@ from topicloom.sources import filesystem
 from topicloom.sources.versions import VersionedTable
 from topicloom.topics.corpus import Corpus
 
-# Occurrences in an average block for up to BLOCK_TOPICS topics; more topics make blocks smaller, to need no more
-# memory. A document is never split, but takes only one cell for each of its distinct terms.
+# A block ends with the document that takes it to this many occurrences. More than BLOCK_TOPICS topics make blocks
+# smaller, to need no more memory. A document is never split, but takes only one cell for each of its distinct terms.
 BLOCK_TOKENS = 4_000_000
 BLOCK_TOPICS = 40
 
@@ -40,6 +46,9 @@ LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary
 FIRST_TOTAL_ID = np.iinfo(np.int64).min
 FIRST_TERM_ID = FIRST_TOTAL_ID + 2**48
 
+# Each packing task has this many block numbers. It is a prime, so that their remainders spread over any tasks.
+_BLOCK_NUMBERS = 4_093
+
 _DESCRIPTION_FILE = "_blocks.json"
 
 _ARRAY_TYPES = {
@@ -85,9 +94,28 @@ def shard_of(term_ids: np.ndarray, n_shards: int) -> np.ndarray:
     return (scramble(term_ids) % np.uint64(n_shards)).astype(np.int32)
 
 
-def _pack(documents: pa.Table, n_shards: int) -> pa.Table:
-    """Turn a block's non-empty count vectors into one row, which doesn't depend on the order they came in."""
-    documents = documents.sort_by("doc_hash")
+def _pack_partition(batches: Iterator[pa.RecordBatch], block_tokens: float, n_shards: int) -> Iterator[pa.RecordBatch]:
+    """Cut a task's count vectors into blocks and pack them, holding one block at a time."""
+    first_number = TaskContext.get().partitionId() * _BLOCK_NUMBERS
+    for number, (_, pieces) in enumerate(groupby(_cut_at_borders(batches, block_tokens), itemgetter(0))):
+        if number == _BLOCK_NUMBERS:
+            raise ValueError(f"One task holds over {_BLOCK_NUMBERS} blocks. Raise spark.sql.shuffle.partitions.")
+        yield _pack(first_number + number, pa.Table.from_batches(piece for _, piece in pieces), n_shards)
+
+
+def _cut_at_borders(batches: Iterable[pa.RecordBatch], block_tokens: float) -> Iterator[tuple[float, pa.RecordBatch]]:
+    """Give runs of documents, each with the number of whole ``block_tokens`` that come before its documents."""
+    n_before = 0.0
+    for batch in batches:
+        sizes = np.bincount(pc.list_parent_indices(batch["counts"]), batch["counts"].flatten(), len(batch))
+        starts = n_before + np.cumsum(sizes) - sizes
+        places, firsts, lengths = np.unique(starts // block_tokens, return_index=True, return_counts=True)
+        yield from zip(places, map(batch.slice, firsts, lengths), strict=True)
+        n_before += sizes.sum()
+
+
+def _pack(number: int, documents: pa.Table, n_shards: int) -> pa.RecordBatch:
+    """Turn a block's non-empty count vectors into one row."""
     groups, first_docs, doc_groups = np.unique(documents["group_no"], return_index=True, return_inverse=True)
 
     # Each total term gets one cell with the count 0, so that no term is without cells.
@@ -111,11 +139,14 @@ def _pack(documents: pa.Table, n_shards: int) -> pa.Table:
     }
     packed = {name: [arrays[name].astype(dtype).tobytes()] for name, dtype in _ARRAY_TYPES.items()}
     keys = split_to_lists(documents["key"].combine_chunks(), [len(documents)])
-    return pa.table({"block": documents["block"][:1], "keys": keys, **packed})
+    return pa.record_batch({"block": pa.array([number], pa.int32()), "keys": keys, **packed})
 
 
 class Blocks(NamedTuple):
-    """Written blocks, numbered below ``count``, with the number of term shards and of tasks that share both."""
+    """Written blocks, with the number of term shards and of tasks that share both.
+
+    The corpus would fill ``count`` blocks. There can be more, since each packing task ends with a part of one.
+    """
 
     path: str
     schema: StructType
@@ -161,11 +192,12 @@ def write_blocks(corpus: Corpus, path: str, n_topics: int, n_blocks: int | None
         return Blocks(earlier.path, schema, **sizes, n_tasks=min(sizes["count"], shuffle_tasks(spark)))
 
     count = n_blocks or _block_count(spark, corpus.n_tokens, n_topics)
-    n_shards = _shard_count(spark, corpus, n_topics, count)
+    n_shards = _shard_count(spark, corpus, n_topics, count + shuffle_tasks(spark))
+    pack = partial(_pack_partition, block_tokens=corpus.n_tokens / count, n_shards=n_shards)
     with table.new_version() as folder:
         blocks = Blocks(folder.path, schema, count, n_shards, min(count, shuffle_tasks(spark)))
-        members = blocks.group(documents.withColumn("block", F.pmod("doc_hash", count).cast("int")), "block")
-        packed = members.applyInArrow(lambda rows: _pack(rows, n_shards), schema)
+        # A fixed order makes a repeated task cut the same blocks, and keeps a group's terms in few of them.
+        packed = documents.sortWithinPartitions("group_no", "doc_hash").mapInArrow(pack, schema)
         packed.write.options(**LARGE_ROWS).parquet(folder.path)
         sizes = {"count": count, "n_shards": n_shards}
         filesystem.write_text(spark, f"{folder.path}/{_DESCRIPTION_FILE}", json.dumps(sizes))

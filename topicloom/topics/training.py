@@ -1,6 +1,6 @@
 """Latent Dirichlet allocation fitted by expectation-maximisation, with every count kept distributed.
 
-Documents are hashed into blocks of even size, which are packed and written once. An iteration is
+Documents are cut into blocks of bounded size, which are packed and written once. An iteration is
 then two shuffles: the blocks' partial term counts go to the term shards, and the sums come back.
 A term travels once per block however often it occurs, so frequent terms cause no skew. The topic
 matrix is never collected or broadcast, so the vocabulary needs no cap.
