@@ -42,6 +42,25 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert len(links) >= 0.99 * 3_000
 
 
+def test_a_group_of_near_copies_that_fills_many_cells_keeps_all_its_links(spark):
+    vectors = 1 + np.random.default_rng(2).normal(0, 0.05, (1_500, 64))
+    rows = [(at, vector, 0) for at, vector in enumerate(vectors.tolist())]
+    found = link_similar_vectors(embeddings(spark, rows), index=CellIndex(vectors_per_cell=16, block_vectors=200))
+    assert_same_rows(found, [(at, 1_499, 0, at == 0) for at in range(1_500)])
+
+
+@pytest.mark.parametrize("threshold", [0.93, -0.2])
+def test_no_link_across_a_border_is_lost_whatever_the_length_of_the_vectors(spark, threshold):
+    random, vectors, expected = np.random.default_rng(3), [], []
+    for shape in (500, 3), (200, 2), (300, 5):
+        units = unit(random.normal(size=shape))
+        vectors += units.tolist()
+        expected += ((units @ units.T >= threshold).sum(axis=1) - 1).tolist()
+    rows = embeddings(spark, [(at, vector, 0) for at, vector in enumerate(vectors)])
+    found = link_similar_vectors(rows, threshold, CellIndex(vectors_per_cell=8, block_vectors=25))
+    assert_same_rows(found.select("vec_id", "n_links"), list(enumerate(expected)))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [(at, vector, 0) for at, vector in enumerate(unusable)]

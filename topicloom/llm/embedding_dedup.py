@@ -1,4 +1,7 @@
-"""Near-duplicates among embeddings, searched within the cells of a spherical k-means (Abbas et al., 2023)."""
+"""Near-duplicates among embeddings, searched in the cells of a spherical k-means (Abbas et al., 2023).
+
+The search also crosses every border that lies within the link angle of a vector, so it loses no pair.
+"""
 
 from dataclasses import dataclass
 
@@ -8,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.llm.links import collapse_copies, compare_in_tiles, label_rows
-from topicloom.llm.spherical_kmeans import fit_centroids, nearest_cells, unit_rows
+from topicloom.llm.spherical_kmeans import cells_in_reach, fit_centroids, unit_rows
 from topicloom.llm.storage import Scratch, store
-from topicloom.operators.arrays import matrix_to_lists
+from topicloom.operators.arrays import split_to_lists
+from topicloom.operators.joins import lookup
 
 _CONTENT = ["digest", "checksum"]
+_MEETING = ["space", "first_district", "second_district"]
 
 
 @dataclass(frozen=True)
@@ -21,23 +26,22 @@ class CellIndex:
 
     There is a centroid for every ``vectors_per_cell`` distinct vectors, as long as all centroids together hold at
     most ``max_centroid_values`` numbers; that bounds their broadcast, and larger cells only cost more blocks. They
-    are fitted on about ``sample_per_cell`` vectors each. Every vector then enters its ``n_probes`` nearest cells,
-    so a pair on either side of a border still meets. A task multiplies blocks of about ``block_vectors``.
+    are fitted on about ``sample_per_cell`` vectors each. A task multiplies blocks of about ``block_vectors``, and
+    a label's cells are bundled into *districts* of about that size. These settings change the cost, not the result.
     """
 
     vectors_per_cell: int = 256
     max_centroid_values: int = 1 << 23
     sample_per_cell: int = 64
     n_iterations: int = 4
-    n_probes: int = 5
     block_vectors: int = 1_024
 
 
 def link_similar_vectors(embeddings: DataFrame, threshold: float = 0.93, index: CellIndex = CellIndex()) -> DataFrame:
     """Link the vectors of one ``label`` whose cosine, in double precision, is at least ``threshold``.
 
-    No pair below the threshold is linked. A pair above it is missed only if its vectors share no cell, which
-    at the default settings happens to fewer than one in a hundred of the pairs right at the threshold.
+    The links are those that comparing all pairs would give. Cells save work as far as the vectors are clustered;
+    within one cluster, or a label spread evenly over many dimensions, the work is quadratic in the distinct vectors.
 
     Each input row (``vec_id``, ``embedding``, ``label``) gives one row with ``vec_id``, ``n_links`` (other rows
     linked directly), ``component_id`` (the smallest ``vec_id`` that links lead to, its own included) and ``kept``
@@ -60,25 +64,50 @@ def link_similar_vectors(embeddings: DataFrame, threshold: float = 0.93, index:
     with Scratch(embeddings.sparkSession) as scratch:
         shared = (F.first(name).alias(name) for name in ("space", "vector"))
         nodes = scratch.store(collapse_copies(rows.dropna(subset="digest"), _CONTENT, *shared))
-        members = _cell_members(nodes, index, scratch)
-        findings = compare_in_tiles(members, ["space", "cell"], F.lit(1 / index.block_vectors), are_linked, scratch)
+        members = _meeting_members(nodes, threshold, index, scratch)
+        findings = compare_in_tiles(members, _MEETING, F.lit(1 / index.block_vectors), are_linked, scratch)
         labelled = label_rows(rows.select("id", *_CONTENT), _CONTENT, nodes, findings, scratch)
         return store(labelled.selectExpr("id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept"))
 
 
-def _cell_members(nodes: DataFrame, index: CellIndex, scratch: Scratch) -> DataFrame:
-    """Put every vector into its nearest cells. A pair is compared in the lowest-numbered cell that holds both."""
+def _meeting_members(nodes: DataFrame, threshold: float, index: CellIndex, scratch: Scratch) -> DataFrame:
+    """Send every vector to the meetings of its own district with each district that may hold a partner.
+
+    Linked vectors reach each other's cells, so both attend the meeting of their districts. Two vectors of one
+    district are compared only where it meets itself.
+    """
     n_vectors, width = nodes.agg(F.count("*"), F.coalesce(F.mode(F.size("vector"), True), F.lit(1))).first()
     n_cells = min(n_vectors // index.vectors_per_cell, index.max_centroid_values // width) + 1
     one_in = max(n_vectors // (n_cells * index.sample_per_cell), 1)
     sample = scratch.store(nodes.where(F.pmod("digest", F.lit(one_in)) == 0).select("vector"))
     centroids = fit_centroids(sample, n_cells, width, index.n_iterations)
 
-    @F.arrow_udf("array<long>")
-    def cells_of(vectors: pa.Array) -> pa.Array:
-        return matrix_to_lists(nearest_cells(unit_rows(vectors, width), centroids, index.n_probes))
-
-    assigned = scratch.store(nodes.withColumn("cells", cells_of("vector")))
-    placed = assigned.select("*", F.posexplode("cells").alias("place", "cell"))
-    roles = F.slice("cells", 1, "place").alias("earlier"), F.lit(True).alias("at_home"), F.lit(False).alias("in_core")
-    return placed.select("space", "cell", "node", "copies", "vector", *roles)
+    @F.arrow_udf("home long, reached array<long>")
+    def districts_of(vectors: pa.Array, n_districts: pa.Array) -> pa.Array:
+        parts = []
+        for rows, homes, in_reach in cells_in_reach(unit_rows(vectors, width), centroids, threshold):
+            counts, (owners, cells) = n_districts[rows].to_numpy(), np.nonzero(in_reach)
+            reached = np.zeros_like(in_reach)
+            reached[owners, cells % counts[owners]] = True
+            lists = split_to_lists(np.flatnonzero(reached) % len(centroids), reached.sum(axis=1))
+            parts.append(pa.StructArray.from_arrays([homes % counts, lists], ["home", "reached"]))
+        return pa.concat_arrays(parts)
+
+    # Cutting vectors to the centroids' width changes their angles, so longer ones stay in a single district.
+    n_districts = F.ceil(F.count("*") / index.block_vectors).alias("n_districts")
+    spaces = nodes.where(F.size("vector") <= width).groupBy("space").agg(n_districts)
+    sized = lookup(nodes, scratch.store(spaces.where("n_districts > 1")), ["space"], "left")
+    districts = districts_of("vector", F.coalesce("n_districts", F.lit(1))).alias("districts")
+    assigned = scratch.store(sized.select("space", "node", "copies", "vector", districts))
+    home, other = F.col("districts.home"), F.col("other")
+    return assigned.withColumn("other", F.explode("districts.reached")).select(
+        "space",
+        F.least(home, other).alias("first_district"),
+        F.greatest(home, other).alias("second_district"),
+        "node",
+        "copies",
+        "vector",
+        F.array_remove(F.array(home), other).alias("earlier"),
+        F.lit(True).alias("at_home"),
+        F.lit(False).alias("in_core"),
+    )

@@ -13,6 +13,7 @@ from topicloom.llm.sampling import draw
 from topicloom.operators.arrays import matrix_to_lists, sum_rows_by
 
 _PRODUCT_CELLS = 1 << 22
+_ROUNDING_SLACK = 1e-6
 
 
 def unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -40,6 +41,24 @@ def nearest_cells(units: np.ndarray, centroids: np.ndarray, count: int) -> np.nd
     return np.sort(cells, axis=1)
 
 
+def cells_in_reach(
+    units: np.ndarray, centroids: np.ndarray, min_cosine: float
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Yield slices of the rows, with each row's own cell and a mask of the cells that may hold a vector so near it.
+
+    All of another cell lies beyond the plane halfway between its centroid and the row's own. It is out of reach
+    if the row's angle to that plane is wider than the one of ``min_cosine``.
+    """
+    centroids, step = centroids.astype(np.float64), max(_PRODUCT_CELLS // len(centroids), 1)
+    squares, sine = (centroids**2).sum(axis=1), np.sqrt(1 - np.clip(min_cosine, 0, 1) ** 2)
+    for first in range(0, len(units), step):
+        rows = slice(first, first + step)
+        cosines = units[rows] @ centroids.T
+        homes = cosines.argmax(axis=1)
+        gaps = np.sqrt((squares[homes, None] + squares - 2 * centroids[homes] @ centroids.T).clip(min=0))
+        yield rows, homes, cosines.max(axis=1, keepdims=True) - cosines <= sine * gaps + _ROUNDING_SLACK
+
+
 def fit_centroids(sample: DataFrame, n_cells: int, width: int, n_iterations: int) -> np.ndarray:
     """Run Lloyd's iterations over the stored ``vector`` column, starting from some of those vectors."""
     seeds = draw(sample, F.xxhash64("vector"), n_cells).toArrow()["vector"].combine_chunks()
