@@ -48,6 +48,21 @@ def test_the_whole_text_counts_and_ties_go_to_the_commonest_language(spark, prof
     assert predictions(spark, profiles, [mostly_later, "語"]) == [("ak", 1.0), ("ka", pytest.approx(1 / 3))]
 
 
+def test_a_word_seen_once_in_a_large_language_still_outweighs_its_spelling(spark):
+    rows = [("om " * 60_000, "ak")] * 100 + [("karikarikari", "ak"), ("karikari karikarika", "ka")]
+    [(lang, score)] = predictions(spark, fit_language_profiles(labelled(spark, rows)), ["karikarikari"])
+    assert (lang, score) == ("ak", pytest.approx(10 / 11))
+
+
+@pytest.mark.usefixtures("each_join_strategy")
+def test_joined_words_and_grams_count_like_those_in_the_tasks(spark):
+    training = labelled(spark, [(sentence(lang, seed, 3), lang) for lang in SYLLABLES for seed in range(30)])
+    texts = [sentence(lang, 40, size)[:14] for lang in SYLLABLES for size in (1, 3, 5)]
+    texts += ["zzжzz", "karimo akirom akirom", "語", "12", "", None]
+    whole, joined = (predictions(spark, fit_language_profiles(training, min_frequency=at), texts) for at in (0, 0.02))
+    assert joined == [(lang, pytest.approx(score, abs=1e-12)) for lang, score in whole]
+
+
 def test_texts_without_letters_are_undetermined(spark, profiles):
     assert predictions(spark, profiles, [None, "", "12 ... € ́ \U0001f600"]) == [("und", 0.0)] * 3
     found = identify_languages(documents(spark, ODD_DOCUMENTS), profiles).collect()

@@ -2,7 +2,9 @@
 
 A word that any language knows scores its log relative frequency in each language. A word that none knows is cut
 into character n-grams, the longest first, and scores the mean of the first length of which any is known. A language
-that lacks a feature gets a fixed low frequency for it. A text's language is the one with the best total.
+that lacks a feature gets a frequency for it below any that was seen. A text's language is the one with the best total.
+
+Every feature of the training texts counts. The frequent ones go to the tasks, and the others are joined.
 """
 
 from collections.abc import Iterator
@@ -13,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.llm.batches import (
@@ -26,19 +28,23 @@ from topicloom.llm.batches import (
     text_pieces,
 )
 from topicloom.llm.ragged import equal_runs, owners_of, spell_out
-from topicloom.llm.storage import Scratch
+from topicloom.llm.storage import Scratch, store
 from topicloom.llm.words import Words, byte_class, chain, find_words
-from topicloom.operators.arrays import starts_of
+from topicloom.operators.arrays import lists_to_matrix, matrix_to_lists, split_to_lists, starts_of
+from topicloom.operators.joins import lookup
 
 UNDETERMINED = "und"
 
 _LETTERS = byte_class(rb"[A-Za-z\x80-\xFF]")
 _WHOLE_WORD = 0
 _COUNTING_BYTES = 8 << 20
+# An unknown feature is a tenth as frequent as one seen once in the largest language, taken to be at least this large.
+_MIN_TOTAL = 500_000
+_GUESS = "lang_pred string, score double"
 
 
 @dataclass(frozen=True)
-class LanguageProfiles:
+class FeatureIndex:
     """For each of the hashed ``features``, a run of entries: a language that knows it and its gain there.
 
     A gain is the log10 of the feature's relative frequency over the one given to unknown features.
@@ -56,10 +62,7 @@ class LanguageProfiles:
     def classify(self, texts: pa.Array) -> pa.StructArray:
         """Give each text's ``lang_pred`` and ``score``."""
         words = _letter_words(texts)
-        rows, known = words.rows(), self.features.get_indexer(words.fingerprints().view(np.int64))
-        totals = self._gains(rows[known >= 0], known[known >= 0], np.ones((known >= 0).sum()), len(texts))
-        unseen = cut_out(words.data, words.starts[known < 0], words.lengths[known < 0]).view(pa.string())
-        rows = rows[known < 0]
+        totals, unseen, rows = self.word_totals(words)
         for size in range(self.max_gram, 0, -1):
             owners, grams = _character_grams(unseen, size)
             known = self.features.get_indexer(grams)
@@ -67,13 +70,14 @@ class LanguageProfiles:
             n_known = np.bincount(owners, minlength=len(unseen))
             totals += self._gains(rows[owners], known, 1 / n_known[owners], len(texts))
             unseen, rows = unseen.filter(n_known == 0), rows[n_known == 0]
+        return _guesses(self.languages, totals, words.counts, _has_letter(texts))
 
-        # Words of one text are far from independent, so the evidence counts by the root of their number.
-        odds = 10 ** ((totals - totals.max(axis=1, keepdims=True)) / np.sqrt(words.counts.clip(min=1))[:, None])
-        has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
-        language = pc.if_else(has_letter, pa.array(self.languages).take(totals.argmax(axis=1)), UNDETERMINED)
-        score = pc.if_else(has_letter, 1 / odds.sum(axis=1), 0.0)
-        return pa.StructArray.from_arrays([language, score], ["lang_pred", "score"])
+    def word_totals(self, words: Words) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """Give each text's gains from the indexed words, and the other words with the numbers of their texts."""
+        rows, known = words.rows(), self.features.get_indexer(words.fingerprints().view(np.int64))
+        totals = self._gains(rows[known >= 0], known[known >= 0], np.ones((known >= 0).sum()), len(words.counts))
+        others = cut_out(words.data, words.starts[known < 0], words.lengths[known < 0]).view(pa.string())
+        return totals, others, rows[known < 0]
 
     def _gains(self, rows: np.ndarray, features: np.ndarray, weights: np.ndarray, n_rows: int) -> np.ndarray:
         counts, width = self.n_entries[features], len(self.languages)
@@ -83,6 +87,19 @@ class LanguageProfiles:
         return sums.astype(float).reshape(n_rows, width)
 
 
+@dataclass(frozen=True)
+class LanguageProfiles:
+    """Fitted profiles.
+
+    ``table`` has every ``feature`` with its ``entries``, each a ``language`` and its ``gain``. ``frequent`` repeats
+    a bounded part of it for the tasks, and leaves out ``n_rare`` features.
+    """
+
+    table: DataFrame
+    frequent: FeatureIndex
+    n_rare: int
+
+
 def fit_language_profiles(
     docs: DataFrame,
     *,
@@ -93,11 +110,10 @@ def fit_language_profiles(
 ) -> LanguageProfiles:
     """Count the words and character n-grams of all documents that have a ``lang``.
 
-    Words are runs of Unicode letters and marks, in lower case. A language keeps the features that reach
-    ``min_frequency`` among its features of that kind, so its profile has a bounded size whatever the corpus.
-    More than ``max_languages`` labels or ``max_entries`` kept features are an error, since the profiles go to
-    every task. Rows with a null ``lang`` or text teach nothing, repeated rows count again, and other columns
-    are ignored.
+    Words are runs of Unicode letters and marks, in lower case. All features are kept. Those that reach
+    ``min_frequency`` among some language's features of their kind are also sent to every task, which does not change
+    the model. More than ``max_languages`` labels, or ``max_entries`` entries to send, are an error. Rows with a null
+    ``lang`` or text teach nothing, repeated rows count again, and other columns are ignored.
     """
     labelled = in_small_batches(docs).where(F.col("lang").isNotNull())
     labelled = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
@@ -113,16 +129,21 @@ def fit_language_profiles(
         counted = words.mapInArrow(partial(_count_features, max_gram), schema)
         features = scratch.store(counted.groupBy("language", "size", "feature").agg(F.sum("count").alias("count")))
         totals = features.groupBy("language", "size").agg(F.sum("count").alias("total"))
+        largest = F.greatest(F.max("total").over(Window.partitionBy("size")), F.lit(_MIN_TOTAL))
+        features = features.join(F.broadcast(totals.withColumn("largest", largest)), ["language", "size"])
         frequency = F.col("count") / F.col("total")
-        kept = features.join(F.broadcast(totals), ["language", "size"]).where(frequency >= min_frequency)
-        kept = scratch.store(kept.select("feature", "language", (F.log10(frequency / min_frequency) + 1).alias("gain")))
+        entry = F.struct("language", (F.log10(frequency * F.col("largest")) + 1).alias("gain"))
+        is_frequent = (F.max(frequency) >= min_frequency).alias("is_frequent")
+        table = store(features.groupBy("feature").agg(F.collect_list(entry).alias("entries"), is_frequent))
+        kept = table.where("is_frequent").select("feature", F.inline("entries"))
         if kept.count() > max_entries:
             raise ValueError(f"The profiles have more than {max_entries} entries; raise min_frequency or max_entries.")
         entries = kept.toArrow().sort_by([("feature", "ascending"), ("language", "ascending")])
     firsts, counts = equal_runs(numbers(entries, "feature"))
     index = pd.Index(numbers(entries, "feature")[firsts])
     entry_languages, gains = numbers(entries, "language"), numbers(entries, "gain")
-    return LanguageProfiles(languages, max_gram, index, firsts, counts, entry_languages, gains)
+    frequent = FeatureIndex(languages, max_gram, index, firsts, counts, entry_languages, gains)
+    return LanguageProfiles(table.drop("is_frequent"), frequent, table.count() - len(index))
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -131,10 +152,82 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned. Null
     and repeated ids are passed through, other columns are ignored, and an empty table gives an empty result.
     """
-    if not profiles.languages:
+    if not profiles.frequent.languages:
         return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    guess = text_function(profiles.classify, "lang_pred string, score double")(F.make_valid_utf8("text"))
-    return in_small_batches(docs).select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
+    texts = in_small_batches(docs).select("doc_id", F.make_valid_utf8("text").alias("text"))
+    if profiles.n_rare:
+        return _identify_by_joining(texts, profiles)
+    guess = text_function(profiles.frequent.classify, _GUESS)("text")
+    return texts.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
+
+
+def _identify_by_joining(texts: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """Score the frequent words where the texts are, and add the gains of all other words from the whole table."""
+    frequent, languages = profiles.frequent, profiles.frequent.languages
+
+    def begin(piece: pa.Array) -> pa.StructArray:
+        words = _letter_words(piece)
+        totals, others, rows = frequent.word_totals(words)
+        others = split_to_lists(others, np.bincount(rows, minlength=len(piece)))
+        columns = [matrix_to_lists(totals), words.counts, _has_letter(piece), others]
+        return pa.StructArray.from_arrays(columns, ["totals", "n_words", "has_letter", "others"])
+
+    @F.arrow_udf(_GUESS)
+    def finish(totals: pa.Array, n_words: pa.Array, has_letter: pa.Array) -> pa.Array:
+        return _guesses(languages, lists_to_matrix(totals, len(languages)), n_words.to_numpy(), has_letter)
+
+    def with_others(total: Column, language: Column) -> Column:
+        return total + F.zeroifnull(F.try_element_at("gains", language))
+
+    schema = "totals array<double>, n_words long, has_letter boolean, others array<string>"
+    with Scratch(texts.sparkSession) as scratch:
+        begun = texts.select("doc_id", text_function(begin, schema)("text").alias("begun"))
+        begun = scratch.store(begun.select("doc_id", "begun.*", F.monotonically_increasing_id().alias("row")))
+        others = begun.select("row", F.explode("others").alias("text")).withColumn("word", F.xxhash64("text"))
+        scored = _word_entries(scratch.store(others.select("word", "text").distinct()), profiles, scratch)
+        gains = lookup(others.drop("text"), scored, ["word"]).select("row", F.inline("entries"))
+        by_language = F.map_from_entries(F.collect_list(F.struct("language", "gain"))).alias("gains")
+        gains = gains.groupBy("row", "language").agg(F.sum("gain").alias("gain")).groupBy("row").agg(by_language)
+        guess = finish(F.transform("totals", with_others), "n_words", "has_letter").alias("guess")
+        return store(begun.join(gains, "row", "left").select("doc_id", guess).select("doc_id", "guess.*"))
+
+
+def _word_entries(words: DataFrame, profiles: LanguageProfiles, scratch: Scratch) -> DataFrame:
+    """Give distinct words their own ``entries``, or else the mean of those of their longest known n-grams."""
+    fingerprint = text_function(lambda texts: pa.array(find_words(texts).fingerprints().view(np.int64)), "long")
+    words = scratch.store(words.withColumn("feature", fingerprint("text")).join(profiles.table, "feature", "left"))
+    unseen = words.where("entries IS NULL").select("word", "text")
+    grams = unseen.mapInArrow(partial(_backoff_grams, profiles.frequent), "word long, size int, feature long")
+    found = lookup(scratch.store(grams), profiles.table, ["feature"])
+    of_word = Window.partitionBy("word")
+    found = found.withColumn("longest", F.max("size").over(of_word)).where("size = longest")
+    found = found.withColumn("n_known", F.count("*").over(of_word)).select("word", "n_known", F.inline("entries"))
+    means = found.groupBy("word", "language").agg(F.sum(F.col("gain") / F.col("n_known")).alias("gain"))
+    spelled = means.groupBy("word").agg(F.collect_list(F.struct("language", "gain")).alias("entries"))
+    return scratch.store(words.where("entries IS NOT NULL").select("word", "entries").union(spelled))
+
+
+def _backoff_grams(frequent: FeatureIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List each word's n-grams down to the first length with a frequent one, below which it cannot back off."""
+    for words in text_pieces(batches):
+        for size in range(frequent.max_gram, 0, -1):
+            owners, grams = _character_grams(words["text"], size)
+            sizes = np.full(len(grams), size, np.int32)
+            yield pa.record_batch({"word": words["word"].take(owners), "size": sizes, "feature": grams})
+            n_known = np.bincount(owners[frequent.features.get_indexer(grams) >= 0], minlength=len(words))
+            words = words.filter(n_known == 0)
+
+
+def _guesses(languages: list[str], totals: np.ndarray, n_words: np.ndarray, has_letter: pa.Array) -> pa.StructArray:
+    # Words of one text are far from independent, so the evidence counts by the root of their number.
+    odds = 10 ** ((totals - totals.max(axis=1, keepdims=True)) / np.sqrt(n_words.clip(min=1))[:, None])
+    language = pc.if_else(has_letter, pa.array(languages).take(totals.argmax(axis=1)), UNDETERMINED)
+    score = pc.if_else(has_letter, 1 / odds.sum(axis=1), 0.0)
+    return pa.StructArray.from_arrays([language, score], ["lang_pred", "score"])
+
+
+def _has_letter(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
 
 
 def _letter_words(texts: pa.Array) -> Words:
