@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.llm.batches import gathered, in_small_batches, numbers, text_pieces
-from topicloom.llm.maxent import FAN_OUT, N_GROUPS, N_SOLO_WORDS, N_SPELLING_GROUPS, GroupPredictor, tokenize
+from topicloom.llm.maxent import FAN_OUT, FEATURES, N_GROUPS, N_SOLO_WORDS, N_SPELLING_GROUPS, GroupPredictor, tokenize
 from topicloom.llm.ragged import owners_of
 from topicloom.llm.storage import Scratch, store
 from topicloom.operators.arrays import join_binary, split_to_binary, split_to_lists, starts_of
@@ -24,6 +24,7 @@ from topicloom.operators.joins import lookup
 
 _COUNTING_BYTES = 8 << 20
 _ROWS_PER_BLOCK = 1_024
+_ROWS_PER_TOKEN = 2 * len(FEATURES)
 # Only words that make up one in so many tokens can be frequent ones, so no more than that are ever ranked.
 _MAX_CANDIDATES = 10_000_000
 
@@ -46,7 +47,8 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     *,
-    table_bits: int = 18,
+    table_bits: int | None = None,
+    max_table_bits: int = 20,
     n_rounds: int = 2,
     shard_tokens: int = 5_000_000,
     learning_rate: float = 0.1,
@@ -54,10 +56,14 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from every whole text once, a share of them in each of ``n_rounds``.
 
-    The weights are ``2 ** table_bits`` rows, at least 1,024. ``n_frequent`` bounds the counts that are sent to
-    tasks and does not change the model. Texts are dealt to rounds and shards, and ordered there, by a hash of
-    ``doc_id`` and text, so the model does not depend on the partitioning. A null text is an empty one, repeated
-    rows count again, and other columns are ignored. Without rows, all words are unknown.
+    The weights are ``2 ** table_bits`` rows of 64 bytes, at least 1,024. By default there are as many as the
+    training tokens could use, up to ``2 ** max_table_bits``, since the driver and every task hold a few copies.
+    Beyond that, ever more contexts share a row. ``n_frequent`` bounds the counts that are sent to tasks and does
+    not change the model.
+
+    Texts are dealt to rounds and shards, and ordered there, by a hash of ``doc_id`` and text, so the model does not
+    depend on the partitioning. A null text is an empty one, repeated rows count again, and other columns are
+    ignored. Without rows, all words are unknown.
     """
     texts = in_small_batches(docs).select(F.xxhash64("doc_id", "text").alias("draw"), "text")
     counts = texts.select("text").mapInArrow(_count_words, "word long, spelling_group int, count long")
@@ -66,6 +72,8 @@ def fit_language_model(
     totals = totals.toArrow().to_pandas()
     n_tokens, n_words = int(totals["tokens"].sum()), int(totals["words"].sum())
     frequent = _most_frequent(vocabulary, n_tokens, max(n_frequent, N_SOLO_WORDS))
+    if table_bits is None:
+        table_bits = min((max(_ROWS_PER_TOKEN * n_tokens, _ROWS_PER_BLOCK) - 1).bit_length(), max_table_bits)
 
     # Every word counts once more than it was seen, and each spelling group keeps one count for unknown words.
     solo, masses = frequent[:N_SOLO_WORDS], np.zeros(N_GROUPS)
@@ -110,7 +118,7 @@ def _mixed_change(shards: DataFrame, start: GroupPredictor, first_rate: float, l
             predictor.learn(tokens, first_rate + (last_rate - first_rate) * (number + 0.5) / len(pieces))
             n_tokens += len(tokens.words)
         blocks = np.arange(len(start.weights) // _ROWS_PER_BLOCK)
-        change = (predictor.weights - start.weights).astype(np.float16)
+        change = np.subtract(predictor.weights, start.weights, out=predictor.weights).astype(np.float16)
         change = split_to_binary(change, np.full(len(blocks), _ROWS_PER_BLOCK))
         return pa.table({"block": blocks, "tokens": np.full(len(blocks), n_tokens), "change": change})
 

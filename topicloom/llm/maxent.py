@@ -7,7 +7,7 @@ The softmax over the vocabulary is factored through two levels of classes (Goodm
 Each of the most frequent words is a group of its own. All other words are grouped by their first letters, and
 within such a group a word's only feature is its identity, whose best weight is its count. The first two factors
 are softmaxes whose logits are the groups' unigram log-probabilities plus one row of weights for each feature of
-the history. Features are hashed into a table of fixed size, so the model does not grow with the corpus.
+the history. Features are hashed into a table whose size is chosen before training, and may share its rows.
 """
 
 from collections.abc import Iterator
@@ -35,6 +35,7 @@ _SPELLING_BYTES = 3
 _END_OF_TEXT = 1
 _ROW = np.dtype((np.void, 4 * FAN_OUT))
 _TOKENS_PER_STEP = 1_024
+_CELLS = np.arange(len(FEATURES) * _TOKENS_PER_STEP * FAN_OUT).reshape(-1, FAN_OUT)
 
 
 class Tokens(NamedTuple):
@@ -79,24 +80,24 @@ class GroupPredictor:
     def log_probabilities(self, tokens: Tokens, groups: np.ndarray) -> np.ndarray:
         """Give the natural logarithm of P(group | history) for each token."""
         result = np.zeros(len(groups))
-        for step, _rows, _weights, probabilities, targets in self._softmaxes(tokens, groups):
+        for step, _rows, probabilities, targets in self._softmaxes(tokens, groups):
             result[step] += np.log(probabilities[np.arange(len(targets)), targets])
         return result
 
     def learn(self, tokens: Tokens, rate: float) -> None:
         """Take a gradient step for each batch of tokens, changing ``weights`` in place.
 
-        Tokens of one batch write without regard for each other, as in lock-free descent (Niu et al., NIPS 2011),
-        so a feature moves by one token's gradient however frequent it is, and no step can overshoot.
+        A row moves by the mean gradient of all tokens of the batch that use it. Their sum would overshoot for
+        frequent features.
         """
         table = self.weights.view(_ROW).ravel()
-        for _step, rows, weights, errors, targets in self._softmaxes(tokens, self.groups_of(tokens)):
+        for _step, rows, errors, targets in self._softmaxes(tokens, self.groups_of(tokens)):
             errors[np.arange(len(targets)), targets] -= 1
-            weights -= np.float32(rate) * errors
-            table.put(rows, weights.view(_ROW))
+            rows, changes = _means_by_row(rows, np.float32(rate) * errors)
+            table.put(rows, np.subtract(self.weights.take(rows, axis=0), changes, out=changes).view(_ROW))
 
     def _softmaxes(self, tokens: Tokens, groups: np.ndarray) -> Iterator[tuple]:
-        """For each batch and level, yield the tokens, their rows and those weights, probabilities and targets."""
+        """For each batch and level, yield the tokens, their rows of weights, probabilities and targets."""
         masses = self.group_masses.reshape(FAN_OUT, FAN_OUT)
         priors = np.vstack([masses, masses.sum(axis=1)])
         priors = (priors / priors.sum(axis=1, keepdims=True).clip(min=1)).astype(np.float32)
@@ -107,6 +108,18 @@ class GroupPredictor:
             step = slice(start, start + _TOKENS_PER_STEP)
             for node, targets in (FAN_OUT, classes[step]), (classes[step], members[step]):
                 rows = features[:, step] + node
-                weights = self.weights.take(rows, axis=0)
-                odds = np.exp(weights.sum(axis=0).clip(-25, 25)) * priors.take(node, axis=0)
-                yield step, rows, weights, odds / (odds @ ones)[:, None], targets
+                logits = self.weights.take(rows, axis=0).sum(axis=0)
+                odds = np.exp(logits.clip(-25, 25)) * priors.take(node, axis=0)
+                yield step, rows, odds / (odds @ ones)[:, None], targets
+
+
+def _means_by_row(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the distinct rows among those of each feature and token, and the mean gradient of the tokens at each."""
+    codes, distinct = pd.factorize(rows.ravel())
+    # Most rows occur once, and copying a row's first gradient is much faster than adding it.
+    is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+    sums, repeats = gradients.take(np.flatnonzero(is_first), axis=0, mode="wrap"), np.flatnonzero(~is_first)
+    cells = _CELLS.take(codes[repeats], axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), gradients.take(repeats, axis=0, mode="wrap").ravel())
+    sums /= np.bincount(codes).astype(np.float32)[:, None]
+    return distinct, sums
