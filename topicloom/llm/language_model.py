@@ -57,7 +57,7 @@ def fit_language_model(
     """Learn from every whole text once, a share of them in each of ``n_rounds``.
 
     The weights are ``2 ** table_bits`` rows of 64 bytes, at least 1,024. By default there are as many as the
-    training tokens could use, up to ``2 ** max_table_bits``, since the driver and every task hold a few copies.
+    training tokens could use, up to ``2 ** max_table_bits``, since every task holds a few copies of them.
     Beyond that, ever more contexts share a row. ``n_frequent`` bounds the counts that are sent to tasks and does
     not change the model.
 
@@ -132,7 +132,10 @@ def _mixed_change(shards: DataFrame, start: GroupPredictor, first_rate: float, l
         yield pa.record_batch({"block": batch["block"][:1], "change": [mean.tobytes()]})
 
     changes = shards.groupBy("shard").applyInArrow(descend, "block long, tokens long, change binary")
-    mean = changes.groupBy("block").applyInArrow(average, "block long, change binary").toArrow().sort_by("block")
+    mean = changes.groupBy("block").applyInArrow(average, "block long, change binary")
+    # Storing the mean frees the shuffled texts and changes at once.
+    with Scratch(shards.sparkSession) as scratch:
+        mean = scratch.store(mean).toArrow().sort_by("block")
     return join_binary(mean["change"], np.float16).reshape(-1, FAN_OUT) if len(mean) else np.zeros_like(start.weights)
 
 

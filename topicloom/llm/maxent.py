@@ -72,6 +72,11 @@ class GroupPredictor:
     group_masses: np.ndarray
     weights: np.ndarray
 
+    def __reduce__(self) -> tuple:
+        """Travel compressed, since Spark keeps each job's copy on the disk of every machine that uses it."""
+        packed = pa.compress(pa.py_buffer(self.weights), "zstd", asbytes=True)
+        return _unpacked, (self.solo_words, self.group_masses, packed, self.weights.nbytes)
+
     def groups_of(self, tokens: Tokens) -> np.ndarray:
         """Give each token's group; its class is the group's number divided by ``FAN_OUT``."""
         ranks = self.solo_words.get_indexer(tokens.words)
@@ -113,6 +118,11 @@ class GroupPredictor:
                 yield step, rows, odds / (odds @ ones)[:, None], targets
 
 
+def _unpacked(solo_words: pd.Index, group_masses: np.ndarray, packed: bytes, n_bytes: int) -> GroupPredictor:
+    weights = np.frombuffer(pa.decompress(packed, n_bytes, "zstd"), np.float32)
+    return GroupPredictor(solo_words, group_masses, weights.reshape(-1, FAN_OUT))
+
+
 def _means_by_row(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Give the distinct rows among those of each feature and token, and the mean gradient of the tokens at each."""
     codes, distinct = pd.factorize(rows.ravel())
