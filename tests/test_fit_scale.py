@@ -2,8 +2,11 @@
 
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from topicloom.operators import encoding
 from topicloom.topics.corpus import Corpus
 from topicloom.topics.settings import LdaSettings
 from topicloom.topics.training import Training
@@ -36,3 +39,10 @@ def bytes_shuffled(spark, action):
 def test_terms_that_one_task_holds_are_not_shuffled(spark):
     started = Training.start(corpus_with(spark, 100, "sequence(100 * id, 100 * id + 99)", 10_000), MODEL)
     assert bytes_shuffled(spark, lambda: started.run_to(2)) < 10_000 * ROW_BYTES / 2
+
+
+def test_a_chunk_ends_at_its_size_inside_a_large_batch():
+    batch = pa.record_batch({"id": np.arange(1_050)})
+    chunks = list(encoding._chunks([batch, batch], chunk_bytes=800))
+    assert list(map(len, chunks)) == [100] * 21
+    assert pa.concat_tables(chunks) == pa.Table.from_batches([batch, batch])

@@ -6,6 +6,7 @@ their terms by codes that hold within the chunk. Only a chunk's distinct terms a
 joined: a term costs one row per chunk however frequent it is, and the text is tokenised only once.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -23,8 +24,8 @@ from topicloom.operators.arrays import split_to_lists
 from topicloom.session import shuffle_tasks
 from topicloom.sources.workspace import fresh_folder, materialize
 
-# A chunk ends with the Arrow batch that takes it past this size, at some four million occurrences.
-CHUNK_BYTES = 48 * 2**20
+# A chunk ends with the document that takes it to this size, at some 700,000 occurrences.
+CHUNK_BYTES = 8 * 2**20
 
 # Each scanning task has this many chunk numbers. It is a prime, so that their remainders spread over any tasks.
 _CHUNK_NUMBERS = 2**31 - 1
@@ -155,15 +156,22 @@ def _by_chunk(rows: DataFrame) -> GroupedData:
 def _chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.Table]:
     gathered, size = [], 0
     for batch in batches:
-        gathered.append(batch)
-        size += batch.nbytes
-        if size >= chunk_bytes:
-            yield pa.Table.from_batches(gathered)
-            gathered, size = [], 0
+        while len(batch):
+            gathered.append(_first_rows(batch, chunk_bytes - size))
+            size += gathered[-1].nbytes
+            batch = batch.slice(len(gathered[-1]))
+            if size >= chunk_bytes:
+                yield pa.Table.from_batches(gathered)
+                gathered, size = [], 0
     if gathered:
         yield pa.Table.from_batches(gathered)
 
 
+def _first_rows(batch: pa.RecordBatch, n_bytes: int) -> pa.RecordBatch:
+    """Give the fewest leading rows that reach a size, or else all."""
+    return batch.slice(0, bisect_left(range(len(batch)), n_bytes, lo=1, key=lambda rows: batch.slice(0, rows).nbytes))
+
+
 def _encode_chunk(chunk: pa.Table, by: Sequence[str]) -> tuple[pa.Table, pa.Table]:
     """Give the chunk's documents with ``_codes``, and a row for each distinct term of each of its groups."""
     lists = chunk["terms"].combine_chunks()
