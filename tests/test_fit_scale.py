@@ -46,3 +46,9 @@ def test_a_chunk_ends_at_its_size_inside_a_large_batch():
     chunks = list(encoding._chunks([batch, batch], chunk_bytes=800))
     assert list(map(len, chunks)) == [100] * 21
     assert pa.concat_tables(chunks) == pa.Table.from_batches([batch, batch])
+
+
+def test_reading_one_model_does_not_shuffle_those_beside_it(spark):
+    corpus = corpus_with(spark, 100, "sequence(100 * id, 100 * id + 99)", 10_000)
+    counts = Training.start(corpus, MODEL, LdaSettings(MODEL.n_topics, seed=1)).term_counts(1)
+    assert bytes_shuffled(spark, counts.collect) < 1.5 * 10_000 * ROW_BYTES
