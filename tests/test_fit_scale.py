@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from topicloom.operators import encoding
+from topicloom.topics import blocks
 from topicloom.topics.corpus import Corpus
 from topicloom.topics.settings import LdaSettings
 from topicloom.topics.training import Training
@@ -52,3 +53,8 @@ def test_reading_one_model_does_not_shuffle_those_beside_it(spark):
     corpus = corpus_with(spark, 100, "sequence(100 * id, 100 * id + 99)", 10_000)
     counts = Training.start(corpus, MODEL, LdaSettings(MODEL.n_topics, seed=1)).term_counts(1)
     assert bytes_shuffled(spark, counts.collect) < 1.5 * 10_000 * ROW_BYTES
+
+
+def test_a_shard_adds_up_only_a_few_megabytes(spark, tmp_path):
+    corpus = corpus_with(spark, 400, "sequence(1000 * id, 1000 * id + 999)", 400_000)
+    assert 400_000 * ROW_BYTES / blocks.write_blocks(corpus, str(tmp_path), MODEL.n_topics).n_shards < 10e6

@@ -40,7 +40,7 @@ MIN_BLOCK_TOKENS = 80_000
 TASK_COUNTS = 48_000_000
 
 # A shard adds up at most about this many counts.
-SHARD_COUNTS = 32_000_000
+SHARD_COUNTS = 1_000_000
 
 # Rows are few and large, so Parquet has to check its page and row group sizes after each one.
 LARGE_ROWS = {
