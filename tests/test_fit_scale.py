@@ -58,3 +58,10 @@ def test_reading_one_model_does_not_shuffle_those_beside_it(spark):
 def test_a_shard_adds_up_only_a_few_megabytes(spark, tmp_path):
     corpus = corpus_with(spark, 400, "sequence(1000 * id, 1000 * id + 999)", 400_000)
     assert 400_000 * ROW_BYTES / blocks.write_blocks(corpus, str(tmp_path), MODEL.n_topics).n_shards < 10e6
+
+
+def test_a_settling_fit_moves_its_counts_only_when_it_saves_them_and_leaves_none_cached(spark):
+    started = Training.start(corpus_with(spark, 5_000, "array(id)", 5_000), MODEL)
+    cached = set(spark._jsc.getPersistentRDDs())
+    assert bytes_shuffled(spark, lambda: started.run_until_settled(2, 9, tolerance=1.0)) < 2 * 10_000 * ROW_BYTES
+    assert set(spark._jsc.getPersistentRDDs()) <= cached
