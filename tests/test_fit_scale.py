@@ -65,3 +65,8 @@ def test_a_settling_fit_moves_its_counts_only_when_it_saves_them_and_leaves_none
     cached = set(spark._jsc.getPersistentRDDs())
     assert bytes_shuffled(spark, lambda: started.run_until_settled(2, 9, tolerance=1.0)) < 2 * 10_000 * ROW_BYTES
     assert set(spark._jsc.getPersistentRDDs()) <= cached
+
+
+def test_a_term_travels_once_for_all_blocks_of_a_task(spark):
+    started = Training.start(corpus_with(spark, 100, "sequence(0L, 999L)", 1_000), MODEL, n_blocks=100)
+    assert bytes_shuffled(spark, lambda: started.run_to(1)) < 25 * 1_000 * ROW_BYTES
