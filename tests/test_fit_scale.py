@@ -70,3 +70,18 @@ def test_a_settling_fit_moves_its_counts_only_when_it_saves_them_and_leaves_none
 def test_a_term_travels_once_for_all_blocks_of_a_task(spark):
     started = Training.start(corpus_with(spark, 100, "sequence(0L, 999L)", 1_000), MODEL, n_blocks=100)
     assert bytes_shuffled(spark, lambda: started.run_to(1)) < 25 * 1_000 * ROW_BYTES
+
+
+def test_tasks_that_would_hold_too_much_are_split_without_changing_the_likelihoods(spark, monkeypatch):
+    corpus = corpus_with(spark, 200, "sequence(id, id + 9)", 209)
+    weights = corpus.vocabulary.withColumn("topic_weights", F.expr("array(1d + term_id % 3, 2d)"))
+
+    def fit():
+        started = Training.start(corpus, LdaSettings(2), start_weights=weights, n_blocks=8)
+        return len(started._layout.blocks.tasks), sorted(started.run_to(1).log_likelihoods().collect())
+
+    n_tasks, curve = fit()
+    monkeypatch.setattr(blocks, "TASK_COUNTS", 500)
+    n_small_tasks, same_curve = fit()
+    assert (n_tasks, n_small_tasks) == (4, 8)
+    np.testing.assert_allclose(same_curve, curve, rtol=1e-12)

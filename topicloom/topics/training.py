@@ -253,8 +253,9 @@ class Training:
     def log_likelihoods(self, model: int = 0) -> DataFrame:
         """Give ``(iteration, log_likelihood)`` of the training documents, from the start up to now."""
         layout, earlier = self._layout, self._earlier_counts
-        following = layout.next_counts(self._counts, layout.send_parts(self._counts), earlier)
-        return Training(self.iteration + 1, layout, following, earlier)._past_log_likelihoods(model)
+        with layout.cached_blocks():
+            following = layout.next_counts(self._counts, layout.send_parts(self._counts), earlier)
+            return materialize(Training(self.iteration + 1, layout, following, earlier)._past_log_likelihoods(model))
 
     def term_counts(self, model: int = 0) -> DataFrame:
         """Give ``(term_id, topic_weights)``: how often the corpus's terms are expected in each topic."""
