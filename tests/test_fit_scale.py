@@ -85,3 +85,8 @@ def test_tasks_that_would_hold_too_much_are_split_without_changing_the_likelihoo
     n_small_tasks, same_curve = fit()
     assert (n_tasks, n_small_tasks) == (4, 8)
     np.testing.assert_allclose(same_curve, curve, rtol=1e-12)
+
+
+def test_the_counts_of_documents_are_not_shuffled(spark):
+    started = Training.start(corpus_with(spark, 10_000, "array(id % 7, 7 + id % 3)", 10), MODEL)
+    assert bytes_shuffled(spark, lambda: started.run_to(2)) < 10_000 * ROW_BYTES / 2
