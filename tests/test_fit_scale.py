@@ -90,3 +90,10 @@ def test_tasks_that_would_hold_too_much_are_split_without_changing_the_likelihoo
 def test_the_counts_of_documents_are_not_shuffled(spark):
     started = Training.start(corpus_with(spark, 10_000, "array(id % 7, 7 + id % 3)", 10), MODEL)
     assert bytes_shuffled(spark, lambda: started.run_to(2)) < 10_000 * ROW_BYTES / 2
+
+
+def test_earlier_counts_are_shuffled_once_for_all_iterations(spark):
+    corpus = corpus_with(spark, 10, "array(id)", 10_000)
+    earlier = corpus.vocabulary.withColumn("topic_weights", F.array(*map(F.rand, range(0, 2_000, 100))))
+    started = Training.start(corpus, MODEL, earlier_counts=earlier)
+    assert bytes_shuffled(spark, lambda: started.run_to(3)) < 1.5 * 10_000 * ROW_BYTES
