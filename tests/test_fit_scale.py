@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from topicloom.operators import encoding
+from topicloom.operators import arrays, encoding
+from topicloom.sources import filesystem
 from topicloom.topics import blocks
 from topicloom.topics.corpus import Corpus
 from topicloom.topics.settings import LdaSettings
@@ -97,3 +98,25 @@ def test_earlier_counts_are_shuffled_once_for_all_iterations(spark):
     earlier = corpus.vocabulary.withColumn("topic_weights", F.array(*map(F.rand, range(0, 2_000, 100))))
     started = Training.start(corpus, MODEL, earlier_counts=earlier)
     assert bytes_shuffled(spark, lambda: started.run_to(3)) < 1.5 * 10_000 * ROW_BYTES
+
+
+def test_a_fit_goes_on_from_saved_counts_without_shuffling_them(spark):
+    saved = Training.start(corpus_with(spark, 100, "sequence(100 * id, 100 * id + 99)", 10_000), MODEL).run_to(1)
+    assert bytes_shuffled(spark, lambda: saved.run_to(2)) < 10_000 * ROW_BYTES / 10
+
+
+def test_a_store_that_only_spark_can_open_gives_the_same_counts(spark, monkeypatch):
+    def fit():
+        started = Training.start(corpus_with(spark, 50, "sequence(id, id + 9)", 59), MODEL)
+        return sorted(started.run_to(1).run_to(2).term_counts().collect())
+
+    read_in_place = fit()
+    monkeypatch.setattr(filesystem, "tasks_can_read", lambda *_: filesystem._opens("unknown://store/file"))
+    assert fit() == read_in_place
+
+
+def test_counts_are_packed_without_loss():
+    counts = np.array([[0.0, 5e-324, 1 / 3], [1e300, 0.1, 7.0]])
+    for matrix in (counts, counts.T, counts[:, 1:], counts[:0]):
+        restored = arrays.planes_to_matrix(arrays.matrix_to_planes(matrix), matrix.shape[1])
+        np.testing.assert_array_equal(restored, matrix, strict=True)

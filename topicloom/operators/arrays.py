@@ -52,6 +52,16 @@ def join_binary(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(content[start:end], dtype)
 
 
+def matrix_to_planes(matrix: np.ndarray) -> bytes:
+    """Give the first byte of every double, then the second, and so on. Side by side, the exponents compress."""
+    return np.ascontiguousarray(matrix, np.float64).reshape(-1, 1).view(np.uint8).T.copy().tobytes()
+
+
+def planes_to_matrix(planes: bytes, width: int) -> np.ndarray:
+    """Restore, bit for bit, the matrix of ``width`` columns that ``matrix_to_planes`` was given."""
+    return np.column_stack(np.frombuffer(planes, np.uint8).reshape(8, -1)).view(np.float64).reshape(-1, width)
+
+
 def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
     """Turn each row of a matrix into a list."""
     n_rows, width = matrix.shape

@@ -4,6 +4,7 @@ import re
 import uuid
 from urllib.parse import quote
 
+from pyarrow import ArrowException
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,20 @@ def for_tasks(qualified_path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", qualified_path), safe="/:@"))
 
 
+def tasks_can_read(spark: SparkSession, path: str) -> bool:
+    """Try whether Python code in a task can open a file. Some stores are open to Spark's own readers alone."""
+    return spark.sparkContext.parallelize([qualified(spark, path)], 1).map(_opens).collect()[0]
+
+
+def _opens(qualified_path: str) -> bool:
+    try:
+        system, path = for_tasks(qualified_path)
+        system.open_input_file(path).close()
+    except (OSError, ArrowException):
+        return False
+    return True
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """List the names in a folder in ascending order; a missing folder has none."""
     system, location = _locate(spark, folder)

@@ -48,6 +48,7 @@ LARGE_ROWS = {
     "parquet.page.size.row.check.max": "1",
     "parquet.block.size": str(16 * 2**20),
     "parquet.enable.dictionary": "false",
+    "compression": "zstd",
 }
 
 FIRST_TOTAL_ID = np.iinfo(np.int64).min

@@ -134,9 +134,9 @@ def update(number: int, records: Iterable[Keyed], variants: Sequence[Variant]) -
         terms[rows < 0] = task.inbox[BLOCK_TERMS].pop(block.number).matrix(width)
         if task.has_supplied:
             terms += task.supplied(block)
-        shares = []
+        shares, doc_counts = [], documents.matrix(width)
         for variant in variants:
-            mixtures = documents.matrix(width)[:, variant.columns] + variant.doc_smoothing
+            mixtures = doc_counts[:, variant.columns] + variant.doc_smoothing
             mixtures /= mixtures.sum(axis=1, keepdims=True)
             term_counts = terms[:, variant.columns]
             totals = term_counts[block.doc_total_rows] + variant.term_smoothing * block.doc_vocab_sizes[:, None]

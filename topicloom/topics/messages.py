@@ -9,14 +9,16 @@ Records are pairs of the task that they are meant for and a ``Record``.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
-from topicloom.operators.arrays import matrix_to_lists
+from topicloom.operators.arrays import matrix_to_lists, matrix_to_planes, planes_to_matrix
+from topicloom.sources.filesystem import for_tasks
 
 # What a task keeps. The address of the first two kinds is a block, and that of the third the terms' owner.
 DOCUMENTS = "documents"
@@ -50,8 +52,8 @@ class Record(NamedTuple):
         return np.frombuffer(self.term_ids, np.int64)
 
     def matrix(self, width: int) -> np.ndarray:
-        """View the counts as a matrix."""
-        return np.frombuffer(self.counts, np.float64).reshape(-1, width)
+        """Give the counts as a new matrix."""
+        return planes_to_matrix(self.counts, width)
 
 
 # A task's records by kind and address.
@@ -66,7 +68,16 @@ def record(
     log_likelihoods: list[list[float]] | None = None,
 ) -> tuple:
     """Give a ``Record`` as a plain tuple, because executors unpickle data without this package's classes."""
-    return kind, int(address), None if term_ids is None else term_ids.tobytes(), counts.tobytes(), log_likelihoods
+    ids = None if term_ids is None else term_ids.tobytes()
+    return kind, int(address), ids, matrix_to_planes(counts), log_likelihoods
+
+
+def read_saved(task: int, _: Iterable, files: Mapping[int, Sequence[str]]) -> Iterator[Keyed]:
+    """Yield the records in the files that a task saved, one at a time."""
+    for system, path in map(for_tasks, files.get(task, ())):
+        with pq.ParquetFile(path, filesystem=system, pre_buffer=False) as saved:
+            for row in saved.iter_batches(batch_size=1, use_threads=False):
+                yield row["task"][0].as_py(), tuple(row[name][0].as_py() for name in Record._fields)
 
 
 def send_parts(kept: Iterable[Keyed]) -> Iterator[Keyed]:
@@ -102,7 +113,7 @@ def take_own_sums(task: int, inbox: Inbox, width: int) -> tuple[np.ndarray, np.n
     They are added in the order of their senders, so that sums repeat exactly.
     """
     own = inbox[SHARED_TERMS].pop(task)
-    term_ids, sums = own.ids(), own.matrix(width).copy()
+    term_ids, sums = own.ids(), own.matrix(width)
     for _, parts in sorted(inbox.pop(PARTS, {}).items()):
         sums[np.searchsorted(term_ids, parts.ids())] += parts.matrix(width)
     return term_ids, sums
@@ -111,5 +122,5 @@ def take_own_sums(task: int, inbox: Inbox, width: int) -> tuple[np.ndarray, np.n
 def list_document_counts(packed: pa.Table, own: pa.Table) -> pa.Table:
     """Give a block's document counts as ``(key, topic_weights)``."""
     keys = pc.list_flatten(packed["keys"])
-    counts = np.frombuffer(own["counts"][0].as_buffer(), np.float64).reshape(len(keys), -1)
+    counts = planes_to_matrix(own["counts"][0].as_py(), 1).reshape(len(keys), -1)
     return pa.table({"key": keys, "topic_weights": matrix_to_lists(counts)})

@@ -11,7 +11,15 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 
-from topicloom.operators.arrays import join_binary, lists_to_matrix, matrix_to_lists, scramble, sum_rows_by
+from topicloom.operators.arrays import (
+    join_binary,
+    lists_to_matrix,
+    matrix_to_lists,
+    matrix_to_planes,
+    planes_to_matrix,
+    scramble,
+    sum_rows_by,
+)
 from topicloom.topics.blocks import FIRST_TERM_ID, FIRST_TOTAL_ID, Block
 from topicloom.topics.messages import SUPPLIED, Keyed, record
 
@@ -90,7 +98,7 @@ def from_table(rows: Iterator[pa.RecordBatch], width: int, n_shards: int) -> Ite
 def from_counts(kept: tuple[bytes, bytes], width: int, columns: slice, n_shards: int) -> Iterator[tuple]:
     """Address some columns of a record's ``(term_ids, counts)`` to the shards."""
     term_ids, counts = kept
-    return _cut(np.frombuffer(term_ids, np.int64), np.frombuffer(counts).reshape(-1, width)[:, columns], n_shards)
+    return _cut(np.frombuffer(term_ids, np.int64), planes_to_matrix(counts, width)[:, columns], n_shards)
 
 
 def look_up(shard: int, inputs: Iterable[Keyed], width: int) -> Iterator[Keyed]:
@@ -99,7 +107,7 @@ def look_up(shard: int, inputs: Iterable[Keyed], width: int) -> Iterator[Keyed]:
     for _, (sender, term_ids, values) in inputs:
         if sender == SUPPLIED:
             ids += term_ids
-            counts += values
+            counts += planes_to_matrix(values, width).tobytes()
         else:
             lists.append((sender, term_ids))
     known, sums = _sum_by_term(np.frombuffer(ids, np.int64), np.frombuffer(counts).reshape(-1, width))
@@ -111,7 +119,8 @@ def look_up(shard: int, inputs: Iterable[Keyed], width: int) -> Iterator[Keyed]:
 def list_term_counts(inbox: pa.Table) -> pa.Table:
     """Add up a shard's counts and give them as ``(term_id, topic_weights)``."""
     received = join_binary(inbox["term_ids"], np.int64)
-    term_ids, sums = _sum_by_term(received, join_binary(inbox["counts"], np.float64).reshape(len(received), -1))
+    counts = np.concatenate([planes_to_matrix(planes.as_py(), 1) for planes in inbox["counts"]])
+    term_ids, sums = _sum_by_term(received, counts.reshape(len(received), -1))
     n_totals = np.searchsorted(term_ids, FIRST_TERM_ID)
     return pa.table({"term_id": term_ids[n_totals:], "topic_weights": matrix_to_lists(sums[n_totals:])})
 
@@ -129,7 +138,7 @@ def _rows_by(addresses: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def _cut(term_ids: np.ndarray, counts: np.ndarray, n_shards: int) -> Iterator[tuple[int, bytes, bytes]]:
     for shard, rows in _rows_by(_shard_of(term_ids, n_shards)):
-        yield shard, term_ids[rows].tobytes(), counts[rows].astype(np.float64, copy=False).tobytes()
+        yield shard, term_ids[rows].tobytes(), matrix_to_planes(counts[rows])
 
 
 def _sum_by_term(received: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,9 +9,11 @@ matrix is never collected or broadcast, so the vocabulary needs no cap.
 The iterations run on RDDs, because a DataFrame forgets its partitioning in each Python step.
 
 The counts are written out every few iterations. That cuts the lineage, and lets a stopped fit resume.
+Each task reads back the file that it wrote, so saving moves no counts between tasks.
 """
 
 import hashlib
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from topicloom.session import copy_session, shuffle_tasks
+from topicloom.sources import filesystem
 from topicloom.sources.filesystem import OwnFolder
 from topicloom.sources.versions import VersionedTable
 from topicloom.sources.workspace import fresh_folder, materialize
@@ -37,7 +40,7 @@ from topicloom.topics.settings import LdaSettings
 SAVE_INTERVAL = 10
 
 # Progress that was saved in another form is not resumed.
-_PROGRESS_FORMAT = 2
+_PROGRESS_FORMAT = 3
 
 # Blocks and counts are few large rows, of which a reading task should hold only some at a time.
 _READING = {"spark.sql.parquet.columnarReaderBatchSize": "4", "spark.sql.files.maxPartitionBytes": "32m"}
@@ -69,6 +72,7 @@ class _Layout:
         ]
         self.blocks = write_blocks(corpus, f"{folder}/blocks", self.width, n_blocks)
         self._reader = copy_session(self.spark, _READING)
+        self._tasks_can_read: bool | None = None
 
         task_of = {block: task for task, numbers in enumerate(self.blocks.tasks) for block in numbers}
         packed = self.blocks.matrices(self._reader).rdd
@@ -99,7 +103,16 @@ class _Layout:
         return self.spark.read.schema(messages.SCHEMA).parquet(path)
 
     def read_counts(self, path: str) -> RDD:
-        """Bring saved counts back to their tasks."""
+        """Let each task read the counts that it saved. From a store that only Spark can open, they are shuffled."""
+        folder, files = filesystem.qualified(self.spark, path), {}
+        for name in filesystem.list_names(self.spark, path):
+            if numbered := re.match(r"part-(\d+)-", name):
+                files.setdefault(int(numbered[1]), []).append(f"{folder}/{name}")
+        if self._tasks_can_read is None:
+            self._tasks_can_read = 0 in files and filesystem.tasks_can_read(self.spark, files[0][0])
+        if self._tasks_can_read:
+            tasks = self._to_tasks(self.spark.sparkContext.parallelize([], 1))
+            return tasks.mapPartitionsWithIndex(partial(messages.read_saved, files=files), preservesPartitioning=True)
         rows = self._reader.read.schema(messages.SCHEMA).parquet(path).rdd
         return self._to_tasks(rows.map(lambda row: (row[0], tuple(row)[1:])))
 
