@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from topicloom.operators import arrays, encoding
 from topicloom.sources import filesystem
+from topicloom.sources.versions import VersionedTable
 from topicloom.topics import blocks
 from topicloom.topics.corpus import Corpus
 from topicloom.topics.settings import LdaSettings
@@ -120,3 +121,12 @@ def test_counts_are_packed_without_loss():
     for matrix in (counts, counts.T, counts[:, 1:], counts[:0]):
         restored = arrays.planes_to_matrix(arrays.matrix_to_planes(matrix), matrix.shape[1])
         np.testing.assert_array_equal(restored, matrix, strict=True)
+
+
+def test_a_settling_fit_writes_its_counts_only_at_the_save_interval_and_at_its_end(spark, monkeypatch):
+    started = Training.start(corpus_with(spark, 50, "sequence(id, id + 9)", 59), MODEL)
+    written, begin = [], VersionedTable.begin
+    monkeypatch.setattr(VersionedTable, "begin", lambda table, number: written.append(number) or begin(table, number))
+    monkeypatch.setattr("topicloom.topics.training.SAVE_INTERVAL", 3)
+    settled, curve = started.run_until_settled(1, 5, tolerance=0.0)
+    assert (settled.iteration, len(curve), written) == (5, 6, [1, 4, 5])

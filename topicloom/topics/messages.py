@@ -80,6 +80,13 @@ def read_saved(task: int, _: Iterable, files: Mapping[int, Sequence[str]]) -> It
                 yield row["task"][0].as_py(), tuple(row[name][0].as_py() for name in Record._fields)
 
 
+def keep_histories(kept: Iterable[Keyed]) -> Iterator[Keyed]:
+    """Reduce a task's records to the log-likelihoods of its blocks."""
+    for task, (kind, address, _, _, log_likelihoods) in kept:
+        if kind == DOCUMENTS:
+            yield task, (kind, address, None, None, log_likelihoods)
+
+
 def send_parts(kept: Iterable[Keyed]) -> Iterator[Keyed]:
     """Address a task's counts of the terms that other tasks own to those owners."""
     for task, (kind, owner, *content) in kept:

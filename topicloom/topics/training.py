@@ -246,29 +246,32 @@ class Training:
         """Go on until an iteration changes the first model's log-likelihood by less than the share ``tolerance``.
 
         The test begins at ``min_iterations``. Also returns the log-likelihoods from the start to the end.
-        An iteration's value is only known once the next has run, so the fit looks ahead in growing strides.
+        An iteration's value is only known once the next has run, so the fit looks one iteration ahead, in its cache.
         The state ahead counts as progress only once no iteration before it has settled.
         """
         with self._layout.cached_blocks():
-            state, stride = self._run_to(min_iterations), 1
-            while True:
-                ahead = state._write_after(max(min(stride, max_iterations + 1 - state.iteration), 1))
-                curve = [row.log_likelihood for row in sorted(ahead._past_log_likelihoods().collect())]
-                for iteration in range(max(state.iteration, 1), ahead.iteration):
-                    change = abs(curve[iteration] - curve[iteration - 1])
-                    if change < tolerance * abs(curve[iteration - 1]) or iteration >= max_iterations:
-                        ahead._discard()
-                        return state._run_to(iteration), curve[: iteration + 1]
-                self._layout.progress.finish(ahead._saved)
-                state._discard()
-                state, stride = ahead, min(2 * stride, SAVE_INTERVAL)
+            saved = state = ahead = self._run_to(min_iterations)._cached()
+            try:
+                while True:
+                    ahead = state._following()._cached()
+                    curve = [row.log_likelihood for row in sorted(ahead._past_log_likelihoods().collect())]
+                    if len(curve) > 1 and (
+                        abs(curve[-1] - curve[-2]) < tolerance * abs(curve[-2]) or state.iteration >= max_iterations
+                    ):
+                        return saved if state is saved else saved._superseded_by(state._write_after(0)), curve
+                    state._counts.unpersist()
+                    state = ahead
+                    if state.iteration - saved.iteration == SAVE_INTERVAL:
+                        saved = state = saved._superseded_by(ahead._write_after(0))._cached()
+                        ahead._counts.unpersist()
+            finally:
+                state._counts.unpersist()
+                ahead._counts.unpersist()
 
     def log_likelihoods(self, model: int = 0) -> DataFrame:
         """Give ``(iteration, log_likelihood)`` of the training documents, from the start up to now."""
-        layout, earlier = self._layout, self._earlier_counts
-        with layout.cached_blocks():
-            following = layout.next_counts(self._counts, layout.send_parts(self._counts), earlier)
-            return materialize(Training(self.iteration + 1, layout, following, earlier)._past_log_likelihoods(model))
+        with self._layout.cached_blocks():
+            return materialize(self._following()._past_log_likelihoods(model))
 
     def term_counts(self, model: int = 0) -> DataFrame:
         """Give ``(term_id, topic_weights)``: how often the corpus's terms are expected in each topic."""
@@ -303,11 +306,19 @@ class Training:
     def _run_to(self, iteration: int) -> "Training":
         state = self
         while state.iteration < iteration:
-            superseded, state = state, state._write_after(min(SAVE_INTERVAL, iteration - state.iteration))
-            self._layout.progress.finish(state._saved)
-            superseded._discard()
+            state = state._superseded_by(state._write_after(min(SAVE_INTERVAL, iteration - state.iteration)))
         return state
 
+    def _following(self) -> "Training":
+        """Give the state after one more iteration, which is neither run nor saved yet."""
+        layout, earlier = self._layout, self._earlier_counts
+        counts = layout.next_counts(self._counts, layout.send_parts(self._counts), earlier)
+        return Training(self.iteration + 1, layout, counts, earlier)
+
+    def _cached(self) -> "Training":
+        self._counts.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        return self
+
     def _write_after(self, iterations: int) -> "Training":
         """Run further iterations and write their counts, which are not yet marked as progress."""
         layout, reached = self._layout, self.iteration + iterations
@@ -315,13 +326,17 @@ class Training:
         layout.write_after(iterations, self._counts, self._earlier_counts, folder.path)
         return Training(reached, layout, layout.read_counts(folder.path), self._earlier_counts, folder.path, folder)
 
-    def _discard(self) -> None:
+    def _superseded_by(self, written: "Training") -> "Training":
+        """Mark a written state as the fit's progress, and remove what this one saved."""
+        self._layout.progress.finish(written._saved)
         if self._saved is not None:
             self._saved.discard()
+        return written
 
     def _past_log_likelihoods(self, model: int = 0) -> DataFrame:
         """Sum the blocks' log-likelihoods of all iterations before this one."""
-        parts = self._rows().select(F.posexplode("log_likelihoods").alias("iteration", "by_model"))
+        histories = self._layout.as_table(self._counts.mapPartitions(messages.keep_histories))
+        parts = histories.select(F.posexplode("log_likelihoods").alias("iteration", "by_model"))
         return parts.groupBy("iteration").agg(F.sum(F.col("by_model")[model]).alias("log_likelihood"))
 
 
