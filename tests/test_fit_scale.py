@@ -130,3 +130,13 @@ def test_a_settling_fit_writes_its_counts_only_at_the_save_interval_and_at_its_e
     monkeypatch.setattr("topicloom.topics.training.SAVE_INTERVAL", 3)
     settled, curve = started.run_until_settled(1, 5, tolerance=0.0)
     assert (settled.iteration, len(curve), written) == (5, 6, [1, 4, 5])
+
+
+def test_a_term_in_many_blocks_counts_once_towards_the_size_of_a_task(spark, tmp_path, monkeypatch):
+    def n_tasks(name, term_ids, n_terms):
+        corpus = corpus_with(spark, 100, term_ids, n_terms)
+        return len(blocks.write_blocks(corpus, str(tmp_path / name), MODEL.n_topics, n_blocks=100).tasks)
+
+    monkeypatch.setattr(blocks, "TASK_COUNTS", 100_000)
+    assert n_tasks("alike", "sequence(0L, 999L)", 1_000) == 4
+    assert n_tasks("apart", "sequence(1000 * id, 1000 * id + 999)", 100_000) >= 40

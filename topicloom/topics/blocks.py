@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
-from topicloom.operators.arrays import split_to_lists
+from topicloom.operators.arrays import scramble, split_to_lists
 from topicloom.sources import filesystem
 from topicloom.sources.versions import VersionedTable
 from topicloom.topics.corpus import Corpus
@@ -36,7 +36,7 @@ BLOCK_TOPICS = 40
 # A corpus that would leave cores idle is cut finer, down to the size at which a task is no longer worth starting.
 MIN_BLOCK_TOKENS = 80_000
 
-# A task of the iterations holds at most about this many counts and cells of its blocks.
+# A task of the iterations holds at most about this many counts, or blocks that take as much memory.
 TASK_COUNTS = 48_000_000
 
 # A shard adds up at most about this many counts.
@@ -57,6 +57,9 @@ FIRST_TERM_ID = FIRST_TOTAL_ID + 2**48
 # Each packing task has this many block numbers. It is a prime, so that their remainders spread over any tasks.
 _BLOCK_NUMBERS = 32_749
 
+# A block notes this many of its terms' smallest hashes, which tell the distinct terms of any blocks to about 6%.
+_SKETCH_SIZE = 256
+
 _DESCRIPTION_FILE = "_blocks.json"
 
 _ARRAY_TYPES = {
@@ -140,7 +143,8 @@ def _pack(number: int, documents: pa.Table) -> pa.RecordBatch:
     }
     packed = {name: [arrays[name].astype(dtype).tobytes()] for name, dtype in _ARRAY_TYPES.items()}
     keys = split_to_lists(documents["key"].combine_chunks(), [len(documents)])
-    return pa.record_batch({"block": pa.array([number], pa.int32()), "keys": keys, **packed})
+    sketch = [np.sort(scramble(term_ids))[:_SKETCH_SIZE].tobytes()]
+    return pa.record_batch({"block": pa.array([number], pa.int32()), "keys": keys, "sketch": sketch, **packed})
 
 
 class Blocks(NamedTuple):
@@ -157,7 +161,7 @@ class Blocks(NamedTuple):
 
     def matrices(self, spark: SparkSession) -> DataFrame:
         """Read each block's sparse matrix."""
-        return spark.read.schema(self.schema).parquet(self.path).drop("keys")
+        return spark.read.schema(self.schema).parquet(self.path).drop("keys", "sketch")
 
     def keys(self, spark: SparkSession) -> DataFrame:
         """Read the keys of each block's documents, in the order of its matrix."""
@@ -176,7 +180,7 @@ def write_blocks(corpus: Corpus, path: str, n_topics: int, n_blocks: int | None
         "counts",
     )
     schema = StructType().add("block", IntegerType()).add("keys", ArrayType(documents.schema["key"].dataType))
-    for name in _ARRAY_TYPES:
+    for name in ("sketch", *_ARRAY_TYPES):
         schema.add(name, BinaryType())
 
     table = VersionedTable(spark, path)
@@ -205,28 +209,50 @@ def _block_count(spark: SparkSession, n_tokens: int, n_topics: int) -> int:
 
 
 def _shapes(packed: DataFrame) -> list[Row]:
-    """Collect each block's numbers of documents, terms and cells."""
+    """Collect each block's numbers of documents, terms and cells, and the sketch of its terms."""
     arrays = {"n_docs": "doc_total_rows", "n_terms": "term_lengths", "n_cells": "cell_docs"}
     sizes = (
         (F.length(array) / np.dtype(_ARRAY_TYPES[array]).itemsize).cast("long").alias(name)
         for name, array in arrays.items()
     )
-    return packed.select("block", *sizes).collect()
+    return packed.select("block", "sketch", *sizes).collect()
 
 
 def _deal(spark: SparkSession, shapes: list[Row], n_topics: int, n_full_blocks: int) -> list[list[int]]:
-    """Share the blocks evenly among the cores, or among a multiple of that many tasks if they would hold too much."""
-    held = sum(n_topics * (shape.n_docs + shape.n_terms) + shape.n_cells for shape in shapes)
-    cores = min(spark.sparkContext.defaultParallelism, n_full_blocks)
-    tasks = [[] for _ in range(min(cores * math.ceil(held / TASK_COUNTS / cores), len(shapes)))]
-    loads = [(0, task) for task in range(len(tasks))]
+    """Share the blocks evenly among the cores, or among a multiple of that many tasks if they would hold too much.
+
+    Every further task sends its shared terms in each iteration, so there are no more than memory calls for.
+    """
+    n_tasks = cores = min(spark.sparkContext.defaultParallelism, n_full_blocks)
+    while True:
+        tasks = _share_evenly(shapes, min(n_tasks, len(shapes)))
+        excess = max(_held(task, n_topics) for task in tasks) / TASK_COUNTS
+        if excess <= 1 or n_tasks >= len(shapes):
+            return [[shape.block for shape in task] for task in tasks]
+        n_tasks = cores * math.ceil(n_tasks * excess / cores)
+
+
+def _share_evenly(shapes: list[Row], n_tasks: int) -> list[list[Row]]:
+    tasks, loads = [[] for _ in range(n_tasks)], [(0, task) for task in range(n_tasks)]
     for shape in sorted(shapes, key=lambda shape: (-shape.n_cells, shape.block)):
         load, task = loads[0]
-        tasks[task].append(shape.block)
+        tasks[task].append(shape)
         heapq.heapreplace(loads, (load + shape.n_cells, task))
     return tasks
 
 
+def _held(shapes: list[Row], n_topics: int) -> float:
+    """Estimate the most that a task holds at a time, in counts of 8 bytes.
+
+    It holds all its blocks while it arranges them. An iteration reads them one by one, and holds the counts of the
+    documents and the old and new counts of each distinct term, however many of the blocks have that term.
+    """
+    hashes = np.unique(np.frombuffer(b"".join(shape.sketch for shape in shapes), np.uint64))[:_SKETCH_SIZE]
+    n_terms = len(hashes) if len(hashes) < _SKETCH_SIZE else (_SKETCH_SIZE - 1) * 2**64 / int(hashes[-1])
+    arranging = sum(shape.n_cells / 2 + 1.5 * shape.n_terms + 2.5 * shape.n_docs for shape in shapes)
+    return max(arranging, n_topics * (sum(shape.n_docs for shape in shapes) + 2 * n_terms))
+
+
 def _shard_count(spark: SparkSession, corpus: Corpus, n_topics: int, n_block_terms: int) -> int:
     """Choose enough shards to bound what each receives, and more only while a large matrix leaves cores idle."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_topics * corpus.n_terms / MIN_BLOCK_TOKENS))
