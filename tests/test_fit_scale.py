@@ -10,7 +10,7 @@ from topicloom.operators import arrays, encoding
 from topicloom.sources import filesystem
 from topicloom.sources.versions import VersionedTable
 from topicloom.topics import blocks
-from topicloom.topics.corpus import Corpus
+from topicloom.topics.corpus import Corpus, without_common_terms
 from topicloom.topics.settings import LdaSettings
 from topicloom.topics.training import Training
 
@@ -140,3 +140,18 @@ def test_a_term_in_many_blocks_counts_once_towards_the_size_of_a_task(spark, tmp
     monkeypatch.setattr(blocks, "TASK_COUNTS", 100_000)
     assert n_tasks("alike", "sequence(0L, 999L)", 1_000) == 4
     assert n_tasks("apart", "sequence(1000 * id, 1000 * id + 999)", 100_000) >= 40
+
+
+def test_documents_that_share_rare_terms_are_fitted_in_one_task(spark):
+    terms = "transform(sequence(0, 19), at -> concat(id % 500, '-', at)) AS terms"
+    documents = encoding.encode(spark.range(0, 1_000, numPartitions=2).selectExpr("id", terms))
+    saved = Training.start(without_common_terms(documents, n_common=0), MODEL).run_to(1)
+    assert bytes_shuffled(spark, lambda: saved.run_to(2)) < 10_000 * ROW_BYTES / 10
+
+
+def test_neither_a_frequent_term_nor_that_of_a_single_document_is_an_anchor(spark):
+    texts = [["all", "pair", "trio", "own", "own"], ["all", "pair", "trio"], ["all", "trio"], [], *[["all"]] * 300]
+    documents = encoding.encode(spark.createDataFrame(enumerate(texts), "id bigint, terms array<string>"))
+    corpus = without_common_terms(documents, n_common=0)
+    anchors = corpus.documents.join(corpus.vocabulary, F.col("_anchor") == F.col("term_id"))
+    assert dict(anchors.select("id", "term").collect()) == {0: "pair", 1: "pair", 2: "trio"}

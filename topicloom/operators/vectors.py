@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from topicloom.operators.joins import lookup, translate_lists
 
 _VECTOR = StructType().add("term_ids", ArrayType(LongType())).add("counts", ArrayType(LongType()))
 
+# Only a term with at most this many occurrences is an anchor, so no more documents than this have the same one.
+MAX_ANCHOR_COUNT = 200
+
 
 def term_sequences(documents: DataFrame, keys: Sequence[str], vocabulary: DataFrame) -> DataFrame:
     """Give each document its ``term_ids`` in text order, and ``n_unknown`` for the terms left out."""
@@ -42,6 +46,27 @@ def _count_cells(found: Occurrences, term_ids: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(lists, _VECTOR.names)
 
 
+def anchored_count_vectors(documents: EncodedDocuments, vocabulary: DataFrame) -> DataFrame:
+    """Give ``count_vectors`` with ``_anchor``: the id of the rarest term that the document shares with another.
+
+    It is null if the document shares only frequent terms. ``vocabulary`` must have the documents' ``term_count``.
+    """
+    entries = vocabulary.withColumn("_entry", F.struct("term_id", "term_count"))
+    return documents.summarise(entries, "_entry", _count_and_anchor, StructType([*_VECTOR]).add("_anchor", LongType()))
+
+
+def _count_and_anchor(found: Occurrences, entries: pa.StructArray) -> pa.StructArray:
+    term_ids, counts = _count_cells(found, entries.field("term_id")).flatten()
+    by_rarity = entries.take(np.lexsort([entries.field("term_id"), entries.field("term_count")]))
+    ranks = pc.index_in(term_ids.flatten(), by_rarity.field("term_id")).to_numpy()
+    totals = by_rarity.field("term_count").to_numpy()[ranks]
+    is_candidate = (totals > counts.flatten().to_numpy()) & (totals <= MAX_ANCHOR_COUNT)
+    best = np.full(found.n_docs, len(entries), ranks.dtype)
+    np.minimum.at(best, pc.list_parent_indices(term_ids).to_numpy()[is_candidate], ranks[is_candidate])
+    anchors = by_rarity.field("term_id").take(pa.array(best, mask=best == len(entries)))
+    return pa.StructArray.from_arrays([term_ids, counts, anchors], [*_VECTOR.names, "_anchor"])
+
+
 def merged_count_vectors(rows: DataFrame, keys: Sequence[str], vocabulary: DataFrame) -> DataFrame:
     """Give count vectors where any number of rows with equal ``keys`` form one document.
 

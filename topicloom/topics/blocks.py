@@ -1,6 +1,7 @@
 """A corpus packed for fitting: blocks of documents of bounded size, with one written row per block.
 
-The task that makes count vectors also cuts them into blocks, so packing needs no shuffle.
+Documents that share a rare term, their *anchor*, are brought into one block, where that term need not travel in
+every iteration. A corpus without anchors is cut into blocks where it lies.
 
 The topic totals of a group of documents are treated as the counts of one more term, so they need no
 step of their own. Those *total terms* take their ids from the very bottom of the 64-bit range.
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from topicloom.operators.arrays import scramble, split_to_lists
+from topicloom.session import shuffle_tasks
 from topicloom.sources import filesystem
 from topicloom.sources.versions import VersionedTable
 from topicloom.topics.corpus import Corpus
@@ -57,6 +59,9 @@ FIRST_TERM_ID = FIRST_TOTAL_ID + 2**48
 # Each packing task has this many block numbers. It is a prime, so that their remainders spread over any tasks.
 _BLOCK_NUMBERS = 32_749
 
+# A task that receives documents by their anchors packs about this many blocks at most, so that it sorts in memory.
+_PACKED_BY_TASK = 16
+
 # A block notes this many of its terms' smallest hashes, which tell the distinct terms of any blocks to about 6%.
 _SKETCH_SIZE = 256
 
@@ -171,8 +176,10 @@ class Blocks(NamedTuple):
 def write_blocks(corpus: Corpus, path: str, n_topics: int, n_blocks: int | None = None) -> Blocks:
     """Pack the corpus's non-empty documents under ``path``, unless an earlier attempt did."""
     spark = corpus.documents.sparkSession
+    doc_hash, has_anchors = F.xxhash64(*corpus.keys), "_anchor" in corpus.documents.columns
     documents = corpus.documents.where(F.size("term_ids") > 0).select(
-        F.xxhash64(*corpus.keys).alias("doc_hash"),
+        doc_hash.alias("doc_hash"),
+        (F.xxhash64(F.coalesce("_anchor", doc_hash)) if has_anchors else doc_hash).alias("place"),
         F.struct(*corpus.keys).alias("key"),
         "group_no",
         "vocab_size",
@@ -190,9 +197,11 @@ def write_blocks(corpus: Corpus, path: str, n_topics: int, n_blocks: int | None
 
     count = n_blocks or _block_count(spark, corpus.n_tokens, n_topics)
     pack = partial(_pack_partition, block_tokens=corpus.n_tokens / count)
+    if has_anchors:
+        documents = documents.repartition(min(count, max(shuffle_tasks(spark), count // _PACKED_BY_TASK)), "place")
     with table.new_version() as folder:
         # A fixed order makes a repeated task cut the same blocks, and keeps a group's terms in few of them.
-        packed = documents.sortWithinPartitions("group_no", "doc_hash").mapInArrow(pack, schema)
+        packed = documents.sortWithinPartitions("group_no", "place", "doc_hash").mapInArrow(pack, schema)
         packed.write.options(**LARGE_ROWS).parquet(folder.path)
         shapes = _shapes(spark.read.schema(schema).parquet(folder.path))
         n_shards = _shard_count(spark, corpus, n_topics, sum(shape.n_terms for shape in shapes))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from topicloom.operators import vocabulary as vocab
 from topicloom.operators.encoding import EncodedDocuments
 from topicloom.operators.joins import lookup
-from topicloom.operators.vectors import count_vectors, merged_count_vectors
+from topicloom.operators.vectors import anchored_count_vectors, count_vectors, merged_count_vectors
 from topicloom.sources.workspace import materialize
 
 
@@ -20,6 +20,7 @@ class Corpus:
     ``documents`` has the ``keys``, the distinct ``term_ids`` and their ``counts``. Documents with the
     same ``group_no`` share one model over ``vocab_size`` terms, whose ids no other group uses.
     ``n_terms`` counts the terms of all groups, and ``n_tokens`` their occurrences in all documents.
+    If there is a column ``_anchor``, a fit keeps the documents that agree in it together.
     """
 
     documents: DataFrame
@@ -32,7 +33,7 @@ class Corpus:
 def without_common_terms(documents: EncodedDocuments, n_common: int = vocab.COMMON_TERMS) -> Corpus:
     """Model all terms but the ``n_common`` most frequent ones."""
     vocabulary = vocab.drop_common_terms(documents.term_counts(), n_common)
-    return _single_group(count_vectors(documents, vocabulary), documents.columns, vocabulary)
+    return _single_group(anchored_count_vectors(documents, vocabulary), documents.columns, vocabulary)
 
 
 def of_frequent_terms(rows: DataFrame, keys: Sequence[str], vocab_size: int) -> Corpus:
