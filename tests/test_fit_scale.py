@@ -1,16 +1,18 @@
 """How much a fit shuffles, and how much its tasks hold."""
 
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tests.helpers import physical_plan
 from topicloom.operators import arrays, encoding
 from topicloom.sources import filesystem
 from topicloom.sources.versions import VersionedTable
 from topicloom.topics import blocks
-from topicloom.topics.corpus import Corpus, without_common_terms
+from topicloom.topics.corpus import Corpus, of_known_terms, without_common_terms
 from topicloom.topics.settings import LdaSettings
 from topicloom.topics.training import Training
 
@@ -155,3 +157,13 @@ def test_neither_a_frequent_term_nor_that_of_a_single_document_is_an_anchor(spar
     corpus = without_common_terms(documents, n_common=0)
     anchors = corpus.documents.join(corpus.vocabulary, F.col("_anchor") == F.col("term_id"))
     assert dict(anchors.select("id", "term").collect()) == {0: "pair", 1: "pair", 2: "trio"}
+
+
+def test_known_terms_are_counted_and_packed_with_one_python_worker_for_each_core(spark, tmp_path, monkeypatch):
+    documents = encoding.encode(spark.range(100).selectExpr("id", "array(string(id % 7)) AS terms"))
+    corpus = of_known_terms(documents, spark.range(5).selectExpr("id AS term_id", "string(id) AS term"))
+    frame, plans = type(corpus.documents), []
+    writer = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(physical_plan(rows)) or writer(rows)))
+    blocks.write_blocks(corpus, str(tmp_path), MODEL.n_topics)
+    assert re.findall(r"\w+InArrow|Exchange", plans[0])[:3] == ["MapInArrow", "Exchange", "FlatMapCoGroupsInArrow"]

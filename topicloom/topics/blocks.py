@@ -198,6 +198,7 @@ def write_blocks(corpus: Corpus, path: str, n_topics: int, n_blocks: int | None
     count = n_blocks or _block_count(spark, corpus.n_tokens, n_topics)
     pack = partial(_pack_partition, block_tokens=corpus.n_tokens / count)
     if has_anchors:
+        # This also puts counting and packing in separate stages; in one, each core would keep two Python workers.
         documents = documents.repartition(min(count, max(shuffle_tasks(spark), count // _PACKED_BY_TASK)), "place")
     with table.new_version() as folder:
         # A fixed order makes a repeated task cut the same blocks, and keeps a group's terms in few of them.

@@ -48,7 +48,7 @@ def of_known_terms(documents: EncodedDocuments, known: DataFrame, vocab_size: in
     Pass ``vocab_size`` if the model also spans known terms that these documents lack.
     """
     vocabulary = materialize(known.select("term_id", "term").join(documents.term_counts(), "term"))
-    return _single_group(count_vectors(documents, vocabulary), documents.columns, vocabulary, vocab_size)
+    return _single_group(anchored_count_vectors(documents, vocabulary), documents.columns, vocabulary, vocab_size)
 
 
 def _single_group(
