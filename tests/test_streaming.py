@@ -3,6 +3,7 @@
 import inspect
 import random
 from functools import partial
+from itertools import count
 from pathlib import Path
 from typing import NamedTuple
 
@@ -10,12 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.helpers import assert_matches_sql, assert_same_rows, for_jobs, published, side_by_side, table_rows, tuples
 from topicloom.plans import search, search_sql, store_sql, streams, streams_sql, tasks_sql
 from topicloom.plans.inputs import DOCUMENT_WRITES, TASK_CHANGES, corpus_terms
-from topicloom.sources import filesystem, layers
+from topicloom.sources import filesystem, layers, workspace
 from topicloom.sources.models import load_model
 from topicloom.sources.tables import read_table
 from topicloom.sources.workspace import shared_folder
@@ -175,6 +177,43 @@ def test_a_batch_of_one_write_touches_one_bucket_and_leaves_nothing_behind(spark
     assert tuples(found) == [("notes", 5, "NEW")]
 
 
+def test_a_large_first_batch_reads_the_documents_once(spark, odd_dir, tmp_path, no_broadcast):
+    n_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda body: n_read.add(1) or body, "string")
+    store, log = read_table(spark, odd_dir, "store_docs"), read_table(spark, odd_dir, "doc_upserts")
+    DocumentUpserts(log, str(tmp_path), store.withColumn("body", counted("body")), DOCUMENT_WRITES).process(log, 0)
+    assert n_read.value == store.count()
+
+
+def test_a_large_batch_keeps_no_intermediate_copy_of_documents(spark, odd_dir, tmp_path, monkeypatch, no_broadcast):
+    store, log = read_table(spark, odd_dir, "store_docs"), read_table(spark, odd_dir, "doc_upserts")
+    job, numbers = DocumentUpserts(log, str(tmp_path / "out"), store, DOCUMENT_WRITES), count()
+    monkeypatch.setattr(workspace, "fresh_folder", lambda *_: str(tmp_path / f"result{next(numbers)}"))
+    with workspace.short_lived_results(spark):
+        for number in range(2):
+            job.process(log.where(F.col("seq") % 2 == number), number)
+    stored = [pq.read_schema(file).names for file in tmp_path.glob("result*/*.parquet")]
+    assert stored and not any("body" in columns for columns in stored)
+
+
+@pytest.mark.parametrize("first_id", [None, 4])
+def test_null_keys_repeated_ids_and_empty_batches(spark, tmp_path, each_join_strategy, first_id):
+    # Made-up documents and writes, some of them broken on purpose.
+    documents = [("a", doc_id, "old") for doc_id in (None, 1, 1, 2, 2, 3, 3)]
+    store = spark.createDataFrame(documents, "index_name string, doc_id bigint, status string")
+    store = store.unionByName(spark.createDataFrame([], DOCUMENT_WRITES.typed_fields), allowMissingColumns=True)
+    writes = [(1, first_id, '{"status":"x"}'), (2, 1, '{"status":"y"}'), (3, 3, None), (11, 2, '{"status":null}')]
+    log = spark.createDataFrame([(seq, "a", key, None, text) for seq, key, text in writes * 2], streams.DOC_UPSERTS)
+    job = DocumentUpserts(log, str(tmp_path), store, DOCUMENT_WRITES)
+    for number in range(3):
+        job.process(log.where(f"seq DIV 10 = {number}"), number)
+    untouched = [(3, "old", True)] * 2 + [(None, "old", True)] * (first_id is not None)
+    assert_same_rows(
+        job.result().selectExpr("doc_id", "status", "field_seqs IS NULL AND added_fields IS NULL"),
+        [(first_id, "x", False), (1, "y", False), (1, "y", False), (2, None, False), *untouched],
+    )
+
+
 def test_an_empty_inbox_leaves_the_table_as_it_was(spark, odd_dir, tmp_path):
     assert streams.stream_vocabulary(spark, str(tmp_path)).isEmpty()
     unchanged = streams.stream_table_changes(spark, str(tmp_path), data_dir=odd_dir)

@@ -26,8 +26,11 @@ def with_bookkeeping(store: DataFrame) -> DataFrame:
     return store.withColumns({name: F.lit(None).cast(kind) for name, kind in missing.items()})
 
 
-def merge_writes(store: DataFrame, checked: DataFrame, form: WriteFormat) -> DataFrame:
-    """Give the whole store after the checked writes, which may name any column and create missing documents."""
+def merge_writes(store: DataFrame, checked: DataFrame, form: WriteFormat, only_written: bool = False) -> DataFrame:
+    """Give the whole store after the checked writes, which may name any column and create missing documents.
+
+    With ``only_written``, the documents that no accepted write names are left out.
+    """
     form = form.with_columns(store.schema)
     net = materialize(net_writes(checked, form).drop("last_seq"))
     patches = typed_patches(net)
@@ -48,7 +51,7 @@ def merge_writes(store: DataFrame, checked: DataFrame, form: WriteFormat) -> Dat
         "field_seqs": F.when(F.col("typed").isNotNull(), new_seqs).otherwise(F.col("field_seqs")),
     }
     documents = with_bookkeeping(store)
-    return join_changes(documents, net, form.keys).withColumns(columns).select(*documents.columns)
+    return join_changes(documents, net, form.keys, only_written).withColumns(columns).select(*documents.columns)
 
 
 def added_json(store: DataFrame) -> Column:

@@ -60,27 +60,46 @@ class LayeredTable:
 
         With ``keys``, a stored table of them, only their buckets are opened and only their rows returned.
         """
+        rows = self.read_buckets(before, keys)
+        return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+
+    def read_buckets(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """Do what ``read`` does, but return all rows of the opened buckets, for a caller that joins them anyway."""
         version = self._versions.latest(before)
         if version is None:
-            rows = self._initial
-        else:
-            contents = self._versions.contents(version.path)
-            buckets = None if keys is None else _buckets_of(keys, contents)
-            rows = contents.read(self._spark, self._versions.path, buckets)
-        return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+            return self._initial
+        contents = self._versions.contents(version.path)
+        return contents.read(self._spark, self._versions.path, None if keys is None else _buckets_of(keys, contents))
 
-    def add(self, rows: DataFrame, number: int | None = None) -> None:
-        """Write new or changed rows; if they replace others, at most one for each key."""
+    def is_unwritten(self) -> bool:
+        """Tell whether the first write, which copies all ``initial`` rows, is still to come."""
+        return self._versions.latest() is None
+
+    def start_with(self, rows: DataFrame, number: int | None = None) -> None:
+        """Make the first write from the table's whole content, in place of ``initial`` and a change to it."""
+        if not self.is_unwritten():
+            raise ValueError(f"{self._versions.path} has been written already.")
+        self._publish(rows.to(self._blank.schema.toNullable()), self._versions.begin(number), self._blank, {})
+
+    def add(self, rows: DataFrame, number: int | None = None, keys: DataFrame | None = None) -> None:
+        """Write new or changed rows; if they replace others, at most one for each key.
+
+        A stored table of just their ``keys`` spares the first write storing the rows to find them.
+        """
         newest = self._versions.latest()
         if newest is not None and number is not None and number <= newest.number:
             return
         old = self._blank if newest is None else self._versions.contents(newest.path)
         rows, folder = rows.to(old.layer_schema.toNullable()), self._versions.begin(number)
         if newest is None:
-            kept, rows = {}, old.combine(self._initial, materialize(rows) if old.rule == REPLACE else rows)
+            rows = materialize(rows) if old.rule == REPLACE and keys is None else rows
+            kept, rows = {}, old.combine(self._initial, rows, keys)
         else:
             kept, rows = self._absorb_buckets(old, rows) if old.keys else self._absorb_layers(old, rows)
+        self._publish(rows, folder, old, kept)
 
+    def _publish(self, rows: DataFrame, folder: OwnFolder, old: Contents, kept: dict) -> None:
+        """Write rows on top of the ``kept`` parts, and make that the newest version."""
         parts = {bucket: [*kept.get(bucket, []), part] for bucket, part in self._write(rows, folder, old).items()}
         contents = replace(old, parts=kept | parts, n_writes=old.n_writes + 1)
         self._versions.finish(folder, contents)

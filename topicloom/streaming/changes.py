@@ -3,7 +3,8 @@
 A batch reads only the buckets that hold its keys, and writes only the rows that it changes.
 """
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +32,17 @@ class DocumentUpserts(StreamJob):
         self._refused = LayeredTable(f"{self.folder}/refused", no_writes)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        checked = writes.check_writes(batch, self._form)
+        form, store = self._form, self._store
+        checked = writes.check_writes(batch, form)
         self._refused.add(writes.refused_writes(checked), batch_no)
-        keys = distinct_keys(writes.accepted_writes(checked), self._form.keys)
-        touched = materialize(self._store.read(before=batch_no, keys=keys))
-        self._store.add(upserts.merge_writes(touched, checked, self._form), batch_no)
+        keys, are_few = distinct_keys(writes.accepted_writes(checked), form.keys)
+        # Few keys pick their documents during the scan. Many would take a join, which the merge makes anyway.
+        stored = materialize(store.read(batch_no, keys)) if are_few else store.read_buckets(batch_no, keys)
+        # That join can bring along the documents that the first write has to copy, but it matches no null key.
+        if not are_few and store.is_unwritten() and not _has_null(keys):
+            store.start_with(upserts.merge_writes(stored, checked, form), batch_no)
+        else:
+            store.add(upserts.merge_writes(stored, checked, form, only_written=True), batch_no, keys)
 
     def result(self) -> DataFrame:
         return self._store.read()
@@ -70,7 +77,7 @@ class TableChanges(StreamJob):
         checked = changes.check_changes(materialize(changes.bind_changes(batch, self._schema, form)), form)
         self._set_aside.add(checked.set_aside, batch_no)
         self._history.add(checked.accepted, batch_no)
-        history = self._history.read(before=batch_no + 1, keys=distinct_keys(checked.accepted, [form.key]))
+        history = self._history.read(before=batch_no + 1, keys=distinct_keys(checked.accepted, [form.key]).rows)
         self._table.add(current_rows(history, form).withColumn(REMOVED, ~F.col("is_live")), batch_no)
 
     def result(self) -> DataFrame:
@@ -79,3 +86,7 @@ class TableChanges(StreamJob):
     def set_aside(self) -> DataFrame:
         """Read the changes without a key or a known operation, each once, with their reasons."""
         return self._set_aside.read().dropDuplicates([self._form.seq])
+
+
+def _has_null(keys: DataFrame) -> bool:
+    return not keys.where(reduce(or_, (F.col(name).isNull() for name in keys.columns))).isEmpty()
