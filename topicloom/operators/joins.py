Translate lists chunk by chunk in decode_labels

Symptom: With labels too many to broadcast, decode_labels shuffled 189 MB for 11 MB of sentences, and its tasks' memory grew with the input.
Evidence: Each of 2.0 million tokens was shuffled to its label and back to its row, once to index and once to decode; the four stages that join and regroup them took 17 of 29 task seconds.
Fix: Rows are cut into chunks of at most 8 MB, only a chunk's distinct elements are joined to the labels, and lists are translated whole, as with a broadcast dictionary.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 708 -> 618 s, shuffle 1.52 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 203 -> 117 MB; at 6 GB of input CPU 1995 -> 1402 s, shuffle 8.62 -> 3.52 GB, spill 0.33 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 575 -> 319 MB; with hot keys, at 1 GB of input CPU 754 -> 597 s, shuffle 1.52 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 203 -> 117 MB.

@@ -9,10 +9,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from topicloom.operators.arrays import offsets_of
-from topicloom.operators.encoding import Occurrences
+from topicloom.operators.encoding import CHUNK_BYTES, Occurrences
 from topicloom.session import broadcast_limit, shuffle_tasks
 from topicloom.sources.workspace import materialize
 
@@ -21,6 +22,8 @@ _PIECES_PER_TASK = 4
 
 _WORD_BYTES = 8
 
+_CHUNK = ["_width", "_block"]
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table's uncompressed rows and tell whether they stay within ``broadcast_limit``."""
@@ -80,27 +83,49 @@ def translate_lists(rows: DataFrame, column: str, dictionary: DataFrame, output:
 
     The dictionary's first column holds the unique elements and its second their replacements. Elements that are
     null, have no entry or are replaced by null are left out, and a null list stays null. A dictionary whose
-    measured size allows it is broadcast, and lists are translated where they are; otherwise elements are joined.
+    measured size allows it is broadcast, and lists are translated where they are. Otherwise rows are cut into
+    chunks, and only a chunk's distinct elements are joined, so the lists are never taken apart in a shuffle.
     """
     source, target = dictionary.columns
+    list_type = ArrayType(dictionary.schema[target].dataType)
     if fits_broadcast(dictionary):
         shared = rows.sparkSession.sparkContext.broadcast(dictionary.dropna().toArrow())
 
-        @F.arrow_udf(ArrayType(dictionary.schema[target].dataType))
+        @F.arrow_udf(list_type)
         def translate(lists: pa.Array) -> pa.Array:
-            found = Occurrences.find(lists, shared.value[source].combine_chunks())
-            offsets = pa.array(offsets_of(np.bincount(found.doc_of, minlength=len(lists))), pa.int32())
-            replacements = shared.value[target].take(found.term_of).combine_chunks()
-            return pa.ListArray.from_arrays(offsets, replacements, mask=lists.is_null())
+            return _translated(lists, shared.value[source], shared.value[target])
 
         return rows.withColumn(output, translate(column))
 
-    keyed = with_row_ids(rows, "_row")
-    elements = keyed.select("_row", F.posexplode(column).alias("_position", source))
-    in_order = F.sort_array(F.collect_list(F.struct("_position", target)))[target]
-    lists = lookup(elements, dictionary.dropna(), [source]).groupBy("_row").agg(in_order.alias("_list"))
-    joined = keyed.withColumn("_empty", F.when(F.col(column).isNotNull(), F.array())).join(lists, "_row", "left")
-    return joined.withColumn(output, F.coalesce("_list", "_empty")).drop("_row", "_list", "_empty")
+    chunked = _in_chunks(rows)
+    elements = materialize(chunked.select(*_CHUNK, F.explode(column).alias(source)).distinct())
+    entries = lookup(elements, dictionary.dropna(), [source]).select(*_CHUNK, source, target)
+    # Fresh names keep Spark from confusing the columns of the two sides, which come from one table.
+    entries = entries.toDF("width", "block", "element", "replacement").groupBy("width", "block")
+    schema = rows.withColumn(output, F.lit(None).cast(list_type)).schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def translate_chunk(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        lists = _translated(chunk[column].combine_chunks(), known["element"], known["replacement"])
+        return pa.table([lists if name == output else chunk[name] for name in schema.names], schema=arrow_schema)
+
+    return chunked.groupBy(*_CHUNK).cogroup(entries).applyInArrow(translate_chunk, schema)
+
+
+def _translated(lists: pa.ListArray, elements: pa.ChunkedArray, replacements: pa.ChunkedArray) -> pa.ListArray:
+    found = Occurrences.find(lists, elements.combine_chunks())
+    offsets = pa.array(offsets_of(np.bincount(found.doc_of, minlength=len(lists))), pa.int32())
+    return pa.ListArray.from_arrays(offsets, replacements.take(found.term_of).combine_chunks(), mask=lists.is_null())
+
+
+def _in_chunks(rows: DataFrame) -> DataFrame:
+    """Store rows with the key of their chunk, which holds at most ``CHUNK_BYTES`` or a single row.
+
+    A chunk takes nearby rows whose sizes round up to the same power of two, so long rows cannot overfill it.
+    """
+    width = F.pow(F.lit(2), F.ceil(F.log2(_bytes_of(F.struct("*"), rows.schema))))
+    keyed = with_row_ids(rows.withColumn("_width", width.cast("long")), "_row")
+    return keyed.withColumn("_block", F.expr(f"_row DIV greatest({CHUNK_BYTES} DIV _width, 1)")).drop("_row")
 
 
 def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
