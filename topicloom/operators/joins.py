Pick documents by the net writes in stream_upsert_documents

Symptom: For 600,000 documents and 214,330 writes, stream_upsert_documents read 5.26 million rows and shuffled 787 MB.
Evidence: Each batch scanned and grouped its writes once more just for their keys, and each later batch shuffled all 613,585 stored documents to change about 55,000.
Fix: The keys are read from the stored net writes, and a bitmap of them, bounded by the broadcast limit, filters the store before the merge join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1733 -> 1348 s, shuffle 3.63 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.59 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 5488 -> 4238 s, shuffle 66.15 -> 41.35 GB, spill 0.00 -> 0.00 GB, read 20.12 -> 15.57 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 587 -> 554 MB; with hot keys, at 1 GB of input CPU 1404 -> 1410 s, shuffle 3.61 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.59 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -140,13 +140,33 @@ class StoredKeys(NamedTuple):
     are_few: bool
 
 
-def distinct_keys(rows: DataFrame, keys: Sequence[Column | str]) -> StoredKeys:
-    """Store the distinct keys of a batch for filtering a large table, marked for broadcast if their size allows."""
-    stored = materialize(rows.select(*keys).distinct())
+def distinct_keys(rows: DataFrame, keys: Sequence[Column | str], stored_once: bool = False) -> StoredKeys:
+    """Store the distinct keys of a batch for filtering a large table, marked for broadcast if their size allows.
+
+    With ``stored_once``, the batch is stored already with one row for each key, and the keys are read from there.
+    """
+    stored = rows.select(*keys) if stored_once else materialize(rows.select(*keys).distinct())
     are_few = fits_broadcast(stored)
     return StoredKeys(F.broadcast(stored) if are_few else stored, are_few)
 
 
+def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep every row that has one of the stored ``keys``, and some others, without shuffling the rows.
+
+    The keys' hashes are broadcast as a bitmap within ``broadcast_limit``. More keys only let more rows through.
+    """
+    n_words = broadcast_limit(rows.sparkSession) // (3 * _WORD_BYTES)
+    # Equal values of different types need not have equal hashes.
+    if n_words <= 0 or rows.select(*keys.columns).dtypes != keys.dtypes:
+        return rows
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(n_words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def join_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str], only_changed: bool = False) -> DataFrame:
     """Give the full outer join of a table and its stored changes, both with unique keys.
 

@@ -26,13 +26,21 @@ def with_bookkeeping(store: DataFrame) -> DataFrame:
     return store.withColumns({name: F.lit(None).cast(kind) for name, kind in missing.items()})
 
 
-def merge_writes(store: DataFrame, checked: DataFrame, form: WriteFormat, only_written: bool = False) -> DataFrame:
+def net_changes(columns: StructType, checked: DataFrame, form: WriteFormat) -> DataFrame:
+    """Store what the checked writes add up to in a store with these columns, as one row for each written document."""
+    return materialize(net_writes(checked, form.with_columns(columns)).drop("last_seq"))
+
+
+def merge_writes(
+    store: DataFrame, checked: DataFrame, form: WriteFormat, only_written: bool = False, net: DataFrame | None = None
+) -> DataFrame:
     """Give the whole store after the checked writes, which may name any column and create missing documents.
 
-    With ``only_written``, the documents that no accepted write names are left out.
+    With ``only_written``, the documents that no accepted write names are left out. A caller that has the
+    writes' ``net_changes`` already gives them as ``net``.
     """
+    net = net_changes(store.schema, checked, form) if net is None else net
     form = form.with_columns(store.schema)
-    net = materialize(net_writes(checked, form).drop("last_seq"))
     patches = typed_patches(net)
     seqs = {path: F.greatest(F.col("field_seqs")[path], change["seq"]) for path, change in patches.items()}
 

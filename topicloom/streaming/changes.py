@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from topicloom.operators import changes, upserts, writes
 from topicloom.operators.history import as_history, current_rows, still_relevant
-from topicloom.operators.joins import distinct_keys
+from topicloom.operators.joins import distinct_keys, possible_matches
 from topicloom.sources.contents import APPEND, REMOVED, REPLACE
 from topicloom.sources.layers import LayeredTable, buckets_for
 from topicloom.sources.workspace import materialize
@@ -27,6 +27,7 @@ class DocumentUpserts(StreamJob):
         super().__init__(stream, folder)
         self._form = form
         documents = upserts.with_bookkeeping(store)
+        self._schema = documents.schema.toNullable()
         self._store = LayeredTable(f"{self.folder}/{name}", documents, REPLACE, form.keys, buckets_for(store))
         no_writes = no_rows_like(stream).select(form.seq, *form.keys, form.payload, F.lit("").alias("reason"))
         self._refused = LayeredTable(f"{self.folder}/refused", no_writes)
@@ -35,14 +36,16 @@ class DocumentUpserts(StreamJob):
         form, store = self._form, self._store
         checked = writes.check_writes(batch, form)
         self._refused.add(writes.refused_writes(checked), batch_no)
-        keys, are_few = distinct_keys(writes.accepted_writes(checked), form.keys)
+        net = upserts.net_changes(self._schema, checked, form)
+        keys, are_few = distinct_keys(net, form.keys, stored_once=True)
         # Few keys pick their documents during the scan. Many would take a join, which the merge makes anyway.
         stored = materialize(store.read(batch_no, keys)) if are_few else store.read_buckets(batch_no, keys)
         # That join can bring along the documents that the first write has to copy, but it matches no null key.
         if not are_few and store.is_unwritten() and not _has_null(keys):
-            store.start_with(upserts.merge_writes(stored, checked, form), batch_no)
+            store.start_with(upserts.merge_writes(stored, checked, form, net=net), batch_no)
         else:
-            store.add(upserts.merge_writes(stored, checked, form, only_written=True), batch_no, keys)
+            candidates = stored if are_few else possible_matches(stored, keys)
+            store.add(upserts.merge_writes(candidates, checked, form, only_written=True, net=net), batch_no, keys)
 
     def result(self) -> DataFrame:
         return self._store.read()
